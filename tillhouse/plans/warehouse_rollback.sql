@@ -1,0 +1,6 @@
+-- uses: dated_lines
+SELECT * EXCLUDE (load_date)
+FROM dated_lines
+WHERE load_date = (
+    SELECT min(load_date) FROM (SELECT DISTINCT load_date FROM shop_orders ORDER BY 1 DESC LIMIT 2)
+)

@@ -1,0 +1,56 @@
+"""Doing the same work for several tables at once, so that one failure stays with its table."""
+
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Generic, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from tillhouse.schema import Table
+
+_log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
+
+class TablesFailedError(RuntimeError):
+    """Some tables failed. All others were finished before this was raised."""
+
+    def __init__(self, errors: Mapping[Table, Exception]):
+        super().__init__("; ".join(f"{table.name}: {error}" for table, error in errors.items()))
+        self.errors = dict(errors)
+
+
+@dataclass(frozen=True)
+class Outcome(Generic[Result]):
+    """What each table's work returned, or the error that ended it."""
+
+    results: dict[Table, Result]
+    errors: dict[Table, Exception]
+
+    def results_or_raise(self) -> dict[Table, Result]:
+        """The results, provided that no table failed."""
+        if self.errors:
+            raise TablesFailedError(self.errors) from next(iter(self.errors.values()))
+        return self.results
+
+
+def for_each_table(
+    spark: SparkSession, tables: Sequence[Table], work: Callable[[Table], Result]
+) -> Outcome[Result]:
+    """Run `work` for all tables side by side, so small tables fill the gaps of the large one."""
+    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+        running = {
+            table: pool.submit(inheritable_thread_target(spark)(work), table) for table in tables
+        }
+    outcome = Outcome({}, {})
+    for table, future in running.items():
+        try:
+            outcome.results[table] = future.result()
+        except Exception as error:
+            _log.error("%s failed: %s", table.name, error)
+            outcome.errors[table] = error
+    return outcome
