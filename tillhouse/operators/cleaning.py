@@ -34,7 +34,8 @@ def clean(rows: DataFrame, table: Table, keep_copies: bool = False) -> DataFrame
             does not depend on them.
     """
     check_columns(rows, table)
-    rows = empty_as_null(rows)
+    if table.empty_is_null:
+        rows = empty_as_null(rows)
     if not keep_copies:
         rows = rows.distinct()
     if table.required:

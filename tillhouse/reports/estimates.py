@@ -24,6 +24,7 @@ PERCENTILES = (50, 90, 99)
 TRACKED_VALUES = 3000
 HEAVY_SHARE = 0.0075
 _MERGE_GROUPS = 256
+_HEAVY_COLUMNS = "column_name string, key_value bigint, row_estimate bigint"
 
 
 def sketch_weekly_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,6 +71,8 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Sketches are merged in two steps, so no task merges those of the whole cluster.
     """
+    if rows.isEmpty():
+        return rows.sparkSession.createDataFrame([], _HEAVY_COLUMNS)
     most_heavy = int(1 / HEAVY_SHARE) * 2
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("all_rows"),

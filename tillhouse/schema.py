@@ -18,6 +18,7 @@ class Table:
         primary_key: the column that must be unique and filled; facts have none.
         required: rows without a value in this column are dropped by cleaning.
         trimmed: the name column that cleaning strips of outer spaces.
+        empty_is_null: whether the source travels as CSV, which cannot tell the two apart.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     primary_key: str | None = None
     required: str | None = None
     trimmed: str | None = None
+    empty_is_null: bool = True
 
     @property
     def id_columns(self) -> list[str]:
@@ -124,7 +126,7 @@ ORDERS = Table(
     },
     required="product_id",
 )
-OOS = Table("oos", "fct_oos", {"product_id": "bigint", "date": "date"})
+OOS = Table("oos", "fct_oos", {"product_id": "bigint", "date": "date"}, empty_is_null=False)
 
 DIMENSIONS = (AISLES, CLIENTS, DEPARTMENTS, LOCATION_AREAS, PRODUCTS, STORE_TYPES, STORES)
 SHOP_TABLES = (*DIMENSIONS, ORDERS)
