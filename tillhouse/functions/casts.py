@@ -12,9 +12,10 @@ def parse_date(text: Column) -> Column:
     """Read yyyy, yyyy-m or yyyy-m-d, the last optionally followed by a space or T and a time.
 
     Spark's cast alone would also take signed, zero and seven-digit years, which no warehouse
-    can store.
+    can store. The pattern rules them out; text that plainly starts with a year is spared it.
     """
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    starts_with_year = text.substr(1, 1).between("1", "9") & (F.instr(text, "-") == 5)
+    return F.when(starts_with_year | text.rlike(_DATE), text.try_cast("date"))
 
 
 def parse(text: Column, data_type: str) -> Column:

@@ -14,12 +14,12 @@ from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
 from tillhouse.history.merging import check_order, pending_dates
 from tillhouse.operators.changes import compare_with_previous
-from tillhouse.operators.cleaning import clean, typed
+from tillhouse.operators.cleaning import clean, conform, typed
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import ORDERS
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.star import Star
 
 KEYED_ORDERS_COLUMNS = (
     "order_id bigint, product_id bigint, units bigint, client_id bigint, store_id bigint, "
@@ -54,15 +54,18 @@ def derive_changes(dumps: DataFrame, load_dates: Sequence[date]) -> DataFrame:
     )
 
 
-def merge_orders(stored: StoredTable, lines: DataFrame, load_date: date) -> None:
-    """Bring the keyed fact to the state of one typed dump. Doing so twice changes nothing."""
+def merge_orders(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
+    """Bring the keyed fact to the state of one raw dump. Doing so twice changes nothing.
+
+    Cleaning, summing and joining all share one shuffle of the dump.
+    """
     check_order(stored, load_date)
     today = day(load_date)
-    incoming = (
-        lines.where(F.isnotnull("order_id"))
-        .groupBy(*_LINE_KEY)
-        .agg(_state(F.lit(True)).alias("new"))
-    )
+
+    def states(rows: DataFrame) -> DataFrame:
+        return conform(rows, ORDERS).groupBy(*_LINE_KEY).agg(_state(F.lit(True)).alias("new"))
+
+    incoming = per_key(dump.dropna(subset=_LINE_KEY), _LINE_KEY, states)
     is_unchanged = F.col("new").eqNullSafe(F.struct("units", *_ATTRIBUTES))
     merged = incoming.join(stored.read(), _LINE_KEY, "left").select(
         *_LINE_KEY,
@@ -76,16 +79,18 @@ def merge_orders(stored: StoredTable, lines: DataFrame, load_date: date) -> None
 def orders_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the full daily order dumps into a feed of inserts, updates and deletes."""
     source = DumpFolder(spark, source_dir)
-    return derive_changes(source.all_dumps(ORDERS), source.load_dates(ORDERS))
+    load_dates = source.load_dates(ORDERS)
+    dumps = source.all_dumps(ORDERS).where(F.isnotnull("order_id"))
+    return per_key(dumps, ["order_id"], lambda rows: derive_changes(rows, load_dates))
 
 
 def orders_merge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge every new order dump into a keyed fact that knows when each line last changed."""
-    star = Star(spark, source_dir)
+    source = DumpFolder(spark, source_dir)
     target_dir = target_dir or scratch_folder(spark, "keyed_orders")
     stored = StoredTable(spark, target_dir, KEYED_ORDERS_COLUMNS)
-    for load_date in pending_dates(stored, star.dumps.load_dates(ORDERS)):
-        merge_orders(stored, star.table(ORDERS, load_date), load_date)
+    for load_date in pending_dates(stored, source.load_dates(ORDERS)):
+        merge_orders(stored, source.dump(ORDERS, load_date).rows, load_date)
     return stored.read()
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day, month_start
-from tillhouse.history.merging import pending_dates
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.schema import OOS
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -28,20 +27,28 @@ class StockOutHistory:
         """The whole history."""
         return self.stored.read().drop("month")
 
-    def merge(self, reports: DataFrame) -> None:
+    def merged_through(self) -> date:
+        """The load up to which all loads have been merged."""
+        labels = filter(None, self.stored.finished().values())
+        return max(map(date.fromisoformat, labels), default=date.min)
+
+    def merge(self, reports: DataFrame, through: date | None = None) -> None:
         """Take in typed reports of any loads, rewriting only the months that they speak of.
 
         Only minima and maxima are kept, so loads may come in any order and more than once.
+
+        Args:
+            through: the load up to which the history is complete with these reports.
         """
         load_date = F.col("load_date")
         dated = reports.withColumns({"first_load_date": load_date, "last_load_date": load_date})
-        if not self.stored.manifest().parts:
-            self.stored.replace_dates([], _condense(dated))
+        if not self.stored.finished():
+            self.stored.replace_dates([], _condense(dated), through)
             return
         incoming = materialize(_condense(dated))
         months = distinct_dates(incoming, "month")
         known = self.stored.read_dates(months)
-        self.stored.replace_dates(months, _condense(known.unionByName(incoming)))
+        self.stored.replace_dates(months, _condense(known.unionByName(incoming)), through)
 
 
 def stock_outs_on(reports: DataFrame, asked_date: date | None) -> DataFrame:
@@ -60,11 +67,11 @@ def oos_history_merge(
     """Merge the out-of-stock loads into a lasting history: any backlog, then the latest load."""
     star = Star(spark, source_dir)
     history = StockOutHistory(spark, target_dir or scratch_folder(spark, "stock_out_history"))
-    pending = pending_dates(history.stored, star.dumps.load_dates(OOS))
+    reached = history.merged_through()
+    pending = [found for found in star.dumps.load_dates(OOS) if found > reached]
     for loads in filter(None, (pending[:-1], pending[-1:])):
         in_loads = F.col("load_date").between(loads[0], loads[-1])
-        history.merge(star.stock_out_reports().where(in_loads))
-        history.stored.commit({}, load_date=loads[-1].isoformat())
+        history.merge(star.stock_out_reports().where(in_loads), through=loads[-1])
     return history.read()
 
 

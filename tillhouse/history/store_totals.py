@@ -62,6 +62,6 @@ def store_day_refresh(
     """
     star = Star(spark, source_dir)
     totals = StoreDayTotals(spark, target_dir or scratch_folder(spark, "store_day_totals"))
-    if not totals.stored.manifest().parts:
+    if not totals.stored.finished():
         totals.refresh(star.table(ORDERS, star.dumps.earliest_date(ORDERS)))
     return totals.refresh(star.lines())

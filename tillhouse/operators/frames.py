@@ -1,10 +1,13 @@
 """Small helpers for whole DataFrames."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
@@ -14,6 +17,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
+    """A few report rows as a literal, which unlike `createDataFrame` needs no Python workers."""
+    names = StructType.fromDDL(columns).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    records = F.from_json(F.lit(text), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records)).limit(len(rows))
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date | None]:
     """The values of a date column in order, null first. The calendar bounds their number."""
     found = (row[0] for row in rows.select(column).distinct().collect())

@@ -1,24 +1,24 @@
 """Many-to-one joins that hold up when the dimension is large and one key fills the fact."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillhouse.operators.frames import planned_bytes
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 # The largest dimension that is broadcast, as uncompressed rows.
 BROADCAST_LIMIT_BYTES = 64 << 20
-# A dimension that comes from files this small is within the limit without being measured.
+# A dimension from files this small is not worth measuring; Spark's own threshold decides.
 SMALL_FILES_BYTES = 2 << 20
 
-_MOST_SALTED_KEYS = 1000
+# Frequent keys are looked for among one in so many facts.
+_PROBE_ONE_IN = 100
+_ROWS_PER_SALT = 1000
 _SALTS_PER_PARTITION = 4
+_MOST_SALTED_KEYS = 10_000
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType)
 
 
@@ -31,10 +31,11 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row, or a bounded few, per key.
 
-    The dimension is broadcast if its size allows that. Otherwise both sides are shuffled, and
-    the facts of the most frequent keys and of null keys are salted over many tasks.
+    The dimension is measured, and broadcast if its size allows that. Otherwise both sides are
+    shuffled, and the facts of frequent keys, null included, are salted over many tasks.
 
     Args:
+        dimension: read twice, so a costly one should be stored first.
         how: `left`, `inner`, `left_semi` or `left_anti`.
         most_rows: a known bound on the rows of a dimension of fixed-width columns, which
             saves measuring it.
@@ -46,7 +47,7 @@ def lookup(
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left `lookup` of several dimensions, each given under the name of its join column.
 
-    Frequent keys are always counted on the bare facts, so no join is computed twice.
+    Frequent keys are always looked for in the bare facts, so no join is computed twice.
     """
     joined = facts
     for key, dimension in dimensions.items():
@@ -63,8 +64,9 @@ def _join(
     most_rows: int | None = None,
 ) -> DataFrame:
     if _may_broadcast(facts.sparkSession):
-        dimension, size = _sized(dimension, most_rows)
-        if size <= BROADCAST_LIMIT_BYTES:
+        if most_rows is None and planned_bytes(dimension) <= SMALL_FILES_BYTES:
+            return facts.join(dimension, keys, how)
+        if _size_in_bytes(dimension, most_rows) <= BROADCAST_LIMIT_BYTES:
             return facts.join(F.broadcast(dimension), keys, how)
     return _salted_join(facts, dimension, keys, how, key_source)
 
@@ -73,20 +75,16 @@ def _may_broadcast(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def _sized(dimension: DataFrame, most_rows: int | None) -> tuple[DataFrame, int]:
-    """The dimension and its size in bytes. One that has to be measured is computed only once."""
+def _size_in_bytes(dimension: DataFrame, most_rows: int | None) -> int:
     fixed_bytes = 8 * (len(dimension.columns) + 2)
     if most_rows is not None:
-        return dimension, most_rows * fixed_bytes
-    if (size := planned_bytes(dimension)) <= SMALL_FILES_BYTES:
-        return dimension, size
-    stored = materialize(dimension)
+        return most_rows * fixed_bytes
     variable_bytes = [
-        F.zeroifnull(F.octet_length(stored[column.name].cast("string")))
-        for column in stored.schema
+        F.zeroifnull(F.octet_length(dimension[column.name].cast("string")))
+        for column in dimension.schema
         if not isinstance(column.dataType, _FIXED_WIDTH_TYPES)
     ]
-    return stored, stored.agg(F.sum(sum(variable_bytes, F.lit(fixed_bytes)))).first()[0] or 0
+    return dimension.agg(F.sum(sum(variable_bytes, F.lit(fixed_bytes)))).first()[0] or 0
 
 
 def _salted_join(
@@ -94,29 +92,35 @@ def _salted_join(
 ) -> DataFrame:
     """A shuffle join in which only the dimension rows of frequent keys are copied.
 
-    Both the choice of keys and a row's salt follow from the data alone, so a task that is run
-    again sends every row to the same place.
+    The probe, the number of salts and a row's salt all follow from the rows' content alone, so
+    a task that is run again sends every row to the same place.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.least(F.ceil(F.count("*") * _PROBE_ONE_IN / _ROWS_PER_SALT), F.lit(most_salts))
     frequent = F.broadcast(
-        key_source.groupBy(*keys)
-        .count()
-        .orderBy(F.desc("count"), *keys)
-        .limit(min(salts, _MOST_SALTED_KEYS))
-        .select(*keys, F.lit(salts).alias("_salts"))
-    )
-    is_salted = reduce(or_, [F.isnull(key) for key in keys], F.isnotnull("_salts"))
-    content = F.xxhash64(F.struct(*[facts[index] for index in range(len(facts.columns))]))
-    salted_facts = (
-        facts.withColumn("_salt", F.pmod(content, F.lit(salts)).cast("int"))
-        .join(frequent, keys, "left")
-        .withColumn("_salt", F.when(is_salted, F.col("_salt")).otherwise(0))
-        .drop("_salts")
-    )
-    every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
-    copied_dimension = (
-        dimension.join(frequent, keys, "left")
-        .withColumn("_salt", F.explode(every_salt))
-        .drop("_salts")
+        key_source.where(_content_hash(key_source, "probe") % _PROBE_ONE_IN == 0)
+        .groupBy(_key_hash(facts, keys).alias("_key"))
+        .agg(salts.alias("_salts"), F.count("*").alias("_sightings"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_sightings"), "_key")
+        .limit(_MOST_SALTED_KEYS)
+        .drop("_sightings")
     )
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key", _key_hash(facts, keys)).join(frequent, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_facts = with_salt(facts, F.pmod(_content_hash(facts, "salt"), salts))
+    copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(facts: DataFrame, keys: list[str]) -> Column:
+    """One number per key, null included, that is the same on both sides of the join."""
+    return F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+
+
+def _content_hash(rows: DataFrame, purpose: str) -> Column:
+    return F.xxhash64(F.lit(purpose), *[F.col(f"`{name}`") for name in rows.columns])

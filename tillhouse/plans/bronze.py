@@ -1,10 +1,11 @@
 """Landing: put what the sources delivered into dated files, unchanged."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_text
@@ -16,47 +17,38 @@ from tillhouse.sources.dumps import Dump, DumpFolder
 from tillhouse.sources.layers import Lake
 from tillhouse.tablewise import for_each_table
 
+_log = logging.getLogger(__name__)
 
-def land(lake: Lake, table: Table, dump: Dump, keep_finished: bool = False) -> Dump:
-    """Land one dump and return it as its files hold it.
 
-    Args:
-        keep_finished: leave the files alone if this date was already landed to its end.
-    """
-    bronze = lake.bronze(table)
-    if not (keep_finished and bronze.has_date(dump.load_date)):
-        if table is OOS:
-            responses = dump.rows.withColumn("load_date", day(dump.load_date))
-            land_responses(lake, responses, [dump.load_date])
-            log_responses(lake, responses, [dump.load_date])
-        else:
-            bronze.replace_date(dump.load_date, dump.rows)
-    return Dump(dump.load_date, bronze.read_date(dump.load_date))
+def land(lake: Lake, table: Table, dump: Dump) -> int:
+    """Land one dump, and return its number of rows; for responses, their number of records."""
+    if table is OOS:
+        return _land_day_of_responses(lake, dump)
+    # Counted on their way to the files, so that a database is not read a second time.
+    landed = Observation()
+    rows = dump.rows.observe(landed, F.count(F.lit(1)).alias("rows"))
+    lake.bronze(table).replace_date(dump.load_date, rows)
+    return landed.get["rows"]
 
 
 def land_responses(lake: Lake, responses: DataFrame, load_dates: Sequence[date | None]) -> None:
     """Land the valid bodies of the given dates, each on one line."""
-    valid = responses.where(json_text.is_valid_json(F.col("body")))
-    lines = spread(valid, "response_id").select(
-        json_text.on_one_line(F.col("body")).alias("body"), "load_date"
-    )
+    body = F.col("body")
+    # As a filter, the check would be pushed down ahead of `spread` and run on few cores.
+    line = F.explode(F.when(json_text.is_valid_json(body), F.array(json_text.on_one_line(body))))
+    lines = spread(responses, "response_id").select(line.alias("body"), "load_date")
     lake.bronze(OOS).replace_dates(load_dates, lines)
 
 
-def log_responses(lake: Lake, responses: DataFrame, load_dates: Sequence[date | None]) -> None:
-    """Record the status of every response, also of those that could not be landed."""
-    lake.response_log().replace_dates(load_dates, classify_responses(responses))
-
-
-def listing(table: Table, dump: Dump) -> DataFrame:
-    """A dump in the shape that all tables share: its listed columns as text, named c1, c2, ..."""
+def listing(table: Table, load_date: date | None, rows: DataFrame) -> DataFrame:
+    """Rows in the shape that all tables share: the listed columns as text, named c1, c2, ..."""
     width = max(len(shop_table.columns) for shop_table in SHOP_TABLES)
     cells = [
-        (F.col(name) if name else F.lit(None)).cast("string").alias(f"c{position}")
+        F.expr(f"CAST({f'`{name}`' if name else 'NULL'} AS string) AS c{position}")
         for position, name in zip_longest(range(1, width + 1), table.columns)
     ]
-    return dump.rows.select(
-        F.lit(table.name).alias("table_name"), day(dump.load_date).alias("load_date"), *cells
+    return rows.select(
+        F.lit(table.name).alias("table_name"), day(load_date).alias("load_date"), *cells
     )
 
 
@@ -70,16 +62,29 @@ def db_to_bronze(
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
 
     def land_table(table: Table) -> DataFrame:
-        return listing(table, land(lake, table, source.dump(table, run_date)))
+        dump = source.dump(table, run_date)
+        land(lake, table, dump)
+        return listing(table, dump.load_date, lake.bronze(table).read_date(dump.load_date))
 
     return union_all(for_each_table(spark, SHOP_TABLES, land_table).results_or_raise().values())
 
 
 def api_to_bronze(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the out-of-stock responses of all dates and say what each of them held."""
-    source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
-    responses, load_dates = source.all_dumps(OOS), source.load_dates(OOS)
-    land_responses(lake, responses, load_dates)
-    log_responses(lake, responses, load_dates)
-    logged = lake.response_log().read_dates(load_dates)
-    return logged.select("response_id", "load_date", "status", "records")
+    source = DumpFolder(spark, source_dir)
+    land_responses(Lake(spark, lake_dir), source.all_dumps(OOS), source.load_dates(OOS))
+    return classify_responses(source.all_dumps(OOS))
+
+
+def _land_day_of_responses(lake: Lake, dump: Dump) -> int:
+    responses = dump.rows.withColumn("load_date", day(dump.load_date))
+    land_responses(lake, responses, [dump.load_date])
+    statuses = (
+        classify_responses(responses)
+        .groupBy("status")
+        .agg(F.count("*").alias("responses"), F.sum("records").alias("records"))
+        .collect()
+    )
+    if unusable := {row.status: row.responses for row in statuses if row.status != "data"}:
+        _log.warning("out-of-stock responses of %s without records: %s", dump.load_date, unusable)
+    return sum(row.records for row in statuses)

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
 from tillhouse.plans.gold import serve_snapshot
-from tillhouse.plans.silver import write_snapshot
-from tillhouse.quality.keys import audit_keys
-from tillhouse.schema import ALL_TABLES, OOS, Table
+from tillhouse.plans.silver import clean_landing
+from tillhouse.quality.keys import audit_warehouse
+from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder, Source
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
 from tillhouse.tablewise import for_each_table
@@ -58,28 +59,34 @@ class DailyLoad:
         spark = self.lake.spark
         loads = for_each_table(spark, ALL_TABLES, self.load_table).results_or_raise()
         violations = Counter()
-        for key in audit_keys({table: self.warehouse.read(table) for table in loads}).collect():
+        for key in audit_warehouse(spark, self.warehouse).collect():
             violations[key.table_name] += key.violations
         accepted = violations.total() == 0
         report = [
             (table.name, *astuple(load), violations[table.name], accepted)
             for table, load in loads.items()
         ]
-        return spark.createDataFrame(report, _REPORT_COLUMNS)
+        return small_frame(spark, report, _REPORT_COLUMNS)
 
     def load_table(self, table: Table) -> TableLoad:
         """Take one table through all stages, each reading what the one before wrote."""
+        bronze, silver = self.lake.bronze(table), self.lake.silver(table)
         dump = self.source.dump(table, self.run_date)
-        landed = land(self.lake, table, dump, keep_finished=self.resume)
-        write_snapshot(self.lake, table, landed, keep_finished=self.resume)
-        serve_snapshot(self.lake, self.warehouse, table, dump.load_date)
+        load_date = dump.load_date
+
+        was_landed = self.resume and load_date in bronze.dates()
+        landed = bronze.read_date(load_date).count() if was_landed else land(self.lake, table, dump)
+        if not (was_landed and load_date in silver.dates()):
+            clean_landing(self.lake, table, load_date)
+        serve_snapshot(self.lake, self.warehouse, table, load_date)
+
         load = TableLoad(
-            dump.load_date,
-            bronze_rows=(landed if table is OOS else dump).rows.count(),
-            silver_rows=self.lake.silver(table).read_date(dump.load_date).count(),
+            load_date,
+            bronze_rows=landed,
+            silver_rows=silver.read_date(load_date).count(),
             gold_rows=self.warehouse.read(table).count(),
         )
-        _log.log(logging.INFO if load.bronze_rows else logging.WARNING, "%s: %s", table.name, load)
+        _log.log(logging.INFO if landed else logging.WARNING, "%s: %s", table.name, load)
         return load
 
 

@@ -57,9 +57,9 @@ def silver_to_warehouse(
 
     def load_table(table: Table) -> DataFrame:
         dump = source.dump(table, run_date)
-        if table is OOS:
-            dump = Dump(dump.load_date, response_records(dump.rows))
-        write_snapshot(lake, table, dump, keep_finished=True)
+        if dump.load_date not in lake.silver(table).dates():
+            rows = response_records(dump.rows) if table is OOS else dump.rows
+            write_snapshot(lake, table, Dump(dump.load_date, rows))
         serve_snapshot(lake, warehouse, table, dump.load_date)
         return describe_columns(warehouse.read(table), table)
 
@@ -81,7 +81,8 @@ def warehouse_rollback(
     source = DumpFolder(spark, source_dir)
     lake, warehouse = Lake(spark, lake_dir), FileWarehouse(spark, warehouse_dir)
     load_dates = source.load_dates(ORDERS) or [None]
-    if absent := [found for found in load_dates if not lake.silver(ORDERS).has_date(found)]:
+    stored_dates = lake.silver(ORDERS).dates()
+    if absent := [found for found in load_dates if found not in stored_dates]:
         dumps = source.all_dumps(ORDERS).where(is_one_of("load_date", absent))
         write_snapshots(lake, ORDERS, dumps, absent)
     if warehouse.stored(ORDERS).load_date() is None:

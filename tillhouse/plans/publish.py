@@ -10,7 +10,7 @@ from tillhouse.operators.keys import one_row_per_key
 from tillhouse.quality.keys import audit_keys, find_orphans
 from tillhouse.schema import ALL_TABLES, Table, foreign_keys_of
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import Part, StoredTable
+from tillhouse.sources.tables import NotStoredError, StoredTable, Versions
 from tillhouse.star import Star
 from tillhouse.tablewise import for_each_table
 
@@ -22,51 +22,67 @@ class BrokenKeysError(RuntimeError):
     """The staged tables failed the key audit, so nothing was published."""
 
 
-class PublishedStar:
-    """The nine tables and their rejected rows, behind one manifest."""
+class Release:
+    """One folder with all nine tables, each partitioned into published and rejected rows."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._stored = StoredTable(spark, root)
+        self.spark = spark
+        self.root = root
 
     def read(self, table: Table) -> DataFrame:
         """The published rows of a table."""
-        return self._stored.read(_part_name(table, _PUBLISHED)).drop("verdict", "reason")
+        judged = self._stored(table).read()
+        return judged.where(F.col("verdict") == _PUBLISHED).drop("verdict", "reason")
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that were set aside, each with its `reason`."""
-        names = [_part_name(table, verdict) for verdict in (_KEY_REJECT, _ORPHAN_REJECT)]
-        return self._stored.read(*names).drop("verdict")
+        return self._stored(table).read().where(F.col("verdict") != _PUBLISHED).drop("verdict")
 
-    def publish(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Stage parents before their children, verify all keys, then switch over in one step."""
-        parts: dict[str, Part] = {}
+    def summary(self) -> DataFrame:
+        """Per table how many rows came in, were rejected and were published."""
+        counts = [
+            F.count("*").alias("gold_rows"),
+            *[F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS],
+        ]
+        return union_all(
+            self._stored(table).read().agg(F.lit(table.name).alias("table_name"), *counts)
+            for table in ALL_TABLES
+        )
+
+    def write(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """Write parents before their children, and return the rows that were not rejected."""
         valid: dict[Table, DataFrame] = {}
 
-        def stage(table: Table) -> dict[str, Part]:
+        def write_table(table: Table) -> DataFrame:
             judged = _judge(tables[table], table, valid)
-            return self._stored.stage_split(judged, "verdict", _VERDICTS)
+            self._stored(table).replace(judged, partition_by=["verdict"])
+            return self.read(table)
 
         while ready := _tables_with_parents_in(valid):
-            staged = for_each_table(self._stored.spark, ready, stage).results_or_raise()
-            for table, by_verdict in staged.items():
-                parts |= {_part_name(table, verdict): by_verdict[verdict] for verdict in _VERDICTS}
-                valid[table] = self._stored.read_parts([by_verdict[_PUBLISHED]])
+            valid |= for_each_table(self.spark, ready, write_table).results_or_raise()
+        return valid
 
-        if broken := [key for key in audit_keys(valid).collect() if key.violations]:
-            raise BrokenKeysError(", ".join(f"{k.table_name}.{k.column_name}" for k in broken))
-        self._stored.commit(parts)
+    def _stored(self, table: Table) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{table.warehouse_name}")
 
-    def summary(self) -> DataFrame:
-        """Per table how many rows came in, were rejected and were published."""
-        parts = self._stored.manifest().parts
-        return union_all(
-            self._stored.read_parts([parts[_part_name(table, name)] for name in _VERDICTS]).agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("gold_rows"),
-                *[F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS],
-            )
-            for table in ALL_TABLES
-        )
+
+class PublishedStar(Versions):
+    """The releases under one folder. One marker file makes all tables of a release visible."""
+
+    def current(self) -> Release:
+        """The newest release. Its tables stay consistent whatever is published after it."""
+        if not (folders := self.current_folders()):
+            raise NotStoredError(f"nothing has been published to {self.root}")
+        return Release(self.spark, f"{self.root}/{folders[0]}")
+
+    def publish(self, tables: Mapping[Table, DataFrame]) -> Release:
+        """Write a new release, verify all its keys, and only then let readers see it."""
+        with self.new_version() as version:
+            release = Release(self.spark, f"{self.root}/{version}")
+            audit = audit_keys(release.write(tables)).collect()
+            if broken := [f"{key.table_name}.{key.column_name}" for key in audit if key.violations]:
+                raise BrokenKeysError(", ".join(broken))
+        return release
 
 
 def publish_valid_star(
@@ -78,8 +94,7 @@ def publish_valid_star(
     whose parent is not published goes too, so rejections cascade down to the facts.
     """
     published = PublishedStar(spark, target_dir or scratch_folder(spark, "published"))
-    published.publish(Star(spark, source_dir).tables(ALL_TABLES))
-    return published.summary()
+    return published.publish(Star(spark, source_dir).tables(ALL_TABLES)).summary()
 
 
 def _judge(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -107,7 +122,3 @@ def _tables_with_parents_in(done: Mapping[Table, DataFrame]) -> list[Table]:
         for table in ALL_TABLES
         if table not in done and all(key.dimension in done for key in foreign_keys_of(table))
     ]
-
-
-def _part_name(table: Table, verdict: str) -> str:
-    return f"{table.warehouse_name}/{verdict}"

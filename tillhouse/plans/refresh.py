@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import conform
+from tillhouse.operators.frames import small_frame
 from tillhouse.schema import SHOP_TABLES, Table
 from tillhouse.sources.dumps import Source
 from tillhouse.sources.layers import FileWarehouse
@@ -32,9 +33,9 @@ def refresh_report(warehouse: FileWarehouse, outcome: Outcome) -> DataFrame:
 
     def describe(table: Table) -> tuple:
         stored, error = warehouse.stored(table), outcome.errors.get(table)
-        rows = stored.read().count() if stored.manifest().parts else 0
+        rows = stored.read().count() if stored.finished() else 0
         status = "loaded" if error is None else "failed"
         return table.name, status, stored.load_date(), rows, error and str(error)
 
     report = for_each_table(warehouse.spark, SHOP_TABLES, describe).results_or_raise()
-    return warehouse.spark.createDataFrame(list(report.values()), _REPORT_COLUMNS)
+    return small_frame(warehouse.spark, list(report.values()), _REPORT_COLUMNS)

@@ -28,18 +28,14 @@ class Snapshot:
     is_new: bool
 
 
-def write_snapshot(lake: Lake, table: Table, dump: Dump, keep_finished: bool = False) -> bool:
-    """Replace the snapshot of one run date, even by nothing, and say whether it was written.
+def write_snapshot(lake: Lake, table: Table, dump: Dump) -> None:
+    """Replace the snapshot of one run date by the cleaned dump, even if that has no rows."""
+    lake.silver(table).replace_date(dump.load_date, as_text(clean(dump.rows, table), table))
 
-    Args:
-        keep_finished: leave the snapshot alone if it was already written to its end. One that
-            a stopped run left half written does not count.
-    """
-    silver = lake.silver(table)
-    if keep_finished and silver.has_date(dump.load_date):
-        return False
-    silver.replace_date(dump.load_date, as_text(clean(dump.rows, table), table))
-    return True
+
+def clean_landing(lake: Lake, table: Table, load_date: date | None) -> None:
+    """Replace the snapshot of one run date from the files that were landed for it."""
+    write_snapshot(lake, table, Dump(load_date, lake.bronze(table).read_date(load_date)))
 
 
 def write_snapshots(lake: Lake, table: Table, dumps: DataFrame, load_dates: Sequence[date]) -> None:
@@ -52,21 +48,23 @@ def complete_snapshots(
 ) -> Outcome[Snapshot]:
     """Write those of a run's eight snapshots that the lake lacks, straight from the dumps.
 
-    Progress is read from storage alone, so this both starts a run and resumes a stopped one.
+    Progress is read from storage alone, so this both starts a run and resumes a stopped one. A
+    snapshot that was left half written has no marker, and so counts as lacking.
     """
 
     def complete(table: Table) -> Snapshot:
-        dump = source.dump(table, run_date)
-        is_new = write_snapshot(lake, table, dump, keep_finished=True)
-        rows = lake.silver(table).read_date(dump.load_date).count()
-        return Snapshot(dump.load_date, rows, is_new)
+        dump, silver = source.dump(table, run_date), lake.silver(table)
+        if is_new := dump.load_date not in silver.dates():
+            write_snapshot(lake, table, dump)
+        return Snapshot(dump.load_date, silver.read_date(dump.load_date).count(), is_new)
 
     return for_each_table(lake.spark, SHOP_TABLES, complete)
 
 
 def snapshot_sizes(lake: Lake, table: Table) -> Counter[date]:
     """The number of readable rows for each run date."""
-    return Counter(dict(map(tuple, lake.silver(table).read().groupBy("load_date").count().collect())))
+    sizes = lake.silver(table).read().groupBy("load_date").count()
+    return Counter(dict(map(tuple, sizes.collect())))
 
 
 def db_to_silver(
@@ -76,10 +74,10 @@ def db_to_silver(
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
 
     def clean_table(table: Table) -> DataFrame:
-        landed = land(lake, table, source.dump(table, run_date))
-        write_snapshot(lake, table, landed)
-        snapshot = lake.silver(table).read_date(landed.load_date)
-        return listing(table, Dump(landed.load_date, snapshot))
+        dump = source.dump(table, run_date)
+        land(lake, table, dump)
+        clean_landing(lake, table, dump.load_date)
+        return listing(table, dump.load_date, lake.silver(table).read_date(dump.load_date))
 
     return union_all(for_each_table(spark, SHOP_TABLES, clean_table).results_or_raise().values())
 

@@ -10,7 +10,9 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import star_join
 from tillhouse.schema import ALL_KEYS, ALL_TABLES, DIMENSIONS, Key, Table, foreign_keys_of
+from tillhouse.sources.layers import Warehouse
 from tillhouse.star import Star
+from tillhouse.tablewise import for_each_table
 
 # For each dimension the columns that hold its ids: its primary key, then the foreign keys to it.
 _HOLDERS = [[key for key in ALL_KEYS if key.dimension is dimension] for dimension in DIMENSIONS]
@@ -41,6 +43,11 @@ def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return audited.select(F.inline("keys"), accepted.alias("accepted"))
 
 
+def audit_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """`audit_keys` for the tables that a warehouse holds now. They are only read."""
+    return audit_keys(for_each_table(spark, ALL_TABLES, warehouse.read).results_or_raise())
+
+
 def list_key_violations(rows: DataFrame, table: Table) -> DataFrame:
     """The null and repeated key values of one dimension, and what is wrong with each."""
     problem = (

@@ -87,7 +87,7 @@ def orders_quarantine(
 ) -> DataFrame:
     """Set aside the lines that the load drops, cannot type or cannot link, with their reasons.
 
-    One pass writes the parts `quarantined` and `accepted`, which become visible together.
+    One pass writes the partitions `quarantined` and `accepted`, which become visible together.
     """
     star = Star(spark, source_dir)
     parents = star.tables((CLIENTS, PRODUCTS, STORES))
@@ -95,13 +95,13 @@ def orders_quarantine(
         "outcome", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     )
     stored = StoredTable(spark, target_dir or scratch_folder(spark, "quarantine"))
-    stored.commit(stored.stage_split(judged, "outcome", ["accepted", "quarantined"]))
-    return stored.read("quarantined").drop("outcome")
+    stored.replace(judged, star.dumps.latest_date(ORDERS), partition_by=["outcome"])
+    return stored.read().where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def order_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find orders whose lines disagree on client, store or date, or repeat a product."""
-    return find_order_conflicts(Star(spark, source_dir).lines())
+    return Star(spark, source_dir).per_order(find_order_conflicts)
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

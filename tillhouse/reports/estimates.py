@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.measures import line_count, net_units
+from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.dumps import DumpFolder
@@ -72,7 +73,7 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Sketches are merged in two steps, so no task merges those of the whole cluster.
     """
     if rows.isEmpty():
-        return rows.sparkSession.createDataFrame([], _HEAVY_COLUMNS)
+        return small_frame(rows.sparkSession, [], _HEAVY_COLUMNS)
     most_heavy = int(1 / HEAVY_SHARE) * 2
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("all_rows"),

@@ -70,10 +70,10 @@ class DumpFolder:
         The date reaches the scan as a literal, so the other dumps' files and row groups are
         skipped.
         """
-        if run_date and run_date not in self.load_dates(table):
-            raise MissingDumpError(f"{table.name} has no dump of {run_date}")
         load_date = run_date or self.latest_date(table)
         rows = self.all_dumps(table).where(F.col("load_date") == day(load_date))
+        if run_date and run_date not in self._load_dates.get(table, []) and rows.isEmpty():
+            raise MissingDumpError(f"{table.name} has no dump of {run_date}")
         return Dump(load_date, rows.drop("load_date"))
 
     def csv_files(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
-import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +13,11 @@ class Folder:
         self._root = self._new_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path segments of everything that matches a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, in order."""
+        depth = pattern.count("/") + 1
+        matches = self._system.globStatus(self._resolve(pattern)) or []
+        return sorted("/".join(str(match.getPath()).split("/")[-depth:]) for match in matches)
 
     def is_file(self, path: str) -> bool:
         """Whether the path exists and is not a folder."""
@@ -32,25 +29,13 @@ class Folder:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._resolve(path))
-        try:
+        with closing(self._system.open(self._resolve(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, path: str, text: str) -> bool:
-        """Make a small file appear with all its content at once; False if the name is taken."""
-        target = self._resolve(path)
-        draft = self._resolve(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._resolve(pattern)) or []
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._system.create(self._resolve(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def _resolve(self, path: str):
         return self._new_path(self._root, path)

@@ -64,11 +64,6 @@ class Lake:
         columns = "".join(f"{name} string, " for name in table.columns) + "load_date date"
         return DatedTable(self.spark, f"{self.root}/silver/{table.name}", columns)
 
-    def response_log(self) -> DatedTable:
-        """What became of each response of the out-of-stock service."""
-        columns = "response_id bigint, status string, records bigint, load_date date"
-        return DatedTable(self.spark, f"{self.root}/bronze/oos_response_log", columns)
-
 
 class Warehouse(Protocol):
     """Anything that can hold the nine tables of the star."""

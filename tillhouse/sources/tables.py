@@ -1,145 +1,105 @@
-"""Folders of files that can be replaced safely.
+"""Folders of files that can be replaced while others read them.
 
 Spark's overwrite mode deletes first and writes second, so a job that stops in between leaves
-readers with nothing. Here every write goes to a new folder, and counts only once a small
-numbered manifest names it::
+readers with nothing. Here every write goes to a new numbered folder and ends by putting an empty
+marker file into it. Readers ignore folders without a marker::
 
-    orders/write_id=w5f0c1a9e2b7d/load_date=2024-07-01/part-*.parquet
-    orders/_manifests/00000007.json
+    fct_orders/write_id=000007-3fa2c1d8/part-*.parquet
+    fct_orders/write_id=000007-3fa2c1d8/_FINISHED_2024-07-01
 
-Readers follow the highest manifest, so they see the old rows or the new ones and never a
-mixture. Nothing is ever deleted; `unused_folders` tells a retention policy what may go.
+Nothing is ever deleted; `unused_folders` tells a retention policy what may go.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tillhouse.operators.frames import small_frame
 from tillhouse.sources.files import Folder
 
+_MARKER = "_FINISHED_"
+_SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_COMMIT_ATTEMPTS = 5
 _MOST_FILES_PER_TASK = 8
 
 
 class NotStoredError(LookupError):
-    """A table, or the part of it that was asked for, has never been written to its end."""
+    """A table, or the date of it that was asked for, has never been written to its end."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """One completely written folder, relative to its table, and the schema of its rows."""
-
-    folder: str
-    schema: str
+class Versions:
+    """The numbered folders under `root`."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._folder = Folder(spark, root)
 
-@dataclass(frozen=True)
-class Manifest:
-    """One state of a table: its parts by name, and the writer's notes on how far it has come."""
+    def finished(self) -> dict[str, str]:
+        """The label of each finished folder, oldest first."""
+        markers = self._folder.glob(f"write_id=*/{_MARKER}*")
+        return dict(marker.split(f"/{_MARKER}") for marker in markers)
+
+    @contextmanager
+    def new_version(self, label: object = None) -> Iterator[str]:
+        """The name of a folder to write to, which is marked unless the block raises."""
+        newest = max(self._folder.glob("write_id=*"), default="write_id=0")
+        number = int(newest.removeprefix("write_id=").partition("-")[0]) + 1
+        # The random part keeps two writers that start at the same moment apart.
+        version = f"write_id={number:06}-{uuid.uuid4().hex[:8]}"
+        yield version
+        self._folder.write_text(f"{version}/{_MARKER}{'' if label is None else label}", "")
+
+    def current_folders(self) -> list[str]:
+        """The folders that readers see now, relative to `root`."""
+        return list(self.finished())[-1:]
 
-    number: int = 0
-    parts: dict[str, Part] = field(default_factory=dict)
-    notes: dict[str, str | int | None] = field(default_factory=dict)
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, abandoned or still running writes, relative to `root`."""
+        used = set(map(version_of, self.current_folders()))
+        return [version for version in self._folder.glob("write_id=*") if version not in used]
 
 
-class StoredTable:
-    """A Parquet table made of named parts, any number of which can be replaced in one step.
+class VersionedRows(Versions):
+    """Versions that hold rows, as Parquet unless a subclass says otherwise.
 
     Args:
-        root: the table's folder.
         columns: DDL of the rows. With it, a table that was never written reads as empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: str | None = None):
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self._columns = columns
-        self._folder = Folder(spark, root)
 
-    def manifest(self) -> Manifest:
-        """The table's current state."""
-        name = self._folder.last_name("_manifests/*.json")
-        if name is None:
-            return Manifest()
-        stored = json.loads(self._folder.read_text(f"_manifests/{name}"))
-        parts = {name: Part(**part) for name, part in stored["parts"].items()}
-        return Manifest(stored["number"], parts, stored["notes"])
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
+        return self._read(self.current_folders())
 
-    def load_date(self) -> date | None:
-        """The run date that the table was last replaced from."""
-        noted = self.manifest().notes.get("load_date")
-        return date.fromisoformat(noted) if noted else None
-
-    def read(self, *names: str) -> DataFrame:
-        """The rows of the named parts, or of all parts."""
-        parts = self.manifest().parts
-        if missing := [name for name in names if name not in parts]:
-            raise NotStoredError(f"{self.root} holds nothing for {', '.join(missing)}")
-        return self.read_parts([parts[name] for name in names or parts])
-
-    def read_parts(self, parts: list[Part]) -> DataFrame:
-        """The rows of staged or committed parts. A column that a part lacks is null."""
-        if not parts:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders. A column that one of them lacks is null."""
+        if not folders:
             if self._columns is None:
                 raise NotStoredError(f"{self.root} holds no table")
-            return self.spark.createDataFrame([], self._columns).limit(0)
-        fields = {
-            column.name: column
-            for schema in dict.fromkeys(part.schema for part in parts)
-            for column in StructType.fromJson(json.loads(schema))
-        }
+            return small_frame(self.spark, [], self._columns)
+        fields = {}
+        for version in sorted(set(map(version_of, folders))):
+            schema = json.loads(self._folder.read_text(f"{version}/{_SCHEMA_FILE}"))
+            fields |= {field.name: field for field in StructType.fromJson(schema)}
         reader = self.spark.read.option("basePath", self.root)
-        paths = [f"{self.root}/{part.folder}" for part in parts]
+        paths = [f"{self.root}/{folder}" for folder in folders]
         return self._load(reader, paths, StructType(list(fields.values()))).drop("write_id")
 
-    def replace(self, rows: DataFrame, load_date: date | None = None, **notes: int) -> None:
-        """Replace a table that is kept in one part. `rows` may be derived from the table."""
-        noted = load_date and load_date.isoformat()
-        self.commit({"all": self.stage(rows)}, load_date=noted, **notes)
-
-    def stage(self, rows: DataFrame, *partition_columns: str) -> Part:
-        """Write rows where no reader sees them until they are committed."""
-        part = Part(_new_folder(), rows.schema.json())
-        self._save(rows.write.partitionBy(list(partition_columns)), f"{self.root}/{part.folder}")
-        return part
-
-    def stage_split(self, rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, Part]:
-        """Stage, in one pass, a part for each value of `column`.
-
-        Those of `values` that no row has get an empty part.
-        """
-        whole = self.stage(rows, column)
-        found = {name.partition("=")[2] for name in self._folder.names(f"{whole.folder}/*=*")}
-        parts = {
-            value: Part(f"{whole.folder}/{column}={value}", whole.schema)
-            for value in sorted(found.union(values))
-        }
-        for value in parts.keys() - found:
-            self._folder.make_folder(parts[value].folder)
-        return parts
-
-    def commit(self, parts: Mapping[str, Part | None], **notes: str | int | None) -> None:
-        """Make staged parts visible together, each in place of its namesake; None drops that."""
-        for _ in range(_COMMIT_ATTEMPTS):
-            old = self.manifest()
-            kept = {name: part for name, part in {**old.parts, **parts}.items() if part}
-            new = Manifest(old.number + 1, kept, {**old.notes, **notes})
-            path = f"_manifests/{new.number:08}.json"
-            if self._folder.publish_text(path, json.dumps(asdict(new), indent=1)):
-                return
-        raise OSError(f"other writers keep changing {self.root}")
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, abandoned or still running writes."""
-        used = {part.folder.partition("/")[0] for part in self.manifest().parts.values()}
-        folders = self._folder.names("write_id=*")
-        return [f"{self.root}/{name}" for name in folders if name not in used]
+    @contextmanager
+    def _writing(self, schema: StructType, label: object = None) -> Iterator[str]:
+        # A partitioned write of no rows leaves no file from which to learn the schema.
+        with self.new_version(label) as version:
+            yield version
+            self._folder.write_text(f"{version}/{_SCHEMA_FILE}", schema.json())
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -148,8 +108,31 @@ class StoredTable:
         return reader.schema(schema).parquet(*paths)
 
 
-class DatedTable(StoredTable):
-    """A table with one part per value of a date column, by default one per run date."""
+class StoredTable(VersionedRows):
+    """A table that is replaced whole."""
+
+    def replace(
+        self, rows: DataFrame, label: date | int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the table by `rows`, which may be derived from it.
+
+        Args:
+            label: the run date or batch that the new rows stand for.
+        """
+        with self._writing(rows.schema, label) as version:
+            self._save(rows.write.partitionBy(list(partition_by)), f"{self.root}/{version}")
+
+    def label(self) -> str:
+        """The label of the last replacement, or empty text."""
+        return next(reversed(self.finished().values()), "")
+
+    def load_date(self) -> date | None:
+        """The run date that the table was last replaced from."""
+        return date.fromisoformat(label) if (label := self.label()) else None
+
+
+class DatedTable(VersionedRows):
+    """A table with a folder per value of a date column, whose dates are replaced separately."""
 
     def __init__(
         self,
@@ -159,42 +142,66 @@ class DatedTable(StoredTable):
         date_column: str = "load_date",
     ):
         super().__init__(spark, root, columns)
-        self._date_column = date_column
+        self.date_column = date_column
 
-    def has_date(self, value: date | None) -> bool:
-        """Whether that date was written to its end."""
-        return _part_name(value) in self.manifest().parts
+    def current_folders(self) -> list[str]:
+        """For each date its folder in the newest finished version that has one."""
+        return list({date_of(folder): folder for folder in self._dated_folders()}.values())
+
+    def dates(self) -> list[date | None]:
+        """The dates that were written to their end, in order."""
+        found = set(map(date_of, self.current_folders()))
+        return sorted(found, key=lambda value: value or date.min)
 
     def read_date(self, value: date | None) -> DataFrame:
         """One date's rows, without the date column. No other date's files are listed."""
-        return self.read(_part_name(value)).drop(self._date_column)
+        if not (folders := self._folders_of([value])):
+            raise NotStoredError(f"{self.root} holds nothing for {value}")
+        return self._read(folders).drop(self.date_column)
 
     def read_dates(self, values: Iterable[date | None]) -> DataFrame:
         """The rows of those of the dates that the table holds."""
-        parts = self.manifest().parts
-        return self.read_parts([parts[name] for name in map(_part_name, values) if name in parts])
+        return self._read(self._folders_of(values))
 
     def replace_date(self, value: date | None, rows: DataFrame) -> None:
         """Replace one date by `rows`, which lack the date column and may be empty."""
-        name = _part_name(value)
-        schema = StructType([*rows.schema, StructField(self._date_column, DateType())])
-        part = Part(f"{_new_folder()}/{self._date_column}={name}", schema.json())
-        self._save(rows.write, f"{self.root}/{part.folder}")
-        self.commit({name: part})
+        schema = StructType([*rows.schema, StructField(self.date_column, DateType())])
+        with self._writing(schema) as version:
+            self._save(rows.write, f"{self.root}/{self._folder_name(version, value)}")
 
-    def replace_dates(self, values: Iterable[date | None], rows: DataFrame) -> None:
+    def replace_dates(
+        self, values: Iterable[date | None], rows: DataFrame, label: date | int | None = None
+    ) -> None:
         """Replace every date found in `rows` in one pass, and empty the other given dates."""
-        names = [_part_name(value) for value in values]
-        if not 0 < len(names) <= _MOST_FILES_PER_TASK:
-            # Every task would write a sliver of every date. Rebalancing gathers a small date
-            # into one file and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self._date_column)
-        self.commit(self.stage_split(rows, self._date_column, names))
-
-
-def _new_folder() -> str:
-    return f"write_id=w{uuid.uuid4().hex[:12]}"
-
-
-def _part_name(value: date | None) -> str:
-    return value.isoformat() if value else _NULL_PARTITION
+        with self._writing(rows.schema, label) as version:
+            folders = {self._folder_name(version, value) for value in values}
+            if not 0 < len(folders) <= _MOST_FILES_PER_TASK:
+                # Every task would write a sliver of every date. Rebalancing gathers a small date
+                # into one file and still spreads a large one over many tasks.
+                rows = rows.hint("rebalance", self.date_column)
+            self._save(rows.write.partitionBy(self.date_column), f"{self.root}/{version}")
+            for folder in folders.difference(self._folder.glob(f"{version}/*=*")):
+                self._folder.make_folder(folder)
+
+    def _dated_folders(self) -> list[str]:
+        finished = self.finished()
+        folders = self._folder.glob(f"write_id=*/{self.date_column}=*")
+        return [folder for folder in folders if version_of(folder) in finished]
+
+    def _folders_of(self, values: Iterable[date | None]) -> list[str]:
+        wanted = set(values)
+        return [folder for folder in self.current_folders() if date_of(folder) in wanted]
+
+    def _folder_name(self, version: str, value: date | None) -> str:
+        return f"{version}/{self.date_column}={value or _NULL_PARTITION}"
+
+
+def version_of(folder: str) -> str:
+    """The version that a folder of a table is or lies in."""
+    return folder.partition("/")[0]
+
+
+def date_of(folder: str) -> date | None:
+    """The date whose rows a folder of a dated table holds."""
+    name = folder.rpartition("=")[2]
+    return None if name == _NULL_PARTITION else date.fromisoformat(name)

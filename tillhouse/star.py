@@ -4,6 +4,7 @@ The functions that do a job's work take DataFrames, so they run on stored wareho
 as well; this class is what the entry points feed them with.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import conform, typed
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.operators.responses import response_records, stock_out_reports
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import OOS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.tablewise import for_each_table
@@ -26,6 +28,8 @@ class Star:
         self, table: Table, run_date: date | None = None, keep_copies: bool = False
     ) -> DataFrame:
         """The rows that the warehouse gets from one dump, by default the latest."""
+        if table is ORDERS and not keep_copies:
+            return self.per_order(lambda lines: lines, run_date)
         rows = self.dumps.dump(table, run_date).rows
         if table is OOS:
             return typed(response_records(rows).distinct(), OOS)
@@ -43,6 +47,16 @@ class Star:
         """The order fact."""
         return self.table(ORDERS, keep_copies=keep_copies)
 
+    def per_order(
+        self, work: Callable[[DataFrame], DataFrame], run_date: date | None = None
+    ) -> DataFrame:
+        """`work(lines)` for work that stays within each order, sharing the cleaning's shuffle.
+
+        The lines of an order also end up side by side, where they compress and combine well.
+        """
+        rows = self.dumps.dump(ORDERS, run_date).rows
+        return per_key(rows, ["order_id"], lambda part: work(conform(part, ORDERS)))
+
     def stock_out_reports(self) -> DataFrame:
         """The readable out-of-stock records of all days, with the load that brought each."""
         return stock_out_reports(self.dumps.all_dumps(OOS))

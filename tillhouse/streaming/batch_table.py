@@ -3,52 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of
-from tillhouse.operators.frames import distinct_dates
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import DatedTable, date_of, version_of
 
-_BATCH_PREFIX = "batch-"
 
-
-class BatchTable(StoredTable):
-    """One part per batch, so a batch that Spark replays after a stop is recognised and skipped.
+class BatchTable(DatedTable):
+    """Versions that add up, one per batch. A batch that Spark replays after a stop is skipped.
 
     No row may be dropped for being late, so no watermark could ever clear Spark's state store.
     This table takes its place: it is the result and the memory of the stream at once, and a
-    batch reads only the dates that it touches.
+    batch reads only the dates and the range of ids that it touches.
 
     Args:
-        partition_columns: columns by which each batch is split into folders.
-        batches_per_merge: once so many small parts have piled up, they are rewritten as one.
+        date_column: splits each batch into folders.
+        id_column: a number by whose range the files of earlier batches are skipped.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        columns: str,
-        partition_columns: tuple[str, ...] = (),
-        batches_per_merge: int = 64,
+        self, spark: SparkSession, root: str, columns: str, date_column: str, id_column: str
     ):
-        super().__init__(spark, root, columns)
-        self._partition_columns = partition_columns
-        self._batches_per_merge = batches_per_merge
+        super().__init__(spark, root, columns, date_column)
+        self.id_column = id_column
+
+    def current_folders(self) -> list[str]:
+        """The folders of all finished batches."""
+        return self._dated_folders()
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless it is stored already, and return its stored rows."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch unless it is stored already."""
         if not self._has(batch_id):
-            self._merge_small_parts(batch_id)
-            self.commit({_part_name(batch_id): self.stage(rows, *self._partition_columns)})
-        return self.read(_part_name(batch_id))
+            with self._writing(rows.schema, batch_id) as version:
+                self._save(rows.write.partitionBy(self.date_column), f"{self.root}/{version}")
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, date_column: str) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append one copy of each row that no earlier batch had; nulls are equal."""
-        if self._has(batch_id):
-            return self.read(_part_name(batch_id))
-        seen = self.read()
-        if self.manifest().parts:
-            seen = seen.where(is_one_of(date_column, distinct_dates(rows, date_column)))
-        unseen = (
+        if not self._has(batch_id):
+            self.append(self._unseen(rows) if self.finished() else rows.distinct(), batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._read(self._batch_folders(batch_id))
+
+    def read_beside(self, batch_id: int) -> DataFrame:
+        """What the other batches hold for the dates of this one."""
+        own = set(self._batch_folders(batch_id))
+        return self._read([name for name in self._folders_of(map(date_of, own)) if name not in own])
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        key = F.col(self.id_column)
+        ranges = rows.groupBy(self.date_column).agg(F.min(key), F.max(key)).collect()
+        ends = [end for _, *both in ranges for end in both if end is not None]
+        is_in_range = key.isNull() | key.between(min(ends, default=0), max(ends, default=0))
+        seen = self.read_dates(found for found, _, _ in ranges).where(is_in_range)
+        # An aggregation rather than an anti-join, so that copies are combined before they move.
+        return (
             rows.withColumn("is_seen", F.lit(False))
             .unionByName(seen.withColumn("is_seen", F.lit(True)))
             .groupBy(*rows.columns)
@@ -56,24 +63,10 @@ class BatchTable(StoredTable):
             .where(~F.col("is_seen"))
             .drop("is_seen")
         )
-        return self.append(unseen, batch_id)
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of all batches before the current one."""
-        parts = self.manifest().parts
-        return self.read_parts([parts[name] for name in parts if name != _part_name(batch_id)])
 
     def _has(self, batch_id: int) -> bool:
-        return _part_name(batch_id) in self.manifest().parts
-
-    def _merge_small_parts(self, batch_id: int) -> None:
-        """Spark starts a batch only when all earlier ones are final, so none will be replayed."""
-        small = [name for name in self.manifest().parts if name.startswith(_BATCH_PREFIX)]
-        if len(small) >= self._batches_per_merge:
-            rows = self.read(*small).hint("rebalance", *self._partition_columns)
-            merged = self.stage(rows, *self._partition_columns)
-            self.commit({**dict.fromkeys(small), f"before-{batch_id}": merged})
-
+        return str(batch_id) in self.finished().values()
 
-def _part_name(batch_id: int) -> str:
-    return f"{_BATCH_PREFIX}{batch_id}"
+    def _batch_folders(self, batch_id: int) -> list[str]:
+        labels = self.finished()
+        return [name for name in self._dated_folders() if labels[version_of(name)] == str(batch_id)]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of, week_start
+from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.operators.cleaning import clean, typed
-from tillhouse.operators.frames import distinct_dates, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.responses import stock_out_reports
 from tillhouse.schema import OOS, ORDERS, STORES
@@ -21,22 +21,19 @@ _TOTALS_COLUMNS = (
     "load_date date, week_start date, location_area_id bigint, line_count bigint, units bigint"
 )
 _MATCH_KEY = ["product_id", "order_date"]
-_MATCH_COLUMNS = "order_id bigint, product_id bigint, order_date date"
+_MATCH_COLUMNS = "order_id bigint, product_id bigint, order_date date, month date"
 
 
 class OrderSnapshotSink:
     """Adds each batch's new clean rows to the snapshots of their run dates."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.snapshots = BatchTable(spark, f"{root}/orders", raw_columns(ORDERS), ("load_date",))
+        self.snapshots = BatchTable(
+            spark, f"{root}/orders", raw_columns(ORDERS), "load_date", "order_id"
+        )
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        self.add(rows, batch_id)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows that are new, and return them."""
-        cleaned = clean(rows, ORDERS, keep_copies=True)
-        return self.snapshots.append_unseen(cleaned, batch_id, "load_date")
+        self.snapshots.append_unseen(clean(rows, ORDERS, keep_copies=True), batch_id)
 
 
 class WeeklyTotalsSink:
@@ -49,18 +46,19 @@ class WeeklyTotalsSink:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         # Adding is not repeatable, so the totals are committed together with their batch id.
-        if self.totals.manifest().notes.get("batch_id") == batch_id:
+        if self.totals.label() == str(batch_id):
             return
-        lines = typed(self._lines.add(rows, batch_id), ORDERS).dropna(subset=["order_date"])
+        self._lines(rows, batch_id)
+        lines = typed(self._lines.snapshots.read_batch(batch_id), ORDERS)
         added = (
-            lookup(lines, self._areas, "store_id")
+            lookup(lines.dropna(subset=["order_date"]), self._areas, "store_id")
             .withColumn("week_start", week_start("order_date"))
             .groupBy(*_TOTALS_KEY)
             .agg(line_count(), net_units())
         )
         sums = [F.sum(name).alias(name) for name in ("line_count", "units")]
         updated = added.unionByName(self.totals.read()).groupBy(*_TOTALS_KEY).agg(*sums)
-        self.totals.replace(updated, batch_id=batch_id)
+        self.totals.replace(updated, batch_id)
 
 
 class OutOfStockOrderSink:
@@ -71,25 +69,25 @@ class OutOfStockOrderSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.matches = BatchTable(spark, f"{root}/matches", _MATCH_COLUMNS)
-        self._events = BatchTable(
-            spark, f"{root}/events", f"{_MATCH_COLUMNS}, kind string", ("kind",)
-        )
+        self._matches = BatchTable(spark, f"{root}/matches", _MATCH_COLUMNS, "month", "order_id")
+        self._events = BatchTable(spark, f"{root}/events", _MATCH_COLUMNS, "month", "order_id")
 
     @staticmethod
     def events(orders: DataFrame, responses: DataFrame) -> DataFrame:
-        """Both raw streams as the one stream that this sink takes."""
+        """Both raw streams as the one that this sink takes. A stock-out has no `order_id`."""
         lines = typed(orders, ORDERS).select("order_id", *_MATCH_KEY).dropna()
         stock_outs = stock_out_reports(responses).select("product_id", "date").toDF(*_MATCH_KEY)
-        kinds = {"line": lines, "stock_out": stock_outs}
-        return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+        return union_all([lines, stock_outs]).withColumn("month", month_start("order_date"))
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        new = self._events.append_unseen(events, batch_id, "order_date")
-        is_affected = is_one_of("order_date", distinct_dates(new, "order_date"))
-        earlier = self._events.read_before(batch_id).where(is_affected)
+        self._events.append_unseen(events, batch_id)
+        new, earlier = self._events.read_batch(batch_id), self._events.read_beside(batch_id)
         found = _match(new, new.unionByName(earlier)).unionByName(_match(earlier, new))
-        self.matches.append(found, batch_id)
+        self._matches.append(found, batch_id)
+
+    def read(self) -> DataFrame:
+        """Every match found so far, once."""
+        return self._matches.read().drop("month")
 
 
 def stream_orders_to_silver(
@@ -124,15 +122,15 @@ def stream_orders_out_of_stock(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Flag products that were ordered on a day on which they were out of stock, from two streams."""
+    """From two streams, flag the products ordered on a day on which they were out of stock."""
     root = target_dir or scratch_folder(spark, "out_of_stock_order_stream")
     sink = OutOfStockOrderSink(spark, root)
     streams = [read_stream(spark, source_dir, table, files_per_batch) for table in (ORDERS, OOS)]
     catch_up(sink.events(*streams), sink, root)
-    return sink.matches.read()
+    return sink.read()
 
 
 def _match(line_events: DataFrame, stock_out_events: DataFrame) -> DataFrame:
-    lines = line_events.where(F.col("kind") == "line")
-    stock_outs = stock_out_events.where(F.col("kind") == "stock_out").select(*_MATCH_KEY)
-    return lookup(lines, stock_outs, _MATCH_KEY, "left_semi").select("order_id", *_MATCH_KEY)
+    lines = line_events.where(F.isnotnull("order_id"))
+    stock_outs = stock_out_events.where(F.isnull("order_id")).select(*_MATCH_KEY)
+    return lookup(lines, stock_outs, _MATCH_KEY, "left_semi").select(*lines.columns)

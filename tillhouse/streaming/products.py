@@ -11,7 +11,7 @@ from tillhouse.streaming.running import catch_up, raw_columns, read_stream
 
 
 class ProductSink:
-    """Keeps each product's newest row. The choice ignores order and repeats, so replays are safe."""
+    """Keeps each product's newest row. Order and repeats do not matter, so replays are safe."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.products = StoredTable(spark, f"{root}/products", raw_columns(PRODUCTS))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of
+from tillhouse.functions.dates import is_one_of, month_start
 from tillhouse.functions.json_text import is_valid_json
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.operators.responses import stock_out_reports
@@ -18,16 +18,23 @@ ALERT_AFTER_DAYS = 3
 
 
 class StockOutSink:
-    """Appends each product and date once to `stock_outs`, and broken bodies to `quarantine`."""
+    """Appends each reported product and date once, and broken bodies to `quarantine`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.stock_outs = BatchTable(spark, f"{root}/stock_outs", "product_id bigint, date date")
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", raw_columns(OOS))
+        self._stock_outs = _monthly_table(spark, f"{root}/stock_outs", "date date")
+        self.quarantine = BatchTable(
+            spark, f"{root}/quarantine", f"{raw_columns(OOS)}, month date", "month", "response_id"
+        )
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         reports = stock_out_reports(responses).drop("load_date")
-        self.stock_outs.append_unseen(reports, batch_id, "date")
-        self.quarantine.append(responses.where(~is_valid_json(F.col("body"))), batch_id)
+        self._stock_outs.append_unseen(_with_month(reports, "date"), batch_id)
+        broken = responses.where(~is_valid_json(F.col("body")))
+        self.quarantine.append(_with_month(broken, "load_date"), batch_id)
+
+    def read(self) -> DataFrame:
+        """Every stock-out reported so far, once."""
+        return self._stock_outs.read().drop("month")
 
 
 class AlertSink:
@@ -37,18 +44,16 @@ class AlertSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._reports = BatchTable(
-            spark, f"{root}/reports", "load_date date, product_id bigint, date date"
-        )
-        self._alerts = BatchTable(
-            spark, f"{root}/alerts", "product_id bigint, alert_date date, known_on date"
-        )
+        self._reports = _monthly_table(spark, f"{root}/reports", "date date, load_date date")
+        self._alerts = _monthly_table(spark, f"{root}/alerts", "alert_date date, known_on date")
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
-        fresh = self._reports.append_unseen(stock_out_reports(responses), batch_id, "date")
-        affected = _nearby_dates(distinct_dates(fresh, "date"), ALERT_AFTER_DAYS - 1)
-        alerts = find_alerts(self._reports.read().where(is_one_of("date", affected)))
-        self._alerts.append_unseen(alerts, batch_id, "alert_date")
+        self._reports.append_unseen(_with_month(stock_out_reports(responses), "date"), batch_id)
+        fresh_dates = distinct_dates(self._reports.read_batch(batch_id), "date")
+        affected = _nearby_dates(fresh_dates, ALERT_AFTER_DAYS - 1)
+        nearby = self._reports.read_dates(found.replace(day=1) for found in affected)
+        alerts = find_alerts(nearby.where(is_one_of("date", affected)))
+        self._alerts.append_unseen(_with_month(alerts, "alert_date"), batch_id)
 
     def read(self) -> DataFrame:
         """Every alert raised so far, once."""
@@ -82,7 +87,7 @@ def stream_oos_ingest(
     root = target_dir or scratch_folder(spark, "stock_out_stream")
     sink = StockOutSink(spark, root)
     catch_up(read_stream(spark, source_dir, OOS, files_per_batch), sink, root)
-    return sink.stock_outs.read()
+    return sink.read()
 
 
 def stream_oos_alerts(
@@ -98,6 +103,15 @@ def stream_oos_alerts(
     return sink.read()
 
 
+def _monthly_table(spark: SparkSession, root: str, columns: str) -> BatchTable:
+    all_columns = f"product_id bigint, {columns}, month date"
+    return BatchTable(spark, root, all_columns, "month", "product_id")
+
+
+def _with_month(rows: DataFrame, date_column: str) -> DataFrame:
+    return rows.withColumn("month", month_start(date_column))
+
+
 def _nearby_dates(dates: list[date], reach: int) -> list[date]:
     days = {found.toordinal() + step for found in dates for step in range(-reach, reach + 1)}
     return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
