@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
@@ -19,9 +19,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few report rows as a literal, which unlike `createDataFrame` needs no Python workers."""
-    names = StructType.fromDDL(columns).names
-    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
-    records = F.from_json(F.lit(text), f"array<struct<{columns}>>")
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    records = F.from_json(F.lit(text), ArrayType(schema))
     return spark.range(1, numPartitions=1).select(F.inline(records)).limit(len(rows))
 
 
