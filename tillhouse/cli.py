@@ -16,7 +16,8 @@ from tillhouse.plans.bronze import land
 from tillhouse.plans.daily import DailyLoad
 from tillhouse.plans.database import DatabaseSource, DatabaseWarehouse
 from tillhouse.plans.gold import serve_snapshot
-from tillhouse.plans.silver import clean_landing
+from tillhouse.plans.refresh import refresh_report, refresh_warehouse
+from tillhouse.plans.silver import clean_landing, complete_snapshots
 from tillhouse.quality.keys import audit_warehouse
 from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.session import build_session
@@ -36,6 +37,7 @@ _JOB_PARAMETERS = {
     "lake_dir": str,
     "warehouse_dir": str,
     "target_dir": str,
+    "database": Path,
     "run_date": date.fromisoformat,
     "asked_date": date.fromisoformat,
     "files_per_batch": int,
@@ -81,6 +83,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _for_tables(spark, options, lambda table: serve_snapshot(lake, target, table, options.run_date))
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the shop tables' missing snapshots straight from the source, without landing them."""
+    lake = Lake(spark, options.lake_dir)
+    complete_snapshots(_source(spark, options), lake, options.run_date).results_or_raise()
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the shop tables of a Parquet warehouse straight from the source, without a lake."""
+    warehouse = FileWarehouse(spark, options.warehouse_dir)
+    outcome = refresh_warehouse(_source(spark, options), warehouse, options.run_date)
+    refresh_report(warehouse, outcome).show(truncate=False)
+    outcome.results_or_raise()
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the fifteen keys of the warehouse."""
     return _show_verdict(audit_warehouse(spark, _warehouse(spark, options)))
@@ -89,6 +105,8 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job by its name."""
     given = {name: value for name, value in vars(options).items() if name in _JOB_PARAMETERS}
+    if "database" in given:
+        given["database"] = _database(spark, given["database"])
     result = JOBS[options.job](spark, options.source_dir, **given)
     if options.output_dir:
         result.write.parquet(options.output_dir)
@@ -128,7 +146,8 @@ def _database(spark: SparkSession, settings_file: Path) -> Database:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, lake, warehouse, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, lake, warehouse, tables, any_date = groups
     source.add_argument("--source-dir", required=True, help="folder of dumps and responses")
     source.add_argument("--source-db", type=Path, help="JSON settings of the shop's database")
     lake.add_argument("--lake-dir", required=True, help="folder of the dated snapshots")
@@ -137,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--warehouse-db", type=Path, help="JSON settings of a relational warehouse")
     tables.add_argument("--run-date", type=date.fromisoformat, required=True)
     tables.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    any_date.add_argument("--run-date", type=date.fromisoformat, help="default: the latest")
 
     parser = argparse.ArgumentParser("tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -146,13 +166,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    daily = add("daily", _daily, source, lake, warehouse)
-    daily.add_argument("--run-date", type=date.fromisoformat, help="default: each source's latest")
+    daily = add("daily", _daily, source, lake, warehouse, any_date)
     daily.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
     add("land", _land, source, lake, tables)
     add("clean", _clean, lake, tables)
     add("load", _load, lake, warehouse, tables)
     add("audit", _audit, warehouse)
+    add("snapshot", _snapshot, source, lake, any_date)
+    add("refresh", _refresh, source, any_date).add_argument("--warehouse-dir", required=True)
     _add_jobs(add("run", _run))
     return parser
 
@@ -161,7 +182,12 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        added = jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        added = jobs.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.add_argument("--source-dir", required=True, help="folder of dumps and responses")
         added.add_argument("--output-dir", help="new folder for the result; default: print a part")
         for parameter in inspect.signature(job).parameters:

@@ -1,6 +1,7 @@
 """Lasting, incrementally kept tables, made from sources that only ever send their present state."""
 
 from tillhouse.history.clients import clients_upsert
+from tillhouse.history.dimensions import dimension_change_feed
 from tillhouse.history.orders import orders_change_feed, orders_merge
 from tillhouse.history.products import inferred_products, orders_product_as_of, products_history
 from tillhouse.history.stock_outs import oos_for_date, oos_history_merge
@@ -8,6 +9,7 @@ from tillhouse.history.store_totals import store_day_refresh
 
 __all__ = [
     "clients_upsert",
+    "dimension_change_feed",
     "inferred_products",
     "oos_for_date",
     "oos_history_merge",

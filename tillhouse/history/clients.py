@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
 from tillhouse.history.merging import check_order, pending_dates
+from tillhouse.operators.cleaning import conform
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.schema import CLIENTS
+from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.star import Star
 
 LASTING_CLIENTS_COLUMNS = (
     "id bigint, fullname string, location_area_id bigint, first_seen date, last_seen date, "
@@ -19,12 +20,13 @@ LASTING_CLIENTS_COLUMNS = (
 )
 
 
-def upsert_clients(stored: StoredTable, clients: DataFrame, load_date: date) -> None:
-    """Take in one cleaned dump; clients that it lacks stay, as inactive. Safe to repeat."""
+def upsert_clients(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
+    """Take in one raw dump; clients that it lacks stay, as inactive. Safe to repeat."""
     check_order(stored, load_date)
     today = day(load_date)
     values = F.struct(*CLIENTS.attributes)
-    incoming = one_row_per_key(clients, CLIENTS).select("id", values.alias("new"))
+    clients = one_row_per_key(conform(dump, CLIENTS, keep_copies=True), CLIENTS)
+    incoming = clients.select("id", values.alias("new"))
     is_active = F.isnotnull("new")
     has_changed = is_active & F.isnotnull("first_seen") & ~values.eqNullSafe(F.col("new"))
     upserted = incoming.join(stored.read(), "id", "full").select(
@@ -41,10 +43,16 @@ def upsert_clients(stored: StoredTable, clients: DataFrame, load_date: date) ->
 def clients_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Upsert every new client dump into a dimension that keeps each client's newest values."""
-    star = Star(spark, source_dir)
+    """Upsert every new client dump into a dimension that keeps each client's newest values.
+
+    Each dump is committed on its own, so a stopped run goes on where it was.
+
+    Returns one row per `id` ever seen: its last values, `first_seen`, `last_seen`, the
+    `change_count` of its values, and `is_active` if the latest dump holds it.
+    """
+    source = DumpFolder(spark, source_dir)
     target_dir = target_dir or scratch_folder(spark, "lasting_clients")
     stored = StoredTable(spark, target_dir, LASTING_CLIENTS_COLUMNS)
-    for load_date in pending_dates(stored, star.dumps.load_dates(CLIENTS)):
-        upsert_clients(stored, star.table(CLIENTS, load_date, keep_copies=True), load_date)
+    for load_date in pending_dates(stored, source.load_dates(CLIENTS)):
+        upsert_clients(stored, source.dump(CLIENTS, load_date).rows, load_date)
     return stored.read()

@@ -77,7 +77,13 @@ def merge_orders(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
 
 
 def orders_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn the full daily order dumps into a feed of inserts, updates and deletes."""
+    """Turn the full daily order dumps into a feed of inserts, updates and deletes.
+
+    Systems downstream can apply the feed instead of reloading the whole table.
+
+    Returns one row per `load_date` and line that differs from the dump before: `change_type`,
+    `old_units`, `new_units`, and the line's client, store and date, for a delete its last ones.
+    """
     source = DumpFolder(spark, source_dir)
     load_dates = source.load_dates(ORDERS)
     dumps = source.all_dumps(ORDERS).where(F.isnotnull("order_id"))
@@ -85,7 +91,14 @@ def orders_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_merge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge every new order dump into a keyed fact that knows when each line last changed."""
+    """Merge every new order dump into a keyed fact that knows when each line last changed.
+
+    Late lines are inserted, corrected ones updated and vanished ones deleted. Each dump is
+    committed on its own, so a stopped run goes on where it was.
+
+    Returns one row per `order_id` and `product_id` with its state, `inserted_on` and `updated_on`.
+    A line that vanished and came back counts as inserted anew.
+    """
     source = DumpFolder(spark, source_dir)
     target_dir = target_dir or scratch_folder(spark, "keyed_orders")
     stored = StoredTable(spark, target_dir, KEYED_ORDERS_COLUMNS)

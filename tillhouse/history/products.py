@@ -115,6 +115,9 @@ def products_history(
     """Keep every version of each product with its dates of validity.
 
     Any backlog is caught up in one pass; the latest dump then extends the stored history.
+
+    Returns one row per `product_id` and `version_no` with its values, `valid_from`, and the
+    exclusive `valid_to`, which is null for a current version.
     """
     source = DumpFolder(spark, source_dir)
     target_dir = target_dir or scratch_folder(spark, "product_history")
@@ -126,7 +129,13 @@ def products_history(
 
 
 def orders_product_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each order line the aisle and department that its product had on the order date."""
+    """Give each order line the aisle and department that its product had on the order date.
+
+    Refiling a product then no longer moves its past sales.
+
+    Returns every line once, with `version_no`, `aisle_id` and `department_id` as `attach_versions`
+    chooses them. They are null for a line without a date or a known product.
+    """
     star = Star(spark, source_dir)
     versions = product_versions(_dated_products(star.dumps), star.dumps.load_dates(PRODUCTS))
     lines = star.lines().select("order_id", "product_id", "quantity", "order_date")
@@ -136,7 +145,14 @@ def orders_product_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def inferred_products(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Write a product dimension in which every row of both facts finds exactly one product."""
+    """Write a product dimension in which every row of both facts finds exactly one product.
+
+    Inner joins to it lose no sales.
+
+    Returns one row per `product_id` with its values, the `source_load_date` that they stem from,
+    and its `origin`: `current`, `restored` from the last dump that had it, or an empty
+    `placeholder` if none had.
+    """
     star = Star(spark, source_dir)
     latest_date = star.dumps.latest_date(PRODUCTS)
     facts = [star.lines(keep_copies=True), star.table(OOS)]

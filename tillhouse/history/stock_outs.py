@@ -64,7 +64,13 @@ def stock_outs_on(reports: DataFrame, asked_date: date | None) -> DataFrame:
 def oos_history_merge(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge the out-of-stock loads into a lasting history: any backlog, then the latest load."""
+    """Merge the out-of-stock loads into a lasting history: any backlog, then the latest load.
+
+    Nothing is ever deleted, and late records and unknown products are kept.
+
+    Returns one row per `product_id` and `date` with the `first_load_date` and `last_load_date` that
+    reported it.
+    """
     star = Star(spark, source_dir)
     history = StockOutHistory(spark, target_dir or scratch_folder(spark, "stock_out_history"))
     reached = history.merged_through()
@@ -78,7 +84,10 @@ def oos_history_merge(
 def oos_for_date(spark: SparkSession, source_dir: str, asked_date: date | None = None) -> DataFrame:
     """List the products that were out of stock on one date, late reports included.
 
-    The default date is a week before the latest load.
+    The default date is a week before the latest load. Any load may speak of it, so all are read.
+
+    Returns one row per `product_id` with the `date`, the `first_load_date` that reported it, and
+    `is_late` if that was after the date.
     """
     star = Star(spark, source_dir)
     if asked_date is None and (latest := star.dumps.latest_date(OOS)):

@@ -9,7 +9,7 @@ from tillhouse.operators.frames import distinct_dates
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import DatedTable
-from tillhouse.star import Star
+from tillhouse.star import Star, warehouse_rows
 
 _TOTALS_COLUMNS = "store_id bigint, order_date date, line_count bigint, units bigint, month date"
 
@@ -58,10 +58,14 @@ def store_day_refresh(
 ) -> DataFrame:
     """Refresh the daily store totals from the latest dump and say what happened to each.
 
-    A table that does not exist yet is first built from the earliest dump.
+    Only months in which a total differs are written again. A table that does not exist yet is first
+    built from the earliest dump.
+
+    Returns one row per `store_id` and `order_date` with its `line_count` and net `units`
+    afterwards, and its `outcome`: `inserted`, `updated`, `deleted` or `kept`.
     """
     star = Star(spark, source_dir)
     totals = StoreDayTotals(spark, target_dir or scratch_folder(spark, "store_day_totals"))
     if not totals.stored.finished():
-        totals.refresh(star.table(ORDERS, star.dumps.earliest_date(ORDERS)))
+        totals.refresh(warehouse_rows(star.dumps.earliest_dump(ORDERS).rows, ORDERS))
     return totals.refresh(star.lines())

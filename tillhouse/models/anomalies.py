@@ -13,7 +13,7 @@ from tillhouse.functions.measures import line_count, net_units, total
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 # An order with at least this score is flagged; the unit is standard deviations.
 FLAG_SCORE = 4.0
@@ -58,9 +58,16 @@ def score_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score orders by how unusual they are for their client, to catch entry errors and misuse."""
-    star = Star(spark, source_dir)
+def order_anomaly_scores(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Score orders by how unusual they are for their client, to catch entry errors and misuse.
+
+    Returns one row per `order_id` with its client, store, `line_count` and net `units`; a
+    `size_score`, `product_score`, `department_score` and `store_score`; their combination
+    `anomaly_score`; the `main_reason`; and `is_flagged` for those worth a look.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return score_orders(star.lines(), star.dimension(PRODUCTS))
 
 

@@ -8,7 +8,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_rows
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 # Every fifth product is kept out of training, so that accuracy can be measured on it.
 HOLD_OUT_EVERY = 5
@@ -62,9 +62,17 @@ def hold_out_and_predict(products: DataFrame) -> DataFrame:
     return predict_departments(marked.where(~F.col("held_out")), marked).drop("product_name")
 
 
-def product_department_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict each product's department, to fill missing ones and spot misfiled products."""
-    return hold_out_and_predict(Star(spark, source_dir).dimension(PRODUCTS))
+def product_department_model(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Predict each product's department, to fill missing ones and spot misfiled products.
+
+    Returns one row per `product_id` with its filed `department_id` and its
+    `predicted_department_id`. Products that are `held_out` were not learned from, so the accuracy
+    can be read off those of them that have a department.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return hold_out_and_predict(star.dimension(PRODUCTS))
 
 
 def _words(products: DataFrame) -> DataFrame:

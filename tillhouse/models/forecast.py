@@ -15,7 +15,7 @@ from tillhouse.functions.dates import day, day_array
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 HORIZON_DAYS = 14
 HALF_LIFE_DAYS = 90
@@ -40,7 +40,8 @@ def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
             F.sum(weight * F.col("units")).alias("units"),
         )
     )
-    all_lines, all_units = (value or 1.0 for value in weighted.groupBy().sum("lines", "units").first())
+    overall = weighted.agg(F.sum("lines"), F.sum("units")).first()
+    all_lines, all_units = (value or 1.0 for value in overall)
     # One bulk order says little about the next, so quantities are pulled towards the average.
     quantity = (F.col("units") + _QUANTITY_PRIOR_LINES * all_units / all_lines) / (
         F.col("lines") + _QUANTITY_PRIOR_LINES
@@ -54,10 +55,10 @@ def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
     ).select("product_id", "forecast_date", (F.col("share") * volume).alias("forecast_units"))
 
 
-def backtest_forecast(lines: DataFrame, end: date | None) -> DataFrame:
-    """Forecast the two weeks before `end` from earlier lines alone, beside the `actual_units`."""
+def backtest_forecast(sales: DataFrame, end: date | None) -> DataFrame:
+    """Forecast the two weeks before `end` from earlier `daily_sales`, beside the `actual_units`."""
     horizon = [end - timedelta(days) for days in range(HORIZON_DAYS, 0, -1)] if end else []
-    sales = materialize(daily_sales(lines))
+    sales = materialize(sales)
     is_history = F.col("order_date") < day(min(horizon, default=None))
     actual = sales.where(~is_history).select(
         "product_id", F.col("order_date").alias("forecast_date"), "units"
@@ -65,16 +66,23 @@ def backtest_forecast(lines: DataFrame, end: date | None) -> DataFrame:
     return (
         forecast_units(sales.where(is_history), horizon)
         .join(actual, ["product_id", "forecast_date"], "left")
-        .select(
-            "product_id", "forecast_date", F.zeroifnull("units").alias("actual_units"), "forecast_units"
-        )
+        .withColumn("actual_units", F.zeroifnull("units"))
+        .select("product_id", "forecast_date", "actual_units", "forecast_units")
     )
 
 
-def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast each product's daily units two weeks ahead and compare with what was ordered."""
-    star = Star(spark, source_dir)
-    return backtest_forecast(star.lines(), star.dumps.latest_date(ORDERS))
+def demand_forecast(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Forecast each product's daily units two weeks ahead and compare with what was ordered.
+
+    The two weeks are the last before the run date, and nothing of them is used for learning.
+
+    Returns one row per `product_id` sold before them and `forecast_date`, with `actual_units` and
+    `forecast_units`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return backtest_forecast(star.lines_per(["product_id"], daily_sales), star.load_date(ORDERS))
 
 
 def _recent_totals(history: DataFrame) -> dict[date, int]:

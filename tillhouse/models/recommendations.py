@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, star_join
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
-from tillhouse.reports.baskets import basket_lines, both_directions
+from tillhouse.reports.baskets import basket_lines, counted_pairs
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 PLACES = 10
 TEST_DAYS = 28
@@ -36,13 +36,9 @@ _RANKS_PER_BLOCK = 1000
 def learn_rules(lines: DataFrame) -> DataFrame:
     """The `strength` with which buying `product_id` speaks for `other_id`."""
     baskets = Baskets.gather(basket_lines(lines))
-    counts = materialize(baskets.item_counts())
-    counted = star_join(
-        both_directions(baskets.frequent_pairs(MIN_RULE_BASKETS)),
-        {"product_id": counts.toDF("product_id", "own"), "other_id": counts.toDF("other_id", "other")},
-    )
-    by_chance = F.col("own") / max(baskets.count(), 1) * F.col("other")
-    strength = (F.col("together") - by_chance) / (F.col("own") + _RULE_PRIOR_BASKETS)
+    counted = counted_pairs(baskets, MIN_RULE_BASKETS)
+    by_chance = F.col("own_baskets") / max(baskets.count(), 1) * F.col("other_baskets")
+    strength = (F.col("together") - by_chance) / (F.col("own_baskets") + _RULE_PRIOR_BASKETS)
     rules = counted.select("product_id", "other_id", strength.alias("strength"))
     return rules.where(F.col("strength") >= MIN_RULE_STRENGTH)
 
@@ -83,10 +79,18 @@ def backtest_recommendations(lines: DataFrame, cut: date | None) -> DataFrame:
     )
 
 
-def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recommend ten new products to each client, and check them against the last four weeks."""
-    star = Star(spark, source_dir)
-    latest = star.dumps.latest_date(ORDERS)
+def product_recommendations(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Recommend ten new products to each client, and check them against the last four weeks.
+
+    Only lines before those weeks are learned from.
+
+    Returns one row per `client_id` and `place`, best first, with the `product_id` and `is_hit` if
+    the client went on to order it.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    latest = star.load_date(ORDERS)
     cut = latest and latest - timedelta(TEST_DAYS)
     return backtest_recommendations(star.lines(keep_copies=True), cut)
 
@@ -100,11 +104,13 @@ def _popular_candidates(purchases: DataFrame, places: int) -> DataFrame:
     buyers = purchases.groupBy("product_id").count()
     ranked = with_running_totals(buyers, [F.desc("count"), "product_id"], {"rank": F.lit(1)})
     depths = purchases.groupBy("client_id").agg((F.count("*") + places).alias("depth"))
+    block_starts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))
     block_end = F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), "depth")
     wanted = (
-        depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
+        depths.withColumn("start", F.explode(block_starts))
         .repartition("client_id", "start")
         .select("client_id", F.explode(F.sequence("start", block_end)).alias("rank"))
     )
     score = _POPULARITY_WEIGHT / max(depths.count(), 1) * F.col("count")
-    return lookup(wanted, ranked, "rank", "inner").select("client_id", "product_id", score.alias("score"))
+    popular = lookup(wanted, ranked, "rank", "inner")
+    return popular.select("client_id", "product_id", score.alias("score"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 SEGMENTS = 8
 # Departments are the axes of a dense vector, which is sensible only for so many.
@@ -49,7 +49,14 @@ def segment_clients(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1
     return assigned.select("client_id", "line_count", "segment")
 
 
-def client_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cluster the clients into eight segments by the departments that they buy from."""
-    star = Star(spark, source_dir)
+def client_segments(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Cluster the clients into eight segments by the departments that they buy from.
+
+    Clients are compared by shares, not amounts, so a segment stands for a taste and not a size.
+
+    Returns one row per `client_id` with its `line_count` in known departments and its `segment`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return segment_clients(client_profiles(star.lines(), star.dimension(PRODUCTS)))

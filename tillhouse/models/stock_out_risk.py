@@ -16,7 +16,7 @@ from tillhouse.operators.frames import distinct_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 PATTERN_DAYS = 3
 # Together with the pattern, these days have to fit into the bits of one 64-bit number.
@@ -47,8 +47,8 @@ def predict_risk(stock_outs: DataFrame, products: DataFrame, days: list[date]) -
     histories = materialize(products.join(records, "product_id", "left").fillna(0))
 
     days_ago = F.lit(list(range(1, min(TRAINING_DAYS, len(days)) + 1))).cast("array<int>")
-    same_pattern = Window.partitionBy("pattern")
-    pattern_risk = (F.sum("outs").over(same_pattern) + 0.5) / (F.sum("cases").over(same_pattern) + 1)
+    pattern = Window.partitionBy("pattern")
+    pattern_risk = (F.sum("outs").over(pattern) + 0.5) / (F.sum("cases").over(pattern) + 1)
     risk = (F.col("outs") + _PRIOR_CASES * pattern_risk) / (F.col("cases") + _PRIOR_CASES)
     model = materialize(
         histories.withColumn("ago", F.explode(days_ago))
@@ -79,9 +79,16 @@ def backtest_risk(reports: DataFrame, products: DataFrame, target: date | None)
     )
 
 
-def oos_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict every product's probability of being out of stock on the latest day."""
-    star = Star(spark, source_dir)
+def oos_risk_model(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Predict every product's probability of being out of stock on the latest day.
+
+    Only earlier loads are learned from, so the result shows how well the model does.
+
+    Returns one row per `product_id` of the catalogue with its `risk` and whether it `is_out`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     products = star.table(PRODUCTS, keep_copies=True)
     return backtest_risk(star.stock_out_reports(), products, star.dumps.latest_date(OOS))
 

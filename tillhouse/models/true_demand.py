@@ -24,7 +24,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.reports.stock_outs import product_days, related_products
 from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 
 def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> DataFrame:
@@ -75,12 +75,20 @@ def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> D
     )
 
 
-def oos_true_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn each product's daily demand without stock-outs and without others' lost sales."""
-    star = Star(spark, source_dir)
+def oos_true_demand(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Learn each product's daily demand without stock-outs and without others' lost sales.
+
+    Ordering by past sales keeps too little of what ran out and too much of what stood in for it.
+    Only days for which both orders and stock-out reports exist are used.
+
+    Returns one row per `product_id`, with the columns that `estimate_demand` describes.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     reports = materialize(star.stock_out_reports())
     is_on_time = F.col("date") == F.col("load_date")
-    has_orders = F.col("date") < day(star.dumps.latest_date(ORDERS))
+    has_orders = F.col("date") < day(star.load_date(ORDERS))
     related = related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS))
     return estimate_demand(
         product_days(star.lines(), reports),

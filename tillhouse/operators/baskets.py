@@ -1,12 +1,15 @@
 """Exact counting of items that stand together in at least so many baskets.
 
-Listing the pairs of a basket costs the square of its size, so it is done only up to a fixed
-size, where a line yields a bounded number of pairs. A larger basket, such as a default order
-id that holds the whole catalogue, is never gathered in one place. It is handled by prefix
-filtering (Chaudhuri, Ganti and Kaushik, 2006): if two items share k baskets, the smallest of
-these is not among the k - 1 largest baskets of either. Each item can therefore withhold its
-k - 1 largest oversized baskets. Every frequent pair still turns up elsewhere, and only pairs
-that turned up are looked for in the withheld baskets. Nothing is capped or left out.
+Pairs are not shuffled one by one. Each item of a basket travels with the array of its greater
+partners, a "stripe" (Lin and Dyer, 2010), and its pairs are counted where its stripes meet.
+
+The stripes of a basket grow with the square of its size, so a basket is packed into one row only
+up to a fixed size. A larger one, such as a default order id that holds the whole catalogue, is
+never gathered in one place. It is handled by prefix filtering (Chaudhuri, Ganti and Kaushik,
+2006): if two items share k baskets, the smallest of these is not among the k - 1 largest baskets
+of either. Each item can therefore withhold its k - 1 largest oversized baskets. Every frequent
+pair still turns up elsewhere, and only pairs that turned up are looked for in the withheld
+baskets. Nothing is capped or left out.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,12 +20,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_rows
+from tillhouse.operators.skew import per_key
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 LARGEST_PACKED_BASKET = 500
 
 
+@dataclass(frozen=True)
+class Pairs:
+    """Pairs of an `item` and a greater `other`.
+
+    Attributes:
+        frequent: one row per pair that stands `together` in enough baskets.
+        meetings: one row per pair and `basket`; complete for every frequent pair.
+    """
+
+    frequent: DataFrame
+    meetings: DataFrame
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Sets of items, each identified by `basket` within the columns of its `context`.
@@ -68,65 +85,79 @@ class Baskets:
             members = members.union(self.loose.select(*members.columns))
         return members.groupBy(*members.columns).agg(F.count("*").alias("baskets"))
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Each `item` and greater `other` that stand `together` in at least so many baskets."""
-        return _count_frequent(self.meetings(min_baskets), self.context, min_baskets)
-
-    def meetings(self, min_baskets: int) -> DataFrame:
-        """Rows of `basket`, `item` and a greater `other`; complete for every frequent pair."""
-        later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-        found = self.packed.select(
-            *self._key, "items", F.posexplode("items").alias("position", "item")
-        ).select(*self._key, "item", F.explode(later_items).alias("other"))
+    def pairs(self, min_baskets: int) -> Pairs:
+        """Find the pairs that at least `min_baskets` baskets of one context hold."""
+        stripes = self._packed_stripes()
         if self.loose is None:
-            return found
-        largest_first = [F.desc("size"), "basket"]
-        withheld = materialize(
-            first_rows(self.loose, [*self.context, "item"], largest_first, min_baskets - 1)
+            return Pairs(self._count_pairs(stripes, min_baskets), _meetings(stripes))
+
+        # One place more than an item may withhold, to learn whether any has baskets left to offer.
+        item, largest_first = [*self.context, "item"], [F.desc("size"), "basket"]
+        ranked = materialize(first_rows(self.loose, item, largest_first, min_baskets))
+        last_place = ranked.agg(F.max("place")).first()[0]
+        withheld = ranked.where(F.col("place") < min_baskets)
+        if last_place == min_baskets:
+            offered = self.loose.join(withheld, [*self._key, "item"], "left_anti")
+            stripes = stripes.unionByName(self._loose_stripes(materialize(offered)))
+
+        candidates = materialize(self._count_pairs(stripes, min_baskets - last_place))
+        recovered = materialize(self._meet_in_withheld(candidates, withheld, min_baskets))
+        frequent = (
+            candidates.unionByName(recovered.select(*item, "other", F.lit(1).alias("together")))
+            .groupBy(*item, "other")
+            .agg(F.sum("together").alias("together"))
+            .where(F.col("together") >= min_baskets)
         )
-        offered = self.loose.join(withheld, [*self._key, "item"], "left_anti")
-        found = found.unionByName(self._meet_in_tiles(offered))
-        recovered = self._meet_in_withheld(found, withheld, min_baskets)
-        return found.unionByName(materialize(recovered))
+        return Pairs(frequent, _meetings(stripes).unionByName(recovered))
 
     @property
     def _key(self) -> list[str]:
         return [*self.context, "basket"]
 
-    def _meet_in_tiles(self, offered: DataFrame) -> DataFrame:
-        """Pair what overlapping oversized baskets still offer, in tiles of bounded size."""
-        groups = F.ceil(F.col("size") / self.largest_packed)
-        grouped = offered.select(
-            *self._key,
-            "item",
-            F.pmod(F.xxhash64("item"), groups).alias("own_group"),
-            F.explode(F.sequence(F.lit(0), groups - 1)).alias("facing_group"),
+    def _packed_stripes(self) -> DataFrame:
+        all_but_last = F.slice("items", 1, F.size("items") - 1)
+        later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+        return self.packed.select(
+            *self._key, "items", F.posexplode(all_but_last).alias("position", "item")
+        ).select(*self._key, "item", later_items.alias("partners"))
+
+    def _loose_stripes(self, offered: DataFrame) -> DataFrame:
+        """Stripes for what overlapping oversized baskets still offer, in blocks of bounded size."""
+        block_counts = offered.groupBy(*self._key).agg(
+            F.ceil(F.count("*") / self.largest_packed).alias("blocks")
         )
-        facing = grouped.toDF(*self._key, "other", "facing_group", "own_group")
-        tile = [*self._key, "own_group", "facing_group"]
-        # A fixed partition count keeps Spark from merging tiles, which are small but laborious.
-        tasks = shuffle_partitions(offered.sparkSession)
-        return (
-            grouped.repartition(tasks, *tile)
-            .join(facing.repartition(tasks, *tile), tile)
-            .where(F.col("item") < F.col("other"))
-            .select(*self._key, "item", "other")
+        members = materialize(lookup(offered, block_counts, self._key, "inner"))
+        own_block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
+        blocks = members.groupBy(*self._key, own_block).agg(
+            F.collect_list("item").alias("partners")
         )
+        # A fixed partition count keeps Spark from merging rows that are small but about to grow.
+        facing = members.repartition(shuffle_partitions(offered.sparkSession), *self._key, "item")
+        facing = facing.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        stripes = lookup(facing, blocks, [*self._key, "block"], "inner")
+        greater = F.filter("partners", lambda other: other > F.col("item")).alias("partners")
+        return materialize(stripes.select(*self._key, "item", greater))
+
+    def _count_pairs(self, stripes: DataFrame, min_baskets: int) -> DataFrame:
+        item = [*self.context, "item"]
+
+        def count(rows: DataFrame) -> DataFrame:
+            counted = _meetings(rows).groupBy(*item, "other").agg(F.count("*").alias("together"))
+            return counted.where(F.col("together") >= min_baskets)
+
+        return per_key(stripes.drop("basket"), item, count)
 
     def _meet_in_withheld(
-        self, found: DataFrame, withheld: DataFrame, min_baskets: int
+        self, candidates: DataFrame, withheld: DataFrame, min_baskets: int
     ) -> DataFrame:
-        """Probe the withheld baskets for those found pairs that they could make frequent."""
-        context = self.context
-        reserves = withheld.groupBy(*context, "item").agg(F.collect_list("basket"))
-        most_withheld = withheld.agg(F.max("place")).first()[0] or 0
-        pairs = materialize(_count_frequent(found, context, min_baskets - most_withheld))
+        """Probe the withheld baskets for those candidates that they could make frequent."""
+        reserves = withheld.groupBy(*self.context, "item").agg(F.collect_list("basket"))
         for side in ("item", "other"):
-            reserve = reserves.toDF(*context, side, f"{side}_reserve")
-            pairs = lookup(pairs, reserve, [*context, side], "inner")
+            reserve = reserves.toDF(*self.context, side, f"{side}_reserve")
+            candidates = lookup(candidates, reserve, [*self.context, side], "inner")
         reachable = F.col("together") + F.least(F.size("item_reserve"), F.size("other_reserve"))
         probes = materialize(
-            pairs.where(reachable >= min_baskets)
+            candidates.where(reachable >= min_baskets)
             .withColumn("basket", F.explode(F.array_union("item_reserve", "other_reserve")))
             .select(*self._key, "item", "other")
         )
@@ -151,11 +182,11 @@ def frequent_sets(
     context: list[str] = []
     for size in range(2, largest_set + 1):
         pair = [*context, "item", "other"]
-        meetings = Baskets.gather(lines, context, largest_packed).meetings(min_baskets)
-        frequent = materialize(_count_frequent(meetings, context, min_baskets))
+        pairs = Baskets.gather(lines, context, largest_packed).pairs(min_baskets)
+        frequent = materialize(pairs.frequent)
         yield frequent.select(F.sort_array(F.array(*pair)).alias("items"), "together")
         if size < largest_set:
-            led = lookup(meetings, _choose_leaders(frequent, context), pair, "inner")
+            led = lookup(pairs.meetings, _choose_leaders(frequent, context), pair, "inner")
             follower = F.coalesce(F.nullif("item", "leader"), "other").alias("item")
             context = [*context, f"leader_{size}"]
             lines = materialize(
@@ -163,9 +194,8 @@ def frequent_sets(
             )
 
 
-def _count_frequent(meetings: DataFrame, context: Sequence[str], min_baskets: int) -> DataFrame:
-    counted = meetings.groupBy(*context, "item", "other").agg(F.count("*").alias("together"))
-    return counted.where(F.col("together") >= min_baskets)
+def _meetings(stripes: DataFrame) -> DataFrame:
+    return stripes.withColumn("other", F.explode("partners")).drop("partners")
 
 
 def _choose_leaders(pairs: DataFrame, context: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.session import shuffle_partitions
 
 _PROBE_SHARE = 0.002
-# A key is hot if the probe meets it this often, which takes about ten thousand rows.
-_HOT_SIGHTINGS = 20
+# A key that the probe meets less often has under ten thousand rows, which no task minds.
+_LEAST_HOT_SIGHTINGS = 20
+# A key is hot if so many of its kind would fill a partition of average size.
 _HOT_KEYS_PER_PARTITION = 4
 _MOST_HOT_KEYS = 20_000
 
@@ -33,19 +34,15 @@ def per_key(
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the most frequent keys, or None if none stands out.
+    """A condition that holds for the rows of keys that would unbalance a shuffle, if any would.
 
     Null is a key like any other. The probe only chooses a row's route, never a result.
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     most = min(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
-    hot = (
-        rows.selectExpr(f"{fingerprint} AS key")
-        .sample(_PROBE_SHARE, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= _HOT_SIGHTINGS)
-        .orderBy(F.desc("count"))
-        .take(most)
-    )
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
+    probe = rows.selectExpr(f"{fingerprint} AS key").sample(_PROBE_SHARE, seed=0)
+    # A fingerprint is never null, so the row with the null key is the rollup's grand total.
+    sightings = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    least = max(sightings.pop(None, 0) / most, _LEAST_HOT_SIGHTINGS)
+    hot = ", ".join(f"{key}L" for key, count in sightings.items() if count >= least)
+    return F.expr(f"{fingerprint} IN ({hot})") if hot else None

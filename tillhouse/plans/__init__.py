@@ -17,6 +17,7 @@ from tillhouse.plans.gold import (
     warehouse_rollback,
 )
 from tillhouse.plans.publish import publish_valid_star
+from tillhouse.plans.reconcile import load_reconciliation
 from tillhouse.plans.replay import csv_replay_clients, csv_replay_orders
 from tillhouse.plans.sample import sample_star_by_client
 from tillhouse.plans.silver import api_to_silver, backfill_run_dates, db_to_silver
@@ -40,6 +41,7 @@ __all__ = [
     "gold_products",
     "gold_store_types",
     "gold_stores",
+    "load_reconciliation",
     "publish_valid_star",
     "sample_star_by_client",
     "silver_to_warehouse",

@@ -57,7 +57,11 @@ def db_to_bronze(
 ) -> DataFrame:
     """Land the eight shop tables as CSV and list what the files hold.
 
-    No row and no character is lost, except that CSV cannot tell empty text from null.
+    Bronze is the raw record from which any later stage can be redone, so no row and no character is
+    lost, except that CSV cannot tell empty text from null. Without `run_date` each table is taken
+    at its own latest date.
+
+    Returns the files as read back, one row per landed row, in the shape of `listing`.
     """
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
 
@@ -70,7 +74,14 @@ def db_to_bronze(
 
 
 def api_to_bronze(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the out-of-stock responses of all dates and say what each of them held."""
+    """Land the out-of-stock responses of all dates and say what each of them held.
+
+    Valid JSON is landed in its date's folder, error objects too. A body that is not valid JSON
+    would corrupt the file around it, so it is only reported.
+
+    Returns one row per `response_id` with its `load_date`, its `status` (see `classify_responses`)
+    and its number of `records`.
+    """
     source = DumpFolder(spark, source_dir)
     land_responses(Lake(spark, lake_dir), source.all_dumps(OOS), source.load_dates(OOS))
     return classify_responses(source.all_dumps(OOS))

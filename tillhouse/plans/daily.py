@@ -57,7 +57,7 @@ class DailyLoad:
         good rows; the others are finished, and then `TablesFailedError` is raised.
         """
         spark = self.lake.spark
-        loads = for_each_table(spark, ALL_TABLES, self.load_table).results_or_raise()
+        loads = self.load_tables()
         violations = Counter()
         for key in audit_warehouse(spark, self.warehouse).collect():
             violations[key.table_name] += key.violations
@@ -68,6 +68,10 @@ class DailyLoad:
         ]
         return small_frame(spark, report, _REPORT_COLUMNS)
 
+    def load_tables(self) -> dict[Table, TableLoad]:
+        """Load all nine tables side by side, without the audit."""
+        return for_each_table(self.lake.spark, ALL_TABLES, self.load_table).results_or_raise()
+
     def load_table(self, table: Table) -> TableLoad:
         """Take one table through all stages, each reading what the one before wrote."""
         bronze, silver = self.lake.bronze(table), self.lake.silver(table)
@@ -98,7 +102,12 @@ def daily_warehouse_load(
     run_date: date | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Run the whole daily load from a folder of dumps into a Parquet warehouse."""
+    """Run the whole daily load from a folder of dumps into a Parquet warehouse.
+
+    Returns one row per source: its `load_date`; `bronze_rows`, `silver_rows` and `gold_rows` as
+    counted at each stage; its `key_violations`; and `accepted`, which is true only if no table has
+    any. See `DailyLoad` for `run_date`, `resume` and what happens when a table fails.
+    """
     source = DumpFolder(spark, source_dir)
     lake, warehouse = Lake(spark, lake_dir), FileWarehouse(spark, warehouse_dir)
     return DailyLoad(source, lake, warehouse, run_date, resume).run()

@@ -50,7 +50,11 @@ def silver_to_warehouse(
 ) -> DataFrame:
     """Replace all nine warehouse tables from their snapshots and describe what they hold.
 
-    A snapshot that the lake does not have yet is first made from its dump.
+    Typing neither adds nor drops a row. A snapshot that the lake does not have yet is first made
+    from its dump.
+
+    Returns one row per warehouse table and listed column: its `data_type`, `row_count`,
+    `null_count`, and `min_value` and `max_value` as text.
     """
     source = DumpFolder(spark, source_dir)
     lake, warehouse = Lake(spark, lake_dir), FileWarehouse(spark, warehouse_dir)
@@ -75,8 +79,11 @@ def warehouse_rollback(
 ) -> DataFrame:
     """Put the order fact back to an earlier run date, by default the one before the latest.
 
-    Snapshots and a fact that are not stored yet are first built from the dumps. All snapshots
-    are kept, so the same call also rolls forward again.
+    This undoes a bad load from that date's snapshot alone. Snapshots and a fact that are not stored
+    yet are first built from the dumps. All snapshots are kept, so the same call also rolls forward
+    again.
+
+    Returns the rows of `fct_orders` afterwards.
     """
     source = DumpFolder(spark, source_dir)
     lake, warehouse = Lake(spark, lake_dir), FileWarehouse(spark, warehouse_dir)
@@ -96,19 +103,27 @@ def build_table(
 ) -> DataFrame:
     """Replace one warehouse table straight from its latest dump and return what it holds."""
     star, warehouse = Star(spark, source_dir), FileWarehouse(spark, warehouse_dir)
-    warehouse.replace(table, star.table(table), star.dumps.latest_date(table))
+    warehouse.replace(table, star.table(table), star.load_date(table))
     return warehouse.read(table)
 
 
 def gold_orders(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build `fct_orders`: the distinct lines that name a product, quantity and date typed."""
+    """Build `fct_orders`: the distinct lines that name a product, quantity and date typed.
+
+    Copies are dropped before typing, so two spellings of one line both stay. A quantity or date
+    that cannot be read becomes null and costs no row; returns and unknown ids are kept.
+    """
     return build_table(spark, source_dir, ORDERS, warehouse_dir)
 
 
 def gold_oos(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build `fct_oos`: the distinct records of the latest day's responses, typed."""
+    """Build `fct_oos`: the distinct records of the latest day's responses, typed.
+
+    The fact holds that one load, late and unreadable records included, and is empty if the load had
+    none. `oos_history_merge` keeps the earlier ones.
+    """
     return build_table(spark, source_dir, OOS, warehouse_dir)
 
 

@@ -90,8 +90,12 @@ def publish_valid_star(
 ) -> DataFrame:
     """Publish the latest dumps without the rows that break a key, and count what was set aside.
 
-    A dimension loses its null keys and all but the least row of each repeated key. Any row
-    whose parent is not published goes too, so rejections cascade down to the facts.
+    This is for readers who join without checking. A dimension loses its null keys and all but the
+    least row of each repeated key. Any row whose parent is not published goes too, so rejections
+    cascade down to the facts. Rejected rows are kept with their reason.
+
+    Returns one row per table, whose `gold_rows` are the sum of its `key_rejects`, `orphan_rejects`
+    and `published_rows`.
     """
     published = PublishedStar(spark, target_dir or scratch_folder(spark, "published"))
     return published.publish(Star(spark, source_dir).tables(ALL_TABLES)).summary()

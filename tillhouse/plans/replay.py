@@ -74,14 +74,25 @@ def replay_csv_files(
 def csv_replay_orders(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Reload the archived order dumps, with the `till` column that the later ones carry."""
+    """Reload the archived order dumps, with the `till` column that the later ones carry.
+
+    These orders have left the source database. The sound files of a run date form one dump, which
+    is cleaned as text and then typed like any other; see `replay_csv_files`.
+
+    Returns one row per surviving line: `load_date`, the six order columns and `till`.
+    """
     return _replay(spark, source_dir, target_dir, ORDERS, "till")
 
 
 def csv_replay_clients(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Reload the archived client dumps, with the `remark` column that the later ones carry."""
+    """Reload the archived client dumps, with the `remark` column that the later ones carry.
+
+    Commas, quotes and line breaks within names come through intact; see `replay_csv_files`.
+
+    Returns one row per surviving record: `load_date`, the three client columns and `remark`.
+    """
     return _replay(spark, source_dir, target_dir, CLIENTS, "remark")
 
 

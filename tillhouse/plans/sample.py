@@ -40,7 +40,11 @@ def write_sample(tables: Mapping[Table, DataFrame], target: Warehouse, share: fl
 def sample_star_by_client(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, share: float = 0.1
 ) -> DataFrame:
-    """Write a test warehouse with a tenth of the clients and all their orders; return its lines."""
+    """Write a test warehouse with a tenth of the clients and all their orders; return its lines.
+
+    Sampling clients instead of lines keeps every history whole, so jobs behave on the copy as they
+    do on the original. The same input always gives the same sample.
+    """
     target = FileWarehouse(spark, warehouse_dir)
     write_sample(Star(spark, source_dir).tables((ORDERS, CLIENTS, PRODUCTS, STORES)), target, share)
     return target.read(ORDERS)

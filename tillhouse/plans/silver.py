@@ -70,7 +70,13 @@ def snapshot_sizes(lake: Lake, table: Table) -> Counter[date]:
 def db_to_silver(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Land and clean the eight shop tables, and list what their snapshots hold."""
+    """Land and clean the eight shop tables, and list what their snapshots hold.
+
+    Each landed table is read back by its header and goes through `clean`. A rerun replaces the
+    snapshots of its own date only, and a table that fails does not hold up the others.
+
+    Returns one row per row of the snapshots, in the shape of `listing`.
+    """
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
 
     def clean_table(table: Table) -> DataFrame:
@@ -83,7 +89,13 @@ def db_to_silver(
 
 
 def api_to_silver(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the out-of-stock responses and keep each date's distinct records as a snapshot."""
+    """Land the out-of-stock responses and keep each date's distinct records as a snapshot.
+
+    Retries and overlapping pages repeat records; here they count once per run date. Values stay the
+    text that the service sent, and a date without records gets an empty snapshot.
+
+    Returns the distinct rows of `load_date`, `product_id` and `date`.
+    """
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
     load_dates = source.load_dates(OOS)
     land_responses(lake, source.all_dumps(OOS), load_dates)
@@ -96,7 +108,12 @@ def backfill_run_dates(
 ) -> DataFrame:
     """Write the snapshots of every run date and account for each row read, dropped and written.
 
-    A table that did not deliver on a date on which another did is reported as `missing`.
+    This is for catching up after an outage or a change of the rules. Each table's dates are cleaned
+    in one pass, but each from its own rows alone.
+
+    Returns one row per `load_date` and `table_name`, in which `bronze_rows` is the sum of
+    `duplicate_rows`, `null_rows` (without the required value) and `silver_rows`. The `status` is
+    `missing` for a table that did not deliver on a date on which another did, else `loaded`.
     """
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
 

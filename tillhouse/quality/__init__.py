@@ -9,6 +9,7 @@ from tillhouse.quality.deliveries import (
 )
 from tillhouse.quality.keys import fk_orphans, key_audit, pk_violations
 from tillhouse.quality.orders import late_order_lines, order_conflicts, orders_quarantine
+from tillhouse.quality.stores import store_volume_check
 
 __all__ = [
     "cast_loss_report",
@@ -22,4 +23,5 @@ __all__ = [
     "order_conflicts",
     "orders_quarantine",
     "pk_violations",
+    "store_volume_check",
 ]

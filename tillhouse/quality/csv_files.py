@@ -57,5 +57,9 @@ def check_csv_files(files: DataFrame) -> DataFrame:
 
 
 def csv_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every archived CSV file for broken quoting, ragged records and changed columns."""
+    """Check every archived CSV file for broken quoting, ragged records and changed columns.
+
+    Returns one row per `file_id` with its `status` (see `check_csv_files`), the `records` of a
+    sound file, and the `missing_columns` and `extra_columns` of a readable header.
+    """
     return check_csv_files(spread(DumpFolder(spark, source_dir).csv_files(), "file_id"))

@@ -113,7 +113,15 @@ def daily_feed_status(classified: DataFrame) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile every column of every raw dump: nulls, blanks, padding, distinct and longest."""
+    """Profile every column of every raw dump: nulls, blanks, padding, distinct and longest.
+
+    Side by side, the dumps show when a source began to send something new. Nothing is cleaned
+    first, and ids are measured as their decimal text.
+
+    Returns one row per `table_name`, `load_date` and `column_name` with `row_count`, `null_count`,
+    `blank_count` (empty or only spaces), `padded_count`, the exact `distinct_count` and
+    `max_length`.
+    """
     source = DumpFolder(spark, source_dir)
     counted = for_each_table(
         spark, SHOP_TABLES, lambda table: count_values(source.all_dumps(table), table)
@@ -122,7 +130,13 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dump_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how much each table changed from dump to dump, to catch cut-off extracts."""
+    """Measure how much each table changed from dump to dump, to catch cut-off extracts.
+
+    Dumps are compared as sets of raw rows, so a changed row is both removed and added.
+
+    Returns one row per `table_name` and each `load_date` but its first, with `previous_load_date`,
+    `kept_rows`, `added_rows`, `removed_rows`, and the `change_share` of the last two in all three.
+    """
     source = DumpFolder(spark, source_dir)
 
     def drift(table: Table) -> DataFrame:
@@ -132,12 +146,25 @@ def dump_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which raw values the load silently turns into nulls, and how often."""
+    """Show which raw values the load silently turns into nulls, and how often.
+
+    The frequent ones tell which rule or source is worth fixing. Both facts are checked, on the
+    cleaned rows of all run dates.
+
+    Returns one row per `table_name`, `column_name`, `load_date` and exact `raw_value`, with its
+    `row_count`.
+    """
     source = DumpFolder(spark, source_dir)
     dumps = {ORDERS: source.all_dumps(ORDERS), OOS: response_records(source.all_dumps(OOS))}
     return union_all(find_cast_losses(clean(rows, table), table) for table, rows in dumps.items())
 
 
 def oos_day_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the days on which the out-of-stock service gave no data, or no answer at all."""
+    """Find the days on which the out-of-stock service gave no data, or no answer at all.
+
+    In the warehouse such a day looks like one with full shelves.
+
+    Returns one row per calendar day, as `load_date`, with its `responses`, `bad_responses` (errors
+    and broken bodies), `records`, and a `status` of `ok`, `no_data` or `missing`.
+    """
     return daily_feed_status(classify_responses(DumpFolder(spark, source_dir).all_dumps(OOS)))

@@ -11,7 +11,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import star_join
 from tillhouse.schema import ALL_KEYS, ALL_TABLES, DIMENSIONS, Key, Table, foreign_keys_of
 from tillhouse.sources.layers import Warehouse
-from tillhouse.star import Star
+from tillhouse.star import Star, open_star
 from tillhouse.tablewise import for_each_table
 
 # For each dimension the columns that hold its ids: its primary key, then the foreign keys to it.
@@ -97,22 +97,38 @@ def find_orphans(
     return star_join(rows, known_ids), is_orphan
 
 
-def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the seven primary and eight foreign keys; they are accepted together or not at all."""
-    return audit_keys(Star(spark, source_dir).tables(ALL_TABLES))
+def key_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the seven primary and eight foreign keys; they are accepted together or not at all.
+
+    Returns fifteen rows of `table_name`, `column_name`, `kind` (`pk` or `fk`), `violations` as
+    `audit_keys` counts them, and the common verdict `accepted`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return audit_keys(star.tables(ALL_TABLES))
 
 
-def pk_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the values that break a primary key: null, on equal rows, or on conflicting rows."""
-    dimensions = Star(spark, source_dir).tables(DIMENSIONS)
+def pk_violations(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the values that break a primary key: null, on equal rows, or on conflicting rows.
+
+    Returns one row per `table_name` and `key_value` with its `row_count`, the `variants` among
+    those rows, and the `problem`: `null_key`, `equal_rows` (any one of them will do) or `conflict`
+    (someone has to choose).
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    dimensions = star.tables(DIMENSIONS)
     return union_all(list_key_violations(rows, table) for table, rows in dimensions.items())
 
 
 def fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the ids that break a foreign key, and why their parent is missing.
 
-    The cause is `cleaned_away` if the latest raw dump has the parent, `deleted` if only an
-    earlier one has it, and `unknown` if none has.
+    Returns one row per child `table_name`, `column_name` and `missing_id`, with the `child_rows`
+    that use it. The `cause` is `cleaned_away` if the latest raw dump has the parent, `deleted` if
+    only an earlier one has it, and `unknown` if none has.
     """
     star = Star(spark, source_dir)
     missing = list_missing_ids(star.tables(ALL_TABLES))

@@ -14,7 +14,7 @@ from tillhouse.schema import CLIENTS, ORDERS, PRODUCTS, STORES, Table
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.star import Star
+from tillhouse.star import Star, open_star
 
 
 def find_line_faults(dump: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -87,10 +87,14 @@ def orders_quarantine(
 ) -> DataFrame:
     """Set aside the lines that the load drops, cannot type or cannot link, with their reasons.
 
-    One pass writes the partitions `quarantined` and `accepted`, which become visible together.
+    The lines keep their raw text, so that they can be corrected at the source. One pass writes the
+    partitions `quarantined` and `accepted`, which become visible together.
+
+    Returns the distinct quarantined lines with their `copies` in the dump and all their `reasons`,
+    joined by commas.
     """
     star = Star(spark, source_dir)
-    parents = star.tables((CLIENTS, PRODUCTS, STORES))
+    parents = {table: star.table(table, keep_copies=True) for table in (CLIENTS, PRODUCTS, STORES)}
     judged = find_line_faults(star.dumps.dump(ORDERS).rows, parents).withColumn(
         "outcome", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     )
@@ -99,13 +103,29 @@ def orders_quarantine(
     return stored.read().where(F.col("outcome") == "quarantined").drop("outcome")
 
 
-def order_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find orders whose lines disagree on client, store or date, or repeat a product."""
-    return Star(spark, source_dir).per_order(find_order_conflicts)
+def order_conflicts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find orders whose lines disagree on client, store or date, or repeat a product.
+
+    Such an order is counted more than once in reports. A null beside a value is no disagreement.
+
+    Returns one row per faulty `order_id` with its `line_count`, the distinct `client_count`,
+    `store_count` and `date_count`, and its `repeated_products`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return star.lines_per(["order_id"], find_order_conflicts)
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find lines that first showed up in a later dump than their date warrants."""
+    """Find lines that first showed up in a later dump than their date warrants.
+
+    Their delays tell how far back a report can still change. Lines of the first dump and lines
+    without a date cannot be judged.
+
+    Returns one row per late `order_id` and `product_id` with its `order_date`, the `load_date` that
+    brought it, and the `delay_days` between the two.
+    """
     source = DumpFolder(spark, source_dir)
     dated_lines = conform(source.all_dumps(ORDERS), ORDERS, keep_copies=True)
     return find_late_lines(dated_lines, source.load_dates(ORDERS))

@@ -18,6 +18,7 @@ from tillhouse.reports.estimates import (
     approx_client_reach,
     approx_heavy_keys,
 )
+from tillhouse.reports.returns import returns_to_purchases
 from tillhouse.reports.sales import (
     department_aisle_rollup,
     order_lines_wide,
@@ -53,6 +54,7 @@ __all__ = [
     "product_abc_classes",
     "product_families",
     "product_reorder_rate",
+    "returns_to_purchases",
     "store_daily_trend",
     "store_type_area_cube",
     "top_products_per_area",

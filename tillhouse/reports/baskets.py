@@ -8,7 +8,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.graphs import assign_groups, page_rank
 from tillhouse.operators.joins import star_join
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 MIN_PAIR_BASKETS = 5
 MIN_BUNDLE_BASKETS = 10
@@ -29,21 +29,25 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(ends, "together")
 
 
-def association_rules(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
-    """Confidence and lift of every ordered pair of products that share enough baskets."""
-    baskets = Baskets.gather(basket_lines(lines))
+def counted_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The frequent pairs in both directions, with `own_baskets` and `other_baskets` of each end."""
     counts = materialize(baskets.item_counts())
-    counted = star_join(
-        both_directions(baskets.frequent_pairs(min_baskets)),
+    return star_join(
+        both_directions(baskets.pairs(min_baskets).frequent),
         {
             "product_id": counts.toDF("product_id", "own_baskets"),
             "other_id": counts.toDF("other_id", "other_baskets"),
         },
     )
+
+
+def association_rules(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
+    """Confidence and lift of every ordered pair of products that share enough baskets."""
+    baskets = Baskets.gather(basket_lines(lines))
     together, own_baskets = F.col("together"), F.col("own_baskets").cast("double")
     # Written so that both directions go through the same floating-point operations.
     lift = together * float(baskets.count()) / (own_baskets * F.col("other_baskets"))
-    return counted.select(
+    return counted_pairs(baskets, min_baskets).select(
         "product_id",
         "other_id",
         together,
@@ -57,7 +61,7 @@ def find_families(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> Data
     baskets = Baskets.gather(basket_lines(lines))
     counts = materialize(baskets.item_counts())
     counted = star_join(
-        baskets.frequent_pairs(min_baskets),
+        baskets.pairs(min_baskets).frequent,
         {"item": counts, "other": counts.toDF("other", "other_baskets")},
     )
     either = F.col("baskets") + F.col("other_baskets") - F.col("together")
@@ -71,7 +75,7 @@ def find_families(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> Data
 
 def rank_anchors(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """PageRank of the products in the network of frequent pairs, weighted by shared baskets."""
-    pairs = materialize(Baskets.gather(basket_lines(lines)).frequent_pairs(min_baskets))
+    pairs = materialize(Baskets.gather(basket_lines(lines)).pairs(min_baskets).frequent)
     edges = both_directions(pairs).toDF("source", "target", "weight")
     scores = page_rank(edges, PAGE_RANK_ITERATIONS, PAGE_RANK_DAMPING)
     return scores.withColumnRenamed("node", "product_id")
@@ -84,21 +88,54 @@ def find_bundles(lines: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS) -> Dat
     return union_all(bundles).select(*products, F.col("together").alias("basket_count"))
 
 
-def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the products that share at least five baskets, with confidence and lift."""
-    return association_rules(Star(spark, source_dir).lines(keep_copies=True))
+def basket_pairs(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find the products that share at least five baskets, with confidence and lift.
+
+    Returns one row per `product_id` and `other_id`, in both directions. `together` counts their
+    baskets, `confidence` is the share of the first one's baskets that hold the other, and `lift`
+    says how many times more that is than chance would give.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return association_rules(star.lines(keep_copies=True))
+
+
+def product_families(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Group products that are strongly bought together, directly or through other products.
+
+    Two products are linked if they share five baskets and a fifth of those that hold either.
+
+    Returns one row per sold `product_id` with its `family_id`, which is the least id of the family,
+    and `family_size`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return find_families(star.lines(keep_copies=True))
+
 
+def anchor_products(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rank products by their weight in the network of joint purchases.
 
-def product_families(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group products that are strongly bought together, directly or through other products."""
-    return find_families(Star(spark, source_dir).lines(keep_copies=True))
+    The heavy ones hold baskets together, so their absence costs more than their own sales.
 
+    Returns one row per `product_id` of a frequent pair, with its number of `neighbours` and its
+    PageRank `score`. The scores sum to 1.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return rank_anchors(star.lines(keep_copies=True))
 
-def anchor_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank products by their weight in the network of joint purchases."""
-    return rank_anchors(Star(spark, source_dir).lines(keep_copies=True))
 
+def frequent_bundles(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find sets of three or four products in at least ten baskets, as candidates for bundles.
 
-def frequent_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find sets of three or four products in at least ten baskets, as candidates for bundles."""
-    return find_bundles(Star(spark, source_dir).lines(keep_copies=True))
+    Returns one row per set: `product_1` to `product_4` in ascending order, the last null for a set
+    of three, and the exact `basket_count`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return find_bundles(star.lines(keep_copies=True))

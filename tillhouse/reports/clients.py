@@ -13,7 +13,7 @@ from tillhouse.operators.running import with_running_totals
 from tillhouse.operators.similarity import one_edit_links
 from tillhouse.schema import CLIENTS, ORDERS, STORES
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 SCORE_LEVELS = 5
 
@@ -46,11 +46,9 @@ def score_activity(lines: DataFrame, as_of: date | None) -> DataFrame:
     )
     # The total runs on from one measure into the next, and each holds every client once.
     worse = f"so_far - count - measure * {client_count}L"
-    scores = materialize(
-        with_running_totals(histograms, ["measure", "merit"], {"so_far": F.col("count")}).selectExpr(
-            "measure", "merit", f"int(1 + {SCORE_LEVELS} * ({worse}) div {client_count}) AS score"
-        )
-    )
+    score = f"int(1 + {SCORE_LEVELS} * ({worse}) div {client_count}) AS score"
+    cumulated = with_running_totals(histograms, ["measure", "merit"], {"so_far": F.col("count")})
+    scores = materialize(cumulated.selectExpr("measure", "merit", score))
     scales = {
         name: scores.where(F.col("measure") == number).drop("measure").toDF(name, f"{name}_score")
         for number, name in enumerate(merits)
@@ -62,6 +60,8 @@ def weekly_retention(lines: DataFrame) -> DataFrame:
     """Active clients per cohort and weeks since its start. Windows hold one row per week."""
     cohort_week = F.min("week").over(Window.partitionBy("client_id"))
     week_offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    # The whole cohort is active in its first week, so no week has more clients.
+    cohort_clients = F.max("active_clients").over(Window.partitionBy("cohort_week"))
     return (
         lines.select("client_id", week_start("order_date").alias("week"))
         .distinct()
@@ -69,8 +69,7 @@ def weekly_retention(lines: DataFrame) -> DataFrame:
         .withColumn("cohort_week", cohort_week)
         .groupBy("cohort_week", week_offset.alias("week_offset"))
         .agg(F.count("*").alias("active_clients"))
-        # The whole cohort is active in its first week, so no week has more clients.
-        .withColumn("cohort_clients", F.max("active_clients").over(Window.partitionBy("cohort_week")))
+        .withColumn("cohort_clients", cohort_clients)
         .withColumn("retention", F.col("active_clients") / F.col("cohort_clients"))
     )
 
@@ -154,28 +153,67 @@ def group_duplicates(clients: DataFrame) -> DataFrame:
     return assign_groups(members, one_edit_links(names)).select("id", "group_id", "group_size")
 
 
-def client_activity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every client from 1 to 5 on recency, frequency and volume of orders."""
-    star = Star(spark, source_dir)
-    return score_activity(star.lines(), star.dumps.latest_date(ORDERS))
+def client_activity_scores(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Score every client from 1 to 5 on recency, frequency and volume of orders.
+
+    Each score is the fifth of the clients into which the client falls, 5 being the best; equal
+    values score alike. Lines dated after the run date are left out.
+
+    Returns one row per `client_id` with `recency_days`, `order_count`, net `units`, and
+    `recency_score`, `frequency_score` and `volume_score`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return score_activity(star.lines(), star.load_date(ORDERS))
+
+
+def cohort_retention(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show what share of each week's new clients orders again in each later week.
+
+    Returns one row per `cohort_week` (the Monday of a client's first week) and `week_offset`
+    with any activity: `active_clients`, `cohort_clients` and their ratio, `retention`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return weekly_retention(star.lines(keep_copies=True))
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show what share of each week's new clients orders again in each later week."""
-    return weekly_retention(Star(spark, source_dir).lines(keep_copies=True))
+def product_reorder_rate(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Measure how often and how soon clients buy each product again.
 
+    A purchase is a client's day with a positive quantity of the product; all but the first are
+    reorders.
+
+    Returns one row per `product_id` with `purchases`, `buyers`, `reorder_rate`, and the exact
+    `median_gap_days` between a reorder and the purchase before it.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return star.lines_per(["product_id"], reorder_statistics, keep_copies=True)
 
-def product_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how often and how soon clients buy each product again."""
-    return reorder_statistics(Star(spark, source_dir).lines(keep_copies=True))
 
+def client_area_flows(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show in which areas the clients of each home area do their shopping.
 
-def client_area_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show in which areas the clients of each home area do their shopping."""
-    star = Star(spark, source_dir)
+    Returns one row per `home_area_id` and `store_area_id`, null standing for an unknown area, with
+    `line_count`, `client_count`, net `units`, and the `line_share` within the home area.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return area_flows(star.lines(), star.dimension(CLIENTS), star.dimension(STORES))
 
 
-def client_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group the accounts that are probably one person: same area and nearly the same name."""
-    return group_duplicates(Star(spark, source_dir).dimension(CLIENTS))
+def client_duplicate_groups(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Group the accounts that are probably one person: same area and nearly the same name.
+
+    Returns one row per client `id` with its `group_id`, which is the least id of the group, and
+    `group_size`. See `group_duplicates` for how names are compared.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return group_duplicates(star.dimension(CLIENTS))

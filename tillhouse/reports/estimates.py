@@ -13,7 +13,7 @@ from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.star import Star
+from tillhouse.star import open_star
 
 # 2 ** 13 HyperLogLog registers: a standard error of 1.2%.
 HLL_REGISTER_BITS = 13
@@ -95,22 +95,47 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_client_reach(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    target_dir: str | None = None,
 ) -> DataFrame:
-    """Estimate distinct clients per department and week, storing sketches to combine later."""
-    star = Star(spark, source_dir)
+    """Estimate distinct clients per department and week, storing sketches to combine later.
+
+    Distinct counts cannot be added up, but the stored sketches can be merged for any span of weeks
+    without reading the orders again.
+
+    Returns one row per `department_id` and `week_start`, null standing for all weeks, with the
+    exact `line_count` and a `client_estimate` whose standard error is 1.2%.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     stored = StoredTable(spark, target_dir or scratch_folder(spark, "weekly_reach"))
     weekly = sketch_weekly_reach(star.lines(), star.dimension(PRODUCTS))
-    stored.replace(weekly, star.dumps.latest_date(ORDERS))
+    stored.replace(weekly, star.load_date(ORDERS))
     return estimate_reach(stored.read())
 
 
-def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order size for each store."""
-    return estimate_basket_sizes(Star(spark, source_dir).lines())
+def approx_basket_quantiles(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate the median and upper percentiles of order size for each store.
+
+    An order's size is its units bought in that store; returns are left out.
+
+    Returns one row per `store_id` with the exact `basket_count` and `p50`, `p90` and `p99`, whose
+    ranks are off by at most a thousandth of the baskets.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return estimate_basket_sizes(star.lines())
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spot the clients, products and stores that dominate the raw order dumps."""
+    """Spot the clients, products and stores that dominate the raw order dumps.
+
+    They are often shared or default accounts, which distort per-client figures and unbalance joins.
+    Every id on 1% of the rows is found, and none on less than 0.5% is reported.
+
+    Returns one row per `column_name` and `key_value` with its `row_estimate`.
+    """
     dumps = DumpFolder(spark, source_dir).all_dumps(ORDERS)
     return estimate_heavy_values(dumps, ["client_id", "product_id", "store_id"])

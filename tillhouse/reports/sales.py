@@ -14,7 +14,7 @@ from tillhouse.operators.running import with_running_totals
 from tillhouse.schema import CLIENTS, DIMENSIONS, ORDERS, PRODUCTS, STORES, Table
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.star import Star
+from tillhouse.star import open_star
 from tillhouse.tablewise import for_each_table
 
 # A product is of a class while the products before it hold less than this percentage of units.
@@ -109,18 +109,19 @@ def daily_store_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(
-    lines: DataFrame, stores: DataFrame, products: DataFrame, places: int = 10
-) -> DataFrame:
-    """The first `places` products by units sold in each store area and month."""
-    groups = ["location_area_id", "order_month"]
+def monthly_area_sales(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """The units bought of each product per store area and month."""
     sales = lines.where((F.col("quantity") > 0) & F.isnotnull("order_date"))
-    monthly = (
+    return (
         lookup(sales, stores.select("store_id", "location_area_id").dropna(), "store_id", "inner")
-        .withColumn("order_month", month_start("order_date"))
-        .groupBy(*groups, "product_id")
+        .groupBy("location_area_id", month_start("order_date").alias("order_month"), "product_id")
         .agg(net_units())
     )
+
+
+def best_sellers(monthly: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
+    """The first `places` products of each area and month of `monthly_area_sales`, with names."""
+    groups = ["location_area_id", "order_month"]
     best = first_rows(monthly, groups, [F.desc("units"), "product_id"], places)
     named = best.join(products.select("product_id", "product_name"), "product_id", "left")
     return named.select(*groups, "place", "product_id", "product_name", "units")
@@ -148,40 +149,87 @@ def classify_assortment(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_lines_wide(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    target_dir: str | None = None,
 ) -> DataFrame:
-    """Write one reporting table of all order lines with the names from every dimension."""
-    star = Star(spark, source_dir)
+    """Write one reporting table of all order lines with the names from every dimension.
+
+    Repeated keys multiply no line, and unknown ids lose none; they give null names.
+
+    Returns every line once, with `product_name`, `aisle`, `department`, `fullname`, `client_area`,
+    `store_type` and `store_area`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     dimensions = for_each_table(spark, DIMENSIONS, star.dimension).results_or_raise()
     stored = StoredTable(spark, target_dir or scratch_folder(spark, "order_lines_wide"))
-    stored.replace(widen_lines(star.lines(), dimensions), star.dumps.latest_date(ORDERS))
+    stored.replace(widen_lines(star.lines(), dimensions), star.load_date(ORDERS))
     return stored.read()
 
 
-def department_aisle_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report sales by month, department and aisle, with subtotals and a grand total."""
-    star = Star(spark, source_dir)
+def department_aisle_rollup(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report sales by month, department and aisle, with subtotals and a grand total.
+
+    Returns one row per group with `line_count`, distinct `order_count` and net `units`. Its
+    `grouping_level` (`aisle`, `department`, `month` or `total`) tells a subtotal from a group whose
+    month, department or aisle is unknown.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return roll_up_sales(star.lines(), star.dimension(PRODUCTS))
 
 
-def store_type_area_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report sales for every combination of store type, store area and weekday (Monday is 1)."""
-    star = Star(spark, source_dir)
+def store_type_area_cube(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report sales for every combination of store type, store area and weekday (Monday is 1).
+
+    Returns one row per group with `line_count`, exact `order_count` and `client_count`, and net
+    `units`. `grouping_mask` has a bit for each column that is summed over: 4 for the type, 2 for
+    the area and 1 for the weekday.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return cube_sales(star.lines(), star.dimension(STORES))
 
 
-def store_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each store's daily units over seven days, against a week before, and in total."""
-    return daily_store_trend(Star(spark, source_dir).lines())
+def store_daily_trend(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Track each store's daily units over seven days, against a week before, and in total.
 
+    Returns one row per `store_id` and `order_date` with lines: `order_count`, net `units`,
+    `units_7d`, `units_week_before` and `running_units`. The spans are calendar days, and a day
+    without lines counts as 0.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    return daily_store_trend(star.lines())
 
-def top_products_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Name the ten best-selling products of each store area and month."""
-    star = Star(spark, source_dir)
-    return best_sellers(star.lines(), star.dimension(STORES), star.dimension(PRODUCTS))
 
+def top_products_per_area(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Name the ten best-selling products of each store area and month.
 
-def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Class the whole assortment as A, B, C or unsold by its cumulative share of units."""
-    star = Star(spark, source_dir)
+    Returns one row per `location_area_id`, `order_month` and `place`, with `product_id`,
+    `product_name` and the `units` bought. Returns are left out, and the smaller id wins a tie.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
+    stores = star.dimension(STORES)
+    monthly = star.lines_per(["product_id"], lambda lines: monthly_area_sales(lines, stores))
+    return best_sellers(monthly, star.dimension(PRODUCTS))
+
+
+def product_abc_classes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Class the whole assortment as A, B, C or unsold by its cumulative share of units.
+
+    Class A makes the first 80% of the units bought and class B the next 15%.
+
+    Returns one row per listed or sold `product_id` with its `units`, its `place`, the
+    `cumulative_units` down to it, and its `abc_class`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return classify_assortment(star.lines(), star.table(PRODUCTS, keep_copies=True))

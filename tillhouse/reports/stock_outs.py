@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.reports.baskets import MIN_PAIR_BASKETS, basket_lines, both_directions
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star
+from tillhouse.star import Star, open_star
 
 BASE_PERIOD_DAYS = 28
 
@@ -112,7 +112,7 @@ def related_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The frequent pairs within an aisle, both ways. Baskets are split by aisle before pairing."""
     aisles = products.select(F.col("product_id").alias("item"), "aisle_id").dropna()
     shelved = materialize(lookup(basket_lines(lines).distinct(), aisles, "item", "inner"))
-    return both_directions(Baskets.gather(shelved, ["aisle_id"]).frequent_pairs(MIN_PAIR_BASKETS))
+    return both_directions(Baskets.gather(shelved, ["aisle_id"]).pairs(MIN_PAIR_BASKETS).frequent)
 
 
 def measure_substitution(
@@ -150,26 +150,54 @@ def measure_substitution(
 
 
 def oos_spells(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn the daily out-of-stock reports into spells with start, end and length."""
+    """Turn the daily out-of-stock reports into spells with start, end and length.
+
+    Any day without a report ends a spell, also one on which the service was silent.
+
+    Returns one row per `product_id` and `start_date`, with the inclusive `end_date`, `spell_days`,
+    and the `days_since_previous` spell ended.
+    """
     return find_spells(Star(spark, source_dir).stock_outs())
 
 
-def oos_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report for each day and department the share of the catalogue that was out of stock."""
-    star = Star(spark, source_dir)
+def oos_rate_by_department(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report for each day and department the share of the catalogue that was out of stock.
+
+    Returns one row per reported `date` and `department_id`, null being a department too, with its
+    present `product_count`, its `oos_products` that day and their ratio, `oos_rate`.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return department_rates(star.stock_outs(), star.dimension(PRODUCTS))
 
 
-def oos_lost_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the units lost to each stock-out from the product's four weeks before it."""
-    star = Star(spark, source_dir)
+def oos_lost_units(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate the units lost to each stock-out from the product's four weeks before it.
+
+    Returns one row per `product_id` and `date` out of stock: the `sold_units` of that day, the
+    `base_days` in stock before it and their `base_units`, and `lost_units`, by which the day fell
+    short of their average. That is null without a base day.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     days = product_days(star.lines(), star.stock_out_reports())
     return estimate_lost_units(days, star.dumps.earliest_date(OOS))
 
 
-def oos_substitutes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find which related products of the same aisle sell more while a product is out of stock."""
-    star = Star(spark, source_dir)
+def oos_substitutes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find which related products of the same aisle sell more while a product is out of stock.
+
+    Related products are those of `basket_pairs`. The period is that of the out-of-stock loads,
+    without the last day, whose orders are not in yet.
+
+    Returns one row per `product_id` and `other_id`: the first one's `oos_days`, the other's
+    `units_during` them and `units_otherwise`, and `uplift`, the ratio of the two per day.
+    """
+    star = open_star(spark, source_dir, warehouse_dir)
     return measure_substitution(
         materialize(related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS))),
         product_days(star.lines(), star.stock_out_reports()),

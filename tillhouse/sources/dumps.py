@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.schema import OOS, Table
+from tillhouse.sources.files import Folder
+from tillhouse.sources.tables import date_of
 
 
 class MissingDumpError(LookupError):
@@ -35,7 +37,8 @@ class DumpFolder:
     """A folder with one Parquet table per source, each row marked with its `load_date`.
 
     The tables are `shop_<name>.parquet`, `oos_responses.parquet` and `landed_csv.parquet`.
-    Each may be a file or a folder, partitioned by `load_date` or not.
+    Each may be a file or a folder. A large one should be partitioned by `load_date`: its dates
+    are then known from the folder names, and reading one dump touches no file of another.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,7 +56,8 @@ class DumpFolder:
     def load_dates(self, table: Table) -> list[date]:
         """The dates on which the source delivered, oldest first."""
         if table not in self._load_dates:
-            self._load_dates[table] = distinct_dates(self.all_dumps(table), "load_date")
+            named = sorted(self._partitions(table))
+            self._load_dates[table] = named or distinct_dates(self.all_dumps(table), "load_date")
         return self._load_dates[table]
 
     def earliest_date(self, table: Table) -> date | None:
@@ -67,19 +71,30 @@ class DumpFolder:
     def dump(self, table: Table, run_date: date | None = None) -> Dump:
         """The dump of `run_date`, or the latest one.
 
-        The date reaches the scan as a literal, so the other dumps' files and row groups are
-        skipped.
+        A dump with a folder of its own has the columns of its own files, so a column that the
+        source has gained or lost is noticed. Otherwise the date reaches the scan as a literal,
+        and the row groups of other dumps are skipped.
         """
         load_date = run_date or self.latest_date(table)
+        if folder := self._partitions(table).get(load_date):
+            return Dump(load_date, self.spark.read.parquet(folder).drop("load_date"))
         rows = self.all_dumps(table).where(F.col("load_date") == day(load_date))
         if run_date and run_date not in self._load_dates.get(table, []) and rows.isEmpty():
             raise MissingDumpError(f"{table.name} has no dump of {run_date}")
         return Dump(load_date, rows.drop("load_date"))
 
+    def earliest_dump(self, table: Table) -> Dump:
+        """The first dump that the source delivered."""
+        return self.dump(table, self.earliest_date(table))
+
     def csv_files(self) -> DataFrame:
         """The archive of CSV files from older runs, one row per file."""
         return self.spark.read.parquet(f"{self.root}/landed_csv.parquet")
 
+    def _partitions(self, table: Table) -> dict[date, str]:
+        names = Folder(self.spark, self.root).glob(f"{file_name(table)}/load_date=*")
+        return {date_of(name): f"{self.root}/{name}" for name in names}
+
 
 def file_name(table: Table) -> str:
     """The name of a source's Parquet table within a dump folder."""

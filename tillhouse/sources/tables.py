@@ -86,13 +86,16 @@ class VersionedRows(Versions):
             if self._columns is None:
                 raise NotStoredError(f"{self.root} holds no table")
             return small_frame(self.spark, [], self._columns)
+        reader = self.spark.read.option("basePath", self.root)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self._load(reader, paths, self._schema_of(folders)).drop("write_id")
+
+    def _schema_of(self, folders: Sequence[str]) -> StructType:
         fields = {}
         for version in sorted(set(map(version_of, folders))):
             schema = json.loads(self._folder.read_text(f"{version}/{_SCHEMA_FILE}"))
             fields |= {field.name: field for field in StructType.fromJson(schema)}
-        reader = self.spark.read.option("basePath", self.root)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self._load(reader, paths, StructType(list(fields.values()))).drop("write_id")
+        return StructType(list(fields.values()))
 
     @contextmanager
     def _writing(self, schema: StructType, label: object = None) -> Iterator[str]:

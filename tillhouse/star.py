@@ -1,10 +1,11 @@
-"""The star schema computed straight from a folder of dumps, without loading a warehouse first.
+"""The tables of the star as the checks, reports and models see them.
 
-The functions that do a job's work take DataFrames, so they run on stored warehouse tables just
-as well; this class is what the entry points feed them with.
+The functions that do a job's work take DataFrames. The classes here are what the entry points
+feed them with: `Star` cleans the dumps on the fly, and `LoadedStar` reads a warehouse that the
+daily run has filled, so that many reports share one cleaning.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +16,46 @@ from tillhouse.operators.responses import response_records, stock_out_reports
 from tillhouse.operators.skew import per_key
 from tillhouse.schema import OOS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
+from tillhouse.sources.layers import FileWarehouse
 from tillhouse.tablewise import for_each_table
 
+Work = Callable[[DataFrame], DataFrame]
+
+
+def warehouse_rows(dump_rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that the warehouse gets from one raw dump, or from one day's responses."""
+    if table is OOS:
+        return typed(response_records(dump_rows).distinct(), OOS)
+    if table is ORDERS:
+        # This leaves the lines of an order side by side, where they compress and combine well.
+        return per_key(dump_rows, ["order_id"], lambda rows: conform(rows, ORDERS))
+    return conform(dump_rows, table)
+
 
 class Star:
-    """Cleaned and typed views of the dumps in `source_dir`."""
+    """The star of the latest dumps in `source_dir`, computed without loading a warehouse."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.dumps = DumpFolder(spark, source_dir)
 
-    def table(
-        self, table: Table, run_date: date | None = None, keep_copies: bool = False
-    ) -> DataFrame:
-        """The rows that the warehouse gets from one dump, by default the latest."""
-        if table is ORDERS and not keep_copies:
-            return self.per_order(lambda lines: lines, run_date)
-        rows = self.dumps.dump(table, run_date).rows
-        if table is OOS:
-            return typed(response_records(rows).distinct(), OOS)
-        return conform(rows, table, keep_copies)
-
-    def tables(self, tables: tuple[Table, ...]) -> dict[Table, DataFrame]:
-        """Several tables, each from its latest dump."""
+    def load_date(self, table: Table) -> date | None:
+        """The run date that a table's rows stem from."""
+        return self.dumps.latest_date(table)
+
+    def table(self, table: Table, keep_copies: bool = False) -> DataFrame:
+        """The rows of a dimension or fact.
+
+        Args:
+            keep_copies: repeated rows may stay, which saves a shuffle, because the caller's
+                result does not depend on them.
+        """
+        rows = self.dumps.dump(table).rows
+        if keep_copies and table is not OOS:
+            return conform(rows, table, keep_copies=True)
+        return warehouse_rows(rows, table)
+
+    def tables(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """Several tables, looked up side by side."""
         return for_each_table(self.dumps.spark, tables, self.table).results_or_raise()
 
     def dimension(self, table: Table) -> DataFrame:
@@ -45,17 +64,15 @@ class Star:
 
     def lines(self, keep_copies: bool = False) -> DataFrame:
         """The order fact."""
-        return self.table(ORDERS, keep_copies=keep_copies)
+        return self.table(ORDERS, keep_copies)
 
-    def per_order(
-        self, work: Callable[[DataFrame], DataFrame], run_date: date | None = None
-    ) -> DataFrame:
-        """`work(lines)` for work that stays within each order, sharing the cleaning's shuffle.
+    def lines_per(self, ids: Sequence[str], work: Work, keep_copies: bool = False) -> DataFrame:
+        """`work(lines)` for work that never combines lines with different values of `ids`.
 
-        The lines of an order also end up side by side, where they compress and combine well.
+        Copies of a line share its ids, so their removal and the work need one shuffle in all.
         """
-        rows = self.dumps.dump(ORDERS, run_date).rows
-        return per_key(rows, ["order_id"], lambda part: work(conform(part, ORDERS)))
+        rows = self.dumps.dump(ORDERS).rows
+        return per_key(rows, ids, lambda part: work(conform(part, ORDERS, keep_copies)))
 
     def stock_out_reports(self) -> DataFrame:
         """The readable out-of-stock records of all days, with the load that brought each."""
@@ -64,3 +81,33 @@ class Star:
     def stock_outs(self) -> DataFrame:
         """Every product and date that was ever reported out of stock, once."""
         return self.stock_out_reports().select("product_id", "date").distinct()
+
+
+class LoadedStar(Star):
+    """The star as a Parquet warehouse holds it.
+
+    Past stock-outs still come from the responses, as the warehouse keeps one day of them only.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str):
+        super().__init__(spark, source_dir)
+        self._warehouse = FileWarehouse(spark, warehouse_dir)
+
+    def load_date(self, table: Table) -> date | None:
+        """The run date that a table was last loaded from."""
+        return self._warehouse.stored(table).load_date()
+
+    def table(self, table: Table, keep_copies: bool = False) -> DataFrame:
+        """The stored rows of a dimension or fact."""
+        return self._warehouse.read(table)
+
+    def lines_per(self, ids: Sequence[str], work: Work, keep_copies: bool = False) -> DataFrame:
+        """`work(lines)` for work that never combines lines with different values of `ids`."""
+        return per_key(self.lines(), ids, work)
+
+
+def open_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Star:
+    """The star of a loaded warehouse if one is named, or else that of the latest dumps."""
+    if warehouse_dir:
+        return LoadedStar(spark, source_dir, warehouse_dir)
+    return Star(spark, source_dir)

@@ -1,7 +1,10 @@
 """A table that a stream appends to exactly once per batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.tables import DatedTable, date_of, version_of
 
@@ -31,7 +34,7 @@ class BatchTable(DatedTable):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already."""
         if not self._has(batch_id):
-            with self._writing(rows.schema, batch_id) as version:
+            with self.new_version(batch_id) as version:
                 self._save(rows.write.partitionBy(self.date_column), f"{self.root}/{version}")
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
@@ -48,6 +51,10 @@ class BatchTable(DatedTable):
         own = set(self._batch_folders(batch_id))
         return self._read([name for name in self._folders_of(map(date_of, own)) if name not in own])
 
+    def _schema_of(self, folders: Sequence[str]) -> StructType:
+        # All batches have the declared columns, so thousands of them need not be asked.
+        return StructType.fromDDL(self._columns)
+
     def _unseen(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.id_column)
         ranges = rows.groupBy(self.date_column).agg(F.min(key), F.max(key)).collect()
