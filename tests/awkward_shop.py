@@ -16,8 +16,8 @@ ODD_NAMES = [
     *("#1", "\\N", "null", "﻿mark", "nul\x00", "Žëlvi", "ΟΔΟΣ", "￿", "😀", "x" * 5000),
 ]
 ODD_QUANTITIES = [
-    *(None, "", " ", "0", "-2", "+2", "02", " 2 ", "\t2\n", "\x012\x7f", "2\xa0", "2.0", "2.", "1e3"),
-    *("2 pcs", "+", "-", "٢", "0x2", "1_0", "2147483647", "-2147483648", "2147483648"),
+    *(None, "", " ", "0", "-2", "+2", "02", " 2 ", "\t2\n", "\x012\x7f", "2\xa0", "2.0", "2."),
+    *("1e3", "2 pcs", "+", "-", "٢", "0x2", "1_0", "2147483647", "-2147483648", "2147483648"),
 ]
 ODD_DATES = [
     *(None, "", "n/a", "2024", "2024-3", "2024-3-5", " 2024-03-05 ", "2024-03-05T10:00"),
@@ -73,7 +73,11 @@ ODD_FILES = [
     ("clients", f'{_CLIENT_HEADER},"id"\n1,Ann,2,1\n'),
     ("clients", "Id, fullname,location_area_id,é,Z\n1,Ann,2,3,4\n"),
     ("orders", f"{_ORDER_HEADER}\n1,7,1,1,2,2023-12-01\n1,007,1,1,2,2023-12-1\n1,,1,1,2,x\n"),
-    ("orders", f'till,{_ORDER_HEADER}\n T1,1,n/a, 1 ,9223372036854775808,2.5,"2023"\n,1,7,1,1,2,2023-12-01'),
+    (
+        "orders",
+        f'till,{_ORDER_HEADER}\n T1,1,n/a, 1 ,9223372036854775808,2.5,"2023"\n'
+        ",1,7,1,1,2,2023-12-01",
+    ),
     ("stores", "store_id,location_area_id,store_type_id\n,,\n"),
     ("Clients", f"{_CLIENT_HEADER}\n"),
     ("suppliers", None),
@@ -90,6 +94,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def some_name() -> str | None:
         return chance.choice(ODD_NAMES)
 
+    def some_quantity() -> str | None:
+        return str(chance.randint(1, 5)) if chance.random() < 0.7 else chance.choice(ODD_QUANTITIES)
+
     def order() -> list[tuple]:
         order_id, client, store = some_id(400), some_id(30), some_id(7)
         day = str(march(1) + timedelta(chance.randint(-25, 27)))
@@ -99,7 +106,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
                 some_id(chance.choice([5, 5, 30])),
                 client if chance.random() < 0.95 else some_id(30),
                 store,
-                str(chance.randint(1, 5)) if chance.random() < 0.7 else chance.choice(ODD_QUANTITIES),
+                some_quantity(),
                 day if chance.random() < 0.8 else chance.choice(ODD_DATES),
             )
             for _ in range(chance.randint(1, 12))

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.plain_sql import statement
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -19,6 +21,11 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plain_rows(name: str, source_dir: str) -> list[tuple]:
+    """The rows that one of the package's SQL files gives on the tables of a folder."""
+    return connect(source_dir).sql(statement(name)).fetchall()
+
+
 def ordered(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls last."""
     return sorted(map(tuple, rows), key=lambda row: [(cell is None, cell) for cell in row])

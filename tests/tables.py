@@ -2,12 +2,19 @@
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import small_frame
+from tillhouse.schema import ORDERS
+from tillhouse.sources.scratch import materialize
 
 _ID, _TEXT, _DATE = pa.int64(), pa.string(), pa.date32()
 _SHOP_COLUMNS = {
@@ -41,26 +48,74 @@ def march(day: int) -> date:
 
 def body(*records: tuple[object, object]) -> str:
     """A response body that reports the given products and dates."""
-    return json.dumps([{"product_id": product, "date": day} for product, day in records], default=str)
+    objects = [{"product_id": product, "date": day} for product, day in records]
+    return json.dumps(objects, default=str)
+
+
+def tidy_tables(*days: int) -> dict[str, list[tuple]]:
+    """A shop on which every key holds. Each day's dumps differ in a name and in their orders."""
+    tables = defaultdict(list)
+    for number in days:
+        day = march(number)
+        tables["shop_aisles"].append((1, "dairy", day))
+        tables["shop_departments"].append((1, "food", day))
+        tables["shop_location_areas"].append((1, "north", day))
+        tables["shop_store_types"].append((1, "kiosk", day))
+        tables["shop_stores"].append((1, 1, 1, day))
+        tables["shop_clients"].append((1, "Ann", 1, day))
+        tables["shop_products"].append((1, f"milk {number}", 1, 1, day))
+        tables["shop_orders"] += [(n, 1, 1, 1, "2", "2024-02-01", day) for n in range(number)]
+        tables["oos_responses"].append((number, day, body((1, day))))
+    return tables
+
+
+def order_lines(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Typed lines of order, product, client, store, quantity and date."""
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in ORDERS.columns.items())
+    return stored_frame(spark, rows, columns)
+
+
+def stored_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows that are read from several files, as a job's input would be."""
+    return materialize(small_frame(spark, list(rows), columns).repartition(3))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but every task that reads a row fails."""
+    return rows.where(F.raise_error(F.lit("made to fail")).isNull())
 
 
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write every source table as one file; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SOURCE_COLUMNS:
-        _write(folder / f"{name}.parquet", name, tables.get(name, []))
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_partitioned_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write the given source tables with a folder per run date."""
+    for name, rows in tables.items():
+        pq.write_to_dataset(_arrow_table(name, rows), folder / f"{name}.parquet", ["load_date"])
+    return str(folder)
+
+
+def write_dump(folder: Path, name: str, load_date: date, columns: Mapping[str, list]) -> None:
+    """Add one run date, with whatever columns, to a source table that has a folder per date."""
+    dump = folder / f"{name}.parquet" / f"load_date={load_date}"
+    dump.mkdir(parents=True)
+    pq.write_table(pa.table(columns), dump / "part.parquet")
+
+
 def deliver(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
     """Add one file to a source table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    _write(table / f"part-{uuid.uuid4().hex}.parquet", name, rows)
+    pq.write_table(_arrow_table(name, rows), table / f"part-{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
-def _write(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+def _arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = SOURCE_COLUMNS[name]
     records = [dict(zip(columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
+    return pa.Table.from_pylist(records, pa.schema(columns))
