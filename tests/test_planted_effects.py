@@ -12,6 +12,7 @@ from tests.comparing import plain_rows, rows_of
 from tests.tables import body, march, order_lines, stored_frame, write_sources
 from tillhouse import models
 from tillhouse.models.anomalies import score_orders
+from tillhouse.models.true_demand import estimate_demand
 from tillhouse.quality.stores import check_store_volumes
 from tillhouse.reports.returns import match_returns
 
@@ -58,6 +59,19 @@ def test_true_demand_is_recovered_from_distorted_sales(spark, tmp_path):
     assert sum(row.substitute_units for row in rows) == pytest.approx(SWITCH_RATE * lost, rel=0.15)
 
 
+def test_days_in_stock_without_a_sale_count_as_days_without_demand(spark):
+    dates = [march(day) for day in range(1, 11)]
+    # Product 1 sells 4 units on one of its 8 days in stock. Product 2 keeps the traffic level.
+    days = [(1, march(1), 4, False), (1, march(9), 0, True), (1, march(10), 0, True)]
+    days += [(2, day, 6 if day == march(1) else 10, False) for day in dates]
+    demand = estimate_demand(
+        stored_frame(spark, days, "product_id bigint, date date, units bigint, is_out boolean"),
+        stored_frame(spark, [], "product_id bigint, other_id bigint, together bigint"),
+        dates,
+    )
+    assert rows_of(demand)[0] == pytest.approx((1, 8, 2, 0.4, 0.5, 1.0, 0.0))
+
+
 def test_orders_are_unusual_for_their_own_client(spark):
     chance, lines = np.random.default_rng(0), []
 

@@ -1,12 +1,12 @@
 """Scoring how unusual an order is for its client.
 
-An order is described by its size and by how surprising its products, departments and store are,
+An order is measured by its size and by how surprising its products, departments and store are,
 given the client's other orders. Each of these measures is then compared with what it usually is
 for that client. An order never counts as evidence for itself, and what is known about a client
 is blended with what is known about everybody, so a newcomer is held to the general norm.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, net_units, total
@@ -20,8 +20,9 @@ FLAG_SCORE = 4.0
 # The general norm weighs as much as so many orders of the client.
 _PRIOR_ORDERS = 5
 _LEAST_VARIANCE = 0.01
-_TRAITS = {"product": "product_id", "department": "department_id", "store": "store_id"}
+_TRAITS = ["product", "department", "store"]
 _MEASURES = ["size", *_TRAITS]
+_HABIT = ["client_id", "kind", "value"]
 
 
 def score_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,31 +31,17 @@ def score_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     The scores are standard deviations above the client's norm, for the size also below it.
     `anomaly_score` is their Euclidean length and `main_reason` names the largest of them.
     """
-    filed = lookup(
-        lines.where(F.isnotnull("order_id")),
-        products.select("product_id", "department_id"),
-        "product_id",
-    )
-    filed = materialize(filed.select("order_id", "client_id", "quantity", *_TRAITS.values()))
-    orders = filed.groupBy("order_id").agg(
-        F.min("client_id").alias("client_id"),
-        F.min("store_id").alias("store_id"),
-        line_count(),
-        net_units(),
-        F.log1p(total(F.abs(F.col("quantity").cast("bigint")))).alias("size"),
-    )
-    scored = _standardise(materialize(orders.join(_surprises(filed), "order_id", "left")))
+    traits = materialize(_list_traits(lines, products))
+    orders = materialize(_measure_orders(lookup(traits, _rate_habits(traits), _HABIT)))
 
-    scores = {name: F.col(f"{name}_score") for name in _MEASURES}
-    anomaly_score = F.sqrt(sum(score * score for score in scores.values()))
-    largest = F.greatest(
-        *[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
-    )
-    return scored.withColumn("anomaly_score", anomaly_score).withColumns(
-        {
-            "main_reason": F.when(F.col("anomaly_score") > 0, largest["name"]),
-            "is_flagged": F.col("anomaly_score") >= FLAG_SCORE,
-        }
+    scores = [F.col(f"{name}_score") for name in _MEASURES]
+    named_scores = F.arrays_zip(F.array(scores).alias("score"), F.lit(_MEASURES).alias("name"))
+    main_reason = F.when(F.col("anomaly_score") > 0, F.array_max(named_scores)["name"])
+    return (
+        _standardise(orders)
+        .withColumn("anomaly_score", F.sqrt(sum(score * score for score in scores)))
+        .withColumn("main_reason", main_reason)
+        .withColumn("is_flagged", F.col("anomaly_score") >= FLAG_SCORE)
     )
 
 
@@ -71,55 +58,75 @@ def order_anomaly_scores(
     return score_orders(star.lines(), star.dimension(PRODUCTS))
 
 
-def _surprises(lines: DataFrame) -> DataFrame:
-    """Per order and kind of trait, the mean of -log P(an order of this client has the trait)."""
-    traits = materialize(
-        lines.select(
-            "order_id", "client_id", F.posexplode(F.array(*_TRAITS.values())).alias("kind", "value")
-        )
+def _list_traits(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order and each product, department and store of it: a `kind` and a `value`."""
+    departments = products.select("product_id", "department_id")
+    values = F.array([f"{trait}_id" for trait in _TRAITS])
+    return (
+        lookup(lines.where(F.isnotnull("order_id")), departments, "product_id")
+        .select("order_id", "client_id", "quantity", F.posexplode(values).alias("kind", "value"))
         .where(F.isnotnull("value"))
-        .distinct()
+        .groupBy("order_id", *_HABIT)
+        .agg(line_count(), net_units(), total(F.abs(F.col("quantity").cast("long"))).alias("moved"))
     )
-    habit = ["client_id", "kind", "value"]
-    habits = materialize(traits.groupBy(*habit).count())
-    clients = materialize(lines.groupBy("client_id").agg(F.count_distinct("order_id").alias("orders")))
-    all_orders = clients.agg(total("orders")).first()[0] or 1
-    common = habits.groupBy("kind", "value").agg((F.sum("count") / all_orders).alias("share"))
-    chance = (F.col("count") - 1 + _PRIOR_ORDERS * F.col("share")) / (
-        F.col("orders") - 1 + _PRIOR_ORDERS
+
+
+def _rate_habits(traits: DataFrame) -> DataFrame:
+    """The `surprise` of each trait for each client: -log P(another order of theirs has it)."""
+    habits = materialize(traits.groupBy(*_HABIT).agg(F.count("*").alias("times")))
+    clients = materialize(
+        traits.groupBy("client_id").agg(F.count_distinct("order_id").alias("orders"))
     )
+    all_orders = clients.agg(total("orders")).first()[0] or 1
+    common = habits.groupBy("kind", "value").agg((F.sum("times") / all_orders).alias("share"))
+    other_times, other_orders = F.col("times") - 1, F.col("orders") - 1
+    chance = (other_times + _PRIOR_ORDERS * F.col("share")) / (other_orders + _PRIOR_ORDERS)
     rated = lookup(lookup(habits, common, ["kind", "value"]), clients, "client_id", "inner")
-    return (
-        lookup(traits, rated.select(*habit, (-F.log(chance)).alias("surprise")), habit, "inner")
-        .groupBy("order_id")
-        .agg(
-            *[
-                F.avg(F.when(F.col("kind") == kind, F.col("surprise"))).alias(name)
-                for kind, name in enumerate(_TRAITS)
-            ]
-        )
+    return rated.select(*_HABIT, (-F.log(chance)).alias("surprise"))
+
+
+def _measure_orders(rated_traits: DataFrame) -> DataFrame:
+    def of(trait: str, column: str) -> Column:
+        return F.when(F.col("kind") == _TRAITS.index(trait), F.col(column))
+
+    # Every line has a product, so the rows of that kind add up to the whole order.
+    return rated_traits.groupBy("order_id").agg(
+        F.min("client_id").alias("client_id"),
+        F.min(of("store", "value")).alias("store_id"),
+        F.sum(of("product", "line_count")).alias("line_count"),
+        F.sum(of("product", "units")).alias("units"),
+        F.log1p(F.sum(of("product", "moved"))).alias("size"),
+        *[F.avg(of(trait, "surprise")).alias(trait) for trait in _TRAITS],
     )
 
 
 def _standardise(orders: DataFrame) -> DataFrame:
     """Replace each measure by a score against the client's other orders; 0 where it is unknown."""
-    norm = orders.agg(
-        *[F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _MEASURES]
-    ).first()
-    sums, scores = [], {}
-    for name in _MEASURES:
-        mean, variance = (value or 0.0 for value in norm[name])
-        value = F.col(name) - mean
-        terms = {f"{name}_n": F.nvl2(name, F.lit(1), F.lit(0)), f"{name}_sum": value}
-        terms[f"{name}_squares"] = value * value
-        sums += [F.sum(term).alias(alias) for alias, term in terms.items()]
-        others, summed, squares = (F.zeroifnull(F.col(alias) - own) for alias, own in terms.items())
-        usual = summed / (others + _PRIOR_ORDERS)
-        spread = (squares + _PRIOR_ORDERS * variance) / (others + _PRIOR_ORDERS) - usual * usual
-        deviation = (value - usual) / F.sqrt(F.greatest(spread, F.lit(_LEAST_VARIANCE)))
-        scores[f"{name}_score"] = F.greatest(
-            F.abs(deviation) if name == "size" else deviation, F.lit(0.0)
-        )
+    sums = [total(term).alias(alias) for name in _MEASURES for alias, term in _terms(name).items()]
+    general = orders.agg(*sums).first()
     compared = lookup(orders, orders.groupBy("client_id").agg(*sums), "client_id")
-    kept = [name for name in orders.columns if name not in _MEASURES]
-    return compared.withColumns(scores).select(*kept, *scores)
+    scores = [_score(name, general).alias(f"{name}_score") for name in _MEASURES]
+    return compared.select(*orders.drop(*_MEASURES).columns, *scores)
+
+
+def _terms(measure: str) -> dict[str, Column]:
+    """What an order adds to the count, the sum and the sum of squares of a measure."""
+    value = F.col(measure)
+    return {
+        f"{measure}_count": value.isNotNull().cast("int"),
+        f"{measure}_sum": value,
+        f"{measure}_squares": value * value,
+    }
+
+
+def _score(measure: str, general: Row) -> Column:
+    # The client's sums without this order, plus everybody's sums scaled down to a few orders.
+    prior_weight = _PRIOR_ORDERS / max(general[f"{measure}_count"], 1)
+    count, summed, squares = (
+        F.zeroifnull(F.col(alias) - own) + prior_weight * general[alias]
+        for alias, own in _terms(measure).items()
+    )
+    mean = F.try_divide(summed, count)
+    variance = F.greatest(F.try_divide(squares, count) - mean * mean, F.lit(_LEAST_VARIANCE))
+    deviation = (F.col(measure) - mean) / F.sqrt(variance)
+    return F.greatest(F.abs(deviation) if measure == "size" else deviation, F.lit(0.0))

@@ -8,8 +8,10 @@ were bought in its place. On a day on which product p is in stock, its sales are
 where traffic is the day's total sales against those of the average day, and displaced is p's
 share of the usual sales of those related products that are out. The switch rate is common to
 all products and is fitted by weighted least squares within products, so it reflects only how a
-product's own days differ. Demand then follows per product. Every term is a sum over days with
-sales or stock-outs, so no table of all products by all days is needed.
+product's own days differ. Demand then follows per product.
+
+Most products sell nothing on most days. Those days enter through totals that are known without
+listing them, so there is no table of all products by all days.
 """
 
 from datetime import date
@@ -19,13 +21,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day, is_one_of
 from tillhouse.functions.measures import total
-from tillhouse.operators.frames import distinct_dates, union_all
+from tillhouse.operators.frames import distinct_dates, small_frame, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.stock_outs import product_days, related_products
 from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
 
+# A substitute must share a basket with the product once per so many of the product's units.
+# Otherwise all that a best seller meets by chance would be expected to take over its demand.
+UNITS_PER_SHARED_BASKET = 100
+
 
 def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> DataFrame:
     """One row per product that was sold or out of stock on one of `dates`.
@@ -42,35 +48,28 @@ def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> D
         went unserved while it was out; and `substitute_units`, what it sold in place of others.
     """
     days = materialize(days.where(is_one_of("date", dates)))
-    day_count = max(len(dates), 1)
-    average_day = (days.agg(total("units")).first()[0] or 1) / day_count
-    traffic = materialize(days.groupBy("date").agg((F.sum("units") / average_day).alias("traffic")))
+    day_units = dict(days.groupBy("date").agg(F.sum("units")).collect())
+    traffic = small_frame(days.sparkSession, list(day_units.items()), "date date, traffic bigint")
+    # Traffic is counted in whole units, so a product that was never in stock has exactly none.
+    all_traffic, day_count = sum(day_units.values()), max(len(dates), 1)
 
     def with_traffic(rows: DataFrame) -> DataFrame:
         return lookup(rows, traffic, "date", most_rows=day_count)
 
-    offers = _displaced_demand(with_traffic(days), related)
-    combined = (
-        union_all([days, offers])
-        .groupBy("product_id", "date")
-        .agg(
-            total("units").alias("units"),
-            (F.count_if("is_out") > 0).alias("is_out"),
-            total("displaced").alias("displaced"),
-        )
-    )
-    sums = materialize(_sum_per_product(with_traffic(combined)))
+    products = materialize(_sum_sales(with_traffic(days), all_traffic))
+    offers = _sum_offers(with_traffic(_offer_days(days, products, related)))
+    sums = materialize(products.drop("dates_out").join(offers, "product_id", "left"))
 
-    gained = F.least(_switch_rate(sums) * F.col("offered"), "units_in")
-    demand = F.try_divide(F.col("units_in") - gained, "traffic_in")
-    unserved = F.greatest(demand * F.col("traffic_out") - F.col("units_out"), F.lit(0.0))
+    gained = F.least(_fit_switch_rate(sums) * F.zeroifnull("offered"), "units_in")
+    demand_share = F.try_divide(F.col("units_in") - gained, "traffic_in")
+    unserved = F.greatest(demand_share * F.col("traffic_out") - F.col("units_out"), F.lit(0.0))
     return sums.select(
         "product_id",
         (len(dates) - F.col("days_out")).alias("days_in_stock"),
         "days_out",
         ((F.col("units_in") + F.col("units_out")) / day_count).alias("observed_daily_units"),
-        demand.alias("true_daily_demand"),
-        F.when(demand.isNotNull(), unserved).alias("lost_units"),
+        (demand_share * all_traffic / day_count).alias("true_daily_demand"),
+        F.when(demand_share.isNotNull(), unserved).alias("lost_units"),
         gained.alias("substitute_units"),
     )
 
@@ -89,51 +88,72 @@ def oos_true_demand(
     reports = materialize(star.stock_out_reports())
     is_on_time = F.col("date") == F.col("load_date")
     has_orders = F.col("date") < day(star.load_date(ORDERS))
-    related = related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS))
     return estimate_demand(
         product_days(star.lines(), reports),
-        materialize(related),
+        related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
         distinct_dates(reports.where(is_on_time & has_orders), "date"),
     )
 
 
-def _displaced_demand(days: DataFrame, related: DataFrame) -> DataFrame:
-    """What each stock-out offers to each substitute, as rows of product, date and `displaced`."""
+def _sum_sales(days: DataFrame, all_traffic: int) -> DataFrame:
+    """Per product its units and traffic in and out of stock, and its `usual` share of traffic."""
     is_out = F.col("is_out")
-    usual_units = F.try_divide(*[F.sum(F.when(~is_out, F.col(name))) for name in ("units", "traffic")])
-    outages = (
+    return (
         days.groupBy("product_id")
-        .agg(usual_units.alias("usual"), F.collect_list(F.when(is_out, F.col("date"))).alias("dates"))
-        .join(related.groupBy("product_id").agg(F.sum("together").alias("ties")), "product_id")
+        .agg(
+            total(F.when(~is_out, F.col("units"))).alias("units_in"),
+            total(F.when(is_out, F.col("units"))).alias("units_out"),
+            total(F.when(is_out, F.col("traffic"))).alias("traffic_out"),
+            F.count_if(is_out).alias("days_out"),
+            F.collect_list(F.when(is_out, F.col("date"))).alias("dates_out"),
+        )
+        .withColumn("traffic_in", all_traffic - F.col("traffic_out"))
+        .withColumn("usual", F.try_divide("units_in", "traffic_in"))
     )
-    return lookup(related, outages, "product_id", "inner").select(
+
+
+def _offer_days(days: DataFrame, products: DataFrame, related: DataFrame) -> DataFrame:
+    """The days on which a product was in stock and others' demand was `displaced` towards it."""
+    substitutes = materialize(
+        lookup(related, products, "product_id", "inner")
+        .where(F.col("together") * UNITS_PER_SHARED_BASKET >= F.col("units_in"))
+        .select(*related.columns, "usual", "dates_out")
+    )
+    ties = substitutes.groupBy("product_id").agg(F.sum("together").alias("ties"))
+    offers = lookup(substitutes, ties, "product_id", "inner").select(
         F.col("other_id").alias("product_id"),
-        F.explode("dates").alias("date"),
+        F.explode("dates_out").alias("date"),
         (F.col("usual") * F.col("together") / F.col("ties")).alias("displaced"),
     )
+    return (
+        union_all([days, offers])
+        .groupBy("product_id", "date")
+        .agg(
+            total("units").alias("units"),
+            F.count_if("is_out").alias("times_out"),
+            F.sum("displaced").alias("displaced"),
+        )
+        .where(F.isnotnull("displaced") & (F.col("times_out") == 0))
+    )
 
 
-def _sum_per_product(days: DataFrame) -> DataFrame:
-    units, traffic, displaced = F.col("units"), F.col("traffic"), F.col("displaced")
-    in_stock = {
-        "units_in": units,
-        "traffic_in": traffic,
-        "offered": traffic * displaced,
-        "offered_squares": traffic * displaced * displaced,
-        "offered_by_units": displaced * units,
-    }
-    out_of_stock = {"days_out": F.lit(1), "units_out": units, "traffic_out": traffic}
-    return days.groupBy("product_id").agg(
-        *[total(F.when(~F.col("is_out"), term)).alias(name) for name, term in in_stock.items()],
-        *[total(F.when(F.col("is_out"), term)).alias(name) for name, term in out_of_stock.items()],
+def _sum_offers(offer_days: DataFrame) -> DataFrame:
+    displaced, traffic = F.col("displaced"), F.col("traffic")
+    return offer_days.groupBy("product_id").agg(
+        F.sum(traffic * displaced).alias("offered"),
+        F.sum(traffic * displaced * displaced).alias("offered_squares"),
+        F.sum(F.col("units") * displaced).alias("offered_by_units"),
     )
 
 
-def _switch_rate(sums: DataFrame) -> float:
-    """The share of displaced demand that goes to substitutes, held between 0 and 1."""
+def _fit_switch_rate(sums: DataFrame) -> float:
+    """The share of displaced demand that goes to substitutes, held between 0 and 1.
+
+    Sales vary the more the higher they are, so each product is weighed by the inverse of its own.
+    """
     mean_offer = F.try_divide("offered", "traffic_in")
     covariance, variance = sums.agg(
-        total(F.col("offered_by_units") - mean_offer * F.col("units_in")),
-        total(F.col("offered_squares") - mean_offer * F.col("offered")),
+        total(F.try_divide(F.col("offered_by_units") - mean_offer * F.col("units_in"), "usual")),
+        total(F.try_divide(F.col("offered_squares") - mean_offer * F.col("offered"), "usual")),
     ).first()
     return min(max(covariance / variance, 0.0), 1.0) if variance > 1e-9 else 0.0

@@ -112,7 +112,8 @@ def related_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The frequent pairs within an aisle, both ways. Baskets are split by aisle before pairing."""
     aisles = products.select(F.col("product_id").alias("item"), "aisle_id").dropna()
     shelved = materialize(lookup(basket_lines(lines).distinct(), aisles, "item", "inner"))
-    return both_directions(Baskets.gather(shelved, ["aisle_id"]).pairs(MIN_PAIR_BASKETS).frequent)
+    pairs = Baskets.gather(shelved, ["aisle_id"]).pairs(MIN_PAIR_BASKETS)
+    return both_directions(materialize(pairs.frequent))
 
 
 def measure_substitution(
@@ -199,7 +200,7 @@ def oos_substitutes(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     return measure_substitution(
-        materialize(related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS))),
+        related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
         product_days(star.lines(), star.stock_out_reports()),
         star.dumps.earliest_date(OOS),
         star.dumps.latest_date(OOS),
