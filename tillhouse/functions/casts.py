@@ -1,23 +1,36 @@
-"""Typing of dump text. Unreadable text becomes null and never fails a job."""
+"""Typing of dump text. Unreadable text becomes null and never fails a job.
+
+`try_cast` gives up on a value by raising and catching an exception, which costs far more than
+reading a good one. Text is therefore screened by a pattern first, unless it is plainly sound.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space and control characters, which are ignored around a value.
 _PADDING = r"[\x00-\x20\x7f]*+"
+_INTEGER = rf"\A{_PADDING}[-+]?\d++{_PADDING}\z"
 _DATE = rf"(?s)\A{_PADDING}(?!0000)\d{{4}}(?:-\d\d?(?:-\d\d?(?:[ T].*+)?)?)?{_PADDING}\z"
 
 
+def parse_integer(text: Column, data_type: str) -> Column:
+    """Read an optional sign and digits. Decimals and numbers too large for the type are null."""
+    is_one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_one_digit | text.rlike(_INTEGER), text.try_cast(data_type))
+
+
 def parse_date(text: Column) -> Column:
     """Read yyyy, yyyy-m or yyyy-m-d, the last optionally followed by a space or T and a time.
 
     Spark's cast alone would also take signed, zero and seven-digit years, which no warehouse
-    can store. The pattern rules them out; text that plainly starts with a year is spared it.
+    can store.
     """
     starts_with_year = text.substr(1, 1).between("1", "9") & (F.instr(text, "-") == 5)
     return F.when(starts_with_year | text.rlike(_DATE), text.try_cast("date"))
 
 
 def parse(text: Column, data_type: str) -> Column:
-    """Read text as `data_type`. Integers are a sign and digits; decimals and overflow are null."""
-    return parse_date(text) if data_type == "date" else text.try_cast(data_type)
+    """Read text as one of the warehouse's types: `string`, `date`, `int` or `bigint`."""
+    if data_type == "string":
+        return text
+    return parse_date(text) if data_type == "date" else parse_integer(text, data_type)

@@ -1,12 +1,29 @@
 """Calendar expressions."""
 
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from `start` up to but not including `end`. Without either it holds none."""
+
+    start: date | None
+    end: date | None
+
+    def holds(self, column: str) -> Column:
+        """Whether the column's date lies in the period."""
+        return (F.col(column) >= day(self.start)) & (F.col(column) < day(self.end))
+
+    def days(self) -> Column:
+        """The number of days."""
+        return F.datediff(day(self.end), day(self.start))
+
+
 def day(value: date | None) -> Column:
     """A date literal that keeps its type when it is null."""
     return F.lit(value and value.isoformat()).cast("date")

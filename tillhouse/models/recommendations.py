@@ -16,6 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
+from tillhouse.operators.skew import per_key
 from tillhouse.reports.baskets import basket_lines, counted_pairs
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
@@ -45,9 +46,8 @@ def learn_rules(lines: DataFrame) -> DataFrame:
 
 def recommend(lines: DataFrame, places: int = PLACES) -> DataFrame:
     """For each client of `lines`, the best `places` of their products that the client lacks."""
-    purchases = materialize(
-        lines.groupBy("client_id", "product_id").agg(F.count_distinct("order_date").alias("times"))
-    )
+    # With a client's purchases side by side, their votes are added up before they are shuffled.
+    purchases = materialize(per_key(lines, ["client_id"], _count_purchases))
     voted = lookup(purchases, materialize(learn_rules(lines)), "product_id", "inner").select(
         "client_id",
         F.col("other_id").alias("product_id"),
@@ -69,7 +69,8 @@ def recommend(lines: DataFrame, places: int = PLACES) -> DataFrame:
 
 def backtest_recommendations(lines: DataFrame, cut: date | None) -> DataFrame:
     """Recommend from the lines before `cut`; `is_hit` tells whether the client bought it later."""
-    known = lines.dropna(subset=["client_id", "order_date"])
+    stored = materialize(lines.select("order_id", "product_id", "client_id", "order_date"))
+    known = stored.dropna(subset=["client_id", "order_date"])
     is_past = F.col("order_date") < day(cut)
     later = known.where(~is_past).select("client_id", "product_id").distinct()
     return (
@@ -95,6 +96,11 @@ def product_recommendations(
     return backtest_recommendations(star.lines(keep_copies=True), cut)
 
 
+def _count_purchases(lines: DataFrame) -> DataFrame:
+    times = F.count_distinct("order_date").alias("times")
+    return lines.groupBy("client_id", "product_id").agg(times)
+
+
 def _popular_candidates(purchases: DataFrame, places: int) -> DataFrame:
     """For each client, enough of the most widely bought products to fill all places.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import parse
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import Table
 
 
@@ -45,6 +46,18 @@ def clean(rows: DataFrame, table: Table, keep_copies: bool = False) -> DataFrame
     return rows
 
 
+def clean_and_cluster(rows: DataFrame, table: Table) -> DataFrame:
+    """`clean`, with a shuffle that also brings the rows of one `clustered_by` id together.
+
+    They then compress and combine much better. The id column is read once more to look for hot
+    values, which is cheap in columnar files but not in CSV.
+    """
+    if table.clustered_by is None:
+        return clean(rows, table)
+    check_columns(rows, table)
+    return per_key(rows, [table.clustered_by], lambda part: clean(part, table))
+
+
 def as_text(rows: DataFrame, table: Table) -> DataFrame:
     """Give the listed columns the type that they have in Bronze and Silver."""
     return rows.withColumns({name: F.col(name).cast("string") for name in table.columns})

@@ -40,9 +40,9 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Share a small input among all cores ahead of costly parsing.
 
     Text compresses so well that a file worth minutes of parsing may be a single split. Larger
-    inputs have enough splits of their own and are left alone.
+    inputs have enough splits of their own and are left alone. A stream's batches count as small.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and planned_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if rows.isStreaming or planned_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows.repartition(cores, unique_column)
     return rows

@@ -57,10 +57,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
     )
     node_count = max(nodes.count(), 1)
+    # Edges to one target are stored together, so most of each sum is formed before the shuffle.
     shares = materialize(
-        lookup(edges, nodes, "source", "inner", most_rows=node_count).select(
-            "source", "target", (F.col("weight") / F.col("outflow")).alias("share")
-        )
+        lookup(edges, nodes, "source", "inner", most_rows=node_count)
+        .select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
+        .hint("rebalance", "target")
     )
     next_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("source", F.lit(1 / node_count).alias("score"))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
 from tillhouse.operators.frames import planned_bytes
 from tillhouse.session import shuffle_partitions
@@ -76,17 +76,32 @@ def _may_broadcast(spark: SparkSession) -> bool:
 
 
 def _size_in_bytes(dimension: DataFrame, most_rows: int | None) -> int:
-    fixed_bytes = 8 * (len(dimension.columns) + 2)
+    fixed_bytes = _row_bytes(len(dimension.columns))
     if most_rows is not None:
         return most_rows * fixed_bytes
     variable_bytes = [
-        F.zeroifnull(F.octet_length(dimension[column.name].cast("string")))
+        F.zeroifnull(_value_bytes(dimension[column.name], column.dataType))
         for column in dimension.schema
         if not isinstance(column.dataType, _FIXED_WIDTH_TYPES)
     ]
     return dimension.agg(F.sum(sum(variable_bytes, F.lit(fixed_bytes)))).first()[0] or 0
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """The size of an array of fixed-width entries, or else of the value as text."""
+    if isinstance(data_type, ArrayType):
+        entry = data_type.elementType
+        parts = [field.dataType for field in entry] if isinstance(entry, StructType) else [entry]
+        if all(isinstance(part, _FIXED_WIDTH_TYPES) for part in parts):
+            return F.array_size(value).cast("bigint") * _row_bytes(len(parts))
+    return F.octet_length(value.cast("string"))
+
+
+def _row_bytes(fields: int) -> int:
+    """Eight bytes for each field, for the null flags and for the row's address."""
+    return 8 * (fields + 2)
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, key_source: DataFrame
 ) -> DataFrame:

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.cleaning import conform
 from tillhouse.operators.frames import small_frame
 from tillhouse.schema import SHOP_TABLES, Table
 from tillhouse.sources.dumps import Source
 from tillhouse.sources.layers import FileWarehouse
+from tillhouse.star import warehouse_rows
 from tillhouse.tablewise import Outcome, for_each_table
 
 _REPORT_COLUMNS = (
@@ -23,7 +23,7 @@ def refresh_warehouse(
 
     def refresh(table: Table) -> None:
         dump = source.dump(table, run_date)
-        warehouse.replace(table, conform(dump.rows, table), dump.load_date)
+        warehouse.replace(table, warehouse_rows(dump.rows, table), dump.load_date)
 
     return for_each_table(warehouse.spark, SHOP_TABLES, refresh)
 

@@ -50,7 +50,7 @@ def replay_csv_files(
 ) -> DataFrame:
     """Write a typed snapshot per run date from one table's files, and return the snapshots.
 
-    Files that fail `check_csv_files` are skipped and listed in `<table>_skipped_files`.
+    Files that fail `check_csv_files` are skipped; `<table>_file_checks` says which and why.
     Unlisted columns pass through: `extra_columns` under their own names, any others in the map
     `other_columns`, which takes whatever names a header may hold.
     """
@@ -64,9 +64,8 @@ def replay_csv_files(
         stored.replace_dates(load_dates, rows)
         return stored.read_dates(load_dates)
 
-    faulty = check_csv_files(files).where(F.col("status") != "ok")
-    skipped = store(f"{table.name}_skipped_files", faulty)
-    sound = files.join(skipped, "file_id", "left_anti")
+    checks = store(f"{table.name}_file_checks", check_csv_files(files))
+    sound = files.join(checks.where(F.col("status") != "ok"), "file_id", "left_anti")
     rows = conform(read_csv_files(sound, [*table.columns, *extra_columns]), table)
     return store(table.name, rows.withColumn("other_columns", F.map_from_entries("other_columns")))
 

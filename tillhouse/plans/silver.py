@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_array
 from tillhouse.functions.measures import total
-from tillhouse.operators.cleaning import as_text, clean, empty_as_null
+from tillhouse.operators.cleaning import as_text, clean, clean_and_cluster, empty_as_null
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.bronze import land, land_responses, listing
 from tillhouse.schema import OOS, SHOP_TABLES, Table
@@ -30,17 +30,19 @@ class Snapshot:
 
 def write_snapshot(lake: Lake, table: Table, dump: Dump) -> None:
     """Replace the snapshot of one run date by the cleaned dump, even if that has no rows."""
-    lake.silver(table).replace_date(dump.load_date, as_text(clean(dump.rows, table), table))
+    cleaned = clean_and_cluster(dump.rows, table)
+    lake.silver(table).replace_date(dump.load_date, as_text(cleaned, table))
 
 
 def clean_landing(lake: Lake, table: Table, load_date: date | None) -> None:
     """Replace the snapshot of one run date from the files that were landed for it."""
-    write_snapshot(lake, table, Dump(load_date, lake.bronze(table).read_date(load_date)))
+    landed = lake.bronze(table).read_date(load_date)
+    lake.silver(table).replace_date(load_date, clean(landed, table))
 
 
 def write_snapshots(lake: Lake, table: Table, dumps: DataFrame, load_dates: Sequence[date]) -> None:
     """Replace the snapshots of many run dates in one pass, each from its own rows alone."""
-    lake.silver(table).replace_dates(load_dates, as_text(clean(dumps, table), table))
+    lake.silver(table).replace_dates(load_dates, as_text(clean_and_cluster(dumps, table), table))
 
 
 def complete_snapshots(

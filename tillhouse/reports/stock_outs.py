@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day, day_array
+from tillhouse.functions.dates import Period, day, day_array
 from tillhouse.functions.measures import net_units, total
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import distinct_dates, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, star_join
 from tillhouse.reports.baskets import MIN_PAIR_BASKETS, basket_lines, both_directions
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
@@ -109,43 +109,60 @@ def estimate_lost_units(days: DataFrame, watched_from: date | None) -> DataFrame
 
 
 def related_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The frequent pairs within an aisle, both ways. Baskets are split by aisle before pairing."""
-    aisles = products.select(F.col("product_id").alias("item"), "aisle_id").dropna()
-    shelved = materialize(lookup(basket_lines(lines).distinct(), aisles, "item", "inner"))
-    pairs = Baskets.gather(shelved, ["aisle_id"]).pairs(MIN_PAIR_BASKETS)
-    return both_directions(materialize(pairs.frequent))
+    """The frequent pairs whose products share an aisle, in both directions."""
+    pairs = materialize(Baskets.gather(basket_lines(lines)).pairs(MIN_PAIR_BASKETS).frequent)
+    aisles = products.select("product_id", "aisle_id")
+    shelved = star_join(pairs, {end: aisles.toDF(end, f"{end}_aisle") for end in ("item", "other")})
+    return both_directions(shelved.where(F.col("item_aisle") == F.col("other_aisle")))
+
+
+def sales_calendars(lines: DataFrame, period: Period) -> DataFrame:
+    """Per product `all_units` bought in the period, and `sales`: each date with its units."""
+    return (
+        lines.where((F.col("quantity") > 0) & period.holds("order_date"))
+        .groupBy("product_id", F.col("order_date").alias("date"))
+        .agg(net_units())
+        .groupBy("product_id")
+        .agg(
+            F.sum("units").alias("all_units"),
+            F.collect_list(F.struct("date", "units")).alias("sales"),
+        )
+    )
 
 
 def measure_substitution(
-    pairs: DataFrame, days: DataFrame, start: date | None, end: date | None
+    pairs: DataFrame, calendars: DataFrame, reports: DataFrame, period: Period
 ) -> DataFrame:
     """How `other_id` sells on the stock-out days of `product_id`, against its other days.
 
+    A product's days travel as arrays that the period bounds, so each pair stays one row.
+
     Args:
-        days: the result of `product_days`.
-        start: the first date of the period.
-        end: the day after its last.
+        calendars: the result of `sales_calendars`.
+        reports: rows of `product_id` and a `date` out of stock, repeats allowed.
     """
-    days = materialize(days.where((F.col("date") >= day(start)) & (F.col("date") < day(end))))
-    outages = days.where("is_out").groupBy("product_id").agg(F.collect_list("date").alias("dates"))
-    sales = days.select(F.col("product_id").alias("other_id"), "date", "units")
-    pair_days = lookup(pairs, outages, "product_id", "inner").select(
-        "product_id", "other_id", F.explode("dates").alias("date")
+    outages = (
+        reports.where(period.holds("date"))
+        .groupBy("product_id")
+        .agg(F.collect_set("date").alias("dates_out"))
     )
-    during = materialize(
-        lookup(pair_days, sales, ["other_id", "date"])
-        .groupBy("product_id", "other_id")
-        .agg(F.count("*").alias("oos_days"), total("units").alias("units_during"))
+    sides = {
+        "product_id": materialize(outages),
+        "other_id": materialize(calendars.withColumnRenamed("product_id", "other_id")),
+    }
+    sales_during = F.filter("sales", lambda sale: F.array_contains("dates_out", sale.date))
+    units_during = F.aggregate(
+        sales_during, F.lit(0).cast("bigint"), lambda units, sale: units + sale.units
     )
-    overall = sales.groupBy("other_id").agg(F.sum("units").alias("all_units"))
-    other_days = F.datediff(day(end), day(start)) - F.col("oos_days")
+    other_days = period.days() - F.col("oos_days")
     uplift = (F.col("units_during") / F.col("oos_days")) / (F.col("units_otherwise") / other_days)
     return (
-        lookup(during, overall, "other_id")
-        .select(
-            *during.columns,
-            (F.zeroifnull("all_units") - F.col("units_during")).alias("units_otherwise"),
-        )
+        star_join(pairs, sides)
+        .where(F.isnotnull("dates_out"))
+        .withColumn("oos_days", F.size("dates_out").cast("bigint"))
+        .withColumn("units_during", F.zeroifnull(units_during))
+        .withColumn("units_otherwise", F.zeroifnull("all_units") - F.col("units_during"))
+        .select("product_id", "other_id", "oos_days", "units_during", "units_otherwise")
         .withColumn("uplift", F.when(F.col("units_otherwise") > 0, uplift))
     )
 
@@ -199,9 +216,10 @@ def oos_substitutes(
     `units_during` them and `units_otherwise`, and `uplift`, the ratio of the two per day.
     """
     star = open_star(spark, source_dir, warehouse_dir)
+    period = Period(star.dumps.earliest_date(OOS), star.dumps.latest_date(OOS))
     return measure_substitution(
         related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
-        product_days(star.lines(), star.stock_out_reports()),
-        star.dumps.earliest_date(OOS),
-        star.dumps.latest_date(OOS),
+        star.lines_per(["product_id"], lambda lines: sales_calendars(lines, period)),
+        star.stock_out_reports(),
+        period,
     )

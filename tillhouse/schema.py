@@ -18,6 +18,7 @@ class Table:
         primary_key: the column that must be unique and filled; facts have none.
         required: rows without a value in this column are dropped by cleaning.
         trimmed: the name column that cleaning strips of outer spaces.
+        clustered_by: an id whose rows are best stored side by side.
         empty_is_null: whether the source travels as CSV, which cannot tell the two apart.
     """
 
@@ -27,6 +28,7 @@ class Table:
     primary_key: str | None = None
     required: str | None = None
     trimmed: str | None = None
+    clustered_by: str | None = None
     empty_is_null: bool = True
 
     @property
@@ -125,6 +127,7 @@ ORDERS = Table(
         "order_date": "date",
     },
     required="product_id",
+    clustered_by="order_id",
 )
 OOS = Table("oos", "fct_oos", {"product_id": "bigint", "date": "date"}, empty_is_null=False)
 

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import conform, typed
+from tillhouse.operators.cleaning import clean_and_cluster, conform, typed
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.operators.responses import response_records, stock_out_reports
 from tillhouse.operators.skew import per_key
@@ -24,12 +24,8 @@ Work = Callable[[DataFrame], DataFrame]
 
 def warehouse_rows(dump_rows: DataFrame, table: Table) -> DataFrame:
     """The rows that the warehouse gets from one raw dump, or from one day's responses."""
-    if table is OOS:
-        return typed(response_records(dump_rows).distinct(), OOS)
-    if table is ORDERS:
-        # This leaves the lines of an order side by side, where they compress and combine well.
-        return per_key(dump_rows, ["order_id"], lambda rows: conform(rows, ORDERS))
-    return conform(dump_rows, table)
+    rows = response_records(dump_rows) if table is OOS else dump_rows
+    return typed(clean_and_cluster(rows, table), table)
 
 
 class Star:
