@@ -42,6 +42,14 @@ def test_landing_can_be_skipped(spark, run, tmp_path):
     assert FileWarehouse(spark, f"{tmp_path}/star").read(ORDERS).count() == 1
 
 
+def test_only_replaced_folders_are_listed_as_unused(run, tmp_path, capsys):
+    for day in (1, 2, 2):
+        run(f"land --tables aisles --run-date 2024-03-0{day}", SOURCE, LAKE)
+    assert run("unused", LAKE, WAREHOUSE) == 0
+    [folder] = capsys.readouterr().out.split()
+    assert folder.startswith(f"{tmp_path}/lake/bronze/aisles/write_id=000002-")
+
+
 def test_a_job_runs_by_name_with_its_own_parameters(spark, run, tmp_path):
     assert run("run oos_for_date --asked-date 2024-03-02 --output-dir {0}/out", SOURCE) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, march(2), march(2), False)]

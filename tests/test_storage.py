@@ -45,7 +45,11 @@ def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         table.replace(failing(spark.range(5)), march(2))
     assert (table.read().count(), table.load_date()) == (2, march(1))
-    assert len(table.unused_folders()) == 1
+
+    # Only a later finished write shows that the failed one is not still running.
+    assert table.unused_folders() == []
+    table.replace(spark.range(1))
+    assert len(table.unused_folders()) == 2
 
 
 def test_files_without_a_marker_are_not_a_table(spark, tmp_path):

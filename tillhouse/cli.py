@@ -102,6 +102,15 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_verdict(audit_warehouse(spark, _warehouse(spark, options)))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of replaced and abandoned writes, for a retention job to delete."""
+    lake, warehouse = Lake(spark, options.lake_dir), FileWarehouse(spark, options.warehouse_dir)
+    for table in ALL_TABLES:
+        for stored in (lake.bronze(table), lake.silver(table), warehouse.stored(table)):
+            for folder in stored.unused_folders():
+                print(f"{stored.root}/{folder}")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job by its name."""
     given = {name: value for name, value in vars(options).items() if name in _JOB_PARAMETERS}
@@ -174,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, warehouse)
     add("snapshot", _snapshot, source, lake, any_date)
     add("refresh", _refresh, source, any_date).add_argument("--warehouse-dir", required=True)
+    add("unused", _unused, lake).add_argument("--warehouse-dir", required=True)
     _add_jobs(add("run", _run))
     return parser
 

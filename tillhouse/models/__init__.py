@@ -1,4 +1,7 @@
-"""Learned estimates and predictions."""
+"""Learned estimates and predictions.
+
+Like the reports, they read the warehouse in `warehouse_dir` if one is given.
+"""
 
 from tillhouse.models.anomalies import order_anomaly_scores
 from tillhouse.models.departments import product_department_model

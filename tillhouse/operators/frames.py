@@ -25,6 +25,17 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(records)).limit(len(rows))
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters on the costly `columns` use their values as computed here.
+
+    Spark pushes a filter down by copying the column's expression into every condition, so text
+    would be parsed several times over. It does not push filters through a generator.
+    """
+    packed = rows.withColumn("_computed", F.explode(F.array(F.struct(*columns))))
+    unpacked = {name: F.col("_computed")[name] for name in columns}
+    return packed.withColumns(unpacked).drop("_computed")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date | None]:
     """The values of a date column in order, null first. The calendar bounds their number."""
     found = (row[0] for row in rows.select(column).distinct().collect())

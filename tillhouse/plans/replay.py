@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.operators.cleaning import conform
-from tillhouse.operators.frames import distinct_dates, spread
+from tillhouse.operators.frames import computed_once, distinct_dates, spread
 from tillhouse.quality.csv_files import check_csv_files
 from tillhouse.schema import CLIENTS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
@@ -32,13 +32,12 @@ def read_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.posexplode(csv_text.split_records(text)).alias("record_no", "record"),
         )
         .where(F.col("record_no") > 0)
-        # Filters are not pushed through a generator, so each record is split only once.
-        .withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("record")))))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
     )
     others = F.transform(
         "others", lambda name: F.struct(name, F.get("fields", _position(name)).alias("value"))
     )
-    return records.select(
+    return computed_once(records, "fields").select(
         "load_date",
         *[F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns)],
         F.filter(others, lambda entry: entry.value != "").alias("other_columns"),

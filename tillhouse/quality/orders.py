@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.casts import parse
 from tillhouse.functions.dates import day, translate_day
 from tillhouse.operators.cleaning import conform, empty_as_null
+from tillhouse.operators.skew import per_key
 from tillhouse.quality.keys import find_orphans
 from tillhouse.schema import CLIENTS, ORDERS, PRODUCTS, STORES, Table
 from tillhouse.sources.dumps import DumpFolder
@@ -19,7 +20,11 @@ from tillhouse.star import Star, open_star
 
 def find_line_faults(dump: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """The distinct raw lines with their `copies` and their `reasons`, empty for a sound line."""
-    lines = empty_as_null(dump).groupBy(*ORDERS.columns).agg(F.count("*").alias("copies"))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return empty_as_null(rows).groupBy(*ORDERS.columns).agg(F.count("*").alias("copies"))
+
+    lines = per_key(dump, ["order_id"], count_copies)
     flagged, is_orphan = find_orphans(lines, ORDERS, parents)
     is_unreadable = {
         name: F.isnotnull(name) & parse(F.col(name), ORDERS.columns[name]).isNull()

@@ -1,4 +1,9 @@
-"""Analyses of the star."""
+"""Analyses of the star.
+
+They read the warehouse in `warehouse_dir` if one is given, and else clean the latest dumps
+themselves. Net units are units bought less units returned. A dimension with a repeated key is
+reduced to one row per key before it is joined.
+"""
 
 from tillhouse.reports.baskets import (
     anchor_products,
@@ -18,6 +23,7 @@ from tillhouse.reports.estimates import (
     approx_client_reach,
     approx_heavy_keys,
 )
+from tillhouse.reports.headers import order_headers
 from tillhouse.reports.returns import returns_to_purchases
 from tillhouse.reports.sales import (
     department_aisle_rollup,
@@ -50,6 +56,7 @@ __all__ = [
     "oos_rate_by_department",
     "oos_spells",
     "oos_substitutes",
+    "order_headers",
     "order_lines_wide",
     "product_abc_classes",
     "product_families",

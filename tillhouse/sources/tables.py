@@ -60,9 +60,14 @@ class Versions:
         return list(self.finished())[-1:]
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced, abandoned or still running writes, relative to `root`."""
+        """The folders of replaced and abandoned writes, relative to `root`.
+
+        A write that began after the newest finished one may still be running, and is left out.
+        """
         used = set(map(version_of, self.current_folders()))
-        return [version for version in self._folder.glob("write_id=*") if version not in used]
+        newest = max(used, default="")
+        versions = self._folder.glob("write_id=*")
+        return [version for version in versions if version < newest and version not in used]
 
 
 class VersionedRows(Versions):

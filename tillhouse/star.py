@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import clean_and_cluster, conform, typed
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.operators.responses import response_records, stock_out_reports
 from tillhouse.operators.skew import per_key
@@ -60,15 +61,20 @@ class Star:
 
     def lines(self, keep_copies: bool = False) -> DataFrame:
         """The order fact."""
-        return self.table(ORDERS, keep_copies)
+        if keep_copies:
+            return self.table(ORDERS, keep_copies)
+        return self.lines_per([ORDERS.clustered_by], lambda lines: lines)
 
     def lines_per(self, ids: Sequence[str], work: Work, keep_copies: bool = False) -> DataFrame:
         """`work(lines)` for work that never combines lines with different values of `ids`.
 
         Copies of a line share its ids, so their removal and the work need one shuffle in all.
         """
-        rows = self.dumps.dump(ORDERS).rows
-        return per_key(rows, ids, lambda part: work(conform(part, ORDERS, keep_copies)))
+
+        def clean_and_work(rows: DataFrame) -> DataFrame:
+            return work(computed_once(conform(rows, ORDERS, keep_copies), "quantity", "order_date"))
+
+        return per_key(self.dumps.dump(ORDERS).rows, ids, clean_and_work)
 
     def stock_out_reports(self) -> DataFrame:
         """The readable out-of-stock records of all days, with the load that brought each."""
@@ -97,6 +103,10 @@ class LoadedStar(Star):
         """The stored rows of a dimension or fact."""
         return self._warehouse.read(table)
 
+    def lines(self, keep_copies: bool = False) -> DataFrame:
+        """The stored order fact."""
+        return self.table(ORDERS)
+
     def lines_per(self, ids: Sequence[str], work: Work, keep_copies: bool = False) -> DataFrame:
         """`work(lines)` for work that never combines lines with different values of `ids`."""
         return per_key(self.lines(), ids, work)
