@@ -42,6 +42,13 @@ def test_landing_can_be_skipped(spark, run, tmp_path):
     assert FileWarehouse(spark, f"{tmp_path}/star").read(ORDERS).count() == 1
 
 
+def test_a_rollback_goes_to_the_last_snapshot_but_one(spark, run, tmp_path):
+    assert run("rollback --tables orders", LAKE, WAREHOUSE) == EXIT_TABLES_FAILED
+    assert run("run backfill_run_dates", SOURCE, LAKE) == 0
+    assert run("rollback --tables orders", LAKE, WAREHOUSE) == 0
+    assert FileWarehouse(spark, f"{tmp_path}/star").stored(ORDERS).load_date() == march(1)
+
+
 def test_only_replaced_folders_are_listed_as_unused(run, tmp_path, capsys):
     for day in (1, 2, 2):
         run(f"land --tables aisles --run-date 2024-03-0{day}", SOURCE, LAKE)

@@ -7,8 +7,10 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.tables import failing, march, tidy_tables, write_dump, write_partitioned_sources
-from tillhouse import plans, reports
+from tillhouse import reports
+from tillhouse.plans.bronze import land
 from tillhouse.plans.daily import DailyLoad
+from tillhouse.plans.gold import roll_back
 from tillhouse.plans.publish import PublishedStar
 from tillhouse.plans.reconcile import reconcile_warehouse
 from tillhouse.plans.refresh import refresh_report, refresh_warehouse
@@ -88,6 +90,14 @@ def test_a_resumed_run_keeps_what_was_finished(spark, load):
     assert [layer.finished() for layer in layers] == finished
 
 
+def test_a_resumed_rerun_does_not_serve_the_snapshot_of_the_first_run(load):
+    load.load_table(PRODUCTS)
+    corrected = load.source.dump(PRODUCTS).rows.replace("milk 2", "oat milk")
+    land(load.lake, PRODUCTS, Dump(march(2), corrected))
+    replace(load, resume=True).load_table(PRODUCTS)
+    assert load.warehouse.read(PRODUCTS).first().product_name == "oat milk"
+
+
 def test_only_missing_snapshots_are_completed(spark, load):
     stopped = complete_snapshots(BreakingOrders(spark, load.source.root), load.lake)
     assert list(stopped.errors) == [ORDERS]
@@ -97,10 +107,11 @@ def test_only_missing_snapshots_are_completed(spark, load):
 
 
 def test_reports_follow_a_warehouse_that_is_rolled_back_and_forward(spark, load):
-    source_dir, warehouse_dir = load.source.root, load.warehouse.root
+    for run_date in (march(1), march(2)):
+        replace(load, run_date=run_date).load_table(ORDERS)
     for run_date, orders in [(None, 1), (march(2), 2)]:
-        plans.warehouse_rollback(spark, source_dir, load.lake.root, warehouse_dir, run_date)
-        trend = reports.store_daily_trend(spark, source_dir, warehouse_dir)
+        roll_back(load.lake, load.warehouse, ORDERS, run_date)
+        trend = reports.store_daily_trend(spark, load.source.root, load.warehouse.root)
         assert trend.first().order_count == orders
     assert load.lake.silver(ORDERS).dates() == [march(1), march(2)]
 

@@ -26,7 +26,8 @@ def test_client_reach_is_close_to_the_distinct_count(spark, shop):
         if client is not None and day is not None:
             for week in (day - timedelta(day.weekday()), None):
                 clients[departments.get(product), week].append(client)
-    for department, week, line_count, estimate in reports.approx_client_reach(spark, shop).collect():
+    reach = reports.approx_client_reach(spark, shop)
+    for department, week, line_count, estimate in reach.collect():
         of_group = clients.pop((department, week))
         assert line_count == len(of_group)
         assert estimate == pytest.approx(len(set(of_group)), rel=0.05, abs=1)
@@ -51,7 +52,7 @@ def test_basket_percentiles_have_nearly_the_right_rank(spark, shop):
 def test_heavy_keys_are_all_found_and_light_ones_never(spark, shop):
     dumps, found = connect(shop), reports.approx_heavy_keys(spark, shop).collect()
     for column in ("client_id", "product_id", "store_id"):
-        counts = dict(dumps.sql(f"SELECT {column}, count(*) FROM shop_orders GROUP BY 1").fetchall())
+        counts = Counter(key for [key] in dumps.sql(f"SELECT {column} FROM shop_orders").fetchall())
         all_rows = sum(counts.values())
         estimates = {key: estimate for name, key, estimate in found if name == column}
         heavy = {key for key, rows in counts.items() if rows >= 0.01 * all_rows}

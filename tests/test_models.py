@@ -101,7 +101,7 @@ def test_segments_are_tight_and_settled(spark, request, shop):
     assert [row[:2] for row in rows] == sorted((key, each.total()) for key, each in lines.items())
 
     departments, segments = set(filed.values()), np.array([row.segment for row in rows])
-    shares = np.array([[lines[key][each] / count for each in departments] for key, count, _ in rows])
+    shares = np.array([[lines[key][one] / count for one in departments] for key, count, _ in rows])
     centres = {segment: shares[segments == segment].mean(axis=0) for segment in set(segments)}
     own = ((shares - [centres[segment] for segment in segments]) ** 2).sum(axis=1)
     nearest = np.min([((shares - centre) ** 2).sum(axis=1) for centre in centres.values()], axis=0)

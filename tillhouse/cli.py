@@ -15,7 +15,7 @@ from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
 from tillhouse.plans.daily import DailyLoad
 from tillhouse.plans.database import DatabaseSource, DatabaseWarehouse
-from tillhouse.plans.gold import serve_snapshot
+from tillhouse.plans.gold import roll_back, serve_snapshot
 from tillhouse.plans.refresh import refresh_report, refresh_warehouse
 from tillhouse.plans.silver import clean_landing, complete_snapshots
 from tillhouse.quality.keys import audit_warehouse
@@ -78,11 +78,17 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the warehouse tables by the snapshots of a run date; an earlier date rolls back."""
+    """Replace the warehouse tables by the snapshots of a run date."""
     lake, target = Lake(spark, options.lake_dir), _warehouse(spark, options)
     _for_tables(spark, options, lambda table: serve_snapshot(lake, target, table, options.run_date))
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put warehouse tables back to an earlier snapshot after a bad load."""
+    lake, target = Lake(spark, options.lake_dir), _warehouse(spark, options)
+    _for_tables(spark, options, lambda table: roll_back(lake, target, table, options.to_date))
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the shop tables' missing snapshots straight from the source, without landing them."""
     lake = Lake(spark, options.lake_dir)
@@ -155,16 +161,16 @@ def _database(spark: SparkSession, settings_file: Path) -> Database:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source, lake, warehouse, tables, any_date = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    source, lake, warehouse, tables, one_date, any_date = groups
     source.add_argument("--source-dir", required=True, help="folder of dumps and responses")
     source.add_argument("--source-db", type=Path, help="JSON settings of the shop's database")
     lake.add_argument("--lake-dir", required=True, help="folder of the dated snapshots")
     target = warehouse.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse-dir", help="folder of a Parquet warehouse")
     target.add_argument("--warehouse-db", type=Path, help="JSON settings of a relational warehouse")
-    tables.add_argument("--run-date", type=date.fromisoformat, required=True)
     tables.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    one_date.add_argument("--run-date", type=date.fromisoformat, required=True)
     any_date.add_argument("--run-date", type=date.fromisoformat, help="default: the latest")
 
     parser = argparse.ArgumentParser("tillhouse", description=__doc__)
@@ -177,10 +183,12 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = add("daily", _daily, source, lake, warehouse, any_date)
     daily.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
-    add("land", _land, source, lake, tables)
-    add("clean", _clean, lake, tables)
-    add("load", _load, lake, warehouse, tables)
+    add("land", _land, source, lake, tables, one_date)
+    add("clean", _clean, lake, tables, one_date)
+    add("load", _load, lake, warehouse, tables, one_date)
     add("audit", _audit, warehouse)
+    rollback = add("rollback", _rollback, lake, warehouse, tables)
+    rollback.add_argument("--to-date", type=date.fromisoformat, help="default: the last but one")
     add("snapshot", _snapshot, source, lake, any_date)
     add("refresh", _refresh, source, any_date).add_argument("--warehouse-dir", required=True)
     add("unused", _unused, lake).add_argument("--warehouse-dir", required=True)

@@ -20,7 +20,9 @@ def with_running_totals(
     shuffle partition, are collected.
     """
     # Storing the ranges pins their boundaries, which Spark would otherwise sample anew.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
     range_totals = ranged.groupBy("range").agg(
         *[total(amount).alias(name) for name, amount in amounts.items()]
     )

@@ -14,7 +14,6 @@ from tillhouse.plans.gold import (
     gold_store_types,
     gold_stores,
     silver_to_warehouse,
-    warehouse_rollback,
 )
 from tillhouse.plans.publish import publish_valid_star
 from tillhouse.plans.reconcile import load_reconciliation
@@ -45,5 +44,4 @@ __all__ = [
     "publish_valid_star",
     "sample_star_by_client",
     "silver_to_warehouse",
-    "warehouse_rollback",
 ]

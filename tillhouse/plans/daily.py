@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
 from tillhouse.plans.gold import serve_snapshot
-from tillhouse.plans.silver import clean_landing
+from tillhouse.plans.silver import clean_landing, is_cleaned
 from tillhouse.quality.keys import audit_warehouse
 from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder, Source
@@ -80,7 +80,7 @@ class DailyLoad:
 
         was_landed = self.resume and load_date in bronze.dates()
         landed = bronze.read_date(load_date).count() if was_landed else land(self.lake, table, dump)
-        if not (was_landed and load_date in silver.dates()):
+        if not (was_landed and is_cleaned(self.lake, table, load_date)):
             clean_landing(self.lake, table, load_date)
         serve_snapshot(self.lake, self.warehouse, table, load_date)
 

@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schema
-from tillhouse.functions.dates import is_one_of
 from tillhouse.operators.cleaning import typed
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.responses import response_records
-from tillhouse.plans.silver import write_snapshot, write_snapshots
+from tillhouse.plans.silver import write_snapshot
 from tillhouse.schema import ALL_TABLES, OOS, ORDERS, Table
 from tillhouse.sources.dumps import Dump, DumpFolder
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
+from tillhouse.sources.tables import NotStoredError
 from tillhouse.star import Star
 from tillhouse.tablewise import for_each_table
 
 
 def serve_snapshot(lake: Lake, warehouse: Warehouse, table: Table, load_date: date | None) -> None:
-    """Replace a warehouse table by the typed snapshot of one run date, new or earlier."""
+    """Replace a warehouse table by the typed snapshot of one run date."""
     warehouse.replace(table, typed(lake.silver(table).read_date(load_date), table), load_date)
 
 
+def roll_back(lake: Lake, warehouse: Warehouse, table: Table, run_date: date | None = None) -> None:
+    """Undo a bad load by serving an earlier snapshot, by default the one before the latest.
+
+    A table with a single snapshot is restored from that. Only the chosen snapshot is read and
+    all are kept, so naming a later date rolls forward again.
+    """
+    if not (stored_dates := lake.silver(table).dates()):
+        raise NotStoredError(f"{table.name} has no snapshot to go back to")
+    serve_snapshot(lake, warehouse, table, run_date or stored_dates[-2:][0])
+
+
 def describe_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Type, counts and range of each listed column, from one scan."""
     types = dict(rows.dtypes)
@@ -70,34 +81,6 @@ def silver_to_warehouse(
     return union_all(for_each_table(spark, ALL_TABLES, load_table).results_or_raise().values())
 
 
-def warehouse_rollback(
-    spark: SparkSession,
-    source_dir: str,
-    lake_dir: str | None = None,
-    warehouse_dir: str | None = None,
-    run_date: date | None = None,
-) -> DataFrame:
-    """Put the order fact back to an earlier run date, by default the one before the latest.
-
-    This undoes a bad load from that date's snapshot alone. Snapshots and a fact that are not stored
-    yet are first built from the dumps. All snapshots are kept, so the same call also rolls forward
-    again.
-
-    Returns the rows of `fct_orders` afterwards.
-    """
-    source = DumpFolder(spark, source_dir)
-    lake, warehouse = Lake(spark, lake_dir), FileWarehouse(spark, warehouse_dir)
-    load_dates = source.load_dates(ORDERS) or [None]
-    stored_dates = lake.silver(ORDERS).dates()
-    if absent := [found for found in load_dates if found not in stored_dates]:
-        dumps = source.all_dumps(ORDERS).where(is_one_of("load_date", absent))
-        write_snapshots(lake, ORDERS, dumps, absent)
-    if warehouse.stored(ORDERS).load_date() is None:
-        serve_snapshot(lake, warehouse, ORDERS, load_dates[-1])
-    serve_snapshot(lake, warehouse, ORDERS, run_date or load_dates[-2:][0])
-    return warehouse.read(ORDERS)
-
-
 def build_table(
     spark: SparkSession, source_dir: str, table: Table, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reloading old dumps from their archived CSV files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.operators.cleaning import conform
 from tillhouse.operators.frames import computed_once, distinct_dates, spread
+from tillhouse.operators.joins import lookup
 from tillhouse.quality.csv_files import check_csv_files
 from tillhouse.schema import CLIENTS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import DatedTable
 
+_log = logging.getLogger(__name__)
+
 
 def read_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of sound CSV files, each bound by the header of its own file.
@@ -64,7 +68,10 @@ def replay_csv_files(
         return stored.read_dates(load_dates)
 
     checks = store(f"{table.name}_file_checks", check_csv_files(files))
-    sound = files.join(checks.where(F.col("status") != "ok"), "file_id", "left_anti")
+    faulty = checks.where(F.col("status") != "ok")
+    if skipped := faulty.count():
+        _log.warning("skipping %d faulty %s files; see %s", skipped, table.name, target_dir)
+    sound = lookup(files, faulty.select("file_id"), "file_id", "left_anti", most_rows=skipped)
     rows = conform(read_csv_files(sound, [*table.columns, *extra_columns]), table)
     return store(table.name, rows.withColumn("other_columns", F.map_from_entries("other_columns")))
 

@@ -36,8 +36,15 @@ def write_snapshot(lake: Lake, table: Table, dump: Dump) -> None:
 
 def clean_landing(lake: Lake, table: Table, load_date: date | None) -> None:
     """Replace the snapshot of one run date from the files that were landed for it."""
-    landed = lake.bronze(table).read_date(load_date)
-    lake.silver(table).replace_date(load_date, clean(landed, table))
+    bronze = lake.bronze(table)
+    landing = bronze.write_id(load_date)
+    lake.silver(table).replace_date(load_date, clean(bronze.read_date(load_date), table), landing)
+
+
+def is_cleaned(lake: Lake, table: Table, load_date: date | None) -> bool:
+    """Whether a run date has a snapshot of its present landing, and not of one since replaced."""
+    landing = lake.bronze(table).write_id(load_date)
+    return landing is not None and lake.silver(table).label(load_date) == landing
 
 
 def write_snapshots(lake: Lake, table: Table, dumps: DataFrame, load_dates: Sequence[date]) -> None:

@@ -89,7 +89,8 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         partial.agg(F.sum("all_rows").alias("all_rows"), *leaders)
         .unpivot("all_rows", list(columns), "column_name", "leaders")
         .select("all_rows", "column_name", F.inline("leaders").alias("key_value", "row_estimate"))
-        .where(F.isnotnull("key_value") & (F.col("row_estimate") >= F.col("all_rows") * HEAVY_SHARE))
+        .where(F.isnotnull("key_value"))
+        .where(F.col("row_estimate") >= F.col("all_rows") * HEAVY_SHARE)
         .drop("all_rows")
     )
 

@@ -27,6 +27,9 @@ _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MOST_FILES_PER_TASK = 8
 
+# What a write was made from, kept in its marker: a run date, a batch number or another write's id.
+Label = date | int | str | None
+
 
 class NotStoredError(LookupError):
     """A table, or the date of it that was asked for, has never been written to its end."""
@@ -46,7 +49,7 @@ class Versions:
         return dict(marker.split(f"/{_MARKER}") for marker in markers)
 
     @contextmanager
-    def new_version(self, label: object = None) -> Iterator[str]:
+    def new_version(self, label: Label = None) -> Iterator[str]:
         """The name of a folder to write to, which is marked unless the block raises."""
         newest = max(self._folder.glob("write_id=*"), default="write_id=0")
         number = int(newest.removeprefix("write_id=").partition("-")[0]) + 1
@@ -103,7 +106,7 @@ class VersionedRows(Versions):
         return StructType(list(fields.values()))
 
     @contextmanager
-    def _writing(self, schema: StructType, label: object = None) -> Iterator[str]:
+    def _writing(self, schema: StructType, label: Label = None) -> Iterator[str]:
         # A partitioned write of no rows leaves no file from which to learn the schema.
         with self.new_version(label) as version:
             yield version
@@ -120,13 +123,9 @@ class StoredTable(VersionedRows):
     """A table that is replaced whole."""
 
     def replace(
-        self, rows: DataFrame, label: date | int | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, label: Label = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Replace the table by `rows`, which may be derived from it.
-
-        Args:
-            label: the run date or batch that the new rows stand for.
-        """
+        """Replace the table by `rows`, which may be derived from it."""
         with self._writing(rows.schema, label) as version:
             self._save(rows.write.partitionBy(list(partition_by)), f"{self.root}/{version}")
 
@@ -161,6 +160,16 @@ class DatedTable(VersionedRows):
         found = set(map(date_of, self.current_folders()))
         return sorted(found, key=lambda value: value or date.min)
 
+    def write_id(self, value: date | None) -> str | None:
+        """The id of the write that a date's rows stem from, if the table holds the date."""
+        versions = map(version_of, self._folders_of([value]))
+        return next((version.removeprefix("write_id=") for version in versions), None)
+
+    def label(self, value: date | None) -> str | None:
+        """The label that a date was written with, if the table holds the date."""
+        versions = map(version_of, self._folders_of([value]))
+        return next((self.finished()[version] for version in versions), None)
+
     def read_date(self, value: date | None) -> DataFrame:
         """One date's rows, without the date column. No other date's files are listed."""
         if not (folders := self._folders_of([value])):
@@ -171,14 +180,14 @@ class DatedTable(VersionedRows):
         """The rows of those of the dates that the table holds."""
         return self._read(self._folders_of(values))
 
-    def replace_date(self, value: date | None, rows: DataFrame) -> None:
+    def replace_date(self, value: date | None, rows: DataFrame, label: Label = None) -> None:
         """Replace one date by `rows`, which lack the date column and may be empty."""
         schema = StructType([*rows.schema, StructField(self.date_column, DateType())])
-        with self._writing(schema) as version:
+        with self._writing(schema, label) as version:
             self._save(rows.write, f"{self.root}/{self._folder_name(version, value)}")
 
     def replace_dates(
-        self, values: Iterable[date | None], rows: DataFrame, label: date | int | None = None
+        self, values: Iterable[date | None], rows: DataFrame, label: Label = None
     ) -> None:
         """Replace every date found in `rows` in one pass, and empty the other given dates."""
         with self._writing(rows.schema, label) as version:
