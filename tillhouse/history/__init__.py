@@ -1,4 +1,8 @@
-"""Lasting, incrementally kept tables, made from sources that only ever send their present state."""
+"""Lasting, incrementally kept tables, made from sources that only ever send their present state.
+
+A job that stores a table keeps it in `target_dir` and continues from what it finds there. Without
+one it starts afresh in a scratch folder.
+"""
 
 from tillhouse.history.clients import clients_upsert
 from tillhouse.history.dimensions import dimension_change_feed

@@ -55,6 +55,13 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     return joined
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `lookup` could take these rows as its dimension without shuffling the facts."""
+    return _may_broadcast(rows.sparkSession) and (
+        planned_bytes(rows) <= SMALL_FILES_BYTES or _size_in_bytes(rows) <= BROADCAST_LIMIT_BYTES
+    )
+
+
 def _join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -75,7 +82,7 @@ def _may_broadcast(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def _size_in_bytes(dimension: DataFrame, most_rows: int | None) -> int:
+def _size_in_bytes(dimension: DataFrame, most_rows: int | None = None) -> int:
     fixed_bytes = _row_bytes(len(dimension.columns))
     if most_rows is not None:
         return most_rows * fixed_bytes

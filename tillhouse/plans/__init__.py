@@ -1,4 +1,8 @@
-"""The load itself: from the sources through Bronze and Silver into the warehouse."""
+"""The load itself: from the sources through Bronze and Silver into the warehouse.
+
+`daily_warehouse_load` runs all stages; the other jobs run one of them or build one table. A lake or
+warehouse whose folder is not given is made in a new scratch folder.
+"""
 
 from tillhouse.plans.bronze import api_to_bronze, db_to_bronze
 from tillhouse.plans.daily import daily_warehouse_load

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +40,14 @@ def land_responses(lake: Lake, responses: DataFrame, load_dates: Sequence[date |
 
 
 def listing(table: Table, load_date: date | None, rows: DataFrame) -> DataFrame:
-    """Rows in the shape that all tables share: the listed columns as text, named c1, c2, ..."""
+    """Rows in a shape that all shop tables share.
+
+    After `table_name` and `load_date` come the listed columns as text, named `c1`, `c2` and so on
+    and filled up with nulls to the width of the widest table.
+    """
     width = max(len(shop_table.columns) for shop_table in SHOP_TABLES)
-    cells = [
-        F.expr(f"CAST({f'`{name}`' if name else 'NULL'} AS string) AS c{position}")
-        for position, name in zip_longest(range(1, width + 1), table.columns)
-    ]
+    values = [*map(F.col, table.columns), *[F.lit(None)] * (width - len(table.columns))]
+    cells = [value.cast("string").alias(f"c{number}") for number, value in enumerate(values, 1)]
     return rows.select(
         F.lit(table.name).alias("table_name"), day(load_date).alias("load_date"), *cells
     )

@@ -90,7 +90,8 @@ class DailyLoad:
             silver_rows=silver.read_date(load_date).count(),
             gold_rows=self.warehouse.read(table).count(),
         )
-        _log.log(logging.INFO if landed else logging.WARNING, "%s: %s", table.name, load)
+        level = logging.INFO if landed else logging.WARNING
+        _log.log(level, "%s of %s: %d landed, %d cleaned, %d loaded", table.name, *astuple(load))
         return load
 
 

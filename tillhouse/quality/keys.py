@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import star_join
+from tillhouse.operators.joins import is_small, star_join
 from tillhouse.schema import ALL_KEYS, ALL_TABLES, DIMENSIONS, Key, Table, foreign_keys_of
 from tillhouse.sources.layers import Warehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star, open_star
 from tillhouse.tablewise import for_each_table
 
@@ -83,18 +84,23 @@ def find_orphans(
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Look up every foreign key of `table`, without losing or multiplying rows.
 
+    A parent may be too large to broadcast, but the ids that it lacks rarely are. They are then
+    found first, from the distinct ids alone, and the rows themselves need not be shuffled.
+
     Returns the rows with helper columns added and, per foreign key column, a condition on them
     that is true where the column is filled but has no parent.
     """
-    known_ids = {
-        key.column: parents[key.dimension]
-        .select(F.col(key.dimension.primary_key).alias(key.column))
-        .distinct()
-        .withColumn(f"_found_{key.column}", F.lit(True))
-        for key in foreign_keys_of(table)
-    }
-    is_orphan = {name: F.isnotnull(name) & F.isnull(f"_found_{name}") for name in known_ids}
-    return star_join(rows, known_ids), is_orphan
+    id_lists, is_orphan = {}, {}
+    for key in foreign_keys_of(table):
+        column, mark = key.column, f"_listed_{key.column}"
+        ids = parents[key.dimension].select(key.dimension.primary_key).toDF(column).distinct()
+        if is_small(ids):
+            is_orphan[column] = F.isnotnull(column) & F.isnull(mark)
+        else:
+            ids = materialize(rows.select(column).distinct().join(ids, column, "left_anti"))
+            is_orphan[column] = F.isnotnull(mark)
+        id_lists[column] = ids.withColumn(mark, F.lit(True))
+    return star_join(rows, id_lists), is_orphan
 
 
 def key_audit(

@@ -6,23 +6,32 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; the jobs also run in a session made elsewhere.
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Dumps compress so well that a task of Spark's least size is a lot of work for one core.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# In a table of many dumps most splits hold none of the wanted one, and are over at once.
+_LEAST_SPLITS_PER_CORE = 3
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by `settings`."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
+    """Start or reuse a session. Tuning that `settings` or the cluster specify is left alone."""
+    builder = SparkSession.builder.appName("tillhouse")
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    least_splits = _LEAST_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    tuning = {**_DEFAULT_TUNING, "spark.sql.files.minPartitionNum": str(least_splits)}
+    for name, value in tuning.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,4 +1,10 @@
-"""Jobs that work on the sources' files as they arrive, and that survive restarts."""
+"""Jobs that work on the sources' files as they arrive, and that survive restarts.
+
+Each call works off the files that have arrived since the last call with the same `target_dir`, in
+batches of `files_per_batch` if that is given, and returns the stored table. Neither the order of
+the files nor their cut into batches changes the outcome. To keep a sink running instead, pass it
+to `running.start`.
+"""
 
 from tillhouse.streaming.orders import (
     stream_area_week_totals,

@@ -96,7 +96,12 @@ def stream_orders_to_silver(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Clean order dumps as their files arrive, dropping repeats across batches."""
+    """Clean order dumps as their files arrive, dropping repeats across batches.
+
+    Cleaning thereby ends with the extract instead of starting after it.
+
+    Returns the distinct lines with a product of each `load_date`, quantity and date still as text.
+    """
     root = target_dir or scratch_folder(spark, "order_stream")
     sink = OrderSnapshotSink(spark, root)
     catch_up(read_stream(spark, source_dir, ORDERS, files_per_batch), sink, root)
@@ -109,7 +114,13 @@ def stream_area_week_totals(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep weekly totals per store area up to date for each order dump as it streams in."""
+    """Keep weekly totals per store area up to date for each order dump as it streams in.
+
+    Stores are looked up in their latest dump as of the start of the call.
+
+    Returns one row per `load_date`, `week_start` (a Monday) and `location_area_id`, null for
+    unknown stores, with the `line_count` and net `units` of the distinct lines that have a date.
+    """
     root = target_dir or scratch_folder(spark, "weekly_totals_stream")
     sink = WeeklyTotalsSink(spark, root, Star(spark, source_dir).dimension(STORES))
     catch_up(read_stream(spark, source_dir, ORDERS, files_per_batch), sink, root)
@@ -122,7 +133,13 @@ def stream_orders_out_of_stock(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """From two streams, flag the products ordered on a day on which they were out of stock."""
+    """From two streams, flag the products ordered on a day on which they were out of stock.
+
+    Either the order will not be filled or the report was wrong. A flag stays even if a later dump
+    no longer holds its line.
+
+    Returns the distinct rows of `order_id`, `product_id` and `order_date`.
+    """
     root = target_dir or scratch_folder(spark, "out_of_stock_order_stream")
     sink = OutOfStockOrderSink(spark, root)
     streams = [read_stream(spark, source_dir, table, files_per_batch) for table in (ORDERS, OOS)]

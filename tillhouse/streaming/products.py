@@ -27,7 +27,11 @@ def stream_products_upsert(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the last known row of every product current; an older row never replaces a newer."""
+    """Keep the last known row of every product current; an older row never replaces a newer.
+
+    Returns one row per `product_id` ever delivered with a name, and the `load_date` that it is
+    from.
+    """
     root = target_dir or scratch_folder(spark, "product_stream")
     sink = ProductSink(spark, root)
     catch_up(read_stream(spark, source_dir, PRODUCTS, files_per_batch), sink, root)

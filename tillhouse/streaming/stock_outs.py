@@ -83,7 +83,12 @@ def stream_oos_ingest(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each reported product and date exactly once, and set broken bodies aside."""
+    """Append each reported product and date exactly once, and set broken bodies aside.
+
+    Retries and other spellings of a stock-out add nothing, and no body can stop the stream.
+
+    Returns the distinct typed rows of `product_id` and `date`.
+    """
     root = target_dir or scratch_folder(spark, "stock_out_stream")
     sink = StockOutSink(spark, root)
     catch_up(read_stream(spark, source_dir, OOS, files_per_batch), sink, root)
@@ -96,7 +101,11 @@ def stream_oos_alerts(
     target_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Raise an alert for each day on which a product has been out of stock three days running."""
+    """Raise an alert for each day on which a product has been out of stock three days running.
+
+    Returns one row per `product_id` and `alert_date`, with `known_on`, the earliest load by which
+    all three days had been reported.
+    """
     root = target_dir or scratch_folder(spark, "alert_stream")
     sink = AlertSink(spark, root)
     catch_up(read_stream(spark, source_dir, OOS, files_per_batch), sink, root)
