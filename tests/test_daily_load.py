@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.tables import failing, march, tidy_tables, write_dump, write_partitioned_sources
 from tillhouse import reports
+from tillhouse.concurrency import TablesFailedError
 from tillhouse.plans.bronze import land
 from tillhouse.plans.daily import DailyLoad
 from tillhouse.plans.gold import roll_back
@@ -19,7 +20,6 @@ from tillhouse.schema import AISLES, ALL_TABLES, OOS, ORDERS, PRODUCTS
 from tillhouse.sources.dumps import Dump, DumpFolder
 from tillhouse.sources.layers import FileWarehouse, Lake
 from tillhouse.star import Star
-from tillhouse.tablewise import TablesFailedError
 
 
 class BreakingOrders(DumpFolder):

@@ -64,12 +64,12 @@ def test_files_without_a_marker_are_not_a_table(spark, tmp_path):
 def test_dates_are_replaced_separately_and_even_by_nothing(spark, tmp_path):
     table, dates = DatedTable(spark, str(tmp_path)), [march(1), march(2), march(3), None]
     columns = "id bigint, load_date date"
-    table.replace_dates(dates, small_frame(spark, [(7, day) for day in dates], columns))
+    table.replace_partitions(dates, small_frame(spark, [(7, day) for day in dates], columns))
     untouched_files = table.read_date(None).inputFiles()
 
     table.replace_date(march(1), spark.range(1))
     table.replace_date(march(2), spark.range(0))
-    table.replace_dates([march(3)], small_frame(spark, [], columns))
+    table.replace_partitions([march(3)], small_frame(spark, [], columns))
 
     assert rows_of(table.read()) == [(0, march(1)), (7, None)]
     assert set(table.dates()) == set(dates)

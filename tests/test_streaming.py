@@ -13,6 +13,7 @@ from tillhouse import streaming
 from tillhouse.plain_sql import statement
 from tillhouse.sources.files import Folder
 from tillhouse.streaming import running
+from tillhouse.streaming.products import IDS_PER_RUN
 from tillhouse.streaming.stock_outs import StockOutSink
 
 STREAMED_TABLES = ("shop_orders", "shop_products", "oos_responses")
@@ -89,6 +90,19 @@ def test_broken_bodies_are_set_aside(spark, tmp_path):
     assert rows_of(quarantined) == list(enumerate(texts))[3:]
 
 
+def test_a_batch_of_products_leaves_distant_ids_alone(spark, tmp_path):
+    def upsert(*rows):
+        inbox = deliver(tmp_path, "shop_products", rows)
+        return streaming.stream_products_upsert(spark, inbox, str(tmp_path / "target"))
+
+    distant = (IDS_PER_RUN, "tea", 1, 1, march(1))
+    before = upsert((1, "milk", 1, 1, march(1)), distant)
+    after = upsert((1, "oat milk", 1, 1, march(2)))
+    assert rows_of(after) == [(1, "oat milk", 1, 1, march(2)), distant]
+    [kept_file] = set(before.inputFiles()) & set(after.inputFiles())
+    assert "bucket=1" in kept_file
+
+
 def test_a_source_with_a_folder_per_date_can_be_streamed(spark, tmp_path):
     source_dir = write_partitioned_sources(tmp_path, tidy_tables(1, 2))
     products = streaming.stream_products_upsert(spark, source_dir, files_per_batch=1)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import TablesFailedError, for_each_table
 from tillhouse.jobs import JOBS
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
@@ -24,7 +25,6 @@ from tillhouse.session import build_session
 from tillhouse.sources.dumps import DumpFolder, Source
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
-from tillhouse.tablewise import TablesFailedError, for_each_table
 
 _log = logging.getLogger(__name__)
 

@@ -1,9 +1,10 @@
-"""Doing the same work for several tables at once, so that one failure stays with its table."""
+"""Submitting independent Spark work together, so that the tasks of one fill the gaps of another."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,16 +42,23 @@ class Outcome(Generic[Result]):
 def for_each_table(
     spark: SparkSession, tables: Sequence[Table], work: Callable[[Table], Result]
 ) -> Outcome[Result]:
-    """Run `work` for all tables side by side, so small tables fill the gaps of the large one."""
-    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
-        running = {
-            table: pool.submit(inheritable_thread_target(spark)(work), table) for table in tables
-        }
+    """Run `work` for all tables side by side. A failure stays with its table."""
+    futures = _run_to_their_end(spark, [partial(work, table) for table in tables])
     outcome = Outcome({}, {})
-    for table, future in running.items():
+    for table, future in zip(tables, futures):
         try:
             outcome.results[table] = future.result()
         except Exception as error:
             _log.error("%s failed: %s", table.name, error)
             outcome.errors[table] = error
     return outcome
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run all steps and return their results in order, or raise the first one's error."""
+    return [future.result() for future in _run_to_their_end(spark, steps)]
+
+
+def _run_to_their_end(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Future]:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.changes import compare_with_previous
 from tillhouse.operators.cleaning import as_text, conform
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.schema import DIMENSIONS, Table
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.tablewise import for_each_table
 
 
 def differing_cells(dumps: DataFrame, table: Table, load_dates: Sequence[date]) -> DataFrame:

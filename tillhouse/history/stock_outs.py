@@ -21,7 +21,7 @@ class StockOutHistory:
     """Each product and date with the first and last load that reported it, stored by month."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.stored = DatedTable(spark, root, _HISTORY_COLUMNS, date_column="month")
+        self.stored = DatedTable(spark, root, _HISTORY_COLUMNS, partition_by="month")
 
     def read(self) -> DataFrame:
         """The whole history."""
@@ -43,12 +43,12 @@ class StockOutHistory:
         load_date = F.col("load_date")
         dated = reports.withColumns({"first_load_date": load_date, "last_load_date": load_date})
         if not self.stored.finished():
-            self.stored.replace_dates([], _condense(dated), through)
+            self.stored.replace_partitions([], _condense(dated), through)
             return
         incoming = materialize(_condense(dated))
         months = distinct_dates(incoming, "month")
-        known = self.stored.read_dates(months)
-        self.stored.replace_dates(months, _condense(known.unionByName(incoming)), through)
+        known = self.stored.read_partitions(months)
+        self.stored.replace_partitions(months, _condense(known.unionByName(incoming)), through)
 
 
 def stock_outs_on(reports: DataFrame, asked_date: date | None) -> DataFrame:

@@ -18,7 +18,7 @@ class StoreDayTotals:
     """Lines and net units per store and order date, stored by month. Nulls form groups."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.stored = DatedTable(spark, root, _TOTALS_COLUMNS, date_column="month")
+        self.stored = DatedTable(spark, root, _TOTALS_COLUMNS, partition_by="month")
 
     def read(self) -> DataFrame:
         """The totals as they are stored."""
@@ -49,7 +49,7 @@ class StoreDayTotals:
         )
         if months := distinct_dates(compared.where(F.col("outcome") != "kept"), "month"):
             remaining = compared.where(is_one_of("month", months) & (F.col("outcome") != "deleted"))
-            self.stored.replace_dates(months, remaining.drop("outcome"))
+            self.stored.replace_partitions(months, remaining.drop("outcome"))
         return compared.drop("month")
 
 

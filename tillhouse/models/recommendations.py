@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import day
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
@@ -46,16 +47,21 @@ def learn_rules(lines: DataFrame) -> DataFrame:
 
 def recommend(lines: DataFrame, places: int = PLACES) -> DataFrame:
     """For each client of `lines`, the best `places` of their products that the client lacks."""
-    # With a client's purchases side by side, their votes are added up before they are shuffled.
+    # With a client's purchases stored together, their votes are added up before they are shuffled.
     purchases = materialize(per_key(lines, ["client_id"], _count_purchases))
-    voted = lookup(purchases, materialize(learn_rules(lines)), "product_id", "inner").select(
+    rules, popular = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(learn_rules(lines)),
+        lambda: _popular_candidates(purchases, places),
+    )
+    voted = lookup(purchases, rules, "product_id", "inner").select(
         "client_id",
         F.col("other_id").alias("product_id"),
         (F.col("times") * F.col("strength")).alias("score"),
     )
     bought = purchases.select("client_id", "product_id", F.lit(True).alias("is_bought"))
     candidates = (
-        union_all([voted, _popular_candidates(purchases, places), bought])
+        union_all([voted, popular, bought])
         .groupBy("client_id", "product_id")
         .agg(
             F.sum((F.col("score") * _SCORE_SCALE).cast("bigint")).alias("score"),

@@ -1,16 +1,21 @@
 """Clustering clients by the departments that they buy from."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
 
 SEGMENTS = 8
+# An unlucky start ends with two tastes in one segment, so the best of several is kept.
+STARTS = 3
 # Departments are the axes of a dense vector, which is sensible only for so many.
 MOST_DEPARTMENTS = 10_000
 
@@ -44,8 +49,10 @@ def segment_clients(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1
     if vectors.isEmpty():
         assigned = vectors.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(k=segments, maxIter=60, tol=1e-3, predictionCol="segment")
+        starts = [partial(k_means.fit, vectors, {k_means.seed: seed + n}) for n in range(STARTS)]
+        fits = side_by_side(vectors.sparkSession, *starts)
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
     return assigned.select("client_id", "line_count", "segment")
 
 

@@ -19,6 +19,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import day, is_one_of
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import distinct_dates, small_frame, union_all
@@ -37,7 +38,7 @@ def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> D
     """One row per product that was sold or out of stock on one of `dates`.
 
     Args:
-        days: the result of `product_days`.
+        days: the result of `product_days`. It is read more than once, so it should be stored.
         related: rows of `product_id`, a possible substitute `other_id`, and `together`, in
             proportion to which the product's displaced demand is shared out.
         dates: the days for which both sales and stock-outs are known.
@@ -47,7 +48,7 @@ def estimate_demand(days: DataFrame, related: DataFrame, dates: list[date]) -> D
         average traffic, null if the product was never in stock; `lost_units`, the demand that
         went unserved while it was out; and `substitute_units`, what it sold in place of others.
     """
-    days = materialize(days.where(is_one_of("date", dates)))
+    days = days.where(is_one_of("date", dates))
     day_units = dict(days.groupBy("date").agg(F.sum("units")).collect())
     traffic = small_frame(days.sparkSession, list(day_units.items()), "date date, traffic bigint")
     # Traffic is counted in whole units, so a product that was never in stock has exactly none.
@@ -85,14 +86,16 @@ def oos_true_demand(
     Returns one row per `product_id`, with the columns that `estimate_demand` describes.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    reports = materialize(star.stock_out_reports())
+    lines, reports = side_by_side(spark, star.lines, lambda: materialize(star.stock_out_reports()))
     is_on_time = F.col("date") == F.col("load_date")
     has_orders = F.col("date") < day(star.load_date(ORDERS))
-    return estimate_demand(
-        product_days(star.lines(), reports),
-        related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
-        distinct_dates(reports.where(is_on_time & has_orders), "date"),
+    days, related, dates = side_by_side(
+        spark,
+        lambda: materialize(product_days(lines, reports)),
+        lambda: related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
+        lambda: distinct_dates(reports.where(is_on_time & has_orders), "date"),
     )
+    return estimate_demand(days, related, dates)
 
 
 def _sum_sales(days: DataFrame, all_traffic: int) -> DataFrame:

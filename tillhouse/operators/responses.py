@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import json_text
 from tillhouse.operators.cleaning import typed
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import computed_once, spread
 from tillhouse.schema import OOS
 
 
@@ -38,4 +38,5 @@ def response_records(responses: DataFrame) -> DataFrame:
 
 def stock_out_reports(responses: DataFrame) -> DataFrame:
     """The typed records that name both a product and a date, repeats included."""
-    return typed(response_records(responses), OOS).dropna(subset=list(OOS.columns))
+    records = computed_once(typed(response_records(responses), OOS), *OOS.columns)
+    return records.dropna(subset=list(OOS.columns))

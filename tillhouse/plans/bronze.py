@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.functions import json_text
 from tillhouse.functions.dates import day
 from tillhouse.operators.frames import spread, union_all
@@ -14,7 +15,6 @@ from tillhouse.operators.responses import classify_responses
 from tillhouse.schema import OOS, SHOP_TABLES, Table
 from tillhouse.sources.dumps import Dump, DumpFolder
 from tillhouse.sources.layers import Lake
-from tillhouse.tablewise import for_each_table
 
 _log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def land_responses(lake: Lake, responses: DataFrame, load_dates: Sequence[date |
     # As a filter, the check would be pushed down ahead of `spread` and run on few cores.
     line = F.explode(F.when(json_text.is_valid_json(body), F.array(json_text.on_one_line(body))))
     lines = spread(responses, "response_id").select(line.alias("body"), "load_date")
-    lake.bronze(OOS).replace_dates(load_dates, lines)
+    lake.bronze(OOS).replace_partitions(load_dates, lines)
 
 
 def listing(table: Table, load_date: date | None, rows: DataFrame) -> DataFrame:

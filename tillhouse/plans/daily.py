@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
 from tillhouse.plans.gold import serve_snapshot
@@ -15,7 +16,6 @@ from tillhouse.quality.keys import audit_warehouse
 from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder, Source
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
-from tillhouse.tablewise import for_each_table
 
 _log = logging.getLogger(__name__)
 

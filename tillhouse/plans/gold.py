@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schema
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.cleaning import typed
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.responses import response_records
@@ -15,7 +16,6 @@ from tillhouse.sources.dumps import Dump, DumpFolder
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
 from tillhouse.sources.tables import NotStoredError
 from tillhouse.star import Star
-from tillhouse.tablewise import for_each_table
 
 
 def serve_snapshot(lake: Lake, warehouse: Warehouse, table: Table, load_date: date | None) -> None:

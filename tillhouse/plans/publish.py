@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.quality.keys import audit_keys, find_orphans
@@ -12,7 +13,6 @@ from tillhouse.schema import ALL_TABLES, Table, foreign_keys_of
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import NotStoredError, StoredTable, Versions
 from tillhouse.star import Star
-from tillhouse.tablewise import for_each_table
 
 _VERDICTS = ("key_rejects", "orphan_rejects", "published_rows")
 _KEY_REJECT, _ORPHAN_REJECT, _PUBLISHED = _VERDICTS

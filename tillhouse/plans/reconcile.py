@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
@@ -11,7 +12,6 @@ from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder, Source
 from tillhouse.sources.layers import FileWarehouse, Lake
 from tillhouse.star import warehouse_rows
-from tillhouse.tablewise import for_each_table
 
 
 def compare_rows(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import Outcome, for_each_table
 from tillhouse.operators.frames import small_frame
 from tillhouse.schema import SHOP_TABLES, Table
 from tillhouse.sources.dumps import Source
 from tillhouse.sources.layers import FileWarehouse
 from tillhouse.star import warehouse_rows
-from tillhouse.tablewise import Outcome, for_each_table
 
 _REPORT_COLUMNS = (
     "table_name string, status string, served_load_date date, row_count bigint, error_text string"

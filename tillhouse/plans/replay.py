@@ -64,8 +64,8 @@ def replay_csv_files(
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         stored = DatedTable(spark, f"{target_dir}/{name}", rows.schema.toDDL())
-        stored.replace_dates(load_dates, rows)
-        return stored.read_dates(load_dates)
+        stored.replace_partitions(load_dates, rows)
+        return stored.read_partitions(load_dates)
 
     checks = store(f"{table.name}_file_checks", check_csv_files(files))
     faulty = checks.where(F.col("status") != "ok")

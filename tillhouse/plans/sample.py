@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import CLIENTS, ORDERS, PRODUCTS, STORES, Table, foreign_keys_of
 from tillhouse.sources.layers import FileWarehouse, Warehouse
 from tillhouse.star import Star
-from tillhouse.tablewise import for_each_table
 
 _LOTS = 1_000_000
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import Outcome, for_each_table
 from tillhouse.functions.dates import day_array
 from tillhouse.functions.measures import total
 from tillhouse.operators.cleaning import as_text, clean, clean_and_cluster, empty_as_null
@@ -16,7 +17,6 @@ from tillhouse.plans.bronze import land, land_responses, listing
 from tillhouse.schema import OOS, SHOP_TABLES, Table
 from tillhouse.sources.dumps import Dump, DumpFolder, Source
 from tillhouse.sources.layers import Lake
-from tillhouse.tablewise import Outcome, for_each_table
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def is_cleaned(lake: Lake, table: Table, load_date: date | None) -> bool:
 
 def write_snapshots(lake: Lake, table: Table, dumps: DataFrame, load_dates: Sequence[date]) -> None:
     """Replace the snapshots of many run dates in one pass, each from its own rows alone."""
-    lake.silver(table).replace_dates(load_dates, as_text(clean_and_cluster(dumps, table), table))
+    cleaned = clean_and_cluster(dumps, table)
+    lake.silver(table).replace_partitions(load_dates, as_text(cleaned, table))
 
 
 def complete_snapshots(
@@ -108,8 +109,8 @@ def api_to_silver(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     source, lake = DumpFolder(spark, source_dir), Lake(spark, lake_dir)
     load_dates = source.load_dates(OOS)
     land_responses(lake, source.all_dumps(OOS), load_dates)
-    write_snapshots(lake, OOS, lake.bronze(OOS).read_dates(load_dates), load_dates)
-    return lake.silver(OOS).read_dates(load_dates).select("load_date", *OOS.columns)
+    write_snapshots(lake, OOS, lake.bronze(OOS).read_partitions(load_dates), load_dates)
+    return lake.silver(OOS).read_partitions(load_dates).select("load_date", *OOS.columns)
 
 
 def backfill_run_dates(
@@ -129,7 +130,7 @@ def backfill_run_dates(
     def backfill(table: Table) -> DataFrame:
         dumps, load_dates = source.all_dumps(table), source.load_dates(table)
         write_snapshots(lake, table, dumps, load_dates)
-        return _row_counts(table, dumps, lake.silver(table).read_dates(load_dates))
+        return _row_counts(table, dumps, lake.silver(table).read_partitions(load_dates))
 
     counts = for_each_table(spark, SHOP_TABLES, backfill).results_or_raise().values()
     run_dates = sorted({found for table in SHOP_TABLES for found in source.load_dates(table)})

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.functions.casts import parse
 from tillhouse.functions.dates import translate_day
 from tillhouse.functions.measures import total
@@ -17,7 +18,6 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.responses import classify_responses, response_records
 from tillhouse.schema import OOS, ORDERS, SHOP_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.tablewise import for_each_table
 
 
 def count_values(dumps: DataFrame, table: Table) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
@@ -13,7 +14,6 @@ from tillhouse.schema import ALL_KEYS, ALL_TABLES, DIMENSIONS, Key, Table, forei
 from tillhouse.sources.layers import Warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star, open_star
-from tillhouse.tablewise import for_each_table
 
 # For each dimension the columns that hold its ids: its primary key, then the foreign keys to it.
 _HOLDERS = [[key for key in ALL_KEYS if key.dimension is dimension] for dimension in DIMENSIONS]

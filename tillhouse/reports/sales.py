@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schema
+from tillhouse.concurrency import for_each_table
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import line_count, net_units, total
 from tillhouse.operators.joins import lookup, star_join
@@ -15,7 +16,6 @@ from tillhouse.schema import CLIENTS, DIMENSIONS, ORDERS, PRODUCTS, STORES, Tabl
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import open_star
-from tillhouse.tablewise import for_each_table
 
 # A product is of a class while the products before it hold less than this percentage of units.
 ABC_PERCENTAGES = {"A": 80, "B": 95}

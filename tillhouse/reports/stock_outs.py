@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import Period, day, day_array
 from tillhouse.functions.measures import net_units, total
 from tillhouse.operators.baskets import Baskets
@@ -111,7 +112,7 @@ def estimate_lost_units(days: DataFrame, watched_from: date | None) -> DataFrame
 def related_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The frequent pairs whose products share an aisle, in both directions."""
     pairs = materialize(Baskets.gather(basket_lines(lines)).pairs(MIN_PAIR_BASKETS).frequent)
-    aisles = products.select("product_id", "aisle_id")
+    aisles = materialize(products.select("product_id", "aisle_id"))
     shelved = star_join(pairs, {end: aisles.toDF(end, f"{end}_aisle") for end in ("item", "other")})
     return both_directions(shelved.where(F.col("item_aisle") == F.col("other_aisle")))
 
@@ -130,26 +131,24 @@ def sales_calendars(lines: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def outage_calendars(reports: DataFrame, period: Period) -> DataFrame:
+    """Per product the distinct `dates_out` of stock in the period."""
+    reported = reports.where(period.holds("date"))
+    return reported.groupBy("product_id").agg(F.collect_set("date").alias("dates_out"))
+
+
 def measure_substitution(
-    pairs: DataFrame, calendars: DataFrame, reports: DataFrame, period: Period
+    pairs: DataFrame, sales: DataFrame, outages: DataFrame, period: Period
 ) -> DataFrame:
     """How `other_id` sells on the stock-out days of `product_id`, against its other days.
 
     A product's days travel as arrays that the period bounds, so each pair stays one row.
 
     Args:
-        calendars: the result of `sales_calendars`.
-        reports: rows of `product_id` and a `date` out of stock, repeats allowed.
+        sales: the stored result of `sales_calendars`.
+        outages: the stored result of `outage_calendars`.
     """
-    outages = (
-        reports.where(period.holds("date"))
-        .groupBy("product_id")
-        .agg(F.collect_set("date").alias("dates_out"))
-    )
-    sides = {
-        "product_id": materialize(outages),
-        "other_id": materialize(calendars.withColumnRenamed("product_id", "other_id")),
-    }
+    sides = {"product_id": outages, "other_id": sales.withColumnRenamed("product_id", "other_id")}
     sales_during = F.filter("sales", lambda sale: F.array_contains("dates_out", sale.date))
     units_during = F.aggregate(
         sales_during, F.lit(0).cast("bigint"), lambda units, sale: units + sale.units
@@ -217,9 +216,11 @@ def oos_substitutes(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     period = Period(star.dumps.earliest_date(OOS), star.dumps.latest_date(OOS))
-    return measure_substitution(
-        related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
-        star.lines_per(["product_id"], lambda lines: sales_calendars(lines, period)),
-        star.stock_out_reports(),
-        period,
+    sales = star.lines_per(["product_id"], lambda lines: sales_calendars(lines, period))
+    pairs, stored_sales, outages = side_by_side(
+        spark,
+        lambda: related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
+        lambda: materialize(sales),
+        lambda: materialize(outage_calendars(star.stock_out_reports(), period)),
     )
+    return measure_substitution(pairs, stored_sales, outages, period)

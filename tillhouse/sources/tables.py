@@ -29,6 +29,7 @@ _MOST_FILES_PER_TASK = 8
 
 # What a write was made from, kept in its marker: a run date, a batch number or another write's id.
 Label = date | int | str | None
+Partition = date | int | None
 
 
 class NotStoredError(LookupError):
@@ -138,27 +139,60 @@ class StoredTable(VersionedRows):
         return date.fromisoformat(label) if (label := self.label()) else None
 
 
-class DatedTable(VersionedRows):
-    """A table with a folder per value of a date column, whose dates are replaced separately."""
+class PartitionedTable(VersionedRows):
+    """A table with a folder per value of one column, whose folders are replaced separately."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         columns: str | None = None,
-        date_column: str = "load_date",
+        partition_by: str = "load_date",
     ):
         super().__init__(spark, root, columns)
-        self.date_column = date_column
+        self.partition_by = partition_by
 
     def current_folders(self) -> list[str]:
-        """For each date its folder in the newest finished version that has one."""
-        return list({date_of(folder): folder for folder in self._dated_folders()}.values())
+        """For each value its folder in the newest finished version that has one."""
+        return list({partition_of(folder): folder for folder in self._finished_folders()}.values())
+
+    def read_partitions(self, values: Iterable[Partition]) -> DataFrame:
+        """The rows of those of the values that the table holds. No other's files are listed."""
+        return self._read(self._folders_of(values))
+
+    def replace_partitions(
+        self, values: Iterable[Partition], rows: DataFrame, label: Label = None
+    ) -> None:
+        """Replace every partition found in `rows` at once, and empty the other given ones."""
+        with self._writing(rows.schema, label) as version:
+            folders = {f"{version}/{self._partition_name(value)}" for value in values}
+            if not 0 < len(folders) <= _MOST_FILES_PER_TASK:
+                # Every task would write a sliver of every partition. Rebalancing gathers a small
+                # one into one file and still spreads a large one over many tasks.
+                rows = rows.hint("rebalance", self.partition_by)
+            self._save(rows.write.partitionBy(self.partition_by), f"{self.root}/{version}")
+            for folder in folders.difference(self._folder.glob(f"{version}/*=*")):
+                self._folder.make_folder(folder)
+
+    def _finished_folders(self) -> list[str]:
+        finished = self.finished()
+        folders = self._folder.glob(f"write_id=*/{self.partition_by}=*")
+        return [folder for folder in folders if version_of(folder) in finished]
+
+    def _folders_of(self, values: Iterable[Partition]) -> list[str]:
+        wanted = set(map(self._partition_name, values))
+        return [folder for folder in self.current_folders() if partition_of(folder) in wanted]
+
+    def _partition_name(self, value: Partition) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+
+class DatedTable(PartitionedTable):
+    """A table partitioned by a date, which can also be read and written one date at a time."""
 
     def dates(self) -> list[date | None]:
         """The dates that were written to their end, in order."""
-        found = set(map(date_of, self.current_folders()))
-        return sorted(found, key=lambda value: value or date.min)
+        return sorted(map(date_of, self.current_folders()), key=lambda value: value or date.min)
 
     def write_id(self, value: date | None) -> str | None:
         """The id of the write that a date's rows stem from, if the table holds the date."""
@@ -171,46 +205,16 @@ class DatedTable(VersionedRows):
         return next((self.finished()[version] for version in versions), None)
 
     def read_date(self, value: date | None) -> DataFrame:
-        """One date's rows, without the date column. No other date's files are listed."""
+        """One date's rows, without the date column."""
         if not (folders := self._folders_of([value])):
             raise NotStoredError(f"{self.root} holds nothing for {value}")
-        return self._read(folders).drop(self.date_column)
-
-    def read_dates(self, values: Iterable[date | None]) -> DataFrame:
-        """The rows of those of the dates that the table holds."""
-        return self._read(self._folders_of(values))
+        return self._read(folders).drop(self.partition_by)
 
     def replace_date(self, value: date | None, rows: DataFrame, label: Label = None) -> None:
         """Replace one date by `rows`, which lack the date column and may be empty."""
-        schema = StructType([*rows.schema, StructField(self.date_column, DateType())])
+        schema = StructType([*rows.schema, StructField(self.partition_by, DateType())])
         with self._writing(schema, label) as version:
-            self._save(rows.write, f"{self.root}/{self._folder_name(version, value)}")
-
-    def replace_dates(
-        self, values: Iterable[date | None], rows: DataFrame, label: Label = None
-    ) -> None:
-        """Replace every date found in `rows` in one pass, and empty the other given dates."""
-        with self._writing(rows.schema, label) as version:
-            folders = {self._folder_name(version, value) for value in values}
-            if not 0 < len(folders) <= _MOST_FILES_PER_TASK:
-                # Every task would write a sliver of every date. Rebalancing gathers a small date
-                # into one file and still spreads a large one over many tasks.
-                rows = rows.hint("rebalance", self.date_column)
-            self._save(rows.write.partitionBy(self.date_column), f"{self.root}/{version}")
-            for folder in folders.difference(self._folder.glob(f"{version}/*=*")):
-                self._folder.make_folder(folder)
-
-    def _dated_folders(self) -> list[str]:
-        finished = self.finished()
-        folders = self._folder.glob(f"write_id=*/{self.date_column}=*")
-        return [folder for folder in folders if version_of(folder) in finished]
-
-    def _folders_of(self, values: Iterable[date | None]) -> list[str]:
-        wanted = set(values)
-        return [folder for folder in self.current_folders() if date_of(folder) in wanted]
-
-    def _folder_name(self, version: str, value: date | None) -> str:
-        return f"{version}/{self.date_column}={value or _NULL_PARTITION}"
+            self._save(rows.write, f"{self.root}/{version}/{self._partition_name(value)}")
 
 
 def version_of(folder: str) -> str:
@@ -218,6 +222,11 @@ def version_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def partition_of(folder: str) -> str:
+    """The `column=value` that a folder of a partitioned table is named."""
+    return folder.rpartition("/")[2]
+
+
 def date_of(folder: str) -> date | None:
     """The date whose rows a folder of a dated table holds."""
     name = folder.rpartition("=")[2]

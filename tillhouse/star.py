@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import for_each_table
 from tillhouse.operators.cleaning import clean_and_cluster, conform, typed
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.keys import one_row_per_key
@@ -18,7 +19,6 @@ from tillhouse.operators.skew import per_key
 from tillhouse.schema import OOS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.layers import FileWarehouse
-from tillhouse.tablewise import for_each_table
 
 Work = Callable[[DataFrame], DataFrame]
 

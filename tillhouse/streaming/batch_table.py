@@ -1,55 +1,61 @@
 """A table that a stream appends to exactly once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.tables import DatedTable, date_of, version_of
+from tillhouse.functions.dates import month_start
+from tillhouse.sources.tables import PartitionedTable, date_of, version_of
 
 
-class BatchTable(DatedTable):
+class BatchTable(PartitionedTable):
     """Versions that add up, one per batch. A batch that Spark replays after a stop is skipped.
 
-    No row may be dropped for being late, so no watermark could ever clear Spark's state store.
-    This table takes its place: it is the result and the memory of the stream at once, and a
-    batch reads only the dates and the range of ids that it touches.
+    No row may be dropped for being late, so no watermark could ever clear Spark's state store,
+    and `dropDuplicates` would keep a second copy of the whole result on the executors. Each batch
+    is instead checked against the stored rows of the dates and the range of ids that it touches.
 
     Args:
-        date_column: splits each batch into folders.
+        partition_by: a date column that splits each batch into folders.
         id_column: a number by whose range the files of earlier batches are skipped.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, columns: str, date_column: str, id_column: str
+        self, spark: SparkSession, root: str, columns: str, partition_by: str, id_column: str
     ):
-        super().__init__(spark, root, columns, date_column)
+        super().__init__(spark, root, columns, partition_by)
         self.id_column = id_column
 
     def current_folders(self) -> list[str]:
         """The folders of all finished batches."""
-        return self._dated_folders()
+        return self._finished_folders()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already."""
         if not self._has(batch_id):
             with self.new_version(batch_id) as version:
-                self._save(rows.write.partitionBy(self.date_column), f"{self.root}/{version}")
+                self._save(rows.write.partitionBy(self.partition_by), f"{self.root}/{version}")
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append one copy of each row that no earlier batch had; nulls are equal."""
         if not self._has(batch_id):
             self.append(self._unseen(rows) if self.finished() else rows.distinct(), batch_id)
 
+    def batch_dates(self, batch_id: int) -> list[date | None]:
+        """The dates to which one batch added rows."""
+        return [date_of(folder) for folder in self._batch_folders(batch_id)]
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch added."""
         return self._read(self._batch_folders(batch_id))
 
-    def read_beside(self, batch_id: int) -> DataFrame:
-        """What the other batches hold for the dates of this one."""
+    def read_other_batches(self, batch_id: int, dates: Iterable[date | None]) -> DataFrame:
+        """The rows that all batches but one added to the given dates."""
         own = set(self._batch_folders(batch_id))
-        return self._read([name for name in self._folders_of(map(date_of, own)) if name not in own])
+        return self._read([folder for folder in self._folders_of(dates) if folder not in own])
 
     def _schema_of(self, folders: Sequence[str]) -> StructType:
         # All batches have the declared columns, so thousands of them need not be asked.
@@ -57,10 +63,10 @@ class BatchTable(DatedTable):
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.id_column)
-        ranges = rows.groupBy(self.date_column).agg(F.min(key), F.max(key)).collect()
+        ranges = rows.groupBy(self.partition_by).agg(F.min(key), F.max(key)).collect()
         ends = [end for _, *both in ranges for end in both if end is not None]
         is_in_range = key.isNull() | key.between(min(ends, default=0), max(ends, default=0))
-        seen = self.read_dates(found for found, _, _ in ranges).where(is_in_range)
+        seen = self.read_partitions(found for found, _, _ in ranges).where(is_in_range)
         # An aggregation rather than an anti-join, so that copies are combined before they move.
         return (
             rows.withColumn("is_seen", F.lit(False))
@@ -75,5 +81,15 @@ class BatchTable(DatedTable):
         return str(batch_id) in self.finished().values()
 
     def _batch_folders(self, batch_id: int) -> list[str]:
-        labels = self.finished()
-        return [name for name in self._dated_folders() if labels[version_of(name)] == str(batch_id)]
+        versions = [name for name, label in self.finished().items() if label == str(batch_id)]
+        return [folder for folder in self.current_folders() if version_of(folder) in versions]
+
+
+def monthly_table(spark: SparkSession, root: str, id_column: str, others: str) -> BatchTable:
+    """A table of an id, the columns in the DDL `others`, and the `month` that `with_month` adds."""
+    return BatchTable(spark, root, f"{id_column} bigint, {others}, month date", "month", id_column)
+
+
+def with_month(rows: DataFrame, date_column: str) -> DataFrame:
+    """Add the `month` of a date column."""
+    return rows.withColumn("month", month_start(date_column))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, week_start
+from tillhouse.functions.casts import parse_date
+from tillhouse.functions.dates import week_start
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.operators.cleaning import clean, typed
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.responses import stock_out_reports
 from tillhouse.schema import OOS, ORDERS, STORES
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import Star
-from tillhouse.streaming.batch_table import BatchTable
+from tillhouse.streaming.batch_table import BatchTable, monthly_table, with_month
 from tillhouse.streaming.running import catch_up, raw_columns, read_stream
 
 _TOTALS_KEY = ["load_date", "week_start", "location_area_id"]
@@ -21,7 +22,7 @@ _TOTALS_COLUMNS = (
     "load_date date, week_start date, location_area_id bigint, line_count bigint, units bigint"
 )
 _MATCH_KEY = ["product_id", "order_date"]
-_MATCH_COLUMNS = "order_id bigint, product_id bigint, order_date date, month date"
+_MATCH_COLUMNS = "product_id bigint, order_date date"
 
 
 class OrderSnapshotSink:
@@ -69,21 +70,30 @@ class OutOfStockOrderSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._matches = BatchTable(spark, f"{root}/matches", _MATCH_COLUMNS, "month", "order_id")
-        self._events = BatchTable(spark, f"{root}/events", _MATCH_COLUMNS, "month", "order_id")
+        self._lines = monthly_table(spark, f"{root}/lines", "order_id", _MATCH_COLUMNS)
+        self._outs = monthly_table(spark, f"{root}/stock_outs", "product_id", "date date")
+        self._matches = monthly_table(spark, f"{root}/matches", "order_id", _MATCH_COLUMNS)
 
     @staticmethod
-    def events(orders: DataFrame, responses: DataFrame) -> DataFrame:
-        """Both raw streams as the one that this sink takes. A stock-out has no `order_id`."""
-        lines = typed(orders, ORDERS).select("order_id", *_MATCH_KEY).dropna()
-        stock_outs = stock_out_reports(responses).select("product_id", "date").toDF(*_MATCH_KEY)
-        return union_all([lines, stock_outs]).withColumn("month", month_start("order_date"))
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        self._events.append_unseen(events, batch_id)
-        new, earlier = self._events.read_batch(batch_id), self._events.read_beside(batch_id)
-        found = _match(new, new.unionByName(earlier)).unionByName(_match(earlier, new))
-        self._matches.append(found, batch_id)
+    def arrivals(orders: DataFrame, responses: DataFrame) -> DataFrame:
+        """Both raw streams as the one that this sink takes, so that they share their batches."""
+        lines = orders.select("order_id", *_MATCH_KEY)
+        return union_all([lines, spread(responses, "response_id")])
+
+    def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
+        order_date = parse_date(F.col("order_date")).alias("order_date")
+        lines = arrivals.select("order_id", "product_id", order_date).dropna()
+        responses = arrivals.select("response_id", "body").dropna()
+        self._lines.append_unseen(with_month(lines, "order_date"), batch_id)
+        self._outs.append_unseen(with_month(stock_out_reports(responses), "date"), batch_id)
+
+        stock_outs = self._outs.read_partitions(self._lines.batch_dates(batch_id))
+        earlier_lines = self._lines.read_other_batches(batch_id, self._outs.batch_dates(batch_id))
+        found = [
+            _match(self._lines.read_batch(batch_id), stock_outs),
+            _match(earlier_lines, self._outs.read_batch(batch_id)),
+        ]
+        self._matches.append(union_all(found), batch_id)
 
     def read(self) -> DataFrame:
         """Every match found so far, once."""
@@ -143,11 +153,10 @@ def stream_orders_out_of_stock(
     root = target_dir or scratch_folder(spark, "out_of_stock_order_stream")
     sink = OutOfStockOrderSink(spark, root)
     streams = [read_stream(spark, source_dir, table, files_per_batch) for table in (ORDERS, OOS)]
-    catch_up(sink.events(*streams), sink, root)
+    catch_up(sink.arrivals(*streams), sink, root)
     return sink.read()
 
 
-def _match(line_events: DataFrame, stock_out_events: DataFrame) -> DataFrame:
-    lines = line_events.where(F.isnotnull("order_id"))
-    stock_outs = stock_out_events.where(F.isnull("order_id")).select(*_MATCH_KEY)
-    return lookup(lines, stock_outs, _MATCH_KEY, "left_semi").select(*lines.columns)
+def _match(lines: DataFrame, stock_outs: DataFrame) -> DataFrame:
+    days_out = stock_outs.select("product_id", "date").toDF(*_MATCH_KEY)
+    return lookup(lines, days_out, _MATCH_KEY, "left_semi")

@@ -1,24 +1,40 @@
 """Product dumps as they arrive, in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.keys import newest_row_per_key
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import PartitionedTable
 from tillhouse.streaming.running import catch_up, raw_columns, read_stream
 
+# Runs of consecutive ids share a bucket, because a file of a dump holds such a run.
+IDS_PER_RUN = 1 << 20
+BUCKETS = 256
+
 
 class ProductSink:
-    """Keeps each product's newest row. Order and repeats do not matter, so replays are safe."""
+    """Keeps each product's newest row. Order and repeats do not matter, so replays are safe.
+
+    The table is split by id into buckets, and a batch rewrites only those that it has rows for.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.products = StoredTable(spark, f"{root}/products", raw_columns(PRODUCTS))
+        columns = f"{raw_columns(PRODUCTS)}, bucket int"
+        self._stored = PartitionedTable(spark, f"{root}/products", columns, partition_by="bucket")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        candidates = clean(rows, PRODUCTS, keep_copies=True).unionByName(self.products.read())
-        self.products.replace(newest_row_per_key(candidates, PRODUCTS))
+        bucket = F.expr(f"int(pmod(product_id div {IDS_PER_RUN}, {BUCKETS}))")
+        incoming = clean(rows, PRODUCTS, keep_copies=True).withColumn("bucket", bucket)
+        buckets = [row.bucket for row in incoming.select("bucket").dropna().distinct().collect()]
+        candidates = incoming.unionByName(self._stored.read_partitions(buckets))
+        self._stored.replace_partitions(buckets, newest_row_per_key(candidates, PRODUCTS))
+
+    def read(self) -> DataFrame:
+        """The last known row of every product."""
+        return self._stored.read().drop("bucket")
 
 
 def stream_products_upsert(
@@ -29,10 +45,9 @@ def stream_products_upsert(
 ) -> DataFrame:
     """Keep the last known row of every product current; an older row never replaces a newer.
 
-    Returns one row per `product_id` ever delivered with a name, and the `load_date` that it is
-    from.
+    Returns one row per `product_id` ever delivered with a name, with that row's `load_date`.
     """
     root = target_dir or scratch_folder(spark, "product_stream")
     sink = ProductSink(spark, root)
     catch_up(read_stream(spark, source_dir, PRODUCTS, files_per_batch), sink, root)
-    return sink.products.read()
+    return sink.read()

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of, month_start
+from tillhouse.functions.dates import is_one_of
 from tillhouse.functions.json_text import is_valid_json
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.operators.responses import stock_out_reports
 from tillhouse.schema import OOS
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.batch_table import BatchTable
-from tillhouse.streaming.running import catch_up, raw_columns, read_stream
+from tillhouse.streaming.batch_table import monthly_table, with_month
+from tillhouse.streaming.running import catch_up, read_stream
 
 ALERT_AFTER_DAYS = 3
 
@@ -21,16 +21,16 @@ class StockOutSink:
     """Appends each reported product and date once, and broken bodies to `quarantine`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._stock_outs = _monthly_table(spark, f"{root}/stock_outs", "date date")
-        self.quarantine = BatchTable(
-            spark, f"{root}/quarantine", f"{raw_columns(OOS)}, month date", "month", "response_id"
+        self._stock_outs = monthly_table(spark, f"{root}/stock_outs", "product_id", "date date")
+        self.quarantine = monthly_table(
+            spark, f"{root}/quarantine", "response_id", "load_date date, body string"
         )
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         reports = stock_out_reports(responses).drop("load_date")
-        self._stock_outs.append_unseen(_with_month(reports, "date"), batch_id)
+        self._stock_outs.append_unseen(with_month(reports, "date"), batch_id)
         broken = responses.where(~is_valid_json(F.col("body")))
-        self.quarantine.append(_with_month(broken, "load_date"), batch_id)
+        self.quarantine.append(with_month(broken, "load_date"), batch_id)
 
     def read(self) -> DataFrame:
         """Every stock-out reported so far, once."""
@@ -44,16 +44,20 @@ class AlertSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._reports = _monthly_table(spark, f"{root}/reports", "date date, load_date date")
-        self._alerts = _monthly_table(spark, f"{root}/alerts", "alert_date date, known_on date")
+        self._reports = monthly_table(
+            spark, f"{root}/reports", "product_id", "date date, load_date date"
+        )
+        self._alerts = monthly_table(
+            spark, f"{root}/alerts", "product_id", "alert_date date, known_on date"
+        )
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
-        self._reports.append_unseen(_with_month(stock_out_reports(responses), "date"), batch_id)
+        self._reports.append_unseen(with_month(stock_out_reports(responses), "date"), batch_id)
         fresh_dates = distinct_dates(self._reports.read_batch(batch_id), "date")
         affected = _nearby_dates(fresh_dates, ALERT_AFTER_DAYS - 1)
-        nearby = self._reports.read_dates(found.replace(day=1) for found in affected)
+        nearby = self._reports.read_partitions(found.replace(day=1) for found in affected)
         alerts = find_alerts(nearby.where(is_one_of("date", affected)))
-        self._alerts.append_unseen(_with_month(alerts, "alert_date"), batch_id)
+        self._alerts.append_unseen(with_month(alerts, "alert_date"), batch_id)
 
     def read(self) -> DataFrame:
         """Every alert raised so far, once."""
@@ -112,15 +116,6 @@ def stream_oos_alerts(
     return sink.read()
 
 
-def _monthly_table(spark: SparkSession, root: str, columns: str) -> BatchTable:
-    all_columns = f"product_id bigint, {columns}, month date"
-    return BatchTable(spark, root, all_columns, "month", "product_id")
-
-
-def _with_month(rows: DataFrame, date_column: str) -> DataFrame:
-    return rows.withColumn("month", month_start(date_column))
-
-
 def _nearby_dates(dates: list[date], reach: int) -> list[date]:
     days = {found.toordinal() + step for found in dates for step in range(-reach, reach + 1)}
     return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
