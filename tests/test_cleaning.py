@@ -25,6 +25,7 @@ READABLE = {
         "0001-01-01": date.min,
     },
 }
+# Faulty values, made up for the test.
 UNREADABLE = {
     "int": ["", " ", "2.0", "2.", "1e3", "2 pcs", "2\xa0", "٢", "+", "2147483648"],
     "bigint": ["7.0", "n/a", "9223372036854775808"],

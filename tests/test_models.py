@@ -124,6 +124,20 @@ def test_equal_names_get_one_of_the_learned_departments(spark, awkward_shop):
     assert set(dict(predicted).values()) <= {row.department_id for row in rows if not row.held_out}
 
 
+def test_true_demand_is_sales_plus_what_was_lost_less_what_stood_in(spark, medium_shop):
+    rows = models.oos_true_demand(spark, medium_shop).dropna().collect()
+    days = rows[0].days_in_stock + rows[0].days_out
+    sold, wanted, lost, stood_in = np.array([row[3:] for row in rows]).sum(axis=0)
+    assert wanted * days == pytest.approx(sold * days + lost - stood_in, rel=0.01)
+    assert 0 < stood_in < lost < 0.1 * sold * days
+
+
+def test_few_orders_are_flagged_and_the_huge_ones_are_among_them(spark, medium_shop):
+    rows = models.order_anomaly_scores(spark, medium_shop).collect()
+    assert {row.is_flagged for row in rows if row.line_count > 80} == {True}
+    assert fmean(row.is_flagged for row in rows) < 0.03
+
+
 @pytest.fixture(scope="module")
 def shop_with_other_outcomes(awkward_shop, tmp_path_factory) -> str:
     """The awkward shop with other recent orders, last-day stock-outs and held-out departments."""

@@ -25,7 +25,7 @@ def stop_after_the_first_commit(patch):
 
     def write_and_stop(folder, path, text):
         write_text(folder, path, text)
-        if "_FINISHED_" in path:
+        if path.startswith("_finished/"):
             raise InterruptedError("stopped")
 
     patch.setattr(Folder, "write_text", write_and_stop)

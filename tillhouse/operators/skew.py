@@ -41,8 +41,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     most = min(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
     probe = rows.selectExpr(f"{fingerprint} AS key").sample(_PROBE_SHARE, seed=0)
-    # A fingerprint is never null, so the row with the null key is the rollup's grand total.
-    sightings = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    least = max(sightings.pop(None, 0) / most, _LEAST_HOT_SIGHTINGS)
-    hot = ", ".join(f"{key}L" for key, count in sightings.items() if count >= least)
+    sightings = probe.groupBy("key").count()
+    # No more than `most` keys can each have this share, which bounds what is collected.
+    hot_share = sightings.agg(F.sum("count") / most).scalar()
+    is_hot = F.col("count") >= F.greatest(hot_share, F.lit(_LEAST_HOT_SIGHTINGS))
+    hot = ", ".join(f"{row.key}L" for row in sightings.where(is_hot).collect())
     return F.expr(f"{fingerprint} IN ({hot})") if hot else None

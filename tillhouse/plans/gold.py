@@ -1,4 +1,8 @@
-"""Typing: replace the dimensions and facts of the warehouse."""
+"""Typing: replace the dimensions and facts of the warehouse.
+
+Each `gold_` job replaces one table straight from its latest dump and returns what the table then
+holds. Cleaning does not enforce keys: null, repeated and unknown ids stay, for the audit to find.
+"""
 
 from datetime import date
 

@@ -99,7 +99,7 @@ def orders_quarantine(
     joined by commas.
     """
     star = Star(spark, source_dir)
-    parents = {table: star.table(table, keep_copies=True) for table in (CLIENTS, PRODUCTS, STORES)}
+    parents = star.tables((CLIENTS, PRODUCTS, STORES), keep_copies=True)
     judged = find_line_faults(star.dumps.dump(ORDERS).rows, parents).withColumn(
         "outcome", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     )

@@ -1,11 +1,11 @@
 """Folders of files that can be replaced while others read them.
 
 Spark's overwrite mode deletes first and writes second, so a job that stops in between leaves
-readers with nothing. Here every write goes to a new numbered folder and ends by putting an empty
-marker file into it. Readers ignore folders without a marker::
+readers with nothing. Here every write goes to a new numbered folder and ends by leaving an empty
+marker file for it. Readers ignore folders without a marker::
 
     fct_orders/write_id=000007-3fa2c1d8/part-*.parquet
-    fct_orders/write_id=000007-3fa2c1d8/_FINISHED_2024-07-01
+    fct_orders/_finished/write_id=000007-3fa2c1d8.2024-07-01
 
 Nothing is ever deleted; `unused_folders` tells a retention policy what may go.
 """
@@ -22,7 +22,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tillhouse.operators.frames import small_frame
 from tillhouse.sources.files import Folder
 
-_MARKER = "_FINISHED_"
+# The markers have a folder of their own, so that finding them lists no data files.
+_MARKERS = "_finished"
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MOST_FILES_PER_TASK = 8
@@ -46,8 +47,9 @@ class Versions:
 
     def finished(self) -> dict[str, str]:
         """The label of each finished folder, oldest first."""
-        markers = self._folder.glob(f"write_id=*/{_MARKER}*")
-        return dict(marker.split(f"/{_MARKER}") for marker in markers)
+        paths = self._folder.glob(f"{_MARKERS}/write_id=*")
+        names = (path.removeprefix(f"{_MARKERS}/").partition(".") for path in paths)
+        return {version: label for version, _, label in names}
 
     @contextmanager
     def new_version(self, label: Label = None) -> Iterator[str]:
@@ -57,7 +59,8 @@ class Versions:
         # The random part keeps two writers that start at the same moment apart.
         version = f"write_id={number:06}-{uuid.uuid4().hex[:8]}"
         yield version
-        self._folder.write_text(f"{version}/{_MARKER}{'' if label is None else label}", "")
+        marker = version if label is None else f"{version}.{label}"
+        self._folder.write_text(f"{_MARKERS}/{marker}", "")
 
     def current_folders(self) -> list[str]:
         """The folders that readers see now, relative to `root`."""

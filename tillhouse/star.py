@@ -7,6 +7,7 @@ daily run has filled, so that many reports share one cleaning.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +52,10 @@ class Star:
             return conform(rows, table, keep_copies=True)
         return warehouse_rows(rows, table)
 
-    def tables(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    def tables(self, tables: Sequence[Table], keep_copies: bool = False) -> dict[Table, DataFrame]:
         """Several tables, looked up side by side."""
-        return for_each_table(self.dumps.spark, tables, self.table).results_or_raise()
+        look_up = partial(self.table, keep_copies=keep_copies)
+        return for_each_table(self.dumps.spark, tables, look_up).results_or_raise()
 
     def dimension(self, table: Table) -> DataFrame:
         """A dimension with exactly one row per key."""
