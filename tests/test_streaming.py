@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import body, deliver, march, tidy_tables, write_partitioned_sources
 from tillhouse import streaming
 from tillhouse.plain_sql import statement
+from tillhouse.schema import ORDERS
 from tillhouse.sources.files import Folder
 from tillhouse.streaming import running
 from tillhouse.streaming.products import IDS_PER_RUN
@@ -103,6 +104,15 @@ def test_a_batch_of_products_leaves_distant_ids_alone(spark, tmp_path):
     assert "bucket=1" in kept_file
 
 
+def test_a_backlog_is_cut_into_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "BATCH_BYTES_PER_CORE", 1)
+    for _ in range(3):
+        deliver(tmp_path, "shop_orders", tidy_tables(2)["shop_orders"])
+    stream, sizes = running.read_stream(spark, str(tmp_path), ORDERS), []
+    running.catch_up(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path / "target"))
+    assert sizes == [2, 2, 2]
+
+
 def test_a_source_with_a_folder_per_date_can_be_streamed(spark, tmp_path):
     source_dir = write_partitioned_sources(tmp_path, tidy_tables(1, 2))
     products = streaming.stream_products_upsert(spark, source_dir, files_per_batch=1)

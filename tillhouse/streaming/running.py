@@ -11,6 +11,9 @@ from tillhouse.sources.files import Folder
 
 BatchSink = Callable[[DataFrame, int], None]
 
+# A backlog is worked off in batches of this size, so that a stop loses only part of the work.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def raw_columns(table: Table) -> str:
     """The DDL of a source's rows as they are delivered: ids as numbers, all else as text."""
@@ -23,10 +26,13 @@ def raw_columns(table: Table) -> str:
 def read_stream(
     spark: SparkSession, source_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a source as its files arrive, by default all waiting files in one batch."""
+    """The rows of a source as its files arrive, in batches of bounded size or number of files."""
     reader = spark.readStream.schema(raw_columns(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     name = file_name(table)
     # A file stream takes a folder or a pattern, so a lone file is named as a pattern.
     pattern = f"{{{name}}}" if Folder(spark, source_dir).is_file(name) else name
