@@ -44,6 +44,18 @@ def lookup(
     return _join(facts, dimension, keys, how, key_source=facts, most_rows=most_rows)
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` in a dimension that grows with the facts, and so is never worth measuring.
+
+    Args:
+        facts: read twice, so they should be stored.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _salted_join(facts, dimension, keys, how, key_source=facts)
+
+
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left `lookup` of several dimensions, each given under the name of its join column.
 

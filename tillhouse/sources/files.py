@@ -33,9 +33,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small text file that does not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that does not exist yet."""
         with closing(self._system.create(self._resolve(path), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def _resolve(self, path: str):
         return self._new_path(self._root, path)
