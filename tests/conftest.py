@@ -40,12 +40,12 @@ def spark_without_broadcasts(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +56,9 @@ def awkward_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

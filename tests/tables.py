@@ -71,8 +71,7 @@ def tidy_tables(*days: int) -> dict[str, list[tuple]]:
 
 def order_lines(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Typed lines of order, product, client, store, quantity and date."""
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in ORDERS.columns.items())
-    return stored_frame(spark, rows, columns)
+    return stored_frame(spark, rows, ORDERS.ddl)
 
 
 def stored_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
-from tillhouse.operators.frames import planned_bytes
+from tillhouse.operators.frames import planned_bytes, small_frame
 from tillhouse.session import shuffle_partitions
 
 # The largest dimension that is broadcast, as uncompressed rows.
@@ -21,6 +21,8 @@ _SALTS_PER_PARTITION = 4
 _MOST_SALTED_KEYS = 10_000
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType)
 
+_Keys = tuple[str, ...]
+
 
 def lookup(
     facts: DataFrame,
@@ -35,59 +37,75 @@ def lookup(
     shuffled, and the facts of frequent keys, null included, are salted over many tasks.
 
     Args:
+        facts: their join columns are read once more if the dimension is large.
         dimension: read twice, so a costly one should be stored first.
         how: `left`, `inner`, `left_semi` or `left_anti`.
         most_rows: a known bound on the rows of a dimension of fixed-width columns, which
             saves measuring it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return _join(facts, dimension, keys, how, key_source=facts, most_rows=most_rows)
+    return _join_all(facts, {_as_keys(on): dimension}, how, facts, most_rows)
 
 
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A `lookup` in a dimension that grows with the facts, and so is never worth measuring.
-
-    Args:
-        facts: read twice, so they should be stored.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    return _salted_join(facts, dimension, keys, how, key_source=facts)
+    """A `lookup` in a dimension that grows with the facts, and so is never worth measuring."""
+    keys = _as_keys(on)
+    return _salted_join(facts, dimension, keys, how, _frequent_keys(facts, [keys])[keys])
 
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def star_join(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], key_source: DataFrame | None = None
+) -> DataFrame:
     """Left `lookup` of several dimensions, each given under the name of its join column.
 
-    Frequent keys are always looked for in the bare facts, so no join is computed twice.
+    The frequent keys of all large dimensions are found in one pass over the join columns alone.
+
+    Args:
+        key_source: rows with about the keys of `facts`, in the same types, but cheaper to read.
     """
-    joined = facts
-    for key, dimension in dimensions.items():
-        joined = _join(joined, dimension, [key], "left", key_source=facts)
-    return joined
+    keyed = {(key,): dimension for key, dimension in dimensions.items()}
+    return _join_all(facts, keyed, "left", facts if key_source is None else key_source)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `lookup` could take these rows as its dimension without shuffling the facts."""
-    return _may_broadcast(rows.sparkSession) and (
-        planned_bytes(rows) <= SMALL_FILES_BYTES or _size_in_bytes(rows) <= BROADCAST_LIMIT_BYTES
-    )
+    return _as_small_side(rows) is not None
+
 
+def fits_broadcast(rows: DataFrame, most_rows: int | None = None) -> bool:
+    """Whether the session allows broadcasts, and the rows are measured to be few enough for one."""
+    may_broadcast = _may_broadcast(rows.sparkSession)
+    return may_broadcast and _size_in_bytes(rows, most_rows) <= BROADCAST_LIMIT_BYTES
 
-def _join(
+
+def _join_all(
     facts: DataFrame,
-    dimension: DataFrame,
-    keys: list[str],
+    dimensions: Mapping[_Keys, DataFrame],
     how: str,
     key_source: DataFrame,
     most_rows: int | None = None,
 ) -> DataFrame:
-    if _may_broadcast(facts.sparkSession):
-        if most_rows is None and planned_bytes(dimension) <= SMALL_FILES_BYTES:
-            return facts.join(dimension, keys, how)
-        if _size_in_bytes(dimension, most_rows) <= BROADCAST_LIMIT_BYTES:
-            return facts.join(F.broadcast(dimension), keys, how)
-    return _salted_join(facts, dimension, keys, how, key_source)
+    small = {keys: _as_small_side(dimension, most_rows) for keys, dimension in dimensions.items()}
+    frequent = _frequent_keys(key_source, [keys for keys in small if small[keys] is None])
+    for keys, dimension in dimensions.items():
+        if keys in frequent:
+            facts = _salted_join(facts, dimension, keys, how, frequent[keys])
+        else:
+            facts = facts.join(small[keys], list(keys), how)
+    return facts
+
+
+def _as_keys(on: str | Sequence[str]) -> _Keys:
+    return (on,) if isinstance(on, str) else tuple(on)
+
+
+def _as_small_side(dimension: DataFrame, most_rows: int | None = None) -> DataFrame | None:
+    if not _may_broadcast(dimension.sparkSession):
+        return None
+    if most_rows is None and planned_bytes(dimension) <= SMALL_FILES_BYTES:
+        return dimension
+    return F.broadcast(dimension) if fits_broadcast(dimension, most_rows) else None
 
 
 def _may_broadcast(spark: SparkSession) -> bool:
@@ -121,40 +139,54 @@ def _row_bytes(fields: int) -> int:
     return 8 * (fields + 2)
 
 
+def _frequent_keys(rows: DataFrame, joins: Sequence[_Keys]) -> dict[_Keys, dict[int, int]]:
+    """For each join the hashes of a bounded number of its most frequent keys, with their salts.
+
+    The sample is drawn once, so both sides of a join and any task that is run again agree on it.
+    """
+    if not joins:
+        return {}
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.col("count") * _PROBE_ONE_IN / _ROWS_PER_SALT), F.lit(most_salts))
+    hashes = F.array([_key_hash(rows, keys) for keys in joins])
+    counted = (
+        rows.select(*{key for keys in joins for key in keys})
+        .sample(1 / _PROBE_ONE_IN, seed=0)
+        .select(F.posexplode(hashes).alias("number", "key"))
+        .groupBy("number", "key")
+        .count()
+        .withColumn("salts", salts)
+        .where(F.col("salts") > 1)
+    )
+    found: dict[_Keys, dict[int, int]] = {keys: {} for keys in joins}
+    for row in counted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS * len(joins)):
+        found[joins[row.number]][row.key] = row.salts
+    return found
+
+
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, key_source: DataFrame
+    facts: DataFrame, dimension: DataFrame, keys: _Keys, how: str, frequent: Mapping[int, int]
 ) -> DataFrame:
     """A shuffle join in which only the dimension rows of frequent keys are copied.
 
-    The probe, the number of salts and a row's salt all follow from the rows' content alone, so
-    a task that is run again sends every row to the same place.
+    A row's salt follows from its content, so a task that is run again sends it to the same place.
     """
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    salts = F.least(F.ceil(F.count("*") * _PROBE_ONE_IN / _ROWS_PER_SALT), F.lit(most_salts))
-    frequent = F.broadcast(
-        key_source.where(_content_hash(key_source, "probe") % _PROBE_ONE_IN == 0)
-        .groupBy(_key_hash(facts, keys).alias("_key"))
-        .agg(salts.alias("_salts"), F.count("*").alias("_sightings"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_sightings"), "_key")
-        .limit(_MOST_SALTED_KEYS)
-        .drop("_sightings")
-    )
+    if not frequent:
+        return facts.join(dimension, list(keys), how)
+    listed = small_frame(facts.sparkSession, list(frequent.items()), "_key bigint, _salts int")
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key", _key_hash(facts, keys)).join(frequent, "_key", "left")
+        keyed = rows.withColumn("_key", _key_hash(facts, keys))
+        marked = keyed.join(F.broadcast(listed), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    salted_facts = with_salt(facts, F.pmod(_content_hash(facts, "salt"), salts))
+    content = F.xxhash64(*[F.col(f"`{name}`") for name in facts.columns])
+    salted_facts = with_salt(facts, F.pmod(content, salts))
     copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(facts: DataFrame, keys: list[str]) -> Column:
+def _key_hash(facts: DataFrame, keys: _Keys) -> Column:
     """One number per key, null included, that is the same on both sides of the join."""
     return F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-
-
-def _content_hash(rows: DataFrame, purpose: str) -> Column:
-    return F.xxhash64(F.lit(purpose), *[F.col(f"`{name}`") for name in rows.columns])

@@ -37,3 +37,14 @@ def with_running_totals(
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.sum(amount).over(so_far) + offset(name) for name, amount in amounts.items()}
     return ranged.withColumns(running).drop("range")
+
+
+def number_values(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Store a column's distinct values, each with its place in ascending order, from 1."""
+    values = rows.select(column).distinct()
+    return materialize(with_running_totals(values, [column], {name: F.lit(1)}))
+
+
+def numbers_through(first: Column, last: int) -> Column:
+    """One row for each whole number from `first` to `last`, and none if `first` is greater."""
+    return F.explode(F.when(first <= last, F.sequence(first.cast("bigint"), F.lit(last))))

@@ -36,6 +36,11 @@ class Table:
         """The listed columns that hold ids."""
         return [name for name, data_type in self.columns.items() if data_type == "bigint"]
 
+    @property
+    def ddl(self) -> str:
+        """The listed columns with their warehouse types, as Spark reads them."""
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
     @property
     def attributes(self) -> list[str]:
         """The listed columns other than the primary key."""
