@@ -2,14 +2,16 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tests.comparing import rows_of
 from tests.tables import failing, march, tidy_tables, write_partitioned_sources, write_sources
 from tillhouse.operators.frames import small_frame
 from tillhouse.schema import ORDERS
-from tillhouse.sources import scratch
+from tillhouse.sources import scratch, tables
 from tillhouse.sources.dumps import DumpFolder, MissingDumpError
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import DatedTable, NotStoredError, StoredTable
 
 
@@ -61,6 +63,71 @@ def test_files_without_a_marker_are_not_a_table(spark, tmp_path):
         table.read()
 
 
+def plain_rows_at(path: Path) -> list[tuple]:
+    """What a reader that knows nothing of versions finds anywhere under a path."""
+    return sorted(duckdb.sql(f"SELECT * FROM '{path}/**/*.parquet'").fetchall())
+
+
+def test_any_reader_sees_only_the_last_finished_write(spark, tmp_path):
+    table = StoredTable.named(spark, str(tmp_path), "things")
+    table.replace(spark.range(5))
+    table.replace(table.read().where("id > 2"))
+    with pytest.raises(InterruptedError), table.new_version() as version:
+        spark.range(9).write.parquet(f"{table.root}/{version}/rows")
+        raise InterruptedError
+    seen_by_spark = rows_of(spark.read.parquet(f"{tmp_path}/things"))
+    assert seen_by_spark == plain_rows_at(tmp_path / "things") == [(3,), (4,)]
+
+
+def test_any_reader_sees_a_rerun_date_once(spark, tmp_path):
+    table = DatedTable.named(spark, str(tmp_path), "things")
+    dated = small_frame(spark, [(7, march(1)), (8, march(2))], "id bigint, load_date date")
+    table.replace_partitions([], dated)
+    table.replace_date(march(2), spark.range(1))
+    assert plain_rows_at(tmp_path / "things") == [(0, march(2)), (7, march(1))]
+    assert table.discard_unused() == []
+    assert plain_rows_at(tmp_path) == rows_of(table.read()) == [(0, march(2)), (7, march(1))]
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_swap_that_was_cut_short_is_read_right_and_finished_later(spark, tmp_path, renames):
+    table = StoredTable.named(spark, str(tmp_path), "things")
+    table.replace(spark.range(1))
+    rename, allowed = Folder.rename, iter([True] * renames)
+
+    def rename_or_die(*arguments):
+        if not next(allowed, False):
+            raise InterruptedError
+        rename(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_or_die)
+        table.replace(spark.range(1, 2))
+    reopened = StoredTable.named(spark, str(tmp_path), "things")
+    reopened.discard_unused()
+    assert rows_of(reopened.read()) == [(1,)]
+    reopened.show_current()
+    assert plain_rows_at(tmp_path / "things") == [(1,)]
+
+
+def test_a_run_deletes_only_its_own_writes(spark, tmp_path, monkeypatch):
+    table = StoredTable.named(spark, str(tmp_path), "things")
+    table.replace(spark.range(0, 1))
+    monkeypatch.setattr(tables, "_own_versions", set())
+    for number in (1, 2, 3):
+        table.replace(spark.range(number, number + 1))
+    [left] = table.discard_unused(keep=1)
+    assert "write_id=000001" in left
+    assert [table.read_version(version).first().id for version in table.notes()] == [0, 2, 3]
+
+
+def test_a_foreign_folder_at_the_plain_path_is_left_alone(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/things")
+    with pytest.raises(FileExistsError):
+        StoredTable.named(spark, str(tmp_path), "things").replace(spark.range(5))
+    assert plain_rows_at(tmp_path / "things") == [(0,)]
+
+
 def test_dates_are_replaced_separately_and_even_by_nothing(spark, tmp_path):
     table, dates = DatedTable(spark, str(tmp_path)), [march(1), march(2), march(3), None]
     columns = "id bigint, load_date date"

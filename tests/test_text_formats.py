@@ -10,6 +10,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.comparing import ordered, rows_of
+from tests.tables import march, write_sources
+from tillhouse import plans, quality
 from tillhouse.functions import csv_text, json_text
 from tillhouse.operators.frames import small_frame
 
@@ -56,6 +59,28 @@ def test_bodies_are_held_to_the_json_standard(spark):
             assert "\n" not in line and json.loads(line) == json.loads(text)
 
 
+def test_lost_values_are_reported_as_they_are_stored(spark, tmp_path):
+    values = ['{"date":1.50}', "[1.50, 2]", "12345678.5", "1E+2", '"1.50 \\"2.0\\""', '["\\u00e9"]']
+    bodies = [f'[{{"n": 1.0, "product_id": {value}}}]' for value in values]
+    responses = [(number, march(1), text) for number, text in enumerate(bodies)]
+    source_dir = write_sources(tmp_path, {"oos_responses": responses})
+    stored = sorted(row.product_id for row in plans.api_to_silver(spark, source_dir).collect())
+    lost = sorted(row.raw_value for row in quality.cast_loss_report(spark, source_dir).collect())
+    assert stored == lost
+    assert lost == ['1.50 "2.0"', "12345678.5", "1E+2", '["é"]', "[1.50,2]", '{"date":1.50}']
+
+
+def test_control_characters_pass_through_bronze_and_silver(spark, tmp_path):
+    chance, alphabet = random.Random(0), [*map(chr, range(33)), *'\x7f\x85﻿é,,""\\#ab']
+    names = ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(5000)]
+    clients = [(key, name, 1, march(1)) for key, name in enumerate(names)]
+    aisles = [(key, name, march(1)) for key, name in enumerate(names)]
+    source_dir = write_sources(tmp_path, {"shop_clients": clients, "shop_aisles": aisles})
+    for job, trimmed in ((plans.db_to_bronze, ""), (plans.db_to_silver, " ")):
+        expected = [(str(key), name.strip(trimmed)) for key, name in enumerate(names)]
+        assert rows_of(job(spark, source_dir).select("c1", "c2")) == ordered(2 * expected)
+
+
 def test_csv_files_make_an_exact_round_trip(spark):
     chance, files = random.Random(0), {}
     for _ in range(300):

@@ -15,12 +15,16 @@ RECORD_FIELDS = "product_id string, date string"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]"
-_STRING_OR_SPACE = rf'("(?:[^"\\]++|\\.)*+")|{_SPACE}++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_SPACE = rf"({_STRING})|{_SPACE}++"
 _EXPONENT = r"[eE][-+]?\d++"
+# A number that the parser would spell anew, after all that leads up to it from the one before.
 _RESPELLED_NUMBER = (
-    rf'("(?:product_id|date)"{_SPACE}*+:{_SPACE}*+)'
-    rf"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)"
+    rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)'
+    rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:{_EXPONENT})?+)(?!{_SPACE}*+:)"
 )
+# Marks the strings that stand in for such numbers. It is arbitrary, so that no body holds it.
+_NUMBER_TAG = "number-7c1f5e0b93d84a26:"
 
 
 def is_valid_json(body: Column) -> Column:
@@ -47,10 +51,11 @@ def records(body: Column) -> Column:
     """The body's records as an array of (product_id, date), both as text. Never null.
 
     Records are the objects that have at least one of the two fields, in a body that is one
-    object or an array of nothing but objects.
+    object or an array of nothing but objects. A value other than a string gives its JSON text,
+    without white space and with its numbers as they were spelled.
     """
     # The parser would turn 12345678.5 into 1.23456785E7; in quotes it keeps its spelling.
-    text = F.regexp_replace(body, _RESPELLED_NUMBER, '$1"$2"')
+    text = F.regexp_replace(body, _RESPELLED_NUMBER, f'$1"{_NUMBER_TAG}$2"')
     is_object = body.rlike(rf"\A{_SPACE}*+\{{")
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     sealed = F.concat(F.lit("["), as_array, F.lit(',[{"date":"'), _seal(body), F.lit('"}]]'))
@@ -64,11 +69,19 @@ def records(body: Column) -> Column:
             & F.forall(objects, lambda item: item.isNotNull())
         )
         filled = F.filter(objects, lambda item: item.product_id.isNotNull() | item.date.isNotNull())
-        return F.when(is_sound, filled).otherwise(F.array())
+        return F.when(is_sound, F.transform(filled, _without_tags)).otherwise(F.array())
 
     return _using(F.from_json(sealed, f"array<array<struct<{RECORD_FIELDS}>>>", _STRICT), unseal)
 
 
+def _without_tags(record: Column) -> Column:
+    def restored(text: Column) -> Column:
+        untagged = F.regexp_replace(text, f'"?{_NUMBER_TAG}([^"]*+)"?', "$1")
+        return F.when(text.contains(_NUMBER_TAG), untagged).otherwise(text)
+
+    return F.struct(*[restored(record[name]).alias(name) for name in ("product_id", "date")])
+
+
 def _seal(body: Column) -> Column:
     return F.xxhash64(body).cast("string")
 

@@ -63,7 +63,7 @@ def replay_csv_files(
     files = spread(files, "file_id")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        stored = DatedTable(spark, f"{target_dir}/{name}", rows.schema.toDDL())
+        stored = DatedTable.named(spark, target_dir, name, rows.schema.toDDL())
         stored.replace_partitions(load_dates, rows)
         return stored.read_partitions(load_dates)
 

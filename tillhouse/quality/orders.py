@@ -13,7 +13,6 @@ from tillhouse.operators.skew import per_key
 from tillhouse.quality.keys import find_orphans
 from tillhouse.schema import CLIENTS, ORDERS, PRODUCTS, STORES, Table
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import Star, open_star
 
@@ -103,7 +102,7 @@ def orders_quarantine(
     judged = find_line_faults(star.dumps.dump(ORDERS).rows, parents).withColumn(
         "outcome", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     )
-    stored = StoredTable(spark, target_dir or scratch_folder(spark, "quarantine"))
+    stored = StoredTable.named(spark, target_dir, "quarantine")
     stored.replace(judged, star.dumps.latest_date(ORDERS), partition_by=["outcome"])
     return stored.read().where(F.col("outcome") == "quarantined").drop("outcome")
 

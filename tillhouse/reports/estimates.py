@@ -11,7 +11,6 @@ from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import open_star
 
@@ -110,7 +109,7 @@ def approx_client_reach(
     exact `line_count` and a `client_estimate` whose standard error is 1.2%.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    stored = StoredTable(spark, target_dir or scratch_folder(spark, "weekly_reach"))
+    stored = StoredTable.named(spark, target_dir, "weekly_reach")
     weekly = sketch_weekly_reach(star.lines(), star.dimension(PRODUCTS))
     stored.replace(weekly, star.load_date(ORDERS))
     return estimate_reach(stored.read())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.schema import ORDERS
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import open_star
 
@@ -63,6 +62,6 @@ def order_headers(
     `units`, and `is_disputed` if any line was outvoted.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    stored = StoredTable(spark, target_dir or scratch_folder(spark, "order_headers"))
+    stored = StoredTable.named(spark, target_dir, "order_headers")
     stored.replace(star.lines_per(["order_id"], derive_headers), star.load_date(ORDERS))
     return stored.read()

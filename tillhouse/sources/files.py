@@ -6,18 +6,30 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or local disk. Paths are relative to it."""
+    """A folder on HDFS, an object store or local disk. Paths are relative to it, or full URIs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address."""
+        return str(self._system.makeQualified(self._root))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(str(match.getPath()).split("/")[-depth:]) for match in matches)
+        paths = (str(match.getPath()) for match in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a pattern."""
+        return [match.getLen() for match in self._matches(pattern)]
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
+        return self._system.exists(self._resolve(path))
 
     def is_file(self, path: str) -> bool:
         """Whether the path exists and is not a folder."""
@@ -41,5 +53,22 @@ class Folder:
         with closing(self._system.create(self._resolve(path), False)) as stream:
             stream.write(bytearray(content))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or a folder to a path that nothing has yet."""
+        target = self._resolve(new_path)
+        if self._system.exists(target):
+            raise FileExistsError(f"{target} is in the way")
+        if not self._system.exists(parent := target.getParent()):
+            self._system.mkdirs(parent)
+        if not self._system.rename(self._resolve(path), target):
+            raise OSError(f"could not move {self._resolve(path)} to {target}")
+
+    def delete(self, path: str) -> None:
+        """Delete a file, or a folder with all that it holds."""
+        self._system.delete(self._resolve(path), True)
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._resolve(pattern)) or []
+
     def _resolve(self, path: str):
         return self._new_path(self._root, path)

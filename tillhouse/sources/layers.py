@@ -4,9 +4,10 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_text import RECORD_FIELDS
+from tillhouse.functions.json_text import RECORD_FIELDS, records
 from tillhouse.schema import OOS, Table
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import DatedTable, StoredTable
@@ -32,7 +33,15 @@ class CsvLanding(DatedTable):
 
     def _load(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
         # A schema would bind the columns by position; the header binds them by name.
-        return reader.csv(paths, header=True, escape='"', multiLine=True, enforceSchema=False)
+        return reader.csv(
+            paths,
+            header=True,
+            escape='"',
+            # The default is U+0000, which the parser would then drop from quoted fields.
+            charToEscapeQuoteEscaping='"',
+            multiLine=True,
+            enforceSchema=False,
+        )
 
 
 class JsonLanding(DatedTable):
@@ -42,7 +51,8 @@ class JsonLanding(DatedTable):
         writer.text(path)
 
     def _load(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
-        return reader.schema(_DATED_RECORDS).json(paths).dropna("all", subset=list(OOS.columns))
+        lines = reader.schema("body string, load_date date").text(paths)
+        return lines.select(F.inline(records(F.col("body"))), "load_date")
 
 
 class Lake:
@@ -54,15 +64,15 @@ class Lake:
 
     def bronze(self, table: Table) -> DatedTable:
         """A source's rows as delivered."""
-        path = f"{self.root}/bronze/{table.name}"
+        name = f"bronze/{table.name}"
         if table is OOS:
-            return JsonLanding(self.spark, path, _DATED_RECORDS)
-        return CsvLanding(self.spark, path)
+            return JsonLanding.named(self.spark, self.root, name, _DATED_RECORDS)
+        return CsvLanding.named(self.spark, self.root, name)
 
     def silver(self, table: Table) -> DatedTable:
         """A source's cleaned rows, still as text."""
         columns = "".join(f"{name} string, " for name in table.columns) + "load_date date"
-        return DatedTable(self.spark, f"{self.root}/silver/{table.name}", columns)
+        return DatedTable.named(self.spark, self.root, f"silver/{table.name}", columns)
 
 
 class Warehouse(Protocol):
@@ -74,6 +84,9 @@ class Warehouse(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The rows that a table holds now."""
 
+    def holds(self, table: Table) -> bool:
+        """Whether a table was ever loaded."""
+
 
 class FileWarehouse:
     """The star as Parquet tables under one folder, by default a new scratch folder."""
@@ -84,7 +97,7 @@ class FileWarehouse:
 
     def stored(self, table: Table) -> StoredTable:
         """The storage behind one warehouse table."""
-        return StoredTable(self.spark, f"{self.root}/{table.warehouse_name}")
+        return StoredTable.named(self.spark, self.root, table.warehouse_name)
 
     def replace(self, table: Table, rows: DataFrame, load_date: date | None) -> None:
         """Replace a table whole and note which run date it now serves."""
@@ -93,3 +106,7 @@ class FileWarehouse:
     def read(self, table: Table) -> DataFrame:
         """The rows that a table holds now."""
         return self.stored(table).read()
+
+    def holds(self, table: Table) -> bool:
+        """Whether a table was ever loaded."""
+        return bool(self.stored(table).finished())

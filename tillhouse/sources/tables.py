@@ -1,30 +1,39 @@
-"""Folders of files that can be replaced while others read them.
+"""Folders of files that are replaced whole or not at all.
 
 Spark's overwrite mode deletes first and writes second, so a job that stops in between leaves
 readers with nothing. Here every write goes to a new numbered folder and ends by leaving an empty
-marker file for it. Readers ignore folders without a marker::
+marker file for it. Only then do its rows trade places, by renaming, with those at the table's
+plain path, where any reader finds the current rows and nothing else::
 
-    fct_orders/write_id=000007-3fa2c1d8/part-*.parquet
-    fct_orders/_finished/write_id=000007-3fa2c1d8.2024-07-01
+    fct_orders/part-*.parquet                                     the rows of write 7
+    _versions/fct_orders/write_id=000006-90b1e7aa/rows/part-*     superseded
+    _versions/fct_orders/write_id=000007-3fa2c1d8/_contents.json
+    _versions/fct_orders/_finished/write_id=000007-3fa2c1d8.2024-07-01
 
-Nothing is ever deleted; `unused_folders` tells a retention policy what may go.
+This module's own readers go by the markers, so they are right even if a writer dies between two
+renames. A table without a plain path never moves a file, so its readers outlast any replacement.
+
+A run deletes only what it wrote itself. `unused_folders` tells a retention policy what else may go.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tillhouse.operators.frames import small_frame
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.sources.files import Folder
+from tillhouse.sources.scratch import scratch_folder
 
 # The markers have a folder of their own, so that finding them lists no data files.
 _MARKERS = "_finished"
-_SCHEMA_FILE = "_schema.json"
+_CONTENTS_FILE = "_contents.json"
+_WHOLE_TABLE = "rows"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MOST_FILES_PER_TASK = 8
 
@@ -32,6 +41,9 @@ _MOST_FILES_PER_TASK = 8
 Label = date | int | str | None
 Partition = date | int | None
 
+# The paths of the versions that this process made and no longer writes to.
+_own_versions: set[str] = set()
+
 
 class NotStoredError(LookupError):
     """A table, or the date of it that was asked for, has never been written to its end."""
@@ -58,63 +70,151 @@ class Versions:
         number = int(newest.removeprefix("write_id=").partition("-")[0]) + 1
         # The random part keeps two writers that start at the same moment apart.
         version = f"write_id={number:06}-{uuid.uuid4().hex[:8]}"
-        yield version
-        marker = version if label is None else f"{version}.{label}"
-        self._folder.write_text(f"{_MARKERS}/{marker}", "")
+        try:
+            yield version
+            self._folder.write_text(_marker(version, label), "")
+        finally:
+            _own_versions.add(f"{self.root}/{version}")
 
     def current_folders(self) -> list[str]:
         """The folders that readers see now, relative to `root`."""
         return list(self.finished())[-1:]
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes, relative to `root`.
+    def unused_folders(self, keep: int = 0) -> list[str]:
+        """The folders of superseded and abandoned writes, relative to `root`.
 
         A write that began after the newest finished one may still be running, and is left out.
+
+        Args:
+            keep: how many of the newest superseded versions to leave out as well.
         """
-        used = set(map(version_of, self.current_folders()))
-        newest = max(used, default="")
+        finished, used = self.finished(), self._used_versions()
+        newest = max(finished, default="")
         versions = self._folder.glob("write_id=*")
-        return [version for version in versions if version < newest and version not in used]
+        unused = [version for version in versions if version < newest and version not in used]
+        kept = [version for version in reversed(unused) if version in finished][:keep]
+        return [version for version in unused if version not in kept]
+
+    def discard_unused(self, keep: int = 0) -> list[str]:
+        """Delete this run's stopped writes and `unused_folders`; return those of other runs."""
+        labels, left = self.finished(), []
+        stopped = filter(self._is_own, set(self._folder.glob("write_id=*")) - labels.keys())
+        for folder in sorted({*stopped, *self.unused_folders(keep)}):
+            if not self._is_own(version_of(folder)):
+                left.append(f"{self.root}/{folder}")
+                continue
+            if folder in labels:
+                self._folder.delete(_marker(folder, labels[folder] or None))
+            self._folder.delete(folder)
+        return left
+
+    def _used_versions(self) -> set[str]:
+        return set(map(version_of, self.current_folders()))
+
+    def _is_own(self, version: str) -> bool:
+        return f"{self.root}/{version}" in _own_versions
 
 
 class VersionedRows(Versions):
-    """Versions that hold rows, as Parquet unless a subclass says otherwise.
+    """Versions that hold rows in one or more folders, as Parquet unless a subclass says otherwise.
 
     Args:
         columns: DDL of the rows. With it, a table that was never written reads as empty.
+        plain_path: where the current rows are kept for readers that know nothing of versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: str | None = None,
+        *,
+        plain_path: str | None = None,
+    ):
         super().__init__(spark, root)
+        self.plain_path = plain_path and Folder(spark, plain_path).uri()
         self._columns = columns
+        self._known_contents: dict[str, dict] = {}
+
+    @classmethod
+    def named(cls, spark: SparkSession, folder: str | None, name: str, *settings, **options):
+        """The table with the plain path `name` in a folder, by default in a new scratch folder."""
+        folder = folder or scratch_folder(spark, name)
+        root, plain_path = f"{folder}/_versions/{name}", f"{folder}/{name}"
+        return cls(spark, root, *settings, plain_path=plain_path, **options)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         return self._read(self.current_folders())
 
+    def current_folders(self) -> list[str]:
+        """Of the finished folders that have the same name, the newest."""
+        return list({partition_of(folder): folder for folder in self._finished_folders()}.values())
+
+    def notes(self) -> dict[str, dict]:
+        """What the writer of each version that is still kept noted about it, oldest first."""
+        return {version: contents["notes"] for version, contents in self._contents().items()}
+
+    def unused_folders(self, keep: int = 0) -> list[str]:
+        """Also lists the superseded folders of versions that are still partly in use."""
+        superseded = self._folders_at_home().intersection(self._finished_folders())
+        superseded.difference_update(self.current_folders())
+        used = () if keep else self._used_versions()
+        return super().unused_folders(keep) + sorted(f for f in superseded if version_of(f) in used)
+
+    def show_current(self) -> None:
+        """Bring the plain path up to date. Every write ends with this, and it is safe to repeat."""
+        if self.plain_path is None:
+            return
+        current, at_home = set(self.current_folders()), self._folders_at_home()
+        outdated = {path: old for path, old in self._shown(at_home).items() if old not in current}
+        arriving = {self._plain_path_of(folder): folder for folder in current & at_home}
+        for path in outdated | arriving:
+            if path in outdated and self._folder.exists(path):
+                self._folder.rename(path, outdated[path])
+            if path in arriving:
+                self._folder.rename(arriving[path], path)
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders. A column that one of them lacks is null."""
+        """The rows of some folders, wherever they are. A column that one of them lacks is null."""
         if not folders:
             if self._columns is None:
-                raise NotStoredError(f"{self.root} holds no table")
+                raise NotStoredError(f"{self.plain_path or self.root} holds no table")
             return small_frame(self.spark, [], self._columns)
-        reader = self.spark.read.option("basePath", self.root)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self._load(reader, paths, self._schema_of(folders)).drop("write_id")
+        schema = self._schema_of(folders)
+        return union_all(
+            self._load(self.spark.read.option("basePath", base), paths, schema).drop("write_id")
+            for base, paths in self._places(folders).items()
+        )
+
+    def _places(self, folders: Sequence[str]) -> dict[str, list[str]]:
+        """Where the folders lie now, grouped by the root or the plain path that they lie under."""
+        at_home, places = self._folders_at_home(), defaultdict(list)
+        for folder in folders:
+            if folder in at_home or self.plain_path is None:
+                places[self.root].append(f"{self.root}/{folder}")
+            else:
+                places[self.plain_path].append(self._plain_path_of(folder))
+        return places
 
     def _schema_of(self, folders: Sequence[str]) -> StructType:
         fields = {}
         for version in sorted(set(map(version_of, folders))):
-            schema = json.loads(self._folder.read_text(f"{version}/{_SCHEMA_FILE}"))
-            fields |= {field.name: field for field in StructType.fromJson(schema)}
+            schema = StructType.fromJson(self._known_contents[version]["schema"])
+            fields |= {field.name: field for field in schema}
         return StructType(list(fields.values()))
 
     @contextmanager
-    def _writing(self, schema: StructType, label: Label = None) -> Iterator[str]:
-        # A partitioned write of no rows leaves no file from which to learn the schema.
+    def _writing(
+        self, schema: StructType, label: Label = None, notes: Mapping | None = None
+    ) -> Iterator[str]:
         with self.new_version(label) as version:
             yield version
-            self._folder.write_text(f"{version}/{_SCHEMA_FILE}", schema.json())
+            folders = self._folder.glob(f"{version}/[^_.]*")
+            # A partitioned write of no rows leaves no file from which to learn the schema.
+            contents = {"schema": schema.jsonValue(), "folders": folders, "notes": notes or {}}
+            self._folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(contents))
+        self.show_current()
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -122,16 +222,57 @@ class VersionedRows(Versions):
     def _load(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
         return reader.schema(schema).parquet(*paths)
 
+    def _contents(self) -> dict[str, dict]:
+        """What each finished version holds. That never changes, so it is read only once."""
+        present = set(self._folder.glob("write_id=*"))
+        versions = [version for version in self.finished() if version in present]
+        for version in set(versions) - self._known_contents.keys():
+            text = self._folder.read_text(f"{version}/{_CONTENTS_FILE}")
+            self._known_contents[version] = json.loads(text)
+        return {version: self._known_contents[version] for version in versions}
+
+    def _finished_folders(self) -> list[str]:
+        return [folder for contents in self._contents().values() for folder in contents["folders"]]
+
+    def _folders_at_home(self) -> set[str]:
+        return set(self._folder.glob("write_id=*/[^_.]*"))
+
+    def _shown(self, at_home: set[str]) -> dict[str, str]:
+        """For each plain path the newest folder that has left its version for there."""
+        moved = [folder for folder in self._finished_folders() if folder not in at_home]
+        return {self._plain_path_of(folder): folder for folder in moved} if self.plain_path else {}
+
+    def _plain_path_of(self, folder: str) -> str:
+        return self.plain_path
+
+    def _used_versions(self) -> set[str]:
+        current = self.current_folders()
+        lingering = [
+            folder
+            for path, folder in self._shown(self._folders_at_home()).items()
+            if folder not in current and self._folder.exists(path)
+        ]
+        return set(map(version_of, current + lingering))
+
 
 class StoredTable(VersionedRows):
     """A table that is replaced whole."""
 
     def replace(
-        self, rows: DataFrame, label: Label = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: Label = None,
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> None:
         """Replace the table by `rows`, which may be derived from it."""
-        with self._writing(rows.schema, label) as version:
-            self._save(rows.write.partitionBy(list(partition_by)), f"{self.root}/{version}")
+        with self._writing(rows.schema, label, notes) as version:
+            writer = rows.write.partitionBy(list(partition_by))
+            self._save(writer, f"{self.root}/{version}/{_WHOLE_TABLE}")
+
+    def read_version(self, version: str | None) -> DataFrame:
+        """The rows of one of the versions that `notes` lists, or of the table before any write."""
+        return self._read([f for f in self._finished_folders() if version_of(f) == version])
 
     def label(self) -> str:
         """The label of the last replacement, or empty text."""
@@ -141,6 +282,9 @@ class StoredTable(VersionedRows):
         """The run date that the table was last replaced from."""
         return date.fromisoformat(label) if (label := self.label()) else None
 
+    def _load(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
+        return super()._load(reader.option("basePath", paths[0]), paths, schema)
+
 
 class PartitionedTable(VersionedRows):
     """A table with a folder per value of one column, whose folders are replaced separately."""
@@ -151,23 +295,25 @@ class PartitionedTable(VersionedRows):
         root: str,
         columns: str | None = None,
         partition_by: str = "load_date",
+        *,
+        plain_path: str | None = None,
     ):
-        super().__init__(spark, root, columns)
+        super().__init__(spark, root, columns, plain_path=plain_path)
         self.partition_by = partition_by
 
-    def current_folders(self) -> list[str]:
-        """For each value its folder in the newest finished version that has one."""
-        return list({partition_of(folder): folder for folder in self._finished_folders()}.values())
-
     def read_partitions(self, values: Iterable[Partition]) -> DataFrame:
         """The rows of those of the values that the table holds. No other's files are listed."""
         return self._read(self._folders_of(values))
 
     def replace_partitions(
-        self, values: Iterable[Partition], rows: DataFrame, label: Label = None
+        self,
+        values: Iterable[Partition],
+        rows: DataFrame,
+        label: Label = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Replace every partition found in `rows` at once, and empty the other given ones."""
-        with self._writing(rows.schema, label) as version:
+        with self._writing(rows.schema, label, notes) as version:
             folders = {f"{version}/{self._partition_name(value)}" for value in values}
             if not 0 < len(folders) <= _MOST_FILES_PER_TASK:
                 # Every task would write a sliver of every partition. Rebalancing gathers a small
@@ -177,11 +323,6 @@ class PartitionedTable(VersionedRows):
             for folder in folders.difference(self._folder.glob(f"{version}/*=*")):
                 self._folder.make_folder(folder)
 
-    def _finished_folders(self) -> list[str]:
-        finished = self.finished()
-        folders = self._folder.glob(f"write_id=*/{self.partition_by}=*")
-        return [folder for folder in folders if version_of(folder) in finished]
-
     def _folders_of(self, values: Iterable[Partition]) -> list[str]:
         wanted = set(map(self._partition_name, values))
         return [folder for folder in self.current_folders() if partition_of(folder) in wanted]
@@ -189,6 +330,9 @@ class PartitionedTable(VersionedRows):
     def _partition_name(self, value: Partition) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
+    def _plain_path_of(self, folder: str) -> str:
+        return f"{super()._plain_path_of(folder)}/{partition_of(folder)}"
+
 
 class DatedTable(PartitionedTable):
     """A table partitioned by a date, which can also be read and written one date at a time."""
@@ -210,9 +354,15 @@ class DatedTable(PartitionedTable):
     def read_date(self, value: date | None) -> DataFrame:
         """One date's rows, without the date column."""
         if not (folders := self._folders_of([value])):
-            raise NotStoredError(f"{self.root} holds nothing for {value}")
+            raise NotStoredError(f"{self.plain_path or self.root} holds nothing for {value}")
         return self._read(folders).drop(self.partition_by)
 
+    def file_sizes(self, value: date | None) -> list[int]:
+        """The bytes of each data file of one date."""
+        places = self._places(self._folders_of([value])).values()
+        folders = [Folder(self.spark, path) for paths in places for path in paths]
+        return [size for folder in folders for size in folder.sizes("[^_.]*")]
+
     def replace_date(self, value: date | None, rows: DataFrame, label: Label = None) -> None:
         """Replace one date by `rows`, which lack the date column and may be empty."""
         schema = StructType([*rows.schema, StructField(self.partition_by, DateType())])
@@ -234,3 +384,7 @@ def date_of(folder: str) -> date | None:
     """The date whose rows a folder of a dated table holds."""
     name = folder.rpartition("=")[2]
     return None if name == _NULL_PARTITION else date.fromisoformat(name)
+
+
+def _marker(version: str, label: Label) -> str:
+    return f"{_MARKERS}/{version}" if label is None else f"{_MARKERS}/{version}.{label}"
