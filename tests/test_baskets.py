@@ -56,3 +56,10 @@ def test_a_basket_with_the_whole_catalogue_is_not_paired_out(spark):
     everything = spark.range(300_000).selectExpr("-1L AS basket", "id AS item")
     lines = as_lines(spark, [[1, 2], [1, 2, 3]]).union(everything)
     assert rows_of(Baskets.gather(lines).pairs(MIN_BASKETS).frequent) == [(1, 2, 3)]
+
+
+def test_only_the_lines_of_oversized_baskets_are_stored_one_by_one(spark):
+    huge = spark.range(50_000).selectExpr("-1L AS basket", "id AS item")
+    gathered = Baskets.gather(as_lines(spark, [[1, 2], [2, 3], list(range(600))]).union(huge))
+    assert spark.read.parquet(*gathered.loose.inputFiles()).count() == 50_600
+    assert rows_of(gathered.packed) == [(0, [1, 2]), (1, [2, 3])]

@@ -4,8 +4,15 @@ import re
 
 import pytest
 
+from tests.tables import march, tidy_tables, write_sources
 from tillhouse import quality, reports
 from tillhouse.jobs import JOBS
+from tillhouse.operators import baskets
+from tillhouse.reports.baskets import basket_lines
+from tillhouse.reports.sales import widen_lines
+from tillhouse.schema import DIMENSIONS
+from tillhouse.sources.scratch import materialize
+from tillhouse.star import Star
 
 
 @pytest.fixture
@@ -45,3 +52,41 @@ def test_all_keys_are_audited_with_one_scan_per_table_and_no_join(spark, small_s
 def test_a_filter_on_a_typed_column_does_not_parse_its_text_again(spark, small_shop, plan_of):
     plan = plan_of(reports.store_daily_trend(spark, small_shop))
     assert len(re.findall(r"try_cast\(.{0,120}? as date\)", plan)) == 1
+
+
+def test_large_dimensions_cost_one_probe_of_the_ids_and_no_second_scan(
+    spark_without_broadcasts, tmp_path, plan_of, monkeypatch
+):
+    spark, tables, probes = spark_without_broadcasts, tidy_tables(1), []
+    tables["shop_orders"] = [(n, 1, 1, 1, "1", "2024-02-01", march(1)) for n in range(20_000)]
+    star = Star(spark, write_sources(tmp_path, tables))
+    lines, dimensions = star.lines(), {table: star.dimension(table) for table in DIMENSIONS}
+    take = type(lines).take
+
+    def noting_take(rows, count):
+        probes.append(plan_of(rows))
+        return take(rows, count)
+
+    monkeypatch.setattr(type(lines), "take", noting_take)
+    plan = plan_of(widen_lines(lines, dimensions, star.lines(keep_copies=True)))
+    assert len(re.findall(r"ReadSchema: .*order_date", plan)) == 1 and "_salt" in plan
+    assert re.findall(r"ReadSchema: (.*client_id.*)", "".join(probes)) == [
+        "struct<product_id:bigint,client_id:bigint,store_id:bigint,load_date:date>"
+    ]
+
+
+def test_bundles_grow_from_arrays_without_listing_pairs(
+    spark_without_broadcasts, small_shop, plan_of, monkeypatch
+):
+    lines = basket_lines(Star(spark_without_broadcasts, small_shop).lines(keep_copies=True))
+    gathered, steps = baskets.Baskets.gather(lines), []
+    pairs = baskets.Pairs(materialize(gathered.pairs(5).frequent), None)
+
+    def noting_materialize(rows):
+        steps.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(baskets, "materialize", noting_materialize)
+    smaller = gathered.followers(pairs, "leader").packed
+    assert "array_intersect" in steps[-1] and "explode(partners" not in "".join(steps)
+    assert smaller.selectExpr("min(size(items))").first()[0] == 2

@@ -15,9 +15,10 @@ baskets. Nothing is capped or left out.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import computed_once, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.skew import per_key
@@ -26,6 +27,9 @@ from tillhouse.sources.scratch import materialize
 
 LARGEST_PACKED_BASKET = 500
 
+# A basket that a probe of this share meets less often has at most some ten thousand lines.
+_PROBE_SHARE, _HUGE_SIGHTINGS = 0.002, 10
+
 
 @dataclass(frozen=True)
 class Pairs:
@@ -33,11 +37,12 @@ class Pairs:
 
     Attributes:
         frequent: one row per pair that stands `together` in enough baskets.
-        meetings: one row per pair and `basket`; complete for every frequent pair.
+        loose_meetings: one row per pair and oversized `basket`, if there are any; complete for
+            every frequent pair.
     """
 
     frequent: DataFrame
-    meetings: DataFrame
+    loose_meetings: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class Baskets:
 
     Attributes:
         packed: one row with the sorted `items` for each basket of ordinary size.
-        loose: one row per `item` of the oversized baskets, with their `size`, if there are any.
+        loose: one row per `item` of the oversized baskets, with their rough `size`, if any.
     """
 
     context: Sequence[str]
@@ -61,16 +66,30 @@ class Baskets:
         context: Sequence[str] = (),
         largest_packed: int = LARGEST_PACKED_BASKET,
     ) -> "Baskets":
-        """Form baskets from rows of context, `basket` and `item`: none null, repeats allowed."""
-        key = [*context, "basket"]
-        sizes = lines.groupBy(*key).agg(F.count("*").alias("size"))
-        oversized = sizes.where(F.col("size") > largest_packed)
-        loose = None
-        if not oversized.isEmpty():
-            marked = materialize(lookup(lines.distinct(), materialize(oversized), key))
-            lines, loose = marked.where(F.isnull("size")), marked.where(F.isnotnull("size"))
-        packed = lines.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(context, materialize(packed), loose, largest_packed)
+        """Form baskets from rows of context, `basket` and `item`: none null, repeats allowed.
+
+        The lines are shuffled once. Only those of baskets that a sample shows to be too huge for
+        one row go another way; others that are oversized are unpacked again afterwards.
+        """
+        key, loose = [*context, "basket"], []
+        sightings = lines.select(*key).sample(_PROBE_SHARE, seed=0).groupBy(*key).count()
+        huge = sightings.where(F.col("count") >= _HUGE_SIGHTINGS)
+        if not huge.isEmpty():
+            size = (F.col("count") / _PROBE_SHARE).cast("bigint").alias("size")
+            huge = materialize(huge.select(*key, size))
+            loose.append(lookup(lines, huge, key, "inner").distinct())
+            lines = lookup(lines, huge, key, "left_anti")
+
+        size, largest = F.size("items"), Observation()
+        sets = lines.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        packed = materialize(sets.observe(largest, F.max(size).alias("size")))
+        if (largest.get.get("size") or 0) > largest_packed:
+            oversized = packed.where(size > largest_packed)
+            item = F.explode("items").alias("item")
+            loose.append(oversized.select(*key, size.alias("size"), item))
+            packed = packed.where(size <= largest_packed)
+        unpacked = materialize(union_all(loose)) if loose else None
+        return cls(context, packed, unpacked, largest_packed)
 
     def count(self) -> int:
         """The number of baskets."""
@@ -89,16 +108,18 @@ class Baskets:
         """Find the pairs that at least `min_baskets` baskets of one context hold."""
         stripes = self._packed_stripes()
         if self.loose is None:
-            return Pairs(self._count_pairs(stripes, min_baskets), _meetings(stripes))
+            return Pairs(self._count_pairs(stripes, min_baskets), None)
 
         # One place more than an item may withhold, to learn whether any has baskets left to offer.
         item, largest_first = [*self.context, "item"], [F.desc("size"), "basket"]
         ranked = materialize(first_rows(self.loose, item, largest_first, min_baskets))
         last_place = ranked.agg(F.max("place")).first()[0]
         withheld = ranked.where(F.col("place") < min_baskets)
+        meetings = []
         if last_place == min_baskets:
             offered = self.loose.join(withheld, [*self._key, "item"], "left_anti")
-            stripes = stripes.unionByName(self._loose_stripes(materialize(offered)))
+            loose_stripes = self._loose_stripes(materialize(offered))
+            stripes, meetings = stripes.unionByName(loose_stripes), [_meetings(loose_stripes)]
 
         candidates = materialize(self._count_pairs(stripes, min_baskets - last_place))
         recovered = materialize(self._meet_in_withheld(candidates, withheld, min_baskets))
@@ -108,7 +129,29 @@ class Baskets:
             .agg(F.sum("together").alias("together"))
             .where(F.col("together") >= min_baskets)
         )
-        return Pairs(frequent, _meetings(stripes).unionByName(recovered))
+        return Pairs(frequent, union_all([*meetings, recovered]))
+
+    def followers(self, pairs: Pairs, leader: str) -> "Baskets":
+        """For each basket and `leader` in it, a basket of the items that follow that leader.
+
+        Each frequent pair has one leader. Packed baskets stay arrays and are intersected with a
+        leader's followers, so no pair is ever listed, and what is too small for a pair is dropped.
+        """
+        led = materialize(_choose_leaders(pairs.frequent, self.context, leader))
+        follower = F.coalesce(F.nullif("item", leader), "other").alias("item")
+        context = [*self.context, leader]
+        # Followers have more partners than their leader, so m pairs allow under sqrt(2m) of them.
+        retinues = materialize(led.groupBy(*context).agg(F.collect_list(follower).alias("retinue")))
+        members = self.packed.where(F.size("items") > 2).withColumn(leader, F.explode("items"))
+        present = F.sort_array(F.array_intersect("retinue", "items")).alias("items")
+        narrowed = lookup(members, retinues, context, "inner").select(*context, "basket", present)
+        packed, loose = computed_once(narrowed, "items").where(F.size("items") > 1), None
+        if pairs.loose_meetings is not None:
+            met = lookup(pairs.loose_meetings, led, [*self.context, "item", "other"], "inner")
+            lines = materialize(met.select(*context, "basket", follower))
+            gathered = Baskets.gather(lines, context, self.largest_packed)
+            packed, loose = packed.unionByName(gathered.packed), gathered.loose
+        return Baskets(context, materialize(packed), loose, self.largest_packed)
 
     @property
     def _key(self) -> list[str]:
@@ -179,26 +222,21 @@ def frequent_sets(
     and its frequent partners in a basket form a new, smaller basket. Sets therefore only ever
     grow along combinations that are frequent themselves.
     """
-    context: list[str] = []
+    baskets = Baskets.gather(lines, largest_packed=largest_packed)
     for size in range(2, largest_set + 1):
-        pair = [*context, "item", "other"]
-        pairs = Baskets.gather(lines, context, largest_packed).pairs(min_baskets)
-        frequent = materialize(pairs.frequent)
-        yield frequent.select(F.sort_array(F.array(*pair)).alias("items"), "together")
+        pairs = baskets.pairs(min_baskets)
+        pairs = Pairs(materialize(pairs.frequent), pairs.loose_meetings)
+        items = F.sort_array(F.array(*baskets.context, "item", "other"))
+        yield pairs.frequent.select(items.alias("items"), "together")
         if size < largest_set:
-            led = lookup(pairs.meetings, _choose_leaders(frequent, context), pair, "inner")
-            follower = F.coalesce(F.nullif("item", "leader"), "other").alias("item")
-            context = [*context, f"leader_{size}"]
-            lines = materialize(
-                led.withColumn(context[-1], F.col("leader")).select(*context, "basket", follower)
-            )
+            baskets = baskets.followers(pairs, f"leader_{size}")
 
 
 def _meetings(stripes: DataFrame) -> DataFrame:
     return stripes.withColumn("other", F.explode("partners")).drop("partners")
 
 
-def _choose_leaders(pairs: DataFrame, context: Sequence[str]) -> DataFrame:
+def _choose_leaders(pairs: DataFrame, context: Sequence[str], name: str) -> DataFrame:
     """Let the item with fewer partners lead a pair, so that best sellers have few followers."""
     ends = pairs.select(*context, F.explode(F.array("item", "other")).alias("end"))
     partners = ends.groupBy(*context, "end").count()
@@ -206,4 +244,4 @@ def _choose_leaders(pairs: DataFrame, context: Sequence[str]) -> DataFrame:
         pairs = lookup(pairs, partners.toDF(*context, side, f"{side}_partners"), [*context, side])
     item_leads = F.col("item_partners") <= F.col("other_partners")
     leader = F.when(item_leads, F.col("item")).otherwise(F.col("other"))
-    return pairs.select(*context, "item", "other", leader.alias("leader"))
+    return pairs.select(*context, "item", "other", leader.alias(name))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schema
-from tillhouse.concurrency import for_each_table
+from tillhouse.concurrency import for_each_table, side_by_side
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import line_count, net_units, total
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
 from tillhouse.schema import CLIENTS, DIMENSIONS, ORDERS, PRODUCTS, STORES, Table
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import open_star
 
@@ -21,27 +21,37 @@ from tillhouse.star import open_star
 ABC_PERCENTAGES = {"A": 80, "B": 95}
 
 
-def widen_lines(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+def widen_lines(
+    lines: DataFrame, dimensions: Mapping[Table, DataFrame], raw_lines: DataFrame | None = None
+) -> DataFrame:
     """Add the names from all seven dimensions, which must have one row per key.
 
     The outer dimensions are folded into products, clients and stores first, so the fact is
-    joined three times and not eight.
+    joined three times and not eight. Each of the three is computed once, and stored.
+
+    Args:
+        raw_lines: the lines with their copies, whose ids are cheaper to search for frequent ones.
     """
     listed = {table: rows.select(*table.columns) for table, rows in dimensions.items()}
     areas = listed[schema.LOCATION_AREAS].withColumnRenamed("area_id", "location_area_id")
-    products = star_join(
-        listed[PRODUCTS],
-        {"aisle_id": listed[schema.AISLES], "department_id": listed[schema.DEPARTMENTS]},
-    ).select("product_id", "product_name", "aisle", "department")
-    clients = lookup(listed[CLIENTS], areas, "location_area_id").select(
-        F.col("id").alias("client_id"), "fullname", F.col("area").alias("client_area")
-    )
-    stores = star_join(
-        listed[STORES], {"store_type_id": listed[schema.STORE_TYPES], "location_area_id": areas}
-    ).select("store_id", F.col("type").alias("store_type"), F.col("area").alias("store_area"))
-    names = [name for rows in (products, clients, stores) for name in rows.columns[1:]]
-    wide = star_join(lines, {"client_id": clients, "product_id": products, "store_id": stores})
-    return wide.select(*lines.columns, *names)
+
+    def products() -> DataFrame:
+        parents = {"aisle_id": listed[schema.AISLES], "department_id": listed[schema.DEPARTMENTS]}
+        named = star_join(listed[PRODUCTS], parents)
+        return materialize(named.select("product_id", "product_name", "aisle", "department"))
+
+    def clients() -> DataFrame:
+        named = lookup(listed[CLIENTS], areas, "location_area_id").select("id", "fullname", "area")
+        return materialize(named.toDF("client_id", "fullname", "client_area"))
+
+    def stores() -> DataFrame:
+        parents = {"store_type_id": listed[schema.STORE_TYPES], "location_area_id": areas}
+        named = star_join(listed[STORES], parents).select("store_id", "type", "area")
+        return materialize(named.toDF("store_id", "store_type", "store_area"))
+
+    folded = side_by_side(lines.sparkSession, products, clients, stores)
+    wide = star_join(lines, {rows.columns[0]: rows for rows in folded}, raw_lines)
+    return wide.select(*lines.columns, *[name for rows in folded for name in rows.columns[1:]])
 
 
 def roll_up_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -163,8 +173,9 @@ def order_lines_wide(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     dimensions = for_each_table(spark, DIMENSIONS, star.dimension).results_or_raise()
-    stored = StoredTable(spark, target_dir or scratch_folder(spark, "order_lines_wide"))
-    stored.replace(widen_lines(star.lines(), dimensions), star.load_date(ORDERS))
+    stored = StoredTable.named(spark, target_dir, "order_lines_wide")
+    wide = widen_lines(star.lines(), dimensions, star.lines(keep_copies=True))
+    stored.replace(wide, star.load_date(ORDERS))
     return stored.read()
 
 

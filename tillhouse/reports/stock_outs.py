@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.functions.dates import Period, day, day_array
+from tillhouse.functions.dates import Period, day
 from tillhouse.functions.measures import net_units, total
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.frames import distinct_dates, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, star_join
+from tillhouse.operators.running import number_values, numbers_through
 from tillhouse.reports.baskets import MIN_PAIR_BASKETS, basket_lines, both_directions
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import Star, open_star
+from tillhouse.star import open_star
 
 BASE_PERIOD_DAYS = 28
 
@@ -63,11 +64,13 @@ def department_rates(stock_outs: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("date", "department_id")
         .agg(F.count("is_listed").alias("oos_products"))
     )
-    expected = (
+    calendar = number_values(counted, "date", "day_no")
+    grid = (
         catalogue.groupBy("department_id")
         .agg(F.count("*").alias("product_count"))
-        .withColumn("date", F.explode(day_array(distinct_dates(counted, "date"))))
+        .withColumn("day_no", numbers_through(F.lit(1), calendar.count()))
     )
+    expected = lookup(grid, calendar, "day_no").drop("day_no")
     return (
         union_all([expected, counted.where(F.col("oos_products") > 0)])
         .groupBy("date", "department_id")
@@ -166,7 +169,7 @@ def measure_substitution(
     )
 
 
-def oos_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+def oos_spells(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the daily out-of-stock reports into spells with start, end and length.
 
     Any day without a report ends a spell, also one on which the service was silent.
@@ -174,7 +177,7 @@ def oos_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns one row per `product_id` and `start_date`, with the inclusive `end_date`, `spell_days`,
     and the `days_since_previous` spell ended.
     """
-    return find_spells(Star(spark, source_dir).stock_outs())
+    return find_spells(open_star(spark, source_dir, warehouse_dir).stock_outs())
 
 
 def oos_rate_by_department(
