@@ -4,8 +4,8 @@ import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import failing, march, order_lines, stored_frame, write_sources
-from tillhouse import history
+from tests.tables import body, deliver, failing, march, order_lines, stored_frame, write_sources
+from tillhouse import history, reports
 from tillhouse.history.clients import LASTING_CLIENTS_COLUMNS, upsert_clients
 from tillhouse.history.merging import OutOfOrderError
 from tillhouse.history.orders import KEYED_ORDERS_COLUMNS, merge_orders
@@ -32,9 +32,54 @@ def test_a_later_run_continues_the_stored_table(spark, awkward_shop, tmp_path, j
     run(spark, write_sources(tmp_path / "earlier", earlier), target_dir)
     assert_matches_sql(run(spark, awkward_shop, target_dir), statement(job), awkward_shop)
 
-    versions = StoredTable(spark, target_dir).finished()
+    files = set(tmp_path.glob("target/**/*"))
     run(spark, awkward_shop, target_dir)
-    assert StoredTable(spark, target_dir).finished() == versions
+    assert files and set(tmp_path.glob("target/**/*")) == files
+
+
+@pytest.mark.parametrize(
+    "job, name, row",
+    [
+        ("orders_merge", "shop_orders", lambda key, day: (key, 1, 1, 1, str(day.day), None, day)),
+        ("clients_upsert", "shop_clients", lambda key, day: (key, f"as of {day}", 1, day)),
+        ("products_history", "shop_products", lambda key, day: (key, f"as of {day}", 1, 1, day)),
+        ("oos_history_merge", "oos_responses", lambda key, day: (key, day, body((key, march(1))))),
+    ],
+    ids=["orders", "clients", "products", "stock_outs"],
+)
+def test_late_and_grown_deliveries_give_what_a_fresh_build_does(spark, tmp_path, job, name, row):
+    for day, keys in [(1, [0, 1]), (3, [0, 3]), (2, [0, 2, 3]), (3, [4]), (1, [3])]:
+        inbox = deliver(tmp_path / "inbox", name, [row(key, march(day)) for key in keys])
+        stored = getattr(history, job)(spark, inbox, str(tmp_path / "target"))
+        assert_matches_sql(stored, statement(job), inbox)
+
+
+def test_old_dumps_may_leave_the_source_unless_a_replay_needs_them(spark, tmp_path):
+    def upsert(*days):
+        dumps = {"shop_clients": [(day, "Ann", 1, march(day)) for day in days]}
+        source_dir = write_sources(tmp_path / "-".join(map(str, days)), dumps)
+        return rows_of(history.clients_upsert(spark, source_dir, str(tmp_path)).select("id"))
+
+    upsert(1, 3)
+    assert upsert(4) == [(1,), (3,), (4,)]
+    with pytest.raises(OutOfOrderError, match="2024-03-03"):
+        upsert(2, 4)
+
+
+def test_a_change_feed_can_start_at_a_date(spark, awkward_shop):
+    since = DumpFolder(spark, awkward_shop).latest_date(ORDERS)
+    whole = rows_of(history.orders_change_feed(spark, awkward_shop))
+    recent = rows_of(history.orders_change_feed(spark, awkward_shop, since))
+    assert recent == [row for row in whole if row[0] == since] != whole
+
+
+def test_reports_take_stock_outs_from_the_history_and_the_rest_from_responses(spark, tmp_path):
+    responses = [(day, march(day), body((7, march(day)))) for day in (1, 2, 3)]
+    earlier = write_sources(tmp_path / "earlier", {"oos_responses": responses[:2]})
+    later = write_sources(tmp_path / "later", {"oos_responses": responses[2:]})
+    history.oos_history_merge(spark, earlier, str(tmp_path / "warehouse"))
+    spells = reports.oos_spells(spark, later, str(tmp_path / "warehouse"))
+    assert rows_of(spells) == [(7, march(1), march(3), 3, None)]
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,7 @@
 """Lasting, incrementally kept tables, made from sources that only ever send their present state.
 
-A job that stores a table keeps it in `target_dir` and continues from what it finds there. Without
-one it starts afresh in a scratch folder.
+A job that stores a table keeps it in a folder within `target_dir` and continues from what it finds
+there. Without one it starts afresh in a scratch folder.
 """
 
 from tillhouse.history.clients import clients_upsert
@@ -10,6 +10,7 @@ from tillhouse.history.orders import orders_change_feed, orders_merge
 from tillhouse.history.products import inferred_products, orders_product_as_of, products_history
 from tillhouse.history.stock_outs import oos_for_date, oos_history_merge
 from tillhouse.history.store_totals import store_day_refresh
+from tillhouse.history.surrogate_keys import star_surrogate_keys
 
 __all__ = [
     "clients_upsert",
@@ -21,5 +22,6 @@ __all__ = [
     "orders_merge",
     "orders_product_as_of",
     "products_history",
+    "star_surrogate_keys",
     "store_day_refresh",
 ]

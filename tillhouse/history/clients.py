@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
-from tillhouse.history.merging import check_order, pending_dates
+from tillhouse.history.merging import CatchUp, State, check_order
 from tillhouse.operators.cleaning import conform
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.schema import CLIENTS
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 
 LASTING_CLIENTS_COLUMNS = (
@@ -20,7 +19,7 @@ LASTING_CLIENTS_COLUMNS = (
 )
 
 
-def upsert_clients(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
+def upsert_clients(stored: State, dump: DataFrame, load_date: date) -> None:
     """Take in one raw dump; clients that it lacks stay, as inactive. Safe to repeat."""
     check_order(stored, load_date)
     today = day(load_date)
@@ -45,14 +44,15 @@ def clients_upsert(
 ) -> DataFrame:
     """Upsert every new client dump into a dimension that keeps each client's newest values.
 
-    Each dump is committed on its own, so a stopped run goes on where it was.
+    Each dump is committed on its own, so a stopped run goes on where it was. A dump that arrives
+    late or grows is replayed in its place.
 
     Returns one row per `id` ever seen: its last values, `first_seen`, `last_seen`, the
     `change_count` of its values, and `is_active` if the latest dump holds it.
     """
     source = DumpFolder(spark, source_dir)
-    target_dir = target_dir or scratch_folder(spark, "lasting_clients")
-    stored = StoredTable(spark, target_dir, LASTING_CLIENTS_COLUMNS)
-    for load_date in pending_dates(stored, source.load_dates(CLIENTS)):
-        upsert_clients(stored, source.dump(CLIENTS, load_date).rows, load_date)
+    stored = StoredTable.named(spark, target_dir, "lasting_clients", LASTING_CLIENTS_COLUMNS)
+    state = CatchUp(stored, source.deliveries(CLIENTS))
+    for load_date in state.pending:
+        upsert_clients(state, source.dump(CLIENTS, load_date).rows, load_date)
     return stored.read()

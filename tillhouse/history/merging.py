@@ -1,8 +1,12 @@
 """What the jobs share that fold one dump after another into a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
+from typing import Protocol
 
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import StoredTable
 
 
@@ -10,13 +14,68 @@ class OutOfOrderError(ValueError):
     """A dump is older than the state it was to be merged into."""
 
 
-def pending_dates(stored: StoredTable, load_dates: Sequence[date]) -> list[date]:
-    """The dates that a table has not taken in yet, oldest first."""
-    reached = stored.load_date()
-    return sorted(found for found in load_dates if reached is None or found > reached)
+class State(Protocol):
+    """A table as of some run date, such as a `StoredTable` or a `CatchUp` of one."""
+
+    def load_date(self) -> date | None:
+        """The last run date that was taken in."""
+
+    def read(self) -> DataFrame:
+        """The rows as of that date."""
+
+    def replace(self, rows: DataFrame, load_date: date) -> None:
+        """Move on to the rows as of another date."""
+
+
+class CatchUp:
+    """The way from what a stored table has taken in to all that its source has delivered.
+
+    Every version of the table notes the dumps that it was made from, with their row counts. If a
+    dump arrives late or has changed in size, the work starts over from the newest version before
+    it. Readers keep seeing the present rows until the replay has come as far as they are.
+
+    Attributes:
+        pending: the dates to take in, oldest first.
+    """
+
+    def __init__(self, stored: StoredTable, deliveries: Mapping[date, int]):
+        self._stored, self._shown_date = stored, stored.load_date()
+        self._delivered = {str(day): rows for day, rows in deliveries.items()}
+        ledgers = stored.notes()
+        version = max(filter(lambda name: self._agrees_with(ledgers[name]), ledgers), default=None)
+        self._taken, self._rows = ledgers.get(version, {}), stored.read_version(version)
+        self.pending = sorted(day for day in deliveries if str(day) not in self._taken)
+        needed = next(reversed(ledgers.values()), {}).keys() - self._taken.keys()
+        if gone := sorted(needed - self._delivered.keys()):
+            raise OutOfOrderError(
+                f"a late dump calls for a replay of {', '.join(gone)}, which the source now lacks"
+            )
+
+    def load_date(self) -> date | None:
+        """The last run date that was taken in."""
+        return max(map(date.fromisoformat, self._taken), default=None)
+
+    def read(self) -> DataFrame:
+        """The rows as of that date."""
+        return self._rows
+
+    def replace(self, rows: DataFrame, load_date: date) -> None:
+        """Move on to rows that have taken in all deliveries up to a date."""
+        self._taken = self._taken | self._delivered_through(str(load_date))
+        if self._shown_date and load_date < self._shown_date:
+            self._rows = materialize(rows)
+        else:
+            self._stored.replace(rows, load_date, notes=self._taken)
+            self._rows = self._stored.read()
+
+    def _agrees_with(self, ledger: Mapping[str, int]) -> bool:
+        return bool(ledger) and self._delivered_through(max(ledger)).items() <= ledger.items()
+
+    def _delivered_through(self, last: str) -> dict[str, int]:
+        return {day: rows for day, rows in self._delivered.items() if day <= last}
 
 
-def check_order(stored: StoredTable, load_date: date) -> None:
+def check_order(state: State, load_date: date) -> None:
     """Raise if merging this date would turn the table's state back."""
-    if (reached := stored.load_date()) and load_date < reached:
-        raise OutOfOrderError(f"{stored.root} is at {reached}, which is after {load_date}")
+    if (reached := state.load_date()) and load_date < reached:
+        raise OutOfOrderError(f"the table is at {reached}, which is after {load_date}")

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
-from tillhouse.history.merging import check_order, pending_dates
+from tillhouse.history.merging import CatchUp, State, check_order
 from tillhouse.operators.changes import compare_with_previous
 from tillhouse.operators.cleaning import clean, conform, typed
 from tillhouse.operators.skew import per_key
 from tillhouse.schema import ORDERS
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 
 KEYED_ORDERS_COLUMNS = (
@@ -54,7 +53,7 @@ def derive_changes(dumps: DataFrame, load_dates: Sequence[date]) -> DataFrame:
     )
 
 
-def merge_orders(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
+def merge_orders(stored: State, dump: DataFrame, load_date: date) -> None:
     """Bring the keyed fact to the state of one raw dump. Doing so twice changes nothing.
 
     Cleaning, summing and joining all share one shuffle of the dump.
@@ -76,10 +75,13 @@ def merge_orders(stored: StoredTable, dump: DataFrame, load_date: date) -> None:
     stored.replace(merged, load_date)
 
 
-def orders_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_change_feed(
+    spark: SparkSession, source_dir: str, since: date | None = None
+) -> DataFrame:
     """Turn the full daily order dumps into a feed of inserts, updates and deletes.
 
-    Systems downstream can apply the feed instead of reloading the whole table.
+    Systems downstream can apply the feed instead of reloading the whole table. With `since` the
+    feed starts at that run date, and of the dumps before it only the last is read.
 
     Returns one row per `load_date` and line that differs from the dump before: `change_type`,
     `old_units`, `new_units`, and the line's client, store and date, for a delete its last ones.
@@ -87,6 +89,9 @@ def orders_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     source = DumpFolder(spark, source_dir)
     load_dates = source.load_dates(ORDERS)
     dumps = source.all_dumps(ORDERS).where(F.isnotnull("order_id"))
+    if earlier := [found for found in load_dates if since and found < since]:
+        load_dates = load_dates[len(earlier) - 1 :]
+        dumps = dumps.where(F.col("load_date") >= day(earlier[-1]))
     return per_key(dumps, ["order_id"], lambda rows: derive_changes(rows, load_dates))
 
 
@@ -94,16 +99,17 @@ def orders_merge(spark: SparkSession, source_dir: str, target_dir: str | None =
     """Merge every new order dump into a keyed fact that knows when each line last changed.
 
     Late lines are inserted, corrected ones updated and vanished ones deleted. Each dump is
-    committed on its own, so a stopped run goes on where it was.
+    committed on its own, so a stopped run goes on where it was. A dump that arrives late or grows
+    is replayed in its place.
 
     Returns one row per `order_id` and `product_id` with its state, `inserted_on` and `updated_on`.
     A line that vanished and came back counts as inserted anew.
     """
     source = DumpFolder(spark, source_dir)
-    target_dir = target_dir or scratch_folder(spark, "keyed_orders")
-    stored = StoredTable(spark, target_dir, KEYED_ORDERS_COLUMNS)
-    for load_date in pending_dates(stored, source.load_dates(ORDERS)):
-        merge_orders(stored, source.dump(ORDERS, load_date).rows, load_date)
+    stored = StoredTable.named(spark, target_dir, "keyed_orders", KEYED_ORDERS_COLUMNS)
+    state = CatchUp(stored, source.deliveries(ORDERS))
+    for load_date in state.pending:
+        merge_orders(state, source.dump(ORDERS, load_date).rows, load_date)
     return stored.read()
 
 

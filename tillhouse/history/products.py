@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day, translate_day
-from tillhouse.history.merging import pending_dates
+from tillhouse.history.merging import CatchUp, State
 from tillhouse.operators.cleaning import conform
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import newest_row_per_key, one_row_per_key
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.dumps import DumpFolder
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.star import Star
 
@@ -60,11 +59,10 @@ def product_versions(
     )
 
 
-def extend_history(
-    stored: StoredTable, dated_products: DataFrame, load_dates: Sequence[date]
-) -> None:
-    """Continue the stored history with those of the dumps that it has not seen yet."""
-    if pending := pending_dates(stored, load_dates):
+def extend_history(stored: State, dated_products: DataFrame, load_dates: Sequence[date]) -> None:
+    """Continue the stored history with those of the dumps that lie after it."""
+    reached = stored.load_date()
+    if pending := sorted(found for found in load_dates if reached is None or found > reached):
         fresh = dated_products.where(F.col("load_date").between(pending[0], pending[-1]))
         stored.replace(product_versions(fresh, pending, stored.read()), pending[-1])
 
@@ -114,17 +112,17 @@ def products_history(
 ) -> DataFrame:
     """Keep every version of each product with its dates of validity.
 
-    Any backlog is caught up in one pass; the latest dump then extends the stored history.
+    Any backlog is caught up in one pass; the latest dump then extends the stored history. A dump
+    that arrives late or grows is replayed in its place.
 
     Returns one row per `product_id` and `version_no` with its values, `valid_from`, and the
     exclusive `valid_to`, which is null for a current version.
     """
     source = DumpFolder(spark, source_dir)
-    target_dir = target_dir or scratch_folder(spark, "product_history")
-    stored = StoredTable(spark, target_dir, PRODUCT_HISTORY_COLUMNS)
-    dated_products, load_dates = _dated_products(source), source.load_dates(PRODUCTS)
-    extend_history(stored, dated_products, load_dates[:-1])
-    extend_history(stored, dated_products, load_dates)
+    stored = StoredTable.named(spark, target_dir, "product_history", PRODUCT_HISTORY_COLUMNS)
+    state = CatchUp(stored, source.deliveries(PRODUCTS))
+    for load_dates in (state.pending[:-1], state.pending[-1:]):
+        extend_history(state, _dated_products(source), load_dates)
     return stored.read()
 
 
@@ -156,7 +154,7 @@ def inferred_products(
     star = Star(spark, source_dir)
     latest_date = star.dumps.latest_date(PRODUCTS)
     facts = [star.lines(keep_copies=True), star.table(OOS)]
-    stored = StoredTable(spark, target_dir or scratch_folder(spark, "complete_products"))
+    stored = StoredTable.named(spark, target_dir, "complete_products")
     stored.replace(complete_products(_dated_products(star.dumps), latest_date, facts), latest_date)
     return stored.read()
 

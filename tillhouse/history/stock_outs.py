@@ -5,51 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day, month_start
-from tillhouse.operators.frames import distinct_dates
+from tillhouse.functions.dates import day
 from tillhouse.schema import OOS
-from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import DatedTable
+from tillhouse.sources.stock_outs import StockOutHistory
 from tillhouse.star import Star
 
-_HISTORY_COLUMNS = (
-    "product_id bigint, date date, first_load_date date, last_load_date date, month date"
-)
-
-
-class StockOutHistory:
-    """Each product and date with the first and last load that reported it, stored by month."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.stored = DatedTable(spark, root, _HISTORY_COLUMNS, partition_by="month")
-
-    def read(self) -> DataFrame:
-        """The whole history."""
-        return self.stored.read().drop("month")
-
-    def merged_through(self) -> date:
-        """The load up to which all loads have been merged."""
-        labels = filter(None, self.stored.finished().values())
-        return max(map(date.fromisoformat, labels), default=date.min)
-
-    def merge(self, reports: DataFrame, through: date | None = None) -> None:
-        """Take in typed reports of any loads, rewriting only the months that they speak of.
-
-        Only minima and maxima are kept, so loads may come in any order and more than once.
-
-        Args:
-            through: the load up to which the history is complete with these reports.
-        """
-        load_date = F.col("load_date")
-        dated = reports.withColumns({"first_load_date": load_date, "last_load_date": load_date})
-        if not self.stored.finished():
-            self.stored.replace_partitions([], _condense(dated), through)
-            return
-        incoming = materialize(_condense(dated))
-        months = distinct_dates(incoming, "month")
-        known = self.stored.read_partitions(months)
-        self.stored.replace_partitions(months, _condense(known.unionByName(incoming)), through)
-
 
 def stock_outs_on(reports: DataFrame, asked_date: date | None) -> DataFrame:
     """The products reported for one date, with the load that first said so."""
@@ -66,18 +26,18 @@ def oos_history_merge(
 ) -> DataFrame:
     """Merge the out-of-stock loads into a lasting history: any backlog, then the latest load.
 
-    Nothing is ever deleted, and late records and unknown products are kept.
+    Nothing is ever deleted, and late records and unknown products are kept. A load that arrives
+    late, or gains responses, is merged by the next run. With a warehouse's folder as `target_dir`,
+    the reports on that warehouse read the history instead of parsing all responses again.
 
     Returns one row per `product_id` and `date` with the `first_load_date` and `last_load_date` that
     reported it.
     """
     star = Star(spark, source_dir)
-    history = StockOutHistory(spark, target_dir or scratch_folder(spark, "stock_out_history"))
-    reached = history.merged_through()
-    pending = [found for found in star.dumps.load_dates(OOS) if found > reached]
+    history, deliveries = StockOutHistory(spark, target_dir), star.dumps.deliveries(OOS)
+    pending = history.pending(deliveries)
     for loads in filter(None, (pending[:-1], pending[-1:])):
-        in_loads = F.col("load_date").between(loads[0], loads[-1])
-        history.merge(star.stock_out_reports().where(in_loads), through=loads[-1])
+        history.merge(star.reports_of_loads(loads), {load: deliveries[load] for load in loads})
     return history.read()
 
 
@@ -93,11 +53,3 @@ def oos_for_date(spark: SparkSession, source_dir: str, asked_date: date | None =
     if asked_date is None and (latest := star.dumps.latest_date(OOS)):
         asked_date = latest - timedelta(days=7)
     return stock_outs_on(star.stock_out_reports(), asked_date)
-
-
-def _condense(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("product_id", "date").agg(
-        F.min("first_load_date").alias("first_load_date"),
-        F.max("last_load_date").alias("last_load_date"),
-        month_start("date").alias("month"),
-    )

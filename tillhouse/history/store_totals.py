@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of, month_start
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.operators.frames import distinct_dates
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import ORDERS
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DatedTable
 from tillhouse.star import Star, warehouse_rows
 
@@ -17,8 +18,8 @@ _TOTALS_COLUMNS = "store_id bigint, order_date date, line_count bigint, units bi
 class StoreDayTotals:
     """Lines and net units per store and order date, stored by month. Nulls form groups."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.stored = DatedTable(spark, root, _TOTALS_COLUMNS, partition_by="month")
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.stored = DatedTable.named(spark, folder, "store_day_totals", _TOTALS_COLUMNS, "month")
 
     def read(self) -> DataFrame:
         """The totals as they are stored."""
@@ -47,9 +48,12 @@ class StoreDayTotals:
             .select("group.*", "new.*", outcome.alias("outcome"))
             .withColumn("month", month_start("order_date"))
         )
-        if months := distinct_dates(compared.where(F.col("outcome") != "kept"), "month"):
-            remaining = compared.where(is_one_of("month", months) & (F.col("outcome") != "deleted"))
-            self.stored.replace_partitions(months, remaining.drop("outcome"))
+        keyed = compared.withColumn("folder", F.struct("month"))
+        changed = keyed.where(F.col("outcome") != "kept")
+        if months := distinct_dates(changed, "month"):
+            remaining = keyed.where(F.col("outcome") != "deleted")
+            due = lookup(remaining, changed.select("folder").distinct(), "folder", "left_semi")
+            self.stored.replace_partitions(months, due.drop("folder", "outcome"))
         return compared.drop("month")
 
 
@@ -65,7 +69,7 @@ def store_day_refresh(
     afterwards, and its `outcome`: `inserted`, `updated`, `deleted` or `kept`.
     """
     star = Star(spark, source_dir)
-    totals = StoreDayTotals(spark, target_dir or scratch_folder(spark, "store_day_totals"))
+    totals = StoreDayTotals(spark, target_dir)
     if not totals.stored.finished():
         totals.refresh(warehouse_rows(star.dumps.earliest_dump(ORDERS).rows, ORDERS))
     return totals.refresh(star.lines())

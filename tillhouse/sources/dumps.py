@@ -60,6 +60,13 @@ class DumpFolder:
             self._load_dates[table] = named or distinct_dates(self.all_dumps(table), "load_date")
         return self._load_dates[table]
 
+    def deliveries(self, table: Table) -> dict[date, int]:
+        """The number of rows of each run date, which shows when a late part has been added."""
+        counts = dict(sorted(self.all_dumps(table).groupBy("load_date").count().collect()))
+        counts = dict.fromkeys(self._partitions(table), 0) | counts
+        self._load_dates[table] = sorted(counts)
+        return counts
+
     def earliest_date(self, table: Table) -> date | None:
         """The first date on which the source delivered."""
         return min(self.load_dates(table), default=None)

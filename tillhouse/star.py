@@ -10,8 +10,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import for_each_table
+from tillhouse.functions.dates import is_one_of
 from tillhouse.operators.cleaning import clean_and_cluster, conform, typed
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.keys import one_row_per_key
@@ -20,6 +22,7 @@ from tillhouse.operators.skew import per_key
 from tillhouse.schema import OOS, ORDERS, Table
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.layers import FileWarehouse
+from tillhouse.sources.stock_outs import StockOutHistory
 
 Work = Callable[[DataFrame], DataFrame]
 
@@ -79,9 +82,14 @@ class Star:
         return per_key(self.dumps.dump(ORDERS).rows, ids, clean_and_work)
 
     def stock_out_reports(self) -> DataFrame:
-        """The readable out-of-stock records of all days, with the load that brought each."""
+        """The readable out-of-stock records of all days, each at least with its first load."""
         return stock_out_reports(self.dumps.all_dumps(OOS))
 
+    def reports_of_loads(self, load_dates: Sequence[date]) -> DataFrame:
+        """The readable out-of-stock records that some loads brought."""
+        responses = self.dumps.all_dumps(OOS)
+        return stock_out_reports(responses.where(is_one_of("load_date", load_dates)))
+
     def stock_outs(self) -> DataFrame:
         """Every product and date that was ever reported out of stock, once."""
         return self.stock_out_reports().select("product_id", "date").distinct()
@@ -90,7 +98,8 @@ class Star:
 class LoadedStar(Star):
     """The star as a Parquet warehouse holds it.
 
-    Past stock-outs still come from the responses, as the warehouse keeps one day of them only.
+    Its fact keeps one day of stock-outs only. Past ones come from the stock-out history in the
+    warehouse's folder as far as there is one, and from the responses for the rest.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str):
@@ -113,6 +122,15 @@ class LoadedStar(Star):
         """`work(lines)` for work that never combines lines with different values of `ids`."""
         return per_key(self.lines(), ids, work)
 
+    def stock_out_reports(self) -> DataFrame:
+        """The readable out-of-stock records of all days, each at least with its first load."""
+        history = StockOutHistory(self.dumps.spark, self._warehouse.root)
+        if not history.stored.finished():
+            return super().stock_out_reports()
+        merged = history.read().select(F.col("first_load_date").alias("load_date"), *OOS.columns)
+        pending = history.pending(self.dumps.deliveries(OOS))
+        return merged.unionByName(self.reports_of_loads(pending))
+
 
 def open_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Star:
     """The star of a loaded warehouse if one is named, or else that of the latest dumps."""
