@@ -14,6 +14,7 @@ from tillhouse.plain_sql import statement
 from tillhouse.schema import ORDERS
 from tillhouse.sources.files import Folder
 from tillhouse.streaming import running
+from tillhouse.streaming.batch_table import BatchTable
 from tillhouse.streaming.products import IDS_PER_RUN
 from tillhouse.streaming.stock_outs import StockOutSink
 
@@ -67,6 +68,28 @@ def test_shuffled_and_interrupted_batches_give_the_same_result(spark, awkward_sh
     assert_matches_sql(run(), statement(job), awkward_shop)
 
 
+def test_far_off_copies_shuffle_only_themselves_and_old_batches_are_merged(spark, tmp_path):
+    table = BatchTable.named(spark, str(tmp_path), "rows", "id bigint, day date", "day", "id")
+    stored_rows_shuffled = 0
+    for batch in range(20):
+        copies = spark.range(0, 1000 * batch, 500, numPartitions=1)
+        ids = spark.range(1000 * batch, 1000 * batch + 1000, numPartitions=1).union(copies)
+        rows = ids.selectExpr("id", "DATE '2024-03-01' AS day")
+        stored_rows_shuffled += table.possible_copies(rows).count()
+        table.append_unseen(rows, batch)
+    assert stored_rows_shuffled == sum(2 * batch for batch in range(20))
+    assert len(table.current_folders()) == len(table.finished()) == 1 + 4
+    for stored in (table.read(), spark.read.parquet(f"{tmp_path}/rows")):
+        assert sorted(row.id for row in stored.collect()) == list(range(20_000))
+
+
+def test_copies_are_also_found_when_nothing_may_be_broadcast(spark_without_broadcasts, tmp_path):
+    for _ in range(2):
+        deliver(tmp_path, "shop_orders", tidy_tables(2)["shop_orders"])
+    lines = streaming.stream_orders_to_silver(spark_without_broadcasts, str(tmp_path), None, 1)
+    assert rows_of(lines) == tidy_tables(2)["shop_orders"]
+
+
 def test_a_late_report_that_closes_a_gap_raises_its_alerts(spark, tmp_path):
     numbers = itertools.count()
 

@@ -1,14 +1,20 @@
 """A table that a stream appends to exactly once per batch."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_start
-from tillhouse.sources.tables import PartitionedTable, date_of, version_of
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.sources.tables import PartitionedTable, date_of, partition_of, version_of
+
+# So many folders of one date and tier are merged into one folder of the next tier.
+FOLDERS_PER_MERGE = 4
 
 
 class BatchTable(PartitionedTable):
@@ -16,7 +22,11 @@ class BatchTable(PartitionedTable):
 
     No row may be dropped for being late, so no watermark could ever clear Spark's state store,
     and `dropDuplicates` would keep a second copy of the whole result on the executors. Each batch
-    is instead checked against the stored rows of the dates and the range of ids that it touches.
+    is instead checked against the stored rows of its dates. Those are filtered where they lie, by
+    the hashes of the batch's rows, so that only real copies are shuffled along with it.
+
+    Earlier batches are merged tier by tier. A date thus has logarithmically many folders, a row
+    is rewritten logarithmically often, and a date that gets no more rows is left alone.
 
     Args:
         partition_by: a date column that splits each batch into folders.
@@ -24,59 +34,110 @@ class BatchTable(PartitionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, columns: str, partition_by: str, id_column: str
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: str,
+        partition_by: str,
+        id_column: str,
+        *,
+        plain_path: str | None = None,
     ):
-        super().__init__(spark, root, columns, partition_by)
+        super().__init__(spark, root, columns, partition_by, plain_path=plain_path)
         self.id_column = id_column
 
     def current_folders(self) -> list[str]:
-        """The folders of all finished batches."""
-        return self._finished_folders()
+        """The folders of all finished batches and merges, but for those merged since."""
+        merged = {folder for notes in self.notes().values() for folder in notes["replaces"]}
+        return [folder for folder in self._finished_folders() if folder not in merged]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already."""
         if not self._has(batch_id):
-            with self.new_version(batch_id) as version:
-                self._save(rows.write.partitionBy(self.partition_by), f"{self.root}/{version}")
+            self._merge_earlier_batches()
+            self._write(rows, batch_id)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append one copy of each row that no earlier batch had; nulls are equal."""
         if not self._has(batch_id):
-            self.append(self._unseen(rows) if self.finished() else rows.distinct(), batch_id)
+            self._merge_earlier_batches()
+            self._write(self._unseen(rows) if self.finished() else rows.distinct(), batch_id)
 
     def batch_dates(self, batch_id: int) -> list[date | None]:
-        """The dates to which one batch added rows."""
+        """The dates to which the latest batch added rows."""
         return [date_of(folder) for folder in self._batch_folders(batch_id)]
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
+        """The rows that the latest batch added."""
         return self._read(self._batch_folders(batch_id))
 
     def read_other_batches(self, batch_id: int, dates: Iterable[date | None]) -> DataFrame:
-        """The rows that all batches but one added to the given dates."""
+        """The rows that all batches but the latest added to the given dates."""
         own = set(self._batch_folders(batch_id))
         return self._read([folder for folder in self._folders_of(dates) if folder not in own])
 
-    def _schema_of(self, folders: Sequence[str]) -> StructType:
-        # All batches have the declared columns, so thousands of them need not be asked.
-        return StructType.fromDDL(self._columns)
+    def possible_copies(self, rows: DataFrame) -> DataFrame:
+        """Stored rows, among them every one that equals one of `rows`.
+
+        Only rows whose id lies in the stored range can have a copy. If their hashes are too many
+        to broadcast, all stored rows in the range of the batch are returned.
+        """
+        key, notes = F.col(self.id_column), self.notes()
+        is_suspect = self._is_between([end for found in notes.values() for end in found["ids"]])
+        suspects = rows.where(is_suspect)
+        ranges = suspects.groupBy(self.partition_by).agg(F.count("*"), F.min(key), F.max(key))
+        found = ranges.collect()
+        ends = [end for _, _, *both in found for end in both]
+        stored = self.read_partitions(row[0] for row in found).where(self._is_between(ends))
+        hashes = suspects.select(F.xxhash64(*rows.columns).alias("row_hash"))
+        if not fits_broadcast(hashes, most_rows=sum(row[1] for row in found)):
+            return stored
+        is_copy = F.xxhash64(*rows.columns) == F.col("row_hash")
+        return stored.join(F.broadcast(hashes), is_copy, "left_semi")
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        key = F.col(self.id_column)
-        ranges = rows.groupBy(self.partition_by).agg(F.min(key), F.max(key)).collect()
-        ends = [end for _, *both in ranges for end in both if end is not None]
-        is_in_range = key.isNull() | key.between(min(ends, default=0), max(ends, default=0))
-        seen = self.read_partitions(found for found, _, _ in ranges).where(is_in_range)
+        # Hashes agree only between equal types.
+        rows = rows.to(StructType.fromDDL(self._columns))
         # An aggregation rather than an anti-join, so that copies are combined before they move.
         return (
             rows.withColumn("is_seen", F.lit(False))
-            .unionByName(seen.withColumn("is_seen", F.lit(True)))
+            .unionByName(self.possible_copies(rows).withColumn("is_seen", F.lit(True)))
             .groupBy(*rows.columns)
             .agg(F.bool_or("is_seen").alias("is_seen"))
             .where(~F.col("is_seen"))
             .drop("is_seen")
         )
 
+    def _merge_earlier_batches(self) -> None:
+        for tier in count():
+            notes, current = self.notes(), self.current_folders()
+            folders = [folder for folder in current if notes[version_of(folder)]["tier"] == tier]
+            sizes = Counter(map(partition_of, folders))
+            due = [folder for folder in folders if sizes[partition_of(folder)] >= FOLDERS_PER_MERGE]
+            if not due:
+                return
+            # A merge also names what earlier merges replaced, since those may be deleted first.
+            replaces = [f for f in self._finished_folders() if f in due or f not in current]
+            self._write(self._read(due), None, tier + 1, replaces)
+            self.discard_unused()
+
+    def _write(
+        self, rows: DataFrame, batch_id: int | None, tier: int = 0, replaces: Sequence[str] = ()
+    ) -> None:
+        ids, notes = Observation(), {"tier": tier, "replaces": list(replaces)}
+        rows = rows.observe(ids, F.min(self.id_column), F.max(self.id_column))
+        with self._writing(StructType.fromDDL(self._columns), batch_id, notes) as version:
+            self._save(rows.write.partitionBy(self.partition_by), f"{self.root}/{version}")
+            notes["ids"] = list(ids.get.values())
+
+    def _is_between(self, ends: Sequence[int | None]) -> Column:
+        """Whether the id is null or lies between the least and the greatest of some ids."""
+        key, known = F.col(self.id_column), [end for end in ends if end is not None]
+        return key.isNull() | key.between(min(known, default=0), max(known, default=0))
+
+    def _plain_path_of(self, folder: str) -> str:
+        return f"{super()._plain_path_of(folder)}/{version_of(folder)}"
+
     def _has(self, batch_id: int) -> bool:
         return str(batch_id) in self.finished().values()
 
@@ -85,9 +146,12 @@ class BatchTable(PartitionedTable):
         return [folder for folder in self.current_folders() if version_of(folder) in versions]
 
 
-def monthly_table(spark: SparkSession, root: str, id_column: str, others: str) -> BatchTable:
+def monthly_table(
+    spark: SparkSession, folder: str, name: str, id_column: str, others: str
+) -> BatchTable:
     """A table of an id, the columns in the DDL `others`, and the `month` that `with_month` adds."""
-    return BatchTable(spark, root, f"{id_column} bigint, {others}, month date", "month", id_column)
+    columns = f"{id_column} bigint, {others}, month date"
+    return BatchTable.named(spark, folder, name, columns, "month", id_column)
 
 
 def with_month(rows: DataFrame, date_column: str) -> DataFrame:

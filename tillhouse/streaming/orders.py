@@ -29,8 +29,8 @@ class OrderSnapshotSink:
     """Adds each batch's new clean rows to the snapshots of their run dates."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.snapshots = BatchTable(
-            spark, f"{root}/orders", raw_columns(ORDERS), "load_date", "order_id"
+        self.snapshots = BatchTable.named(
+            spark, root, "orders", raw_columns(ORDERS), "load_date", "order_id"
         )
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,7 @@ class WeeklyTotalsSink:
     """Adds each batch's new lines to stored totals per run date, week and store area."""
 
     def __init__(self, spark: SparkSession, root: str, stores: DataFrame):
-        self.totals = StoredTable(spark, f"{root}/totals", _TOTALS_COLUMNS)
+        self.totals = StoredTable.named(spark, root, "totals", _TOTALS_COLUMNS)
         self._lines = OrderSnapshotSink(spark, root)
         self._areas = materialize(stores.select("store_id", "location_area_id"))
 
@@ -70,9 +70,9 @@ class OutOfStockOrderSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._lines = monthly_table(spark, f"{root}/lines", "order_id", _MATCH_COLUMNS)
-        self._outs = monthly_table(spark, f"{root}/stock_outs", "product_id", "date date")
-        self._matches = monthly_table(spark, f"{root}/matches", "order_id", _MATCH_COLUMNS)
+        self._lines = monthly_table(spark, root, "lines", "order_id", _MATCH_COLUMNS)
+        self._outs = monthly_table(spark, root, "stock_outs", "product_id", "date date")
+        self._matches = monthly_table(spark, root, "matches", "order_id", _MATCH_COLUMNS)
 
     @staticmethod
     def arrivals(orders: DataFrame, responses: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import PartitionedTable
 from tillhouse.streaming.running import catch_up, raw_columns, read_stream
 
-# Runs of consecutive ids share a bucket, because a file of a dump holds such a run.
-IDS_PER_RUN = 1 << 20
+# Runs of consecutive ids share a bucket, because a file of a dump holds such a run. A run has at
+# least so many ids, and more if the table's first batch would fill too many runs.
+IDS_PER_RUN = 1 << 10
+RUNS_PER_BATCH = 16
 BUCKETS = 256
 
 
@@ -23,14 +25,16 @@ class ProductSink:
 
     def __init__(self, spark: SparkSession, root: str):
         columns = f"{raw_columns(PRODUCTS)}, bucket int"
-        self._stored = PartitionedTable(spark, f"{root}/products", columns, partition_by="bucket")
+        self._stored = PartitionedTable.named(spark, root, "products", columns, "bucket")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        bucket = F.expr(f"int(pmod(product_id div {IDS_PER_RUN}, {BUCKETS}))")
+        layout = next(iter(self._stored.notes().values()), None) or _layout_for(rows)
+        bucket = F.expr(f"int(pmod(product_id div {layout['ids_per_run']}, {BUCKETS}))")
         incoming = clean(rows, PRODUCTS, keep_copies=True).withColumn("bucket", bucket)
         buckets = [row.bucket for row in incoming.select("bucket").dropna().distinct().collect()]
         candidates = incoming.unionByName(self._stored.read_partitions(buckets))
-        self._stored.replace_partitions(buckets, newest_row_per_key(candidates, PRODUCTS))
+        newest = newest_row_per_key(candidates, PRODUCTS)
+        self._stored.replace_partitions(buckets, newest, notes=layout)
 
     def read(self) -> DataFrame:
         """The last known row of every product."""
@@ -51,3 +55,8 @@ def stream_products_upsert(
     sink = ProductSink(spark, root)
     catch_up(read_stream(spark, source_dir, PRODUCTS, files_per_batch), sink, root)
     return sink.read()
+
+
+def _layout_for(first_batch: DataFrame) -> dict[str, int]:
+    products = first_batch.agg(F.approx_count_distinct("product_id")).first()[0]
+    return {"ids_per_run": max(IDS_PER_RUN, products // RUNS_PER_BATCH)}

@@ -1,13 +1,12 @@
 """Out-of-stock responses as they arrive."""
 
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of
 from tillhouse.functions.json_text import is_valid_json
-from tillhouse.operators.frames import distinct_dates
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.responses import stock_out_reports
 from tillhouse.schema import OOS
 from tillhouse.sources.scratch import scratch_folder
@@ -21,9 +20,9 @@ class StockOutSink:
     """Appends each reported product and date once, and broken bodies to `quarantine`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._stock_outs = monthly_table(spark, f"{root}/stock_outs", "product_id", "date date")
+        self._stock_outs = monthly_table(spark, root, "stock_outs", "product_id", "date date")
         self.quarantine = monthly_table(
-            spark, f"{root}/quarantine", "response_id", "load_date date, body string"
+            spark, root, "quarantine", "response_id", "load_date date, body string"
         )
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
@@ -45,18 +44,19 @@ class AlertSink:
 
     def __init__(self, spark: SparkSession, root: str):
         self._reports = monthly_table(
-            spark, f"{root}/reports", "product_id", "date date, load_date date"
+            spark, root, "reports", "product_id", "date date, load_date date"
         )
         self._alerts = monthly_table(
-            spark, f"{root}/alerts", "product_id", "alert_date date, known_on date"
+            spark, root, "alerts", "product_id", "alert_date date, known_on date"
         )
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         self._reports.append_unseen(with_month(stock_out_reports(responses), "date"), batch_id)
-        fresh_dates = distinct_dates(self._reports.read_batch(batch_id), "date")
-        affected = _nearby_dates(fresh_dates, ALERT_AFTER_DAYS - 1)
-        nearby = self._reports.read_partitions(found.replace(day=1) for found in affected)
-        alerts = find_alerts(nearby.where(is_one_of("date", affected)))
+        reach = F.explode(F.sequence(F.lit(1 - ALERT_AFTER_DAYS), F.lit(ALERT_AFTER_DAYS - 1)))
+        fresh = self._reports.read_batch(batch_id).select("date").distinct()
+        affected = fresh.withColumn("step", reach).select(F.date_add("date", "step").alias("date"))
+        nearby = self._reports.read_partitions(_nearby_months(self._reports.batch_dates(batch_id)))
+        alerts = find_alerts(lookup(nearby, affected.distinct(), "date", "left_semi"))
         self._alerts.append_unseen(with_month(alerts, "alert_date"), batch_id)
 
     def read(self) -> DataFrame:
@@ -116,6 +116,6 @@ def stream_oos_alerts(
     return sink.read()
 
 
-def _nearby_dates(dates: list[date], reach: int) -> list[date]:
-    days = {found.toordinal() + step for found in dates for step in range(-reach, reach + 1)}
-    return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
+def _nearby_months(months: list[date]) -> list[date]:
+    numbers = {12 * month.year + month.month - 1 + step for month in months for step in (-1, 0, 1)}
+    return [date(n // 12, n % 12 + 1, 1) for n in numbers if MINYEAR <= n // 12 <= MAXYEAR]
