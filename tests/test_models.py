@@ -10,9 +10,12 @@ import numpy as np
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.comparing import assert_same_rows, connect, plain_rows
-from tests.tables import body, write_sources
+from tests.comparing import assert_same_rows, connect, plain_rows, rows_of
+from tests.tables import body, march, stored_frame, write_sources
 from tillhouse import models
+from tillhouse.models.forecast import forecast_units
+from tillhouse.models.segments import client_profiles, segment_clients
+from tillhouse.models.stock_out_risk import predict_risk
 
 
 def latest_date(source_dir: str, table: str = "shop_orders"):
@@ -63,6 +66,62 @@ def test_risk_ranks_tomorrows_stock_outs_first_and_is_calibrated(spark, medium_s
     assert np.mean((risk - is_out) ** 2) <= 0.8 * is_out.var()
 
 
+@pytest.mark.parametrize(
+    "job, least_area, most_error",
+    [("reorder_prediction", 0.75, 0.92), ("client_churn_model", 0.77, 0.8)],
+)
+def test_repeat_buying_is_ranked_and_calibrated(spark, medium_shop, job, least_area, most_error):
+    end, is_churn = latest_date(medium_shop), job == "client_churn_model"
+    before, within = defaultdict(set), defaultdict(set)
+    for _, product, client, _, quantity, day in plain_rows("gold_orders", medium_shop):
+        key = (client,) if is_churn else (client, product)
+        if None not in (client, quantity, day) and quantity > 0 and day < end:
+            (before if day < end - timedelta(28) else within)[key].add(day)
+    rows = sorted(getattr(models, job)(spark, medium_shop).collect())
+    assert [row[:-1] for row in rows] == sorted(
+        (*key, max(days), key not in within) if is_churn else (*key, len(days), key in within)
+        for key, days in before.items()
+    )
+
+    happened, chance = np.array([row[-2] for row in rows]), np.array([row[-1] for row in rows])
+    others = np.sort(chance[~happened])
+    beaten = [np.searchsorted(others, chance[happened], side) for side in ("left", "right")]
+    assert np.mean(beaten) / len(others) >= least_area
+    assert np.mean((chance - happened) ** 2) <= most_error * happened.var()
+
+
+def test_sales_of_half_a_year_ago_still_shape_the_forecast(spark):
+    sunday = march(3)
+    sales = [(1, sunday - timedelta(182), 1, 70)]
+    sales += [(1, sunday - timedelta(1 + 7 * week), 1, 10) for week in range(26)]
+    columns = "product_id bigint, order_date date, line_count bigint, units bigint"
+    history = stored_frame(spark, sales, columns)
+    forecast = rows_of(forecast_units(history, [sunday, march(4), march(9)]))
+    on_sunday, on_monday, on_saturday = (row[-1] for row in forecast)
+    assert 1 < on_sunday < 70 / 26 and (on_monday, on_saturday) == pytest.approx((0, 10))
+
+
+def test_spells_of_half_a_year_ago_still_teach_the_risk(spark):
+    days = [march(1) + timedelta(number) for number in range(200)]
+    # Long ago every spell lasted twelve days. Product 0 has just begun a new one.
+    spells = [(product, day) for product in range(3000) for day in days[5:17]]
+    risks = predict_risk(
+        stored_frame(spark, [*spells, (0, days[-1])], "product_id bigint, date date"),
+        spark.range(3000).toDF("product_id"),
+        stored_frame(spark, [(day,) for day in days], "date date"),
+    )
+    (_, in_a_spell), (_, in_stock) = rows_of(risks.where("product_id < 2"))
+    assert in_a_spell > 0.9 and in_stock < 0.01
+
+
+def test_segments_take_any_number_of_departments(spark):
+    products = spark.range(25_000).selectExpr("id AS product_id", "-id AS department_id")
+    lines = spark.range(80).selectExpr("id AS client_id", "id % 8 * 3500 AS product_id")
+    segments = segment_clients(client_profiles(lines, products)).collect()
+    assert len({(row.client_id % 8, row.segment) for row in segments}) == 8
+    assert {row.segment for row in segments} == set(range(8))
+
+
 def test_recommendations_beat_the_best_sellers(spark, medium_shop):
     before, after = purchases_around_the_cut(medium_shop)
     buyers = Counter(product for bought in before.values() for product in bought)
@@ -164,6 +223,8 @@ def shop_with_other_outcomes(awkward_shop, tmp_path_factory) -> str:
         ("oos_risk_model", "is_out"),
         ("product_recommendations", "is_hit"),
         ("product_department_model", "department_id"),
+        ("reorder_prediction", "is_reordered"),
+        ("client_churn_model", "is_lapsed"),
     ],
 )
 def test_outcomes_do_not_leak_into_predictions(

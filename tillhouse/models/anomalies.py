@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, net_units, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.reports.headers import derive_headers
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
@@ -29,9 +30,13 @@ def score_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order, with a score for each measure and their combination.
 
     The scores are standard deviations above the client's norm, for the size also below it.
-    `anomaly_score` is their Euclidean length and `main_reason` names the largest of them.
+    `anomaly_score` is their Euclidean length and `main_reason` names the largest of them. An
+    order belongs to the client and the store that most of its lines name.
     """
-    traits = materialize(_list_traits(lines, products))
+    lines = materialize(lines.where(F.isnotnull("order_id")))
+    owners = derive_headers(lines).select("order_id", "client_id", "store_id")
+    settled = salted_lookup(lines.drop("client_id", "store_id"), owners, "order_id", "inner")
+    traits = materialize(_list_traits(settled, products))
     orders = materialize(_measure_orders(lookup(traits, _rate_habits(traits), _HABIT)))
 
     scores = [F.col(f"{name}_score") for name in _MEASURES]
@@ -63,7 +68,7 @@ def _list_traits(lines: DataFrame, products: DataFrame) -> DataFrame:
     departments = products.select("product_id", "department_id")
     values = F.array([f"{trait}_id" for trait in _TRAITS])
     return (
-        lookup(lines.where(F.isnotnull("order_id")), departments, "product_id")
+        lookup(lines, departments, "product_id")
         .select("order_id", "client_id", "quantity", F.posexplode(values).alias("kind", "value"))
         .where(F.isnotnull("value"))
         .groupBy("order_id", *_HABIT)

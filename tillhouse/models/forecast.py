@@ -19,7 +19,6 @@ from tillhouse.star import open_star
 
 HORIZON_DAYS = 14
 HALF_LIFE_DAYS = 90
-VOLUME_WEEKS = 12
 # A product's quantity per line is trusted as much as the overall one after so many lines.
 _QUANTITY_PRIOR_LINES = 50
 
@@ -32,8 +31,9 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
     """`forecast_units` for each product of a `daily_sales` history and each given date."""
-    totals = _recent_totals(history)
-    weight = F.pow(0.5, F.datediff(day(max(totals, default=None)), "order_date") / HALF_LIFE_DAYS)
+    daily = materialize(history.groupBy("order_date").agg(F.sum("units").alias("units")))
+    age = F.datediff(day(daily.agg(F.max("order_date")).first()[0]), "order_date")
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
     weighted = materialize(
         history.groupBy("product_id").agg(
             F.sum(weight * F.col("line_count")).alias("lines"),
@@ -46,7 +46,8 @@ def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
     quantity = (F.col("units") + _QUANTITY_PRIOR_LINES * all_units / all_lines) / (
         F.col("lines") + _QUANTITY_PRIOR_LINES
     )
-    volumes = F.lit([_weekday_volume(totals, found) for found in forecast_dates])
+    by_weekday = _weekday_volumes(daily.withColumn("age", age))
+    volumes = F.lit([by_weekday[found.weekday()] for found in forecast_dates])
     volume = F.get(volumes.cast("array<double>"), "day_no")
     return weighted.select(
         "product_id",
@@ -85,18 +86,17 @@ def demand_forecast(
     return backtest_forecast(star.lines_per(["product_id"], daily_sales), star.load_date(ORDERS))
 
 
-def _recent_totals(history: DataFrame) -> dict[date, int]:
-    """All products' units on each calendar day of the history's last weeks."""
-    days = 7 * VOLUME_WEEKS
-    daily = history.groupBy("order_date").agg(F.sum("units"))
-    sold = dict(map(tuple, daily.orderBy(F.desc("order_date")).take(days)))
-    if not sold:
-        return {}
-    last = max(sold)
-    span = max(age for found in sold if (age := (last - found).days) < days)
-    return {found: sold.get(found, 0) for found in (last - timedelta(n) for n in range(span + 1))}
+def _weekday_volumes(daily: DataFrame) -> list[float]:
+    """The usual units of all products on each weekday, Monday first, over the whole history.
 
-
-def _weekday_volume(totals: dict[date, int], target: date) -> float:
-    alike = [units for found, units in totals.items() if found.weekday() == target.weekday()]
-    return fmean(alike or totals.values() or [0])
+    Every week with a sale counts, by half as much for each half-life of its `age`. A history of
+    less than a week lends its mean to the weekdays that it has not seen.
+    """
+    week = F.floor(F.col("age") / 7)
+    weighted = daily.withColumns({"week": week, "weight": F.pow(0.5, 7 * week / HALF_LIFE_DAYS)})
+    weeks = weighted.select("week", "weight").distinct()
+    week_count, all_weights = weeks.agg(F.count("*"), F.sum("weight")).first()
+    sums = weighted.groupBy(F.weekday("order_date")).agg(F.sum(F.col("weight") * F.col("units")))
+    volumes = {weekday: units / all_weights for weekday, units in sums.collect()}
+    unseen = fmean(volumes.values()) if week_count == 1 else 0.0
+    return [volumes.get(weekday, unseen) for weekday in range(7)]

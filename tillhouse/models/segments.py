@@ -3,12 +3,14 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import number_values
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
@@ -16,36 +18,31 @@ from tillhouse.star import open_star
 SEGMENTS = 8
 # An unlucky start ends with two tastes in one segment, so the best of several is kept.
 STARTS = 3
-# Departments are the axes of a dense vector, which is sensible only for so many.
-MOST_DEPARTMENTS = 10_000
 
 
 def client_profiles(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each client's `line_count` and `shares`: its share of lines in each department."""
+    """Each client's `line_count`, and as sparse `features` its share of lines per department."""
     filed = products.select("product_id", "department_id").dropna()
-    found = filed.select("department_id").distinct().take(MOST_DEPARTMENTS + 1)
-    if len(found) > MOST_DEPARTMENTS:
-        raise ValueError(f"the catalogue has more than {MOST_DEPARTMENTS} departments")
-    departments = F.lit(sorted(row.department_id for row in found)).cast("array<bigint>")
+    axes = number_values(filed, "department_id", "axis")
+    placed = lookup(filed, axes, "department_id").select("product_id", "axis")
     counted = (
-        lookup(lines.where(F.isnotnull("client_id")), filed, "product_id", "inner")
-        .groupBy("client_id", "department_id")
+        lookup(lines.where(F.isnotnull("client_id")), placed, "product_id", "inner")
+        .groupBy("client_id", (F.col("axis") - 1).alias("axis"))
         .count()
         .groupBy("client_id")
         .agg(
             F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("department_id", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         )
     )
-    shares = F.transform(
-        departments, lambda key: F.zeroifnull(F.try_element_at("counts", key)) / F.col("line_count")
-    )
-    return counted.select("client_id", "line_count", shares.alias("shares"))
+    shares = F.transform("counts", lambda entry: entry["count"] / F.col("line_count"))
+    features = _sparse_vector(axes.count(), F.col("counts.axis"), shares)
+    return counted.select("client_id", "line_count", features.alias("features"))
 
 
 def segment_clients(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Give each client the number of the nearest k-means centre."""
-    vectors = materialize(profiles).withColumn("features", array_to_vector(F.col("shares")))
+    vectors = materialize(profiles)
     if vectors.isEmpty():
         assigned = vectors.withColumn("segment", F.lit(0))
     else:
@@ -67,3 +64,10 @@ def client_segments(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     return segment_clients(client_profiles(star.lines(), star.dimension(PRODUCTS)))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON parser reads one from its parts."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector

@@ -11,53 +11,61 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day, day_array
-from tillhouse.operators.frames import distinct_dates
+from tillhouse.functions.dates import day
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import number_values
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
 
 PATTERN_DAYS = 3
-# Together with the pattern, these days have to fit into the bits of one 64-bit number.
-TRAINING_DAYS = 56
+# Every day is learned from, with half the weight for each so many days of its age.
+HALF_LIFE_DAYS = 30
 # A state's own frequency is trusted as much as that of its pattern after so many cases.
 _PRIOR_CASES = 50
+# A product's long-run rate starts from one day out in so many.
+_PRIOR_DAYS = 10
 
 
-def predict_risk(stock_outs: DataFrame, products: DataFrame, days: list[date]) -> DataFrame:
+def predict_risk(stock_outs: DataFrame, products: DataFrame, days: DataFrame) -> DataFrame:
     """The `risk` of each of the distinct `products` for the day after `days`.
 
     Args:
         stock_outs: distinct rows of `product_id` and `date`.
-        days: the dates for which the service gave data, oldest first. Its silent days are
-            skipped rather than taken for days in stock.
+        days: each `date` for which the service gave data. Its silent days are skipped rather
+            than taken for days in stock.
     """
-    age = F.call_function("array_position", day_array(reversed(days)), F.col("date")) - 1
-    is_remembered = F.col("age") < TRAINING_DAYS + PATTERN_DAYS
+    calendar = number_values(days, "date", "day_no")
+    day_count = calendar.count()
+    # A product is out at most once a day, which bounds the list. The last day has age 0.
     records = (
-        stock_outs.withColumn("age", age.cast("int"))
-        .where(F.col("age") >= 0)
+        lookup(stock_outs, calendar, "date", "inner")
         .groupBy("product_id")
-        .agg(
-            F.bit_or(F.when(is_remembered, F.expr("shiftleft(1L, age)"))).alias("recent"),
-            F.count("*").alias("days_out"),
-        )
+        .agg(F.sort_array(F.collect_list(day_count - F.col("day_no"))).alias("ages"))
+    )
+    histories = materialize(
+        products.join(records, "product_id", "left").withColumn("ages", F.ifnull("ages", F.array()))
     )
-    histories = materialize(products.join(records, "product_id", "left").fillna(0))
 
-    days_ago = F.lit(list(range(1, min(TRAINING_DAYS, len(days)) + 1))).cast("array<int>")
+    # Going back from one stock-out to the one before, the same ones remain in the past.
+    just_before_out = F.get("ages", F.col("later_outs") - 1) + 1
+    cases = histories.select(
+        "ages", F.posexplode(F.array_append("ages", day_count)).alias("later_outs", "until")
+    ).withColumn("ago", F.explode(F.sequence(F.zeroifnull(just_before_out), "until")))
+    weight = F.pow(0.5, F.col("ago") / HALF_LIFE_DAYS)
+    weight_if_out = F.when(F.col("ago") == just_before_out, weight).otherwise(0.0)
     pattern = Window.partitionBy("pattern")
     pattern_risk = (F.sum("outs").over(pattern) + 0.5) / (F.sum("cases").over(pattern) + 1)
     risk = (F.col("outs") + _PRIOR_CASES * pattern_risk) / (F.col("cases") + _PRIOR_CASES)
     model = materialize(
-        histories.withColumn("ago", F.explode(days_ago))
-        .groupBy(*_state(len(days)))
-        .agg(F.count("*").alias("cases"), F.sum(F.getbit("recent", F.col("ago") - 1)).alias("outs"))
+        cases.where(F.col("ago") > 0)
+        .groupBy(*_state(day_count))
+        .agg(F.sum(weight).alias("cases"), F.sum(weight_if_out).alias("outs"))
         .select("pattern", "proneness", risk.alias("risk"), pattern_risk.alias("pattern_risk"))
     )
 
-    states = histories.withColumn("ago", F.lit(0)).select("product_id", *_state(len(days)))
+    today = histories.withColumns({"ago": F.lit(0), "later_outs": F.lit(0)})
+    states = today.select("product_id", *_state(day_count))
     rated = lookup(states, model.drop("pattern_risk"), ["pattern", "proneness"])
     backed = lookup(rated, model.select("pattern", "pattern_risk").distinct(), "pattern")
     return backed.select("product_id", F.coalesce("risk", "pattern_risk", F.lit(0.5)).alias("risk"))
@@ -69,7 +77,7 @@ def backtest_risk(reports: DataFrame, products: DataFrame, target: date | None)
         reports.groupBy("product_id", "date").agg(F.min("load_date").alias("load_date"))
     )
     earlier = known.where((F.col("load_date") < day(target)) & (F.col("date") < day(target)))
-    days = distinct_dates(earlier.where(F.col("load_date") <= F.col("date")), "date")
+    days = earlier.where(F.col("load_date") <= F.col("date"))
     catalogue = products.select("product_id").dropna().distinct()
     actual = known.where(F.col("date") == day(target))
     return (
@@ -94,8 +102,9 @@ def oos_risk_model(
 
 
 def _state(day_count: int) -> list[Column]:
-    """A product's state before its last `ago` days, from `recent` (bit 0 is the last day)."""
-    pattern = F.expr(f"shiftright(recent, ago) & {2**PATTERN_DAYS - 1}")
-    days_out = F.col("days_out") - F.expr("bit_count(recent & (shiftleft(1L, ago) - 1))")
-    rate = (days_out + 1) / (day_count + 2 - F.col("ago"))
-    return [pattern.alias("pattern"), F.floor(2 * F.log2(rate)).alias("proneness")]
+    """A product's state before its last `ago` days, in which it was out `later_outs` times."""
+    recent = [F.get("ages", F.col("later_outs") + n) - F.col("ago") for n in range(PATTERN_DAYS)]
+    pattern = sum(F.when(gap < PATTERN_DAYS, F.pow(2, gap)).otherwise(0) for gap in recent)
+    days_out = F.size("ages") - F.col("later_outs")
+    rate = (days_out + 1) / (day_count - F.col("ago") + _PRIOR_DAYS)
+    return [pattern.cast("int").alias("pattern"), F.floor(2 * F.log2(rate)).alias("proneness")]
