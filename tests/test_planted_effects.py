@@ -1,7 +1,7 @@
 """Jobs whose answer real data does not reveal find the effects planted in invented shops."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import count
 from statistics import fmean
 
@@ -127,6 +127,38 @@ def test_a_lost_and_a_repeated_upload_stand_out_but_a_busy_day_does_not(spark):
     ]
 
 
+def steady_sales(is_open) -> list[tuple]:
+    """Exactly 60 orders for each of six stores and 28 days on which it is open."""
+    order_ids = count()
+    return [
+        (next(order_ids), 1, 1, store, 1, march(day))
+        for store in range(1, 7)
+        for day in range(1, 29)
+        for _ in range(60 * is_open(store, day))
+    ]
+
+
+def test_a_store_that_opens_late_is_held_to_its_own_days(spark):
+    lines = steady_sales(lambda store, day: store < 6 or day >= 22)
+    mistyped = [(-1, 1, 1, 6, 1, date(1900, 1, 1)), (-2, 1, 1, 6, 1, date(2099, 12, 31))]
+    rows = check_store_volumes(order_lines(spark, lines + mistyped), march(29)).collect()
+    assert len(rows) == 5 * 28 + 7 and {row.status for row in rows} == {"ok"}
+    assert [row.expected_orders for row in rows] == pytest.approx([60] * len(rows))
+
+
+def test_a_lost_upload_of_the_latest_day_is_found(spark):
+    lines = order_lines(spark, steady_sales(lambda store, day: (store, day) != (2, 28)))
+    suspect = check_store_volumes(lines, march(29)).where("status != 'ok'")
+    assert rows_of(suspect.drop("expected_orders", "deviation")) == [(2, march(28), 0, "low")]
+
+
+def test_a_stray_line_does_not_give_an_order_to_another_client(spark):
+    lines = [(1, product, 7, 5, 1, march(1)) for product in (1, 2)] + [(1, 3, 1, 1, 1, march(1))]
+    products = stored_frame(spark, [], "product_id bigint, department_id bigint")
+    [order] = score_orders(order_lines(spark, lines), products).collect()
+    assert (order.client_id, order.store_id, order.line_count) == (7, 5, 3)
+
+
 def test_a_return_is_covered_only_by_what_the_client_still_held(spark):
     movements = [(1, -2), (2, 3), (4, -1), (9, -3)]
     lines = order_lines(spark, [(day, 1, 1, 1, units, march(day)) for day, units in movements])

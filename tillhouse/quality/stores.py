@@ -1,41 +1,47 @@
 """Noticing that a store's orders of a day went missing, or came in twice under new ids."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_array
-from tillhouse.functions.measures import total
-from tillhouse.operators.frames import distinct_dates
+from tillhouse.functions.dates import day
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import numbers_through
+from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
 
 # A day is suspect from this many standard deviations on, which chance reaches once in 16,000.
 SUSPECT_DEVIATION = 4.0
+# A store has opened once it sells again within so many days. A lone earlier date is a typing error.
+OPENING_GAP_DAYS = 7
 
 
-def check_store_volumes(lines: DataFrame) -> DataFrame:
-    """Compare each store's orders per day with its usual share of all stores' orders that day.
+def check_store_volumes(lines: DataFrame, load_date: date | None = None) -> DataFrame:
+    """Compare each store's orders per day with its usual share among the stores open that day.
 
     Holding a store against the others, rather than against its own past, allows for weekends,
     holidays and growth without having to model them.
+
+    Args:
+        load_date: orders that are dated on or after it are left out.
     """
+    dated = lines.dropna(subset=["order_id", "store_id", "order_date"])
     counted = materialize(
-        lines.dropna(subset=["order_id", "store_id", "order_date"])
-        .groupBy("store_id", "order_date")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
-    all_orders = counted.agg(total("order_count")).first()[0] or 1
-    days = counted.groupBy("order_date").agg(F.sum("order_count").alias("day_orders"))
-    open_days = (
-        counted.groupBy("store_id")
-        .agg(
-            (F.sum("order_count") / all_orders).alias("share"),
-            F.min("order_date").alias("first_date"),
-            F.max("order_date").alias("last_date"),
+        _since_opening(
+            (dated.where(F.col("order_date") < day(load_date)) if load_date else dated)
+            .groupBy("store_id", "order_date")
+            .agg(F.count_distinct("order_id").alias("order_count"))
         )
-        .withColumn("order_date", F.explode(day_array(distinct_dates(counted, "order_date"))))
-        .where(F.col("order_date").between(F.col("first_date"), F.col("last_date")))
+    )
+    calendar = materialize(_trading_days(counted))
+    openings = counted.where(F.col("order_date") == F.col("opened_on"))
+    size = F.col("store_orders") / F.col("rival_orders") * F.col("chain_size")
+    open_days = lookup(openings, calendar, "order_date").select(
+        "store_id",
+        size.alias("size"),
+        numbers_through(F.col("day_no"), calendar.count()).alias("day_no"),
     )
     deviation = _anscombe("order_count") - _anscombe("expected_orders")
     status = (
@@ -44,13 +50,13 @@ def check_store_volumes(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lookup(open_days, days, "order_date")
+        lookup(open_days, calendar, "day_no")
         .join(counted, ["store_id", "order_date"], "left")
         .select(
             "store_id",
             "order_date",
             F.zeroifnull("order_count").alias("order_count"),
-            (F.col("share") * F.col("day_orders")).alias("expected_orders"),
+            (F.col("size") / F.col("chain_size") * F.col("day_orders")).alias("expected_orders"),
         )
         .withColumn("deviation", deviation)
         .withColumn("status", status)
@@ -65,11 +71,45 @@ def store_volume_check(
     A till whose upload was lost or repeated breaks no key and hardly moves the size of a dump,
     so no other check sees it.
 
-    Returns one row per `store_id` and each `order_date` between its first and last on which any
-    store sold, also if it had no order itself: `order_count`, `expected_orders`, their
-    `deviation` in standard deviations, and a `status` of `low`, `high` or `ok`.
+    Returns one row per `store_id` and each `order_date` from its opening up to the run date on
+    which any store sold, also if it had no order itself: `order_count`, `expected_orders`, their
+    `deviation` in standard deviations, and a `status` of `low`, `high` or `ok`. A store that has
+    closed looks like one whose uploads have stopped.
     """
-    return check_store_volumes(open_star(spark, source_dir, warehouse_dir).lines(keep_copies=True))
+    star = open_star(spark, source_dir, warehouse_dir)
+    return check_store_volumes(star.lines(keep_copies=True), star.load_date(ORDERS))
+
+
+def _since_opening(counted: DataFrame) -> DataFrame:
+    """A store's days from `opened_on`, with all `store_orders` of them. It has one row per day."""
+    store, today = Window.partitionBy("store_id"), F.col("order_date")
+    gap = F.datediff(F.lead(today).over(store.orderBy(today)), today)
+    opened_on = F.min(F.when(F.zeroifnull(gap) <= OPENING_GAP_DAYS, today)).over(store)
+    return (
+        counted.withColumn("opened_on", opened_on)
+        .where(today >= F.col("opened_on"))
+        .withColumn("store_orders", F.sum("order_count").over(store))
+    )
+
+
+def _trading_days(counted: DataFrame) -> DataFrame:
+    """One row per day with a sale, of which there are few enough to go through them in order.
+
+    A new store is sized against `rival_orders`: what the stores that are open by its first day sell
+    from then on. `chain_size`, the size of all open stores, starts at 1 and grows as more open.
+    """
+    opening_orders = F.when(F.col("order_date") == F.col("opened_on"), F.col("store_orders"))
+    days = counted.groupBy("order_date").agg(
+        F.sum("order_count").alias("day_orders"),
+        F.zeroifnull(F.sum(opening_orders)).alias("new_orders"),
+    )
+    so_far, new_orders = Window.orderBy("order_date"), F.col("new_orders")
+    rivals = F.sum(new_orders - F.col("day_orders")).over(so_far) + F.col("day_orders")
+    # If the older stores never sell again, they are taken to have had one more order.
+    growth = F.col("rival_orders") / F.greatest(F.col("rival_orders") - new_orders, F.lit(1))
+    chain_size = F.product(F.when(F.col("day_no") > 1, growth).otherwise(1.0)).over(so_far)
+    numbered = days.withColumns({"day_no": F.row_number().over(so_far), "rival_orders": rivals})
+    return numbered.withColumn("chain_size", chain_size)
 
 
 def _anscombe(count: str) -> Column:
