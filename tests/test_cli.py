@@ -9,6 +9,7 @@ from tests.tables import march, tidy_tables, write_dump, write_partitioned_sourc
 from tillhouse.cli import EXIT_KEYS_VIOLATED, EXIT_TABLES_FAILED, main
 from tillhouse.jobs import JOBS
 from tillhouse.schema import ORDERS
+from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.layers import FileWarehouse, Lake
 
@@ -35,6 +36,15 @@ def test_a_violated_key_has_its_own_exit_code(run, tmp_path, capsys):
     assert "key_violations" in capsys.readouterr().out
 
 
+def test_a_day_without_a_feed_is_reported_and_fails(run, tmp_path, capsys):
+    delivered = tidy_tables(3)
+    del delivered["oos_responses"]
+    write_partitioned_sources(tmp_path, delivered)
+    for command in ("daily --run-date", "catch-up --run-dates"):
+        assert run(command, "2024-03-03", SOURCE, LAKE, WAREHOUSE) == EXIT_TABLES_FAILED
+        assert "key_violations" in capsys.readouterr().out
+
+
 def test_landing_can_be_skipped(spark, run, tmp_path):
     assert run("snapshot", SOURCE, LAKE) == 0
     assert run("refresh --run-date 2024-03-01", SOURCE, WAREHOUSE) == 0
@@ -54,7 +64,7 @@ def test_only_replaced_folders_are_listed_as_unused(run, tmp_path, capsys):
         run(f"land --tables aisles --run-date 2024-03-0{day}", SOURCE, LAKE)
     assert run("unused", LAKE, WAREHOUSE) == 0
     [folder] = capsys.readouterr().out.split()
-    assert folder.startswith(f"{tmp_path}/lake/bronze/aisles/write_id=000002-")
+    assert folder.startswith(f"{tmp_path}/lake/_versions/bronze/aisles/write_id=000002-")
 
 
 def test_a_job_runs_by_name_with_its_own_parameters(spark, run, tmp_path):
@@ -69,6 +79,15 @@ def test_connection_settings_come_from_a_file(spark, run, tmp_path):
         assert rows_of(database.extract("dim_products", ["product_id"])) == [(1, "milk 2", 1, 1)]
 
 
+def test_a_table_is_extracted_with_the_given_connections(spark, run, tmp_path):
+    orders = DumpFolder(spark, str(tmp_path)).dump(ORDERS).rows
+    with embedded_database(spark) as database:
+        database.create("orders", orders)
+        (tmp_path / "db.json").write_text(json.dumps({"url": database.url}))
+        assert run("extract --source-db {0}/db.json --target-dir {0}/copy --connections 3") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy/orders")) == rows_of(orders)
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

@@ -10,7 +10,7 @@ from tests.tables import failing, march, tidy_tables, write_dump, write_partitio
 from tillhouse import reports
 from tillhouse.concurrency import TablesFailedError
 from tillhouse.plans.bronze import land
-from tillhouse.plans.daily import DailyLoad
+from tillhouse.plans.daily import DailyLoad, IncompleteRunError, load_run_dates
 from tillhouse.plans.gold import roll_back
 from tillhouse.plans.publish import PublishedStar
 from tillhouse.plans.reconcile import reconcile_warehouse
@@ -47,7 +47,7 @@ def test_landed_files_are_plain_csv_and_json(load, tmp_path):
 
     def landed_text(table) -> str:
         load.load_table(table)
-        files = Path(load.lake.bronze(table).root).glob("*/load_date=*/part-*")
+        files = Path(load.lake.root, "bronze", table.name).glob("load_date=*/part-*")
         return "".join(file.read_text() for file in files)
 
     assert landed_text(AISLES) == 'aisle_id,aisle\n1," say ""hi"", \\ "\n'
@@ -73,6 +73,32 @@ def test_a_dump_that_lost_a_column_fails_alone(load, tmp_path):
     assert load.warehouse.stored(ORDERS).load_date() == march(2)
 
 
+def test_a_silent_feed_fails_the_run_but_not_its_audit(load, tmp_path):
+    delivered = tidy_tables(3)
+    delivered["shop_orders"].append((9, 1, 404, 1, "1", "2024-02-01", march(3)))
+    del delivered["oos_responses"]
+    write_partitioned_sources(tmp_path, delivered)
+    with pytest.raises(IncompleteRunError, match="oos has no dump") as failure:
+        replace(load, run_date=march(3)).run()
+    report = rows_of(failure.value.report)
+    assert ("orders", march(3), 4, 4, 4, 1, False) in report
+    assert ("oos", None, None, None, 0, 0, False) in report
+
+
+def test_a_missing_dump_leaves_its_table_as_it_was(load, tmp_path):
+    delivered = tidy_tables(3)
+    delivered["shop_stores"] = [(2, 1, 1, march(3))]
+    del delivered["shop_orders"]
+    write_partitioned_sources(tmp_path, delivered)
+    report = load_run_dates(load.source, load.lake, load.warehouse, [march(3), march(2)])
+    assert rows_of(report.where("table_name IN ('orders', 'stores')")) == [
+        (march(2), "orders", "loaded", march(2), 2, 0, True),
+        (march(2), "stores", "loaded", march(2), 1, 0, True),
+        (march(3), "orders", "missing", march(2), 2, 2, False),
+        (march(3), "stores", "loaded", march(3), 1, 0, False),
+    ]
+
+
 def test_a_refresh_reports_which_dump_each_table_serves(spark, load):
     refresh_warehouse(load.source, load.warehouse, march(1)).results_or_raise()
     outcome = refresh_warehouse(BreakingOrders(spark, load.source.root), load.warehouse)

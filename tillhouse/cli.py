@@ -14,13 +14,15 @@ from tillhouse.concurrency import TablesFailedError, for_each_table
 from tillhouse.jobs import JOBS
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
-from tillhouse.plans.daily import DailyLoad
-from tillhouse.plans.database import DatabaseSource, DatabaseWarehouse
+from tillhouse.plans.daily import DailyLoad, IncompleteRunError, load_run_dates
+from tillhouse.plans.database import DatabaseSource, DatabaseWarehouse, extract_table
+from tillhouse.plans.erasure import erase_clients
 from tillhouse.plans.gold import roll_back, serve_snapshot
 from tillhouse.plans.refresh import refresh_report, refresh_warehouse
 from tillhouse.plans.silver import clean_landing, complete_snapshots
+from tillhouse.plans.upkeep import compact
 from tillhouse.quality.keys import audit_warehouse
-from tillhouse.schema import ALL_TABLES, Table
+from tillhouse.schema import ALL_TABLES, SHOP_TABLES, Table
 from tillhouse.session import build_session
 from tillhouse.sources.dumps import DumpFolder, Source
 from tillhouse.sources.jdbc import Database
@@ -30,6 +32,7 @@ _log = logging.getLogger(__name__)
 
 EXIT_TABLES_FAILED = 1
 EXIT_KEYS_VIOLATED = 3
+EXIT_FOLDERS_LEFT = 4
 
 _TABLES = {table.name: table for table in ALL_TABLES}
 # The optional parameters that jobs have, and how each is read from text.
@@ -40,6 +43,7 @@ _JOB_PARAMETERS = {
     "database": Path,
     "run_date": date.fromisoformat,
     "asked_date": date.fromisoformat,
+    "since": date.fromisoformat,
     "files_per_batch": int,
     "share": float,
 }
@@ -61,7 +65,26 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land, clean and load all nine sources, then audit the keys."""
     source, warehouse = _source(spark, options), _warehouse(spark, options)
     lake = Lake(spark, options.lake_dir)
-    return _show_verdict(DailyLoad(source, lake, warehouse, options.run_date, options.resume).run())
+    load = DailyLoad(source, lake, warehouse, options.run_date, options.resume)
+    try:
+        return _show_verdict(load.run())
+    except IncompleteRunError as failure:
+        _show_verdict(failure.report)
+        raise
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Do the daily run for several dates, going on past sources that did not deliver."""
+    lake, warehouse = Lake(spark, options.lake_dir), FileWarehouse(spark, options.warehouse_dir)
+    report = load_run_dates(_source(spark, options), lake, warehouse, options.run_dates)
+    verdict = _show_verdict(report)
+    return verdict if report.where("status = 'missing'").isEmpty() else EXIT_TABLES_FAILED
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy one table of the shop's database to Parquet, over several connections."""
+    database = _database(spark, options.source_db)
+    extract_table(database, _TABLES[options.table], options.target_dir, options.connections)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,10 +136,25 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, warehouse = Lake(spark, options.lake_dir), FileWarehouse(spark, options.warehouse_dir)
     for table in ALL_TABLES:
         for stored in (lake.bronze(table), lake.silver(table), warehouse.stored(table)):
-            for folder in stored.unused_folders():
+            for folder in stored.unused_folders(options.keep):
                 print(f"{stored.root}/{folder}")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite Silver snapshots that lie in many small files as few files of a target size."""
+    lake, target_bytes = Lake(spark, options.lake_dir), options.target_mib << 20
+    _for_tables(spark, options, lambda table: compact(lake.silver(table), target_bytes))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Erase clients from the lake and the warehouse, and print the folders still to be deleted."""
+    lake, warehouse = Lake(spark, options.lake_dir), FileWarehouse(spark, options.warehouse_dir)
+    erasure = erase_clients(lake, warehouse, spark.read.parquet(options.ids))
+    for path in erasure.left_behind:
+        print(path)
+    return EXIT_FOLDERS_LEFT if erasure.left_behind else 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job by its name."""
     given = {name: value for name, value in vars(options).items() if name in _JOB_PARAMETERS}
@@ -138,7 +176,7 @@ def _for_tables(
 def _show_verdict(report: DataFrame) -> int:
     """Print a report of one row per table or key, and turn its `accepted` into an exit code."""
     rows = report.collect()
-    small_frame(report.sparkSession, rows, report.schema.toDDL()).show(truncate=False)
+    small_frame(report.sparkSession, rows, report.schema.toDDL()).show(len(rows), truncate=False)
     return 0 if all(row.accepted for row in rows) else EXIT_KEYS_VIOLATED
 
 
@@ -161,14 +199,15 @@ def _database(spark: SparkSession, settings_file: Path) -> Database:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    source, lake, warehouse, tables, one_date, any_date = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    source, lake, warehouse, files, tables, one_date, any_date = groups
     source.add_argument("--source-dir", required=True, help="folder of dumps and responses")
     source.add_argument("--source-db", type=Path, help="JSON settings of the shop's database")
     lake.add_argument("--lake-dir", required=True, help="folder of the dated snapshots")
     target = warehouse.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse-dir", help="folder of a Parquet warehouse")
     target.add_argument("--warehouse-db", type=Path, help="JSON settings of a relational warehouse")
+    files.add_argument("--warehouse-dir", required=True, help="folder of a Parquet warehouse")
     tables.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
     one_date.add_argument("--run-date", type=date.fromisoformat, required=True)
     any_date.add_argument("--run-date", type=date.fromisoformat, help="default: the latest")
@@ -183,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = add("daily", _daily, source, lake, warehouse, any_date)
     daily.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
+    catch_up = add("catch-up", _catch_up, source, lake, files)
+    catch_up.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
+    extract = add("extract", _extract)
+    extract.add_argument("--source-db", type=Path, required=True, help="JSON connection settings")
+    extract.add_argument("--table", choices=[table.name for table in SHOP_TABLES], default="orders")
+    extract.add_argument("--target-dir", required=True, help="gets a folder named as the table")
+    extract.add_argument("--connections", type=int, help="default: as in the settings")
     add("land", _land, source, lake, tables, one_date)
     add("clean", _clean, lake, tables, one_date)
     add("load", _load, lake, warehouse, tables, one_date)
@@ -190,8 +236,12 @@ def _parser() -> argparse.ArgumentParser:
     rollback = add("rollback", _rollback, lake, warehouse, tables)
     rollback.add_argument("--to-date", type=date.fromisoformat, help="default: the last but one")
     add("snapshot", _snapshot, source, lake, any_date)
-    add("refresh", _refresh, source, any_date).add_argument("--warehouse-dir", required=True)
-    add("unused", _unused, lake).add_argument("--warehouse-dir", required=True)
+    add("refresh", _refresh, source, any_date, files)
+    unused = add("unused", _unused, lake, files)
+    unused.add_argument("--keep", type=int, default=0, help="superseded versions to leave out")
+    add("compact", _compact, lake, tables).add_argument("--target-mib", type=int, default=128)
+    erase = add("erase", _erase, lake, files)
+    erase.add_argument("--ids", required=True, help="Parquet table with the clients' `id`")
     _add_jobs(add("run", _run))
     return parser
 

@@ -2,19 +2,20 @@
 
 import logging
 from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import for_each_table
+from tillhouse.concurrency import TablesFailedError, for_each_table
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.bronze import land
 from tillhouse.plans.gold import serve_snapshot
 from tillhouse.plans.silver import clean_landing, is_cleaned
 from tillhouse.quality.keys import audit_warehouse
 from tillhouse.schema import ALL_TABLES, Table
-from tillhouse.sources.dumps import DumpFolder, Source
+from tillhouse.sources.dumps import DumpFolder, MissingDumpError, Source
 from tillhouse.sources.layers import FileWarehouse, Lake, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -23,15 +24,27 @@ _REPORT_COLUMNS = (
     "table_name string, load_date date, bronze_rows bigint, silver_rows bigint, "
     "gold_rows bigint, key_violations bigint, accepted boolean"
 )
+_CATCH_UP_COLUMNS = (
+    "run_date date, table_name string, status string, served_load_date date, gold_rows bigint, "
+    "key_violations bigint, accepted boolean"
+)
+
+
+class IncompleteRunError(TablesFailedError):
+    """A daily run in which some tables were not loaded, with its `report` on all of them."""
+
+    def __init__(self, errors: Mapping[Table, Exception], report: DataFrame):
+        super().__init__(errors)
+        self.report = report
 
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How many rows one table had at each stage of a run."""
+    """How many rows one table had at each stage of a run; if it failed, only those it kept."""
 
     load_date: date | None
-    bronze_rows: int
-    silver_rows: int
+    bronze_rows: int | None
+    silver_rows: int | None
     gold_rows: int
 
 
@@ -53,20 +66,26 @@ class DailyLoad:
     def run(self) -> DataFrame:
         """Load all tables, audit them, and report one row per table.
 
-        Key violations are reported and do not stop the load. A table that fails keeps its last
-        good rows; the others are finished, and then `TablesFailedError` is raised.
+        Key violations are reported and do not stop the load. A table that fails, or whose source
+        did not deliver, keeps its last good rows. The others are finished and the keys audited all
+        the same, and then `IncompleteRunError` is raised, which carries the report.
         """
         spark = self.lake.spark
-        loads = self.load_tables()
+        outcome = for_each_table(spark, ALL_TABLES, self.load_table)
         violations = Counter()
         for key in audit_warehouse(spark, self.warehouse).collect():
             violations[key.table_name] += key.violations
-        accepted = violations.total() == 0
-        report = [
-            (table.name, *astuple(load), violations[table.name], accepted)
-            for table, load in loads.items()
+        accepted = violations.total() == 0 and not outcome.errors
+        loads = outcome.results | {table: self._unchanged(table) for table in outcome.errors}
+        rows = [
+            (table.name, *astuple(loads[table]), violations[table.name], accepted)
+            for table in ALL_TABLES
         ]
-        return small_frame(spark, report, _REPORT_COLUMNS)
+        report = small_frame(spark, rows, _REPORT_COLUMNS)
+        if outcome.errors:
+            first_error = next(iter(outcome.errors.values()))
+            raise IncompleteRunError(outcome.errors, report) from first_error
+        return report
 
     def load_tables(self) -> dict[Table, TableLoad]:
         """Load all nine tables side by side, without the audit."""
@@ -94,6 +113,36 @@ class DailyLoad:
         _log.log(level, "%s of %s: %d landed, %d cleaned, %d loaded", table.name, *astuple(load))
         return load
 
+    def _unchanged(self, table: Table) -> TableLoad:
+        kept = self.warehouse.read(table).count() if self.warehouse.holds(table) else 0
+        return TableLoad(None, None, None, gold_rows=kept)
+
+
+def load_run_dates(
+    source: Source, lake: Lake, warehouse: FileWarehouse, run_dates: Iterable[date]
+) -> DataFrame:
+    """Do the daily run for one date after another, going on past sources that did not deliver.
+
+    Returns one row per `run_date` and `table_name`. Its `status` is `loaded` or `missing`, and
+    `served_load_date`, `gold_rows` and `key_violations` describe its table after that run. A run is
+    `accepted` if nothing is missing and no key is violated. Any other failure is raised.
+    """
+    rows = []
+    for run_date in sorted(run_dates):
+        try:
+            report = DailyLoad(source, lake, warehouse, run_date).run()
+        except IncompleteRunError as failure:
+            if not all(isinstance(error, MissingDumpError) for error in failure.errors.values()):
+                raise
+            report = failure.report
+        loads = {load.table_name: load for load in report.collect()}
+        for table in ALL_TABLES:
+            load, served = loads[table.name], warehouse.stored(table).load_date()
+            status = "loaded" if load.load_date else "missing"
+            verdict = load.gold_rows, load.key_violations, load.accepted
+            rows.append((run_date, table.name, status, served, *verdict))
+    return small_frame(lake.spark, rows, _CATCH_UP_COLUMNS)
+
 
 def daily_warehouse_load(
     spark: SparkSession,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import for_each_table
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import is_small, star_join
 from tillhouse.schema import ALL_KEYS, ALL_TABLES, DIMENSIONS, Key, Table, foreign_keys_of
 from tillhouse.sources.layers import Warehouse
@@ -45,8 +45,14 @@ def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def audit_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """`audit_keys` for the tables that a warehouse holds now. They are only read."""
-    return audit_keys(for_each_table(spark, ALL_TABLES, warehouse.read).results_or_raise())
+    """`audit_keys` for a warehouse as it is now. A table that was never loaded counts as empty."""
+
+    def read(table: Table) -> DataFrame:
+        if warehouse.holds(table):
+            return warehouse.read(table)
+        return small_frame(spark, [], table.ddl)
+
+    return audit_keys(for_each_table(spark, ALL_TABLES, read).results_or_raise())
 
 
 def list_key_violations(rows: DataFrame, table: Table) -> DataFrame:
