@@ -42,7 +42,7 @@ def train_toxicity_model(
         max_bytes_per_class: the bound on their text, which bounds what is collected.
     """
     sample = labelled_sample(docs, labels, max_per_class, max_bytes_per_class)
-    rows = sample.select(whole_text().cast("binary"), "label").distinct().collect()
+    rows = sample.select(whole_text().cast("binary"), "label").collect()
     examples = sorted((bytes(text), label) for text, label in rows)
     documents = [table_rows([text])[0] for text, _ in examples]
     return fit_cnn(documents, np.array([label for _, label in examples], int), steps, seed)

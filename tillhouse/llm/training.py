@@ -27,15 +27,16 @@ def labelled_sample(
 ) -> DataFrame:
     """Whole documents to learn from: their `text`, their `label`, and a `draw` to sort them by.
 
-    Of each class the documents with the least draws are taken. The draw is a hash of id and text,
-    so the sample does not depend on the order or the partitions of the rows. Repeated rows count
-    once.
+    Of each class the texts with the least draws are taken. The draw is a hash of the text, so the
+    sample depends neither on ids nor on the order of the rows. A text counts once, so a large group
+    of copies cannot fill the sample.
     """
     candidates = materialize(
         docs.select("doc_id", *key_columns(), F.octet_length(whole_text()).alias("size"))
         .join(usable_labels(labels), "doc_id")
-        .select(*KEY, "size", "label", F.xxhash64(*KEY).alias("draw"))
-        .distinct()
+        .groupBy("text_hash", "size", "label")
+        .agg(F.min("doc_rank").alias("doc_rank"))
+        .withColumn("draw", F.col("text_hash"))
     )
 
     def first_draws(label: int) -> DataFrame:
