@@ -48,7 +48,7 @@ def remove_repeated_units(
     find_units = partial(
         _units, by_paragraph=by_paragraph, min_words=min_words, passage_words=passage_words
     )
-    all_spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    all_spans = F.collect_set(F.struct("start", "end")).alias("spans")
     with short_lived_shuffles(spark):
         coarse = _later_or_unsettled(text_rows(texts, find_units, _UNIT_COLUMNS))
         unsettled = coarse.where(~F.col("settled")).groupBy(*KEY).agg(all_spans)
