@@ -15,8 +15,8 @@ from sentencepiece import SentencePieceProcessor
 WORD_START = b" "
 
 _ROOT, _STUCK = 0, -1
-# A vocabulary goes to every executor, so its file may not be larger than this.
-_MOST_FILE_BYTES = 32 << 20
+# An automaton goes to every task, so its size is limited. This suits about a million pieces.
+_MOST_NODES = 1 << 21
 
 
 class PieceAutomaton:
@@ -32,6 +32,8 @@ class PieceAutomaton:
                 if node == len(children):
                     children.append({})
             piece_ends.add(node)
+            if len(children) > _MOST_NODES:
+                raise ValueError(f"the vocabulary needs more than {_MOST_NODES} nodes")
 
         # An edge is keyed by its node and its byte in one number.
         self._edges = {
@@ -72,8 +74,6 @@ class PieceAutomaton:
 def read_vocabulary(path: str) -> list[bytes]:
     """The pieces of a SentencePiece `.model`, `.tiktoken` ranks or a WordPiece `.txt` list."""
     file = Path(path)
-    if file.stat().st_size > _MOST_FILE_BYTES:
-        raise ValueError(f"{path} is too large for a vocabulary")
     if file.suffix == ".model":
         return _sentencepiece_pieces(SentencePieceProcessor(model_file=path))
     if file.suffix == ".tiktoken":
