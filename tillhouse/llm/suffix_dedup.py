@@ -2,7 +2,8 @@
 
 The index proves most of a corpus unique. The runs whose sampled suffix has a match are cut out as
 fragments and meet in the task of that suffix, where all their suffixes are sorted to the full
-depth, which settles each window exactly.
+depth, which settles each window exactly. A group that is too crowded for one task is split up
+first: its copies are counted, and what is left is anchored anew at deeper suffixes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, attach, key_columns
 from tillhouse.llm.hashing import spread_out
 from tillhouse.llm.spans import SPANS, merge_spans, without_spans
-from tillhouse.llm.suffix_index import PLACE, SuffixIndex, sample_suffixes
+from tillhouse.llm.suffix_index import PLACE, SampledSuffixes, SuffixIndex, sample_suffixes
 from tillhouse.llm.tasks import map_batches, text_column, text_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -27,7 +28,8 @@ from tillhouse.sources.scratch import materialize, scratch_folder, short_lived_s
 
 # The fragments of a suffix that is more frequent than this in one level do not meet in one task.
 _CROWDED_SUFFIX = 256
-_FRAGMENTS_PER_SORT = 128
+_FRAGMENTS_PER_STEP = 128
+_FRAGMENT_COLUMNS = "start int, prefix binary, content binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 3) -> DataFrame:
@@ -56,24 +58,20 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, crowded: int = _CROWDED_SUF
         docs: all documents that were added to the index.
     """
     spark, min_bytes = docs.sparkSession, index.min_bytes
-    group = F.xxhash64("prefix").alias("group")
-    fragments = materialize(
-        text_rows(
-            attach(docs.select("doc_id", "text"), index.unmatched()),
-            partial(_matched_fragments, min_bytes=min_bytes),
-            "start int, prefix binary, content binary",
-            "unique_runs",
-        ).select(*PLACE, group, "content")
-    )
-    crowds = materialize(index.frequent_prefixes(crowded).select(group))
-    findings = union_all(
-        [
-            _settle_by_sorting(lookup(fragments, crowds, "group", "left_anti"), min_bytes),
-            _settle_by_counting(lookup(fragments, crowds, "group", "left_semi"), min_bytes),
-        ]
+    matched = text_rows(
+        attach(docs.select("doc_id", "text"), index.unmatched()),
+        partial(_matched_fragments, min_bytes=min_bytes),
+        _FRAGMENT_COLUMNS,
+        "unique_runs",
     )
+    fragments = materialize(matched.select(*PLACE, _group(), "content", F.lit(1).alias("copies")))
+    crowds = index.frequent_prefixes(crowded).select(_group())
+    unique = _unique_stretches(_in_small_groups(fragments, crowds, min_bytes, crowded), min_bytes)
+    # What repeats is told by what does not, so copies never have to be traced back to documents.
+    candidates = fragments.select(*PLACE, (F.length("content") - min_bytes + 1).alias("windows"))
+    findings = candidates.withColumn("sign", F.lit(1)).union(unique.withColumn("sign", F.lit(-1)))
     per_document = findings.groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "windows", "sign")).alias("findings")
+        F.collect_set(F.struct("start", "windows", "sign")).alias("findings")
     )
     spans = map_batches(
         per_document,
@@ -88,53 +86,83 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, crowded: int = _CROWDED_SUF
     )
 
 
-def _settle_by_sorting(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """Stretches of repeated `windows`, from the suffix array of each few groups of fragments."""
+def _in_small_groups(
+    fragments: DataFrame, crowds: DataFrame, min_bytes: int, crowded: int
+) -> DataFrame:
+    """The same windows in groups of bounded size, such that equal windows are in one group.
+
+    The last depth is that of a whole window, where a group has nothing but copies of it.
+    """
+    small = []
+    for depth in (min_bytes - min_bytes // 8, min_bytes):
+        crowds = materialize(crowds)
+        if crowds.isEmpty():
+            break
+        small.append(lookup(fragments, crowds, "group", "left_anti"))
+        distinct = _count_copies(lookup(fragments, crowds, "group", "left_semi"))
+        pieces = map_batches(
+            distinct,
+            partial(_anchored_anew, min_bytes=min_bytes, depth=depth),
+            f"{KEY_SCHEMA}, copies bigint, {_FRAGMENT_COLUMNS}",
+        )
+        fragments = materialize(_count_copies(pieces.withColumn("group", _group())))
+        crowds = fragments.groupBy("group").count().where(F.col("count") > crowded)
+    return union_all([*small, fragments])
+
+
+def _count_copies(fragments: DataFrame) -> DataFrame:
+    places = [F.min(name).alias(name) for name in PLACE]
+    return fragments.groupBy("group", "content").agg(F.sum("copies").alias("copies"), *places)
+
+
+def _unique_stretches(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Stretches of `windows` that occur once, from the suffix array of each few groups."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in _whole_groups(batches):
-            rows, offsets, windows = _repeated_windows(chunk["content"], min_bytes)
+            rows, offsets, windows = _unique_windows(chunk, min_bytes)
             *key, starts = (chunk[name].to_numpy()[rows] for name in PLACE)
             yield *key, starts + offsets, windows
 
     together = fragments.repartition("group").sortWithinPartitions("group")
-    found = map_batches(together, settle, f"{KEY_SCHEMA}, start int, windows int")
-    return found.withColumn("sign", F.lit(1))
-
-
-def _settle_by_counting(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """The same for groups of any size: all windows, less those that turn out to be unique.
-
-    Equal fragments, and then equal windows, are counted before they are shuffled, and only what
-    was seen once has to find its way back to a document.
-    """
+    return map_batches(together, settle, f"{KEY_SCHEMA}, start int, windows int")
 
-    def count_by(rows: DataFrame, value: str) -> DataFrame:
-        places = [F.min(name).alias(name) for name in PLACE]
-        return rows.groupBy(value).agg(F.sum("copies").alias("copies"), *places)
 
-    count = F.length("content") - min_bytes + 1
-    window = F.col("content").substr(F.col("offset") + 1, F.lit(min_bytes))
-    windows = (
-        count_by(fragments.withColumn("copies", F.lit(1)), "content")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns({"start": F.col("start") + F.col("offset"), "digest": F.unhex(F.sha1(window))})
-    )
-    unique = count_by(windows, "digest").where(F.col("copies") == 1)
-    everything = fragments.select(*PLACE, count.alias("windows"), F.lit(1).alias("sign"))
-    return everything.union(unique.select(*PLACE, F.lit(1), F.lit(-1)))
+def _group() -> Column:
+    return F.xxhash64("prefix").alias("group")
 
 
 def _matched_fragments(texts: Sequence[bytes], unique_runs: pa.Array, min_bytes: int) -> tuple:
-    runs, offsets, prefixes = sample_suffixes(texts, min_bytes)
+    sampled = sample_suffixes(texts, min_bytes)
     counts = pc.list_value_length(unique_runs).fill_null(0).to_numpy()
     unique = np.repeat(np.arange(len(texts)), counts) << 32 | unique_runs.flatten().to_numpy()
-    matched = np.flatnonzero(~np.isin(runs.owners << 32 | offsets, unique, assume_unique=True))
-    owners, starts = runs.owners[matched], offsets[matched]
-    ends = starts + runs.windows[matched] + min_bytes - 1
+    is_unique = np.isin(sampled.runs.owners << 32 | sampled.offsets, unique, assume_unique=True)
+    return _cut_out(texts, sampled, np.flatnonzero(~is_unique), min_bytes)
+
+
+def _anchored_anew(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, depth: int
+) -> Iterator[tuple]:
+    for batch in batches:
+        for first in range(0, len(batch), _FRAGMENTS_PER_STEP):
+            chunk = batch[first : first + _FRAGMENTS_PER_STEP]
+            contents = chunk["content"].to_pylist()
+            sampled = sample_suffixes(contents, min_bytes, depth)
+            every_run = np.arange(len(sampled.offsets))
+            rows, offsets, *pieces = _cut_out(contents, sampled, every_run, min_bytes)
+            *same, starts = (chunk[name].to_numpy()[rows] for name in (*KEY, "copies", "start"))
+            yield *same, starts + offsets, *pieces
+
+
+def _cut_out(
+    texts: Sequence[bytes], sampled: SampledSuffixes, chosen: np.ndarray, min_bytes: int
+) -> tuple:
+    """The text, start, prefix and bytes of the chosen runs."""
+    owners, starts = sampled.runs.owners[chosen], sampled.offsets[chosen]
+    ends = starts + sampled.runs.windows[chosen] + min_bytes - 1
     bounds = zip(owners.tolist(), starts.tolist(), ends.tolist())
     contents = [texts[owner][start:end] for owner, start, end in bounds]
-    return owners, starts, prefixes.take(matched), contents
+    return owners, starts, sampled.prefixes.take(chosen), contents
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,43 +171,35 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
         groups = rows["group"].to_numpy()
-        cuts = np.unique(np.searchsorted(groups, groups[::_FRAGMENTS_PER_SORT])).tolist() or [0]
+        cuts = np.unique(np.searchsorted(groups, groups[::_FRAGMENTS_PER_STEP])).tolist() or [0]
         yield from (rows[start:end] for start, end in pairwise(cuts))
         waiting = rows[cuts[-1] :]
     if waiting is not None and len(waiting):
         yield waiting
 
 
-def _repeated_windows(contents: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """The fragment, offset and length of every stretch of windows that occur twice among these."""
-    encoded = contents.dictionary_encode()
+def _unique_windows(fragments: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The row, offset and length of every stretch of windows that occur just once among these."""
+    encoded = fragments["content"].dictionary_encode()
     kind_of_row, kinds = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-    _, first_rows, copies = np.unique(kind_of_row, return_index=True, return_counts=True)
+    copies = np.bincount(kind_of_row, fragments["copies"].to_numpy())
     bounds = np.cumsum([0, *map(len, kinds)])
-    counts = np.diff(bounds) - min_bytes + 1
+    owners, offsets = spread_out(np.diff(bounds) - min_bytes + 1)
 
-    owners, offsets = spread_out(counts)
-    positions = bounds[owners] + offsets
     content = np.frombuffer(b"".join(kinds), np.uint8)
-    heads = sliding_window_view(content, min_bytes)[positions].view(f"S{min_bytes}").ravel()
+    heads = sliding_window_view(content, min_bytes)[bounds[owners] + offsets]
+    heads = heads.view(f"S{min_bytes}").ravel()
     suffix_array = heads.argsort()
     ordered = heads[suffix_array]
     equals_next = np.flatnonzero(ordered[1:] == ordered[:-1])
-    repeated = suffix_array[np.concatenate([equals_next, equals_next + 1])]
-
-    # A fragment that has copies repeats as a whole, and was sorted only as a partner for others.
-    is_repeated = np.zeros(len(content) + len(kinds), bool)
-    repeated = repeated[copies[owners[repeated]] == 1]
-    is_repeated[positions[repeated] + owners[repeated]] = True
-    starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    spaced_bounds = bounds + np.arange(len(bounds))
-    hosts = np.searchsorted(spaced_bounds, starts, "right") - 1
-    copied = np.flatnonzero(copies[kind_of_row] > 1)
-    return (
-        np.concatenate([first_rows[hosts], copied]),
-        np.concatenate([starts - spaced_bounds[hosts], np.zeros_like(copied)]),
-        np.concatenate([ends - starts, counts[kind_of_row[copied]]]),
-    )
+    is_unique = copies[owners] == 1
+    is_unique[suffix_array[np.concatenate([equals_next, equals_next + 1])]] = False
+
+    continues = is_unique & np.roll(is_unique, 1) & (offsets > 0)
+    firsts = np.flatnonzero(is_unique & ~continues)
+    lasts = np.flatnonzero(is_unique & ~np.roll(continues, -1))
+    rows = np.unique(kind_of_row, return_index=True)[1]
+    return rows[owners[firsts]], offsets[firsts], lasts - firsts + 1
 
 
 def _covered_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[tuple]:

@@ -171,9 +171,16 @@ class SuffixIndex:
         return self._spark.read.schema(schema).parquet(*[f"{self._path}/{name}" for name in names])
 
 
-def sample_suffixes(texts: Sequence[bytes], min_bytes: int) -> SampledSuffixes:
-    """Cover all strings of `min_bytes` in the texts by runs; `offsets` are within their text."""
-    depth = max(min_bytes // 4, 1)
+def sample_suffixes(
+    texts: Sequence[bytes], min_bytes: int, depth: int | None = None
+) -> SampledSuffixes:
+    """Cover all strings of `min_bytes` in the texts by runs; `offsets` are within their text.
+
+    Args:
+        depth: the bytes of an anchor and its prefix, by default as in the index. Deeper ones are
+            rarer, but make shorter runs.
+    """
+    depth = depth or max(min_bytes // 4, 1)
     content = np.frombuffer(b"".join(texts).ljust(depth), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     runs = anchored_runs(StretchHashes(content), bounds, min_bytes, depth)
