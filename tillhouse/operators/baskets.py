@@ -113,7 +113,7 @@ class Baskets:
         # One place more than an item may withhold, to learn whether any has baskets left to offer.
         item, largest_first = [*self.context, "item"], [F.desc("size"), "basket"]
         ranked = materialize(first_rows(self.loose, item, largest_first, min_baskets))
-        last_place = ranked.agg(F.max("place")).first()[0]
+        last_place = ranked.agg(F.max("place")).first()[0] or 0
         withheld = ranked.where(F.col("place") < min_baskets)
         meetings = []
         if last_place == min_baskets:

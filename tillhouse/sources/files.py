@@ -9,7 +9,8 @@ class Folder:
     """A folder on HDFS, an object store or local disk. Paths are relative to it, or full URIs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,12 +21,16 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order."""
         depth = pattern.count("/") + 1
-        paths = (str(match.getPath()) for match in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        if (matches := self._system.globStatus(self._resolve(pattern))) is None:
+            return []
+        # Joined in the JVM, since fetching the paths one by one takes several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in lines.splitlines())
 
     def sizes(self, pattern: str) -> list[int]:
         """The bytes of each file that matches a pattern."""
-        return [match.getLen() for match in self._matches(pattern)]
+        return [match.getLen() for match in self._system.globStatus(self._resolve(pattern)) or []]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
@@ -67,8 +72,5 @@ class Folder:
         """Delete a file, or a folder with all that it holds."""
         self._system.delete(self._resolve(path), True)
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._resolve(pattern)) or []
-
     def _resolve(self, path: str):
         return self._new_path(self._root, path)
