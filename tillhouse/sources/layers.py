@@ -51,8 +51,11 @@ class JsonLanding(DatedTable):
         writer.text(path)
 
     def _load(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
-        lines = reader.schema("body string, load_date date").text(paths)
-        return lines.select(F.inline(records(F.col("body"))), "load_date")
+        lines = reader.text(paths)
+        # Spark finds no partition column in folders without files.
+        load_date = F.col("load_date") if "load_date" in lines.columns else F.lit(None)
+        found = F.inline(records(F.col("value")))
+        return lines.select(found, load_date.cast("date").alias("load_date"))
 
 
 class Lake:
