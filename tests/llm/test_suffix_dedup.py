@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import ordered
-from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
 from tillhouse.llm.suffix_dedup import cut_repeats, remove_repeats
 from tillhouse.llm.suffix_index import SuffixIndex, sample_suffixes
 
@@ -57,6 +57,15 @@ def test_crowded_suffixes_give_the_same_result(spark, tmp_path, crowded):
     assert cuts_of(cut_repeats(frame(spark, docs), index, crowded)) == ordered(plain_cuts(docs, 18))
 
 
+def test_near_copies_and_a_common_passage_give_the_same_result_when_crowded(spark, tmp_path):
+    base, passage = words(0, 120), prose(1, 60)
+    texts = [" ".join([*base[: n % 120], str(n % 150), *base[n % 120 + 1 :]]) for n in range(700)]
+    texts += [f"{prose(n // 2, 30)} {passage} {prose(n // 3, 30)}" for n in range(300)]
+    docs, index = list(enumerate(texts)), SuffixIndex(spark, str(tmp_path))
+    index.add(frame(spark, docs))
+    assert cuts_of(cut_repeats(frame(spark, docs), index)) == ordered(plain_cuts(docs, 200))
+
+
 def test_levels_merge_like_a_binary_counter_and_outlive_their_writer(spark, tmp_path):
     chance, docs, sizes = random.Random(0), [], []
     for batch in range(5):

@@ -46,19 +46,20 @@ class Runs(NamedTuple):
         return self.anchors < self.starts + self.windows - 1
 
 
-def anchored_runs(hashes: StretchHashes, bounds: np.ndarray, window: int, anchor: int) -> Runs:
+def anchored_runs(candidates: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Runs:
     """Group all windows by their anchor, the stretch within them that has the least hash.
 
     Equal windows have equal anchors wherever they stand, and neighbours mostly share one, so few
     runs cover all windows (minimizers; Roberts et al., 2004). No run exceeds `window` windows.
 
     Args:
+        candidates: the hash of every stretch that is as wide as an anchor.
         bounds: where each text starts in the sequence, and the last one ends. No window crosses
             a bound, and a text's runs do not depend on its neighbours.
         window: the width of a window.
         anchor: the width of an anchor.
     """
-    candidates, choices = hashes.sliding(anchor), window - anchor + 1
+    choices = window - anchor + 1
     if len(candidates) < choices:
         return Runs(*[np.empty(0, np.int64)] * 4, np.empty(0, np.uint64))
     least = _sliding_minimum(candidates, choices)

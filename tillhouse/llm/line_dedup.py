@@ -132,7 +132,8 @@ def _units(texts: Sequence[bytes], by_paragraph: bool, min_words: int, passage_w
     )
     # Anchors take the other hash than lines do, so the two kinds never share a group.
     anchor_words = max(passage_words // 3, 1)
-    runs = anchored_runs(layout.hashes[1], layout.words.bounds, passage_words, anchor_words)
+    candidates = layout.hashes[1].sliding(anchor_words)
+    runs = anchored_runs(candidates, layout.words.bounds, passage_words, anchor_words)
     stretches = runs.starts, runs.starts + runs.windows + passage_words - 1
     run_units = (
         runs.anchor_hashes,

@@ -3,7 +3,7 @@
 The index proves most of a corpus unique. The runs whose sampled suffix has a match are cut out as
 fragments and meet in the task of that suffix, where all their suffixes are sorted to the full
 depth, which settles each window exactly. A group that is too crowded for one task is split up
-first: its copies are counted, and what is left is anchored anew at deeper suffixes.
+first: its copies are counted, and what is left is anchored anew where it differs from the crowd.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,22 +14,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, attach, key_columns
-from tillhouse.llm.hashing import spread_out
+from tillhouse.llm.hashing import Runs, StretchHashes, anchored_runs, spread_out
 from tillhouse.llm.spans import SPANS, merge_spans, without_spans
-from tillhouse.llm.suffix_index import PLACE, SampledSuffixes, SuffixIndex, sample_suffixes
+from tillhouse.llm.suffix_index import PLACE, SuffixIndex, anchor_bytes, sample_suffixes
 from tillhouse.llm.tasks import map_batches, text_column, text_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import first_rows
 from tillhouse.sources.scratch import materialize, scratch_folder, short_lived_shuffles
 
 # The fragments of a suffix that is more frequent than this in one level do not meet in one task.
 _CROWDED_SUFFIX = 256
 _FRAGMENTS_PER_STEP = 128
-_FRAGMENT_COLUMNS = "start int, prefix binary, content binary"
+# So many fragments of a crowd show what its members have in common.
+_EXAMPLES_PER_CROWD = 8
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 3) -> DataFrame:
@@ -61,11 +63,12 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, crowded: int = _CROWDED_SUF
     matched = text_rows(
         attach(docs.select("doc_id", "text"), index.unmatched()),
         partial(_matched_fragments, min_bytes=min_bytes),
-        _FRAGMENT_COLUMNS,
+        "start int, prefix binary, content binary",
         "unique_runs",
     )
-    fragments = materialize(matched.select(*PLACE, _group(), "content", F.lit(1).alias("copies")))
-    crowds = index.frequent_prefixes(crowded).select(_group())
+    group = F.xxhash64("prefix").alias("group")
+    fragments = materialize(matched.select(*PLACE, group, "content", F.lit(1).alias("copies")))
+    crowds = index.frequent_prefixes(crowded).select(group)
     unique = _unique_stretches(_in_small_groups(fragments, crowds, min_bytes, crowded), min_bytes)
     # What repeats is told by what does not, so copies never have to be traced back to documents.
     candidates = fragments.select(*PLACE, (F.length("content") - min_bytes + 1).alias("windows"))
@@ -89,27 +92,47 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, crowded: int = _CROWDED_SUF
 def _in_small_groups(
     fragments: DataFrame, crowds: DataFrame, min_bytes: int, crowded: int
 ) -> DataFrame:
-    """The same windows in groups of bounded size, such that equal windows are in one group.
-
-    The last depth is that of a whole window, where a group has nothing but copies of it.
-    """
+    """The same windows in groups of bounded size, such that equal windows are in one group."""
     small = []
-    for depth in (min_bytes - min_bytes // 8, min_bytes):
+    for split in (_split_at_rare_anchors, _split_into_windows):
         crowds = materialize(crowds)
         if crowds.isEmpty():
             break
         small.append(lookup(fragments, crowds, "group", "left_anti"))
-        distinct = _count_copies(lookup(fragments, crowds, "group", "left_semi"))
-        pieces = map_batches(
-            distinct,
-            partial(_anchored_anew, min_bytes=min_bytes, depth=depth),
-            f"{KEY_SCHEMA}, copies bigint, {_FRAGMENT_COLUMNS}",
-        )
-        fragments = materialize(_count_copies(pieces.withColumn("group", _group())))
+        distinct = materialize(_count_copies(lookup(fragments, crowds, "group", "left_semi")))
+        fragments = materialize(_count_copies(split(distinct, min_bytes)))
         crowds = fragments.groupBy("group").count().where(F.col("count") > crowded)
     return union_all([*small, fragments])
 
 
+def _split_at_rare_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Regroup by anchors that a few examples of the crowd lack (compare Jain et al., 2020).
+
+    The members of a crowd are variants of one text, so these anchors lie on what sets a variant
+    apart. Any examples give right results, as long as the whole crowd goes by the same ones.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for first in range(0, len(batch), _FRAGMENTS_PER_STEP):
+                yield _rare_runs(batch[first : first + _FRAGMENTS_PER_STEP], min_bytes)
+
+    chosen = first_rows(fragments, ["group"], [F.xxhash64("content")], _EXAMPLES_PER_CROWD)
+    examples = materialize(chosen.groupBy("group").agg(F.collect_list("content").alias("examples")))
+    informed = lookup(fragments.sortWithinPartitions("group"), examples, "group", "inner")
+    columns = f"{KEY_SCHEMA}, copies bigint, start int, group bigint, content binary"
+    return map_batches(informed, split, columns)
+
+
+def _split_into_windows(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """The last resort, after which a group holds nothing but copies of one window."""
+    offset = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
+    window = F.col("content").substr(F.col("offset") + 1, F.lit(min_bytes))
+    return fragments.withColumn("offset", offset).withColumns(
+        {"start": F.col("start") + F.col("offset"), "group": F.xxhash64(window), "content": window}
+    )
+
+
 def _count_copies(fragments: DataFrame) -> DataFrame:
     places = [F.min(name).alias(name) for name in PLACE]
     return fragments.groupBy("group", "content").agg(F.sum("copies").alias("copies"), *places)
@@ -128,41 +151,42 @@ def _unique_stretches(fragments: DataFrame, min_bytes: int) -> DataFrame:
     return map_batches(together, settle, f"{KEY_SCHEMA}, start int, windows int")
 
 
-def _group() -> Column:
-    return F.xxhash64("prefix").alias("group")
-
-
 def _matched_fragments(texts: Sequence[bytes], unique_runs: pa.Array, min_bytes: int) -> tuple:
-    sampled = sample_suffixes(texts, min_bytes)
+    runs, offsets, prefixes = sample_suffixes(texts, min_bytes)
     counts = pc.list_value_length(unique_runs).fill_null(0).to_numpy()
     unique = np.repeat(np.arange(len(texts)), counts) << 32 | unique_runs.flatten().to_numpy()
-    is_unique = np.isin(sampled.runs.owners << 32 | sampled.offsets, unique, assume_unique=True)
-    return _cut_out(texts, sampled, np.flatnonzero(~is_unique), min_bytes)
+    chosen = np.flatnonzero(~np.isin(runs.owners << 32 | offsets, unique, assume_unique=True))
+    matched = Runs(*[field[chosen] for field in runs])
+    contents = _cut_out(b"".join(texts), matched, min_bytes)
+    return matched.owners, offsets[chosen], prefixes.take(chosen), contents
+
+
+def _rare_runs(fragments: pa.RecordBatch, min_bytes: int) -> tuple:
+    width, contents = anchor_bytes(min_bytes), fragments["content"].to_pylist()
+    groups, bounds = fragments["group"].to_numpy(), np.cumsum([0, *map(len, contents)])
+
+    def hashes(parts: Sequence[bytes]) -> np.ndarray:
+        return StretchHashes(np.frombuffer(b"".join(parts), np.uint8)).sliding(width)
+
+    candidates = hashes(contents)
+    firsts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1), len(groups)]
+    for first, end in pairwise(firsts):
+        own = candidates[bounds[first] : bounds[end]]
+        # Windows that hold nothing else all get this greatest hash, and so stay together.
+        own[np.isin(own, hashes(fragments["examples"][first].as_py()))] = np.iinfo(np.uint64).max
+    runs = anchored_runs(candidates, bounds, min_bytes, width)
+    *same, starts = (fragments[name].to_numpy()[runs.owners] for name in (*KEY, "copies", "start"))
+    return (
+        *same,
+        starts + runs.starts - bounds[runs.owners],
+        groups[runs.owners] ^ runs.anchor_hashes.view(np.int64),
+        _cut_out(b"".join(contents), runs, min_bytes),
+    )
 
 
-def _anchored_anew(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, depth: int
-) -> Iterator[tuple]:
-    for batch in batches:
-        for first in range(0, len(batch), _FRAGMENTS_PER_STEP):
-            chunk = batch[first : first + _FRAGMENTS_PER_STEP]
-            contents = chunk["content"].to_pylist()
-            sampled = sample_suffixes(contents, min_bytes, depth)
-            every_run = np.arange(len(sampled.offsets))
-            rows, offsets, *pieces = _cut_out(contents, sampled, every_run, min_bytes)
-            *same, starts = (chunk[name].to_numpy()[rows] for name in (*KEY, "copies", "start"))
-            yield *same, starts + offsets, *pieces
-
-
-def _cut_out(
-    texts: Sequence[bytes], sampled: SampledSuffixes, chosen: np.ndarray, min_bytes: int
-) -> tuple:
-    """The text, start, prefix and bytes of the chosen runs."""
-    owners, starts = sampled.runs.owners[chosen], sampled.offsets[chosen]
-    ends = starts + sampled.runs.windows[chosen] + min_bytes - 1
-    bounds = zip(owners.tolist(), starts.tolist(), ends.tolist())
-    contents = [texts[owner][start:end] for owner, start, end in bounds]
-    return owners, starts, sampled.prefixes.take(chosen), contents
+def _cut_out(content: bytes, runs: Runs, min_bytes: int) -> list[bytes]:
+    ends = runs.starts + runs.windows + min_bytes - 1
+    return [content[start:end] for start, end in zip(runs.starts.tolist(), ends.tolist())]
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

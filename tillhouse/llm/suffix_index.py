@@ -171,19 +171,17 @@ class SuffixIndex:
         return self._spark.read.schema(schema).parquet(*[f"{self._path}/{name}" for name in names])
 
 
-def sample_suffixes(
-    texts: Sequence[bytes], min_bytes: int, depth: int | None = None
-) -> SampledSuffixes:
-    """Cover all strings of `min_bytes` in the texts by runs; `offsets` are within their text.
+def anchor_bytes(min_bytes: int) -> int:
+    """The width of an anchor, which is also the depth to which sampled suffixes are sorted."""
+    return max(min_bytes // 4, 1)
 
-    Args:
-        depth: the bytes of an anchor and its prefix, by default as in the index. Deeper ones are
-            rarer, but make shorter runs.
-    """
-    depth = depth or max(min_bytes // 4, 1)
+
+def sample_suffixes(texts: Sequence[bytes], min_bytes: int) -> SampledSuffixes:
+    """Cover all strings of `min_bytes` in the texts by runs; `offsets` are within their text."""
+    depth = anchor_bytes(min_bytes)
     content = np.frombuffer(b"".join(texts).ljust(depth), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
-    runs = anchored_runs(StretchHashes(content), bounds, min_bytes, depth)
+    runs = anchored_runs(StretchHashes(content).sliding(depth), bounds, min_bytes, depth)
     heads = pa.py_buffer(sliding_window_view(content, depth)[runs.anchors].ravel())
     prefixes = pa.Array.from_buffers(pa.binary(depth), len(runs.anchors), [None, heads])
     return SampledSuffixes(runs, runs.starts - bounds[runs.owners], prefixes.cast(pa.binary()))
