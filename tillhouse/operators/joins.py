@@ -171,9 +171,9 @@ def _salted_join(
 
     A row's salt follows from its content, so a task that is run again sends it to the same place.
     """
-    if not frequent:
-        return facts.join(dimension, list(keys), how)
-    listed = small_frame(facts.sparkSession, list(frequent.items()), "_key bigint, _salts int")
+    # A key with one salt is like any other. Listing one gives inputs of all sizes the same plan.
+    entries = list(frequent.items()) or [(0, 1)]
+    listed = small_frame(facts.sparkSession, entries, "_key bigint, _salts bigint")
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         keyed = rows.withColumn("_key", _key_hash(facts, keys))
@@ -182,7 +182,7 @@ def _salted_join(
 
     salts = F.coalesce("_salts", F.lit(1))
     content = F.xxhash64(*[F.col(f"`{name}`") for name in facts.columns])
-    salted_facts = with_salt(facts, F.pmod(content, salts))
+    salted_facts = with_salt(facts, F.when(salts > 1, F.pmod(content, salts)).otherwise(0))
     copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
 
