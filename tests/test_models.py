@@ -101,6 +101,16 @@ def test_sales_of_half_a_year_ago_still_shape_the_forecast(spark):
     assert 1 < on_sunday < 70 / 26 and (on_monday, on_saturday) == pytest.approx((0, 10))
 
 
+@pytest.mark.parametrize(
+    "sales, expected",
+    [([], []), ([(1, march(1), 1, 10), (1, march(2), 1, 30)], [20, 10, 30])],
+)
+def test_a_forecast_from_under_a_week_lends_its_mean_to_unseen_weekdays(spark, sales, expected):
+    columns = "product_id bigint, order_date date, line_count bigint, units bigint"
+    forecast = forecast_units(stored_frame(spark, sales, columns), [march(7), march(8), march(9)])
+    assert [row[-1] for row in rows_of(forecast)] == pytest.approx(expected)
+
+
 def test_spells_of_half_a_year_ago_still_teach_the_risk(spark):
     days = [march(1) + timedelta(number) for number in range(200)]
     # Long ago every spell lasted twelve days. Product 0 has just begun a new one.

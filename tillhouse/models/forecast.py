@@ -8,9 +8,10 @@ share of that volume.
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import day, day_array
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.schema import ORDERS
@@ -31,28 +32,18 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
     """`forecast_units` for each product of a `daily_sales` history and each given date."""
-    daily = materialize(history.groupBy("order_date").agg(F.sum("units").alias("units")))
-    age = F.datediff(day(daily.agg(F.max("order_date")).first()[0]), "order_date")
-    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
-    weighted = materialize(
-        history.groupBy("product_id").agg(
-            F.sum(weight * F.col("line_count")).alias("lines"),
-            F.sum(weight * F.col("units")).alias("units"),
-        )
+    daily, latest = history.groupBy("order_date").agg(F.sum("units").alias("units")), Observation()
+    daily = materialize(daily.observe(latest, F.max("order_date").alias("date")))
+    age = F.datediff(day(latest.get.get("date")), "order_date")
+    shares, by_weekday = side_by_side(
+        history.sparkSession,
+        lambda: _product_shares(history.withColumn("age", age)),
+        lambda: _weekday_volumes(daily.withColumn("age", age)),
     )
-    overall = weighted.agg(F.sum("lines"), F.sum("units")).first()
-    all_lines, all_units = (value or 1.0 for value in overall)
-    # One bulk order says little about the next, so quantities are pulled towards the average.
-    quantity = (F.col("units") + _QUANTITY_PRIOR_LINES * all_units / all_lines) / (
-        F.col("lines") + _QUANTITY_PRIOR_LINES
-    )
-    by_weekday = _weekday_volumes(daily.withColumn("age", age))
     volumes = F.lit([by_weekday[found.weekday()] for found in forecast_dates])
     volume = F.get(volumes.cast("array<double>"), "day_no")
-    return weighted.select(
-        "product_id",
-        (F.col("lines") * quantity / all_units).alias("share"),
-        F.posexplode(day_array(forecast_dates)).alias("day_no", "forecast_date"),
+    return shares.select(
+        "*", F.posexplode(day_array(forecast_dates)).alias("day_no", "forecast_date")
     ).select("product_id", "forecast_date", (F.col("share") * volume).alias("forecast_units"))
 
 
@@ -86,17 +77,36 @@ def demand_forecast(
     return backtest_forecast(star.lines_per(["product_id"], daily_sales), star.load_date(ORDERS))
 
 
+def _product_shares(history: DataFrame) -> DataFrame:
+    """Each product's `share` of all units, sales counting half for each half-life of `age`."""
+    weight = F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+    weighted = materialize(
+        history.groupBy("product_id").agg(
+            F.sum(weight * F.col("line_count")).alias("lines"),
+            F.sum(weight * F.col("units")).alias("units"),
+        )
+    )
+    overall = weighted.agg(F.sum("lines"), F.sum("units")).first()
+    all_lines, all_units = (value or 1.0 for value in overall)
+    # One bulk order says little about the next, so quantities are pulled towards the average.
+    quantity = (F.col("units") + _QUANTITY_PRIOR_LINES * all_units / all_lines) / (
+        F.col("lines") + _QUANTITY_PRIOR_LINES
+    )
+    return weighted.select("product_id", (F.col("lines") * quantity / all_units).alias("share"))
+
+
 def _weekday_volumes(daily: DataFrame) -> list[float]:
     """The usual units of all products on each weekday, Monday first, over the whole history.
 
     Every week with a sale counts, by half as much for each half-life of its `age`. A history of
     less than a week lends its mean to the weekdays that it has not seen.
     """
-    week = F.floor(F.col("age") / 7)
-    weighted = daily.withColumns({"week": week, "weight": F.pow(0.5, 7 * week / HALF_LIFE_DAYS)})
-    weeks = weighted.select("week", "weight").distinct()
-    week_count, all_weights = weeks.agg(F.count("*"), F.sum("weight")).first()
-    sums = weighted.groupBy(F.weekday("order_date")).agg(F.sum(F.col("weight") * F.col("units")))
-    volumes = {weekday: units / all_weights for weekday, units in sums.collect()}
-    unseen = fmean(volumes.values()) if week_count == 1 else 0.0
-    return [volumes.get(weekday, unseen) for weekday in range(7)]
+    weekday, weight = F.weekday("order_date"), F.pow(0.5, 7 * F.col("week") / HALF_LIFE_DAYS)
+    weeks = daily.groupBy(F.floor(F.col("age") / 7).alias("week")).agg(
+        *[F.sum(F.when(weekday == n, F.col("units"))).alias(f"units_{n}") for n in range(7)]
+    )
+    week_count, *volumes = weeks.agg(
+        F.count("*"), *[F.sum(weight * F.col(f"units_{n}")) / F.sum(weight) for n in range(7)]
+    ).first()
+    unseen = fmean(units for units in volumes if units is not None) if week_count == 1 else 0.0
+    return [unseen if units is None else units for units in volumes]
