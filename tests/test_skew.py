@@ -43,6 +43,14 @@ def test_a_dimension_too_large_to_broadcast_is_joined_evenly(session, monkeypatc
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("value", ["array(struct(map('id', id)))", "cast(id AS variant)"])
+def test_facts_are_salted_by_columns_that_spark_does_not_hash(session, value):
+    facts = skewed_facts(session, "8").selectExpr("key", f"{value} AS `odd.na``me`")
+    joined = joins.salted_lookup(facts, session.range(1000).toDF("key"), "key", "inner")
+    assert joined.columns == facts.columns and joined.count() == ROWS
+    assert largest_task_share(joined) < 0.2
+
+
 @pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (1 << 20, False)])
 def test_a_broadcast_depends_on_bytes_and_not_on_rows(
     session, monkeypatch, capsys, name_length, is_broadcast

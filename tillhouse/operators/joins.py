@@ -4,7 +4,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    MapType,
+    NumericType,
+    StructType,
+    VariantType,
+)
 
 from tillhouse.operators.frames import planned_bytes, small_frame
 from tillhouse.session import shuffle_partitions
@@ -79,6 +88,23 @@ def fits_broadcast(rows: DataFrame, most_rows: int | None = None) -> bool:
     return may_broadcast and _size_in_bytes(rows, most_rows) <= BROADCAST_LIMIT_BYTES
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Maps and variants, which Spark does not hash, count as their text."""
+    values = []
+    for field in rows.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        values.append(value if _is_hashable(field.dataType) else value.cast("string"))
+    return F.xxhash64(*values)
+
+
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
 def _join_all(
     facts: DataFrame,
     dimensions: Mapping[_Keys, DataFrame],
@@ -181,7 +207,7 @@ def _salted_join(
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    content = F.xxhash64(*[F.col(f"`{name}`") for name in facts.columns])
+    content = content_hash(facts)
     salted_facts = with_salt(facts, F.when(salts > 1, F.pmod(content, salts)).otherwise(0))
     copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
