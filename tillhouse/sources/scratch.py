@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
+from tillhouse.sources.files import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that `materialize` has made for the running stage of `run_in_stages`.
+_stage_folders: ContextVar[list[str]] = ContextVar("stage_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under `spark.checkpoint.dir` and this application's id."""
@@ -27,9 +32,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    _stage_folders.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run_in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and return the last result.
+
+    Once a stage's result is stored, the steps that it stored on the way and its predecessor's
+    result are deleted, so a long chain needs no more room than its largest stage. A stage must
+    therefore not keep its frames for later use. Only folders made during this call are deleted.
+    """
+    spark, folders = rows.sparkSession, []
+    recording = _stage_folders.set(folders)
+    try:
+        for stage in stages:
+            rows = materialize(stage(rows))
+            while len(folders) > 1:
+                parent, name = folders.pop(0).rsplit("/", 1)
+                Folder(spark, parent).delete(name)
+    finally:
+        _stage_folders.reset(recording)
+    return rows
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each step in the block as soon as that step ends.
