@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, odd_documents, with_clashing_columns
@@ -47,6 +48,22 @@ def test_sources_meet_their_targets_and_reruns_agree(spark_without_broadcasts):
     assert rows_of(emitted) == rows_of(plan.where("copies > 0").select("doc_id", "copies"))
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_a_source_of_repeated_rows_meets_its_target(request, session):
+    rows = [(n, "w " * 10, "a", "en") for n in range(100)]
+    rows += [(7, "w " * 10, "b", lang) for lang in ("en", "de", None) for _ in range(100)]
+    rows += [(8, "w " * 9, "b", "en"), *[(None, "w " * 7, "b", "en")] * 13]
+    docs = frame(request.getfixturevalue(session), rows, f"{COLUMNS}, lang string")
+    docs = docs.withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    plan = plan_mix(docs, cycling_weights([1])).drop("tags")
+    thinned = plan.where("source = 'b'").collect()
+    assert len(thinned) == 314 and {row.copies for row in thinned} == {0, 1}
+    assert {row.target for row in thinned} == {2050}
+    assert abs(sum(row.size * row.copies for row in thinned) - 2050) <= 10
+    rerun = plan_mix(docs.repartition(5, "lang"), cycling_weights([1])).drop("tags")
+    assert rows_of(rerun) == rows_of(plan)
+
+
 def test_odd_rows_all_get_a_plan(spark):
     docs = [(n, text, "words" if (text or "").strip() else None) for n, text in odd_documents()]
     docs.append((*docs[-1][:2], "other"))

@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import KEY, WORD, attach, group_key, key_columns, whole_text
-from tillhouse.operators.joins import lookup
+from tillhouse.llm.documents import KEY, WORD, carried, group_key, key_columns, whole_text
+from tillhouse.operators.joins import content_hash, lookup
 from tillhouse.operators.running import with_running_totals
 from tillhouse.sources.scratch import materialize
 
@@ -22,6 +22,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 # Expected copies are summed as multiples of one in 2**24, so that sums are exact in any order.
 _FRACTION_BITS = 24
+# Rows that agree in these columns stand next to each other in their source's line.
+_PLACE = [*KEY, "source_key"]
+_RESULTS = ("size", "source_size", "target", "copies")
 
 
 def named_weights(weights: Mapping[str | None, int], default: int = 0) -> Weighting:
@@ -53,14 +56,14 @@ def plan_mix(
 
     A null source is a source of its own, and a null text has size 0. A source without words or
     weight gets no copies. Ties in size are broken by a hash of id and text, so reruns agree.
-    Repeated rows each count, but share one draw. No rows give no rows.
+    Repeated rows each count and each get a draw of their own. No rows give no rows.
 
     Args:
         budget: the words of the mix, as a multiple of the words of all documents.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    source_key = group_key("source")
-    keyed = docs.select("source", source_key.alias("source_key"), *key_columns(), size)
+    place = [*key_columns(), group_key("source").alias("source_key")]
+    keyed = docs.select("source", *place, size)
     sized = materialize(keyed.groupBy(keyed.columns).agg(F.count("*").alias("rows")))
     sources = sized.groupBy("source", "source_key").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size")
@@ -74,12 +77,12 @@ def plan_mix(
         order=[F.desc("size"), F.xxhash64(F.lit(seed), *KEY), *KEY],
     )
     start = F.col("due_before") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(one))
-    end = start + F.col("due")
-    crossed = F.shiftright(end, _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
-    drawn = in_line.select(
-        *KEY, "source_key", "size", "source_size", "target", crossed.alias("copies")
+    stretches = materialize(
+        in_line.select(
+            *_PLACE, "size", "source_size", "target", "rows", "due", start.alias("start")
+        )
     )
-    return attach(docs, materialize(drawn), "inner", source_key=source_key)
+    return _draw(docs.select(carried(docs, None, _RESULTS), *place), stretches)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
@@ -88,6 +91,32 @@ def emit_copies(plan: DataFrame) -> DataFrame:
     return plan.withColumn("copy", F.explode(numbers))
 
 
+def _draw(documents: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Count the integers in each row's stretch. The `rows` of one place follow from its `start`."""
+
+    def crossed(rows_before: Column | int) -> Column:
+        start = F.col("start") + rows_before * F.col("due")
+        end = start + F.col("due")
+        return F.shiftright(end, _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
+
+    alone = stretches.where(F.col("rows") == 1).withColumn("copies", crossed(0))
+    drawn = documents.join(alone, _PLACE).select("document.*", *_RESULTS)
+    shared = stretches.where(F.col("rows") > 1)
+    if shared.isEmpty():
+        return drawn
+
+    # A stored serial number parts rows that are equal throughout, so that ranges can split them.
+    repeated = materialize(
+        lookup(documents, shared, _PLACE, "inner").withColumns(
+            {"content": content_hash(documents), "serial": F.monotonically_increasing_id()}
+        )
+    )
+    numbered = with_running_totals(repeated, [*_PLACE, "content", "serial"], {"number": F.lit(1)})
+    # The rows of a place have consecutive numbers, so each remainder occurs once among them.
+    in_turn = numbered.withColumn("copies", crossed(F.col("number") % F.col("rows")))
+    return drawn.union(in_turn.select("document.*", *_RESULTS))
+
+
 def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Find the words per unit of weight at which the capped targets add up to the budget.
 
@@ -108,7 +137,7 @@ def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
 
 
 def _with_sums_before(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `due_before`, the sum of `due` over the earlier rows of the source.
+    """Add `due_before`, the sum of `due` over all `rows` of the source's earlier places.
 
     A large source is cut into ranges that are summed side by side. A range is then shifted by the
     totals of its source's earlier ranges, which are at most one for each shuffle partition.
@@ -118,12 +147,12 @@ def _with_sums_before(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
         rows.repartitionByRange("source_key", *order).withColumn("range", F.spark_partition_id())
     )
 
-    def before(amount: str, keys: Sequence[str], by: Sequence[Column | str]) -> Column:
+    def before(amount: Column, keys: Sequence[str], by: Sequence[Column | str]) -> Column:
         so_far = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(amount).over(so_far) - F.col(amount)
+        return F.sum(amount).over(so_far) - amount
 
-    piece = ["source_key", "range"]
-    totals = ranged.groupBy(piece).agg(F.sum("due").alias("total"))
-    shifts = totals.select(*piece, before("total", ["source_key"], ["range"]).alias("shift"))
+    piece, due = ["source_key", "range"], F.col("due") * F.col("rows")
+    totals = ranged.groupBy(piece).agg(F.sum(due).alias("total"))
+    shifts = totals.select(*piece, before(F.col("total"), ["source_key"], ["range"]).alias("shift"))
     shifted = lookup(ranged, materialize(shifts), piece)
-    return shifted.withColumn("due_before", F.col("shift") + before("due", piece, order))
+    return shifted.withColumn("due_before", F.col("shift") + before(due, piece, order))
