@@ -7,7 +7,7 @@ those of a document pass through unchanged, whatever they are called.
 """
 
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillhouse.llm.mixing import cycling_weights, emit_copies, plan_mix
 from tillhouse.llm.quality_ranker import classify_quality, train_ranker
 from tillhouse.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import run_in_stages
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -85,7 +85,5 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` of a corpus folder through all stages, and return the mix."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_in_stages(read_table(spark, sf_dir, "documents"), stages)
