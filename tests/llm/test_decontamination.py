@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import rows_of
-from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
 from tillhouse.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tillhouse.llm.window_search import HammingIndex, ItemSearch, simhash, window_simhashes
 
@@ -57,6 +57,17 @@ def test_a_template_that_many_items_share_is_no_leak():
     assert not ItemSearch(items, 5, 20, 0.8).matches([text])
 
 
+@pytest.mark.parametrize("edits, least_found", [(0, 200), (1, 180), (2, 130)])
+def test_most_edited_items_stay_within_the_radius(edits, least_found):
+    items, texts = [words(1000 + n, 100) for n in range(200)], []
+    for n, item in enumerate(items):
+        edited = ["edited" if at in (30, 60)[:edits] else word for at, word in enumerate(item)]
+        texts.append(" ".join([*words(n, 40), *edited, *words(500 + n, 40)]).encode())
+    search = ItemSearch([" ".join(item).encode() for item in items], 5, 11, 0.8)
+    found = search.matches(texts)
+    assert len(found) >= least_found and all(text == item for text, item, *_ in found)
+
+
 def test_sliding_fingerprints_match_those_of_each_window():
     hashes = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64)
     for size, found in window_simhashes(hashes, [1, 2, 3, 4, 7, 8, 9, 31, 64, 65, 257, 300, 301]):

@@ -43,8 +43,8 @@ def find_leaks(
 
     Args:
         items: rows of an integer `item_id` and a `text`.
-        radius: of 64 bits. At 11, most windows of similarity 0.8 are within it, and nearly all of
-            similarity 0.9.
+        radius: of 64 bits. At 11, about five in six windows of similarity 0.81 are within it, and
+            nearly all of similarity 0.9. At 15 nearly all of both are, but the search is slower.
         block_bytes: a block of the benchmark holds at most this much, and one more item.
     """
     leaks = []
