@@ -1,9 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate twice, decontaminate and mix.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder,
-which holds the labels and the benchmark. Its result is stored before the next one starts. Null
-values, repeated rows and empty tables are handled as each operator states. Columns other than
-those of a document pass through unchanged, whatever they are called.
+which holds the labels and the benchmark. Its result is stored before the next one starts. Every
+stage reads whole texts, and gives no rows for no rows. Columns other than those of a document pass
+through unchanged, whatever they are called.
 """
 
 from collections.abc import Callable
@@ -41,20 +41,32 @@ def _same_columns(stage: Stage) -> Stage:
 
 @_same_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, such as those without words."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and wordless texts go, long ones are scored whole, and equal texts fare alike. A row with
+    a null id is scored like any other, but is not learned from.
+    """
     ranker = train_ranker(docs, training_labels(spark, sf_dir, "quality"))
     return classify_quality(docs, ranker).where("accepted")
 
 
 @_same_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of exact and near copies."""
+    """Keep one row, with the least id, of each group of exact and near copies.
+
+    Null ids rank last, and a tie is broken by a hash of the text. Of a repeated row one stays. All
+    null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 @_same_columns
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines and passages that occurred earlier. A document that loses all its text goes."""
+    """Cut lines and passages that occurred earlier. A document that loses all its text goes.
+
+    `n_chars` is counted anew where something was cut. Null and empty texts stay as they are, null
+    ids rank last, and repeated rows are cut alike.
+    """
     was_cut = F.size("removed_spans") > 0
     cut = remove_repeated_units(docs).withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -64,13 +76,19 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_same_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, anywhere in their text.
+
+    Null and empty texts stay. Rows that share an id, null or not, are each judged by their text.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 @_same_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the mix of the sources takes it, which may be never."""
+    """Emit each document as often as the mix of the sources takes it, which may be never.
+
+    Null is a source of its own, a null text has no words, and each repeated row is drawn by itself.
+    """
     return emit_copies(plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)))
 
 

@@ -58,7 +58,9 @@ def corpus():
 
 def test_groups_match_brute_force(spark, corpus):
     docs = with_clashing_columns(frame(spark, [row[:2] for row in corpus]), "first", "fingerprint")
-    found = near_duplicate_groups(docs, columns=["doc_id", "first", "fingerprint"]).collect()
+    docs = docs.selectExpr("*", "map('id', doc_id) AS tags")
+    found = near_duplicate_groups(docs, columns=docs.drop("text").columns).collect()
+    assert all(row.tags == {"id": row.doc_id} and row.first == "mine" for row in found)
     assert ordered((r.doc_id, r.fingerprint & ALL_BITS, r.component_id) for r in found) == ordered(
         (doc_id, value, least) for doc_id, _, value, least in corpus
     )

@@ -38,20 +38,11 @@ def group_key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col(column).cast("string")), F.lit("-"))
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "left", **more_keys: Column) -> DataFrame:
-    """Add the columns of `facts`, which has at most one row per `KEY`, to the documents.
-
-    Args:
-        more_keys: further join columns of `facts`, each with its expression on `docs`.
-    """
-    keys = [*KEY, *more_keys]
-    added = [name for name in facts.columns if name not in keys]
-    packed = docs.drop(*added).select(
-        F.struct("*").alias("document"),
-        *key_columns(),
-        *[key.alias(name) for name, key in more_keys.items()],
-    )
-    return packed.join(facts, keys, how).select("document.*", *added)
+def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of `facts`, which has at most one row per `KEY`, to the documents."""
+    added = [name for name in facts.columns if name not in KEY]
+    packed = docs.drop(*added).select(F.struct("*").alias("document"), *key_columns())
+    return packed.join(facts, list(KEY), how).select("document.*", *added)
 
 
 def carried(docs: DataFrame, columns: Sequence[str] | None, results: Sequence[str]) -> Column:
