@@ -23,6 +23,7 @@ from tillhouse.sources.scratch import run_in_stages
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_LEAKING_RUN_WORDS = 13
 
 
 def _same_columns(stage: Stage) -> Stage:
@@ -76,11 +77,13 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_same_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, anywhere in their text.
+    """Drop the documents that hold a benchmark item, or 13 words in a row of one, anywhere.
 
+    Parts count because cutting repeated lines leaves only parts of an item in its later hosts.
     Null and empty texts stay. Rows that share an id, null or not, are each judged by their text.
     """
-    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    items = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, find_leaks(docs, items, piece_words=_LEAKING_RUN_WORDS))
 
 
 @_same_columns

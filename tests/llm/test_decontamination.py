@@ -68,6 +68,17 @@ def test_most_edited_items_stay_within_the_radius(edits, least_found):
     assert len(found) >= least_found and all(text == item for text, item, *_ in found)
 
 
+def test_every_piece_is_found_but_no_shorter_run_and_none_across_texts():
+    item = words(8, 60)
+    search = ItemSearch([b"", prose(9, 8).encode(), " ".join(item).encode()], 5, 15, 0.8, 13)
+    pieces = [" ".join(item[at : at + 13]) for at in range(48)]
+    shorter = [" ".join(item[at : at + 12]) for at in range(49)]
+    texts = [f"before {run} after" for run in pieces + shorter]
+    texts += [" ".join(item[:9]), " ".join(item[5:13])]
+    found = search.matches([text.encode() for text in texts])
+    assert found == [(n, 2, 9 / 56, 7, 7 + len(piece)) for n, piece in enumerate(pieces)]
+
+
 def test_sliding_fingerprints_match_those_of_each_window():
     hashes = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64)
     for size, found in window_simhashes(hashes, [1, 2, 3, 4, 7, 8, 9, 31, 64, 65, 257, 300, 301]):

@@ -14,13 +14,13 @@ COPY, NEAR_COPY, FIRST_HOST, SECOND_HOST, LEAK = range(200, 205)
 PASSAGE, ITEM = " ".join(words(500, 60)), prose(501, 30)
 
 
-def write_corpus(spark, folder, texts):
+def write_corpus(spark, folder, texts, item=ITEM):
     rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], len(text or "")) for n, text in texts]
     labels = [(n, int(n in CLEAN), 0) for n in range(130)] + [(LEAK, None, None)]
     tables = {
         "documents": with_clashing_columns(frame(spark, rows, COLUMNS), "score", "size", "copy"),
         "labels": frame(spark, labels, "doc_id bigint, quality int, toxic int"),
-        "benchmark": frame(spark, [(1, ITEM), (None, None)], "item_id bigint, text string"),
+        "benchmark": frame(spark, [(1, item), (None, None)], "item_id bigint, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -70,6 +70,19 @@ def test_the_leak_goes(outputs):
     assert lost_ids(*outputs[3:5]) == {LEAK: 1}
 
 
+def test_a_host_goes_even_after_an_inner_line_of_its_item_was_cut(spark, tmp_path):
+    lines = [" ".join(words(600 + count, count)) for count in (38, 2, 7, 1)]
+    item = "\n".join(lines)
+    hosts = [(n, f"{prose(n, 25)} {item} {prose(n + 9, 25)}") for n in (1, 2)]
+    corpus_dir = write_corpus(spark, tmp_path, [*hosts, (3, prose(3))], item)
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    cut = materialize(corpus_pipeline.cut_repeated_text(spark, docs, corpus_dir))
+    later_host = cut.where("doc_id = 2").first().text
+    assert lines[0] in later_host and lines[2] not in later_host
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, corpus_dir)
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_the_mix_repeats_and_thins_out_unchanged_rows(outputs):
     assert set(outputs[5]) < set(outputs[4]) and max(Counter(outputs[5]).values()) in (2, 3)
     assert {row[5:] for row in outputs[5]} == {("mine",) * 4}

@@ -34,6 +34,7 @@ def find_leaks(
     min_similarity: float = 0.8,
     radius: int = 11,
     block_bytes: int = 4 << 20,
+    piece_words: int | None = None,
 ) -> DataFrame:
     """One row per document `KEY` and leaked `item_id`, with the best window's `similarity`.
 
@@ -46,10 +47,13 @@ def find_leaks(
         radius: of 64 bits. At 11, about five in six windows of similarity 0.81 are within it, and
             nearly all of similarity 0.9. At 15 nearly all of both are, but the search is slower.
         block_bytes: a block of the benchmark holds at most this much, and one more item.
+        piece_words: also search for every run of so many words of an item, which leaks it if it
+            stands verbatim in a text. Its `similarity` is that to the whole item, however low. A
+            run that several items of a block have counts for the one with the least id.
     """
     leaks = []
     for item_ids, texts in _blocks(items, block_bytes):
-        search = ItemSearch(texts, shingle_words, radius, min_similarity)
+        search = ItemSearch(texts, shingle_words, radius, min_similarity, piece_words)
         leaks.append(_scan(docs, item_ids, search))
     return union_all(leaks).distinct()
 
@@ -87,6 +91,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[list[int], lis
     placed = materialize(summed.withColumn("block", F.floor((F.col("bytes") - size) / block_bytes)))
     for block in range((placed.agg(F.max("block")).first()[0] or 0) + 1):
         rows = placed.where(F.col("block") == block).collect()
+        rows.sort(key=lambda row: (row.item_id is None, row.item_id, row.text))
         if rows or block == 0:
             yield [row.item_id for row in rows], [bytes(row.text) for row in rows]
 

@@ -62,25 +62,42 @@ class ItemSearch:
     """A set of benchmark items, prepared for being looked for in texts."""
 
     def __init__(
-        self, items: Sequence[bytes], shingle_words: int, radius: int, min_similarity: float
+        self,
+        items: Sequence[bytes],
+        shingle_words: int,
+        radius: int,
+        min_similarity: float,
+        piece_words: int | None = None,
     ):
+        if piece_words is not None and piece_words < shingle_words:
+            raise ValueError("a piece must be at least as long as a shingle")
+        self._piece_size = piece_words and piece_words - shingle_words + 1
         self._shingle_words, self._radius = shingle_words, radius
         self._min_similarity = min_similarity
         _, hashes, _, bounds = self._shingles(items)
         self._items = np.split(hashes, bounds[1:-1])
 
     def matches(self, texts: Sequence[bytes]) -> list[tuple[int, int, float, int, int]]:
-        """The text, item, similarity, start and end of each item's best window in each text."""
+        """The text, item, similarity, start and end of each item's best window in each text.
+
+        Where no window is similar enough, the first piece of the item in the text stands for it.
+        """
         words, hashes, first_words, bounds = self._shingles(texts)
         best = {}
         for text, item, first, end in sorted(self._candidates(hashes, bounds)):
             so_far = best.get((text, item), (0.0,))[0]
             similarity = self._similarity(hashes[first:end], item) if so_far < 1 else 0
             if similarity >= self._min_similarity and similarity > so_far:
-                last_word = first_words[end - 1] + self._shingle_words - 1
-                span = words.starts[first_words[first]], words.ends[last_word]
-                best[text, item] = (similarity, *(span - words.character_bounds[text]))
-        return [(*pair, *found) for pair, found in best.items()]
+                best[text, item] = similarity, first, end
+        for text, item, first, end in self._verbatim_pieces(hashes, bounds):
+            if (text, item) not in best:
+                best[text, item] = self._similarity(hashes[first:end], item), first, end
+        found = []
+        for (text, item), (similarity, first, end) in best.items():
+            last_word = first_words[end - 1] + self._shingle_words - 1
+            span = words.starts[first_words[first]], words.ends[last_word]
+            found.append((text, item, similarity, *(span - words.character_bounds[text])))
+        return found
 
     def _shingles(self, texts: Sequence[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         words = Words(texts)
@@ -105,6 +122,17 @@ class ItemSearch:
                 text = int(short[number])
                 yield text, items[entry], bounds[text], bounds[text + 1]
 
+    def _verbatim_pieces(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Text, item and shingle bounds of every window that equals a piece, in order."""
+        if not (size := self._piece_size):
+            return
+        items, pieces, index = self._pieces
+        [(_, fingerprints)] = window_simhashes(hashes, [size])
+        for first, entry in sorted(index.search(fingerprints)):
+            text, end = int(bounds.searchsorted(first, "right")) - 1, first + size
+            if end <= bounds[text + 1] and np.array_equal(hashes[first:end], pieces[entry]):
+                yield text, int(items[entry]), first, end
+
     def _similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of the two bags of shingles."""
         ours, theirs = Counter(window.tolist()), Counter(self._items[item].tolist())
@@ -131,6 +159,18 @@ class ItemSearch:
             for size, items in groups.items()
         }
 
+    @cached_property
+    def _pieces(self) -> tuple[np.ndarray, np.ndarray, HammingIndex]:
+        """The first item that has each distinct piece, the pieces' shingles, and their index."""
+        size, hashes = self._piece_size, np.concatenate(self._items)
+        counts = np.array([len(shingles) for shingles in self._items])
+        items, offsets = spread_out(np.maximum(counts - size + 1, 0))
+        firsts = (np.cumsum(counts) - counts)[items] + offsets
+        pieces = hashes[firsts[:, None] + np.arange(size)]
+        pieces, distinct = np.unique(pieces, axis=0, return_index=True)
+        [(_, fingerprints)] = window_simhashes(hashes, [size])
+        return items[distinct], pieces, HammingIndex(fingerprints[firsts[distinct]], 0)
+
 
 def simhash(hashes: np.ndarray) -> np.uint64:
     """The bits that are set in over half of the hashes."""
