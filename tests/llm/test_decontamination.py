@@ -6,7 +6,14 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
 from tillhouse.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
-from tillhouse.llm.window_search import HammingIndex, ItemSearch, simhash, window_simhashes
+from tillhouse.llm.window_search import (
+    HammingIndex,
+    ItemSearch,
+    radius_for,
+    simhash,
+    window_simhashes,
+)
+from tillhouse.llm.words import Words
 
 ITEM_COLUMNS = "item_id bigint, text string"
 ITEMS = [
@@ -57,15 +64,36 @@ def test_a_template_that_many_items_share_is_no_leak():
     assert not ItemSearch(items, 5, 20, 0.8).matches([text])
 
 
-@pytest.mark.parametrize("edits, least_found", [(0, 200), (1, 180), (2, 130)])
-def test_most_edited_items_stay_within_the_radius(edits, least_found):
+@pytest.mark.parametrize("edits, least_found", [(0, 200), (1, 200), (2, 199)])
+def test_most_edited_items_stay_within_the_radius(spark, edits, least_found):
     items, texts = [words(1000 + n, 100) for n in range(200)], []
     for n, item in enumerate(items):
         edited = ["edited" if at in (30, 60)[:edits] else word for at, word in enumerate(item)]
-        texts.append(" ".join([*words(n, 40), *edited, *words(500 + n, 40)]).encode())
-    search = ItemSearch([" ".join(item).encode() for item in items], 5, 11, 0.8)
-    found = search.matches(texts)
-    assert len(found) >= least_found and all(text == item for text, item, *_ in found)
+        texts.append(" ".join([*words(n, 40), *edited, *words(500 + n, 40)]))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEM_COLUMNS)
+    found = find_leaks(frame(spark, enumerate(texts)), benchmark).collect()
+    assert len(found) >= least_found and all(row.doc_rank == row.item_id for row in found)
+
+
+def test_the_radius_widens_as_the_similarity_falls():
+    assert [radius_for(similarity) for similarity in (1, 0.9, 0.8, 0.7)] == [0, 12, 15, 19]
+
+
+def test_no_window_with_a_shingle_of_an_item_is_passed_over():
+    items = [words(700 + n, 3 + n) for n in range(8)]
+    texts = [words(800 + n, n) for n in range(60)]
+    encoded = [[" ".join(text).encode() for text in side] for side in (items, texts)]
+    item_hashes, text_hashes = ([Words([text]).shingles(2)[0] for text in side] for side in encoded)
+    expected = {
+        (text, item)
+        for text, ours in enumerate(text_hashes)
+        for item, theirs in enumerate(item_hashes)
+        for at in range(max(len(ours) - len(theirs), 0) + 1)
+        if set(window := ours[at : at + len(theirs)]) & set(theirs)
+        and np.bitwise_count(simhash(window) ^ simhash(theirs)) <= 23
+    }
+    found = ItemSearch(encoded[0], 2, 23, 0.001).matches(encoded[1])
+    assert {match[:2] for match in found} == expected != set()
 
 
 def test_every_piece_is_found_but_no_shorter_run_and_none_across_texts():
@@ -85,7 +113,7 @@ def test_sliding_fingerprints_match_those_of_each_window():
         assert found.tolist() == [simhash(hashes[at : at + size]) for at in range(301 - size)]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
+@pytest.mark.parametrize("radius", [0, 3, 7, 11, 15])
 def test_the_index_finds_everything_within_the_radius(radius):
     random = np.random.default_rng(radius)
     entries = random.integers(0, 2**64, 100, np.uint64)

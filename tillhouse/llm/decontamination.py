@@ -3,7 +3,8 @@
 Every window of a document that is as long as an item gets a SimHash. All that lie within a Hamming
 radius of the item's own are found, and each is then verified by the exact weighted similarity of
 its word shingles. A verbatim copy is at distance zero, whatever its case, punctuation and spacing,
-so it is never missed. An edited one is missed if its fingerprint moves beyond the radius.
+so it is never missed. An edited one is missed if its fingerprint moves beyond the radius. Windows
+that share no shingle with the benchmark could never be verified, and are passed over.
 
 The benchmark goes to the executors in blocks of bounded size. Each block takes one pass over the
 documents, in which nothing is shuffled.
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, attach, whole_text
 from tillhouse.llm.tasks import text_rows
-from tillhouse.llm.window_search import ItemSearch
+from tillhouse.llm.window_search import HammingIndex, ItemSearch, radius_for
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import is_small
 from tillhouse.operators.running import with_running_totals
 from tillhouse.sources.scratch import materialize
 
 _LEAK_COLUMNS = "item_id bigint, similarity double, start int, end int"
-# Beside its text an item takes about as much room in the search as so many bytes of text do.
-_BYTES_PER_ITEM = 100
+# So many slots of the index take about as much room in the search as a byte of text does.
+_SLOTS_PER_BYTE = 5
 
 
 def find_leaks(
@@ -32,7 +33,7 @@ def find_leaks(
     items: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 11,
+    radius: int | None = None,
     block_bytes: int = 4 << 20,
     piece_words: int | None = None,
 ) -> DataFrame:
@@ -44,15 +45,16 @@ def find_leaks(
 
     Args:
         items: rows of an integer `item_id` and a `text`.
-        radius: of 64 bits. At 11, about five in six windows of similarity 0.81 are within it, and
-            nearly all of similarity 0.9. At 15 nearly all of both are, but the search is slower.
+        radius: of 64 bits. By default it follows from `min_similarity` (15 for 0.8), so that about
+            97 in 100 windows of just that similarity are within it, and more of any higher one.
         block_bytes: a block of the benchmark holds at most this much, and one more item.
         piece_words: also search for every run of so many words of an item, which leaks it if it
             stands verbatim in a text. Its `similarity` is that to the whole item, however low. A
             run that several items of a block have counts for the one with the least id.
     """
+    radius = radius_for(min_similarity) if radius is None else radius
     leaks = []
-    for item_ids, texts in _blocks(items, block_bytes):
+    for item_ids, texts in _blocks(items, block_bytes, radius):
         search = ItemSearch(texts, shingle_words, radius, min_similarity, piece_words)
         leaks.append(_scan(docs, item_ids, search))
     return union_all(leaks).distinct()
@@ -81,12 +83,14 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return attach(docs, F.broadcast(leaking) if is_small(leaking) else leaking, "left_anti")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[list[int], list[bytes]]]:
+def _blocks(
+    items: DataFrame, block_bytes: int, radius: int
+) -> Iterator[tuple[list[int], list[bytes]]]:
     """The ids and texts of each block of the benchmark; an empty benchmark has one empty block."""
     distinct = items.groupBy(whole_text().cast("binary").alias("text")).agg(
         F.min(F.col("item_id").cast("bigint")).alias("item_id")
     )
-    size = F.length("text") + _BYTES_PER_ITEM
+    size = F.length("text") + HammingIndex.slots_per_entry(radius) // _SLOTS_PER_BYTE
     summed = with_running_totals(distinct, ["text"], {"bytes": size})
     placed = materialize(summed.withColumn("block", F.floor((F.col("bytes") - size) / block_bytes)))
     for block in range((placed.agg(F.max("block")).first()[0] or 0) + 1):

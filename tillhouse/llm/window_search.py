@@ -1,5 +1,6 @@
 """Finding the stretches of a text whose SimHash is close to that of a benchmark item."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
@@ -13,6 +14,7 @@ from tillhouse.llm.words import Words
 _BLOCKS, _BLOCK_BITS = 4, 16
 _OWN_BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)[0]
 _HITS_PER_STEP = 1 << 14
+_SIEVE_MASK = (1 << 22) - 1
 
 # The binary digits, least significant first, of 64 counters for each of many windows.
 Counters = list[np.ndarray]
@@ -40,6 +42,11 @@ class HammingIndex:
         for block in range(_BLOCKS):
             self._in_use[values[:, block]] |= 1 << block
 
+    @staticmethod
+    def slots_per_entry(radius: int) -> int:
+        """Under how many block values an entry is filed."""
+        return _BLOCKS * len(flips(range(_BLOCK_BITS), radius // _BLOCKS))
+
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """All pairs of a query and an entry, by their positions, that are within the radius."""
         values = queries.view(np.uint16)
@@ -83,13 +90,13 @@ class ItemSearch:
         Where no window is similar enough, the first piece of the item in the text stands for it.
         """
         words, hashes, first_words, bounds = self._shingles(texts)
-        best = {}
-        for text, item, first, end in sorted(self._candidates(hashes, bounds)):
+        best, shared = {}, self._shared_places(hashes)
+        for text, item, first, end in sorted(self._candidates(hashes, bounds, shared)):
             so_far = best.get((text, item), (0.0,))[0]
             similarity = self._similarity(hashes[first:end], item) if so_far < 1 else 0
             if similarity >= self._min_similarity and similarity > so_far:
                 best[text, item] = similarity, first, end
-        for text, item, first, end in self._verbatim_pieces(hashes, bounds):
+        for text, item, first, end in self._verbatim_pieces(hashes, bounds, shared):
             if (text, item) not in best:
                 best[text, item] = self._similarity(hashes[first:end], item), first, end
         found = []
@@ -104,31 +111,48 @@ class ItemSearch:
         hashes, first_words = words.shingles(self._shingle_words)
         return words, hashes, first_words, np.searchsorted(first_words, words.bounds)
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, item and shingle bounds of every window within the radius of an item its size."""
-        counts = np.diff(bounds)
+    def _shared_places(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the shingles that some item has too."""
+        known, sieve = self._known
+        likely = np.flatnonzero(sieve[hashes.view(np.int64) & _SIEVE_MASK])
+        return likely[known.take(known.searchsorted(hashes[likely]), mode="clip") == hashes[likely]]
+
+    def _candidates(
+        self, hashes: np.ndarray, bounds: np.ndarray, shared: np.ndarray
+    ) -> Iterator[tuple[int, ...]]:
+        """Text, item and shingle bounds of the windows within the radius of an item their size.
+
+        A window without a `shared` shingle has similarity zero, and so needs no fingerprint.
+        """
+        counts, longest = np.diff(bounds), max(self._by_size, default=0)
+        shares = np.diff(shared.searchsorted(bounds)) > 0
         whole_texts = np.zeros(len(counts), np.uint64)
-        for text in np.flatnonzero(counts < max(self._by_size, default=0)):
+        for text in np.flatnonzero(shares & (counts < longest)):
             whole_texts[text] = simhash(hashes[bounds[text] : bounds[text + 1]])
-        for size, fingerprints in window_simhashes(hashes, self._by_size):
+        places = _surroundings(shared, longest, len(hashes))
+        for size, fingerprints in window_simhashes(hashes[places], self._by_size):
             items, index = self._by_size[size]
-            for first, entry in index.search(fingerprints):
+            for number, entry in index.search(fingerprints):
+                first, last = int(places[number]), int(places[number + size - 1])
                 text = int(np.searchsorted(bounds, first, "right")) - 1
-                if first + size <= bounds[text + 1]:
+                if last + 1 == first + size <= bounds[text + 1]:
                     yield text, items[entry], first, first + size
             # A text that is shorter than the item is its own only window.
-            short = np.flatnonzero((counts > 0) & (counts < size))
+            short = np.flatnonzero(shares & (counts < size))
             for number, entry in index.search(whole_texts[short]):
                 text = int(short[number])
                 yield text, items[entry], bounds[text], bounds[text + 1]
 
-    def _verbatim_pieces(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+    def _verbatim_pieces(
+        self, hashes: np.ndarray, bounds: np.ndarray, shared: np.ndarray
+    ) -> Iterator[tuple[int, ...]]:
         """Text, item and shingle bounds of every window that equals a piece, in order."""
         if not (size := self._piece_size):
             return
         items, pieces, index = self._pieces
-        [(_, fingerprints)] = window_simhashes(hashes, [size])
-        for first, entry in sorted(index.search(fingerprints)):
+        [(_, fingerprints)] = window_simhashes(hashes[shared], [size])
+        for number, entry in sorted(index.search(fingerprints)):
+            first = int(shared[number])
             text, end = int(bounds.searchsorted(first, "right")) - 1, first + size
             if end <= bounds[text + 1] and np.array_equal(hashes[first:end], pieces[entry]):
                 yield text, int(items[entry]), first, end
@@ -142,6 +166,14 @@ class ItemSearch:
 
         return weight(ours & theirs) / weight(ours | theirs)
 
+    @cached_property
+    def _known(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of all items in order, and which values of the low bits occur among them."""
+        known = np.unique(np.concatenate(self._items))
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[known & _SIEVE_MASK] = True
+        return known, sieve
+
     @cached_property
     def _shared_weights(self) -> dict[int, float]:
         """A shingle that several items have, as from a template, is divided among them."""
@@ -172,6 +204,15 @@ class ItemSearch:
         return items[distinct], pieces, HammingIndex(fingerprints[firsts[distinct]], 0)
 
 
+def radius_for(similarity: float) -> int:
+    """The mean distance of fingerprints at this Jaccard similarity, plus two standard deviations.
+
+    A bit differs with a chance of the angle between the two bags, over pi (Charikar, 2002).
+    """
+    bits, chance = _BLOCKS * _BLOCK_BITS, math.acos(2 * similarity / (1 + similarity)) / math.pi
+    return round(bits * chance + 2 * math.sqrt(bits * chance * (1 - chance)))
+
+
 def simhash(hashes: np.ndarray) -> np.uint64:
     """The bits that are set in over half of the hashes."""
     majority = 2 * bit_matrix(hashes).sum(axis=0, dtype=np.uint32) > len(hashes)
@@ -200,6 +241,14 @@ def window_simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple
         yield size, _at_least(digits, size // 2 + 1)
 
 
+def _surroundings(places: np.ndarray, size: int, count: int) -> np.ndarray:
+    """Those of `count` positions that share a window of this size with one of the sorted places."""
+    ends = np.minimum(places + size, count)
+    starts = np.maximum(places - size + 1, np.append(0, ends)[:-1])
+    stretches, offsets = spread_out(ends - starts)
+    return starts[stretches] + offsets
+
+
 def _extend(digits: Counters, size: int, following: Counters, more: int) -> Counters:
     """Add to the counters of windows of one size, in place, those of the windows after them."""
     following = [digit[size:] for digit in following]
