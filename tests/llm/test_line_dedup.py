@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from tests.comparing import ordered, rows_of
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
@@ -10,14 +11,17 @@ from tillhouse.llm.line_dedup import remove_repeated_units
 WORD = re.compile(r"[^\W_]+")
 
 
-def plain_cuts(docs, min_words=3, passage_words=50):
+def plain_cuts(docs, min_words=3, passage_words=50, most_by_chance=2):
     seen, results = set(), {}
+    lines = [line for _, text in set(docs) for line in (text or "").split("\n")]
+    counts = Counter(" ".join(WORD.findall(line)).lower() for line in lines)
     for doc_id, text in ordered(set(docs)):
         whole = text or ""
         units = [
             (("line", *[word.lower() for word in found]), line.span())
             for line in re.finditer(r"[^\n]*\n?", whole)
             if len(found := WORD.findall(line[0])) >= min_words
+            or (found and counts[" ".join(found).lower()] > most_by_chance)
         ]
         tokens = list(re.finditer(r"([^\W_]+)(?:[^\w\n]|_)*", whole))
         lowered = [token[1].lower() for token in tokens]
@@ -70,6 +74,14 @@ def test_dense_repeats_and_a_line_in_every_text_match_brute_force(spark_without_
     assert cuts_of(result) == plain_cuts(docs, passage_words=10)
 
 
+def test_short_lines_go_once_they_are_too_frequent_for_chance(spark):
+    # Made-up boilerplate. The last row is repeated, which does not make its "Yes" frequent.
+    texts = ["Read more\nShare\nYes\n\n", "READ MORE!\n\nShare\nShare", "read more\n\nYes"]
+    result = remove_repeated_units(frame(spark, [*enumerate(texts), *[(2, texts[2])] * 3]))
+    kept = [(0, texts[0]), (1, "\n"), *[(2, "\nYes")] * 4]
+    assert rows_of(result.select("doc_id", "kept_text")) == kept
+
+
 def test_paragraphs_go_only_as_a_whole(spark):
     texts = ["a b c\nd e f\n\ng h i", "a b c\nx y z\n \nA b\nc d e f\n\nlast"]
     result = remove_repeated_units(frame(spark, enumerate(texts)), by_paragraph=True)

@@ -24,12 +24,16 @@ from tillhouse.operators.joins import salted_lookup
 from tillhouse.sources.scratch import materialize, short_lived_shuffles
 
 # Units meet by `group` and are equal if their `digest` is too. It is null if that can't tell.
-_UNIT_COLUMNS = "group bigint, digest bigint, start int, end int"
+_UNIT_COLUMNS = "group bigint, digest bigint, start int, end int, short boolean"
 _LINE_BREAK, _SPACE = ord("\n"), ord(" ")
 
 
 def remove_repeated_units(
-    docs: DataFrame, by_paragraph: bool = False, min_words: int = 3, passage_words: int = 50
+    docs: DataFrame,
+    by_paragraph: bool = False,
+    min_words: int = 3,
+    passage_words: int = 50,
+    most_by_chance: int = 2,
 ) -> DataFrame:
     """Add each row's `removed_spans`, in characters of its original text, and its `kept_text`.
 
@@ -42,7 +46,8 @@ def remove_repeated_units(
 
     Args:
         by_paragraph: let units end only at blank lines.
-        min_words: shorter lines stay, since they repeat by chance.
+        min_words: shorter lines may repeat by chance. Lines without a word are no units.
+        most_by_chance: a short line stays if the whole corpus has it at most so many times.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     find_units = partial(
@@ -50,7 +55,7 @@ def remove_repeated_units(
     )
     all_spans = F.collect_set(F.struct("start", "end")).alias("spans")
     with short_lived_shuffles(spark):
-        coarse = _later_or_unsettled(text_rows(texts, find_units, _UNIT_COLUMNS))
+        coarse = _later_or_unsettled(text_rows(texts, find_units, _UNIT_COLUMNS), most_by_chance)
         unsettled = coarse.where(~F.col("settled")).groupBy(*KEY).agg(all_spans)
         passages = text_rows(
             attach(texts, unsettled, "inner"),
@@ -73,17 +78,20 @@ def remove_repeated_units(
     )
 
 
-def _later_or_unsettled(units: DataFrame) -> DataFrame:
+def _later_or_unsettled(units: DataFrame, most_by_chance: int = 1) -> DataFrame:
     """Units that repeat an earlier one, as `settled`, and all of groups whose digests differ."""
     units = materialize(units)
     rank = F.struct(*KEY, "start")
     all_equal = (F.min("digest") == F.max("digest")) & (F.count("digest") == F.count("*"))
+    repeats = F.count("*") > F.when(F.every("short"), most_by_chance).otherwise(1)
+    # Repeated rows are one document, and must not make a short line look frequent.
+    counted = units.where(~F.col("short")).union(units.where(F.col("short")).distinct())
     groups = (
-        units.groupBy("group")
-        .agg(F.min(rank).alias("earliest"), all_equal.alias("settled"), F.count("*").alias("size"))
-        .where((F.col("size") > 1) | ~F.col("settled"))
+        counted.groupBy("group")
+        .agg(F.min(rank).alias("earliest"), all_equal.alias("settled"), repeats.alias("repeats"))
+        .where(F.col("repeats") | ~F.col("settled"))
     )
-    ranked = salted_lookup(units.drop("digest"), materialize(groups), "group", "inner")
+    ranked = salted_lookup(units.drop("digest", "short"), materialize(groups), "group", "inner")
     found = ranked.where(~F.col("settled") | (rank > F.col("earliest")))
     return materialize(found.select(*KEY, "start", "end", "settled"))
 
@@ -110,25 +118,28 @@ class _Layout:
         next_break = self.line_breaks[np.searchsorted(self.line_breaks, self.words.ends[ends - 1])]
         return self.words.starts[firsts], np.minimum(next_word, next_break)
 
-    def rows(self, groups, digests, starts, ends, unknown=None) -> tuple:
+    def rows(self, groups, digests, starts, ends, unknown=None, short=None) -> tuple:
         """Units in the shape that `text_rows` takes."""
         owners = np.searchsorted(self.words.character_bounds, starts, "right") - 1
         origins = self.words.character_bounds[owners]
         digests = pa.array(digests.view(np.int64), mask=unknown)
-        return owners, groups.view(np.int64), digests, starts - origins, ends - origins
+        short = np.zeros(len(starts), bool) if short is None else short
+        return owners, groups.view(np.int64), digests, starts - origins, ends - origins, short
 
 
 def _units(texts: Sequence[bytes], by_paragraph: bool, min_words: int, passage_words: int) -> tuple:
     layout = _Layout(texts)
     bounds = layout.line_bounds(by_paragraph)
     word_bounds = np.searchsorted(layout.words.starts, bounds)
-    lines = np.flatnonzero(np.diff(word_bounds) >= max(min_words, 1))
+    word_counts = np.diff(word_bounds)
+    lines = np.flatnonzero(word_counts)
     line_units = (
         *[hashes.between(word_bounds[lines], word_bounds[lines + 1]) for hashes in layout.hashes],
         bounds[lines],
         # The line break after a text is not part of it.
         bounds[lines + 1] - np.isin(bounds[lines + 1], layout.words.character_bounds),
         np.zeros(len(lines), bool),
+        word_counts[lines] < min_words,
     )
     # Anchors take the other hash than lines do, so the two kinds never share a group.
     anchor_words = max(passage_words // 3, 1)
@@ -140,6 +151,7 @@ def _units(texts: Sequence[bytes], by_paragraph: bool, min_words: int, passage_w
         layout.hashes[0].between(*stretches),
         *layout.passage_bounds(*stretches),
         runs.recur,
+        np.zeros(len(runs.starts), bool),
     )
     return layout.rows(*map(np.concatenate, zip(line_units, run_units)))
 
