@@ -62,5 +62,13 @@ def test_long_conversations_are_cut_into_parts_without_losing_a_turn(spark_witho
     assert max(len(text) for (conv, _, _), (text, _) in found.items() if conv != 3) <= 1000
 
 
+def test_a_conversation_stays_whole_however_long_it_is(spark):
+    rules = "Be kind. " * 120_000
+    found = views(spark, [(1, 0, "system", rules), (1, 1, "a", "Hi"), (1, 2, "b", "Yo")])
+    assert set(found) == {(1, 0, "a"), (1, 0, "b")}
+    whole = f"<s>system\n{rules}</s>\n<s>user:a\nHi</s>\n<s>assistant\nYo</s>\n"
+    assert found[1, 0, "b"] == (whole, ["Yo</s>"])
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(rotate_perspectives(frame(spark, [], TURNS))) == []

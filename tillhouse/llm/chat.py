@@ -1,7 +1,7 @@
 """Training examples from group conversations, one from the point of view of each participant.
 
 In a participant's example their own turns are the assistant's and carry the loss, and everyone
-else is a user with a name. Only built-in expressions are used, and the turns of an ordinary
+else is a user with a name. Only built-in expressions are used, and the turns of an uncut
 conversation are shuffled once.
 """
 
@@ -39,13 +39,12 @@ def rotate_perspectives(
     speaker: str = "role",
     system: str = "system",
     template: ChatTemplate = ChatTemplate(),
-    max_chars: int = 1_000_000,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """One row per `conv_id`, `part` and `perspective`, with its `text` and its `loss_spans`.
 
     The spans count characters from 0 and cover the text and the end marker of the participant's
-    own turns. A conversation is one part, numbered 0. One of over about `max_chars` is cut between
-    turns into parts of about that size, each seen by those who speak in it, so no turn is lost.
+    own turns. A conversation of any length is one part, numbered 0, unless `max_chars` is given.
 
     Turns are ordered by `turn`, null last, then by speaker and text. A repeated row is one turn. A
     null text is empty, and turns with a null `conv_id` are one conversation. A null speaker is a
@@ -54,6 +53,8 @@ def rotate_perspectives(
 
     Args:
         turns: rows of `conv_id`, `turn`, `text` and the column that names the `speaker`.
+        max_chars: cut conversations between turns into parts of about this size. Each part is then
+            a conversation of its own, seen only by those who speak in it.
     """
     who, viewer = F.col("speaker"), F.col("perspective")
     said = turns.select(
@@ -102,14 +103,15 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(said: DataFrame, max_chars: int) -> DataFrame:
-    """Bring the turns of each `part` together. Only long conversations are sorted for that."""
+def _with_parts(said: DataFrame, max_chars: int | None) -> DataFrame:
+    """Bring the turns of each `part` together. Only conversations to be cut are sorted for that."""
+    if max_chars is None:
+        return said.repartition("conv_id").withColumn("part", F.lit(0))
+
     size = F.length("text") + F.zeroifnull(F.length("speaker")) + _CHARS_PER_TURN
     keyed = said.withColumn("conversation", group_key("conv_id"))
     sizes = keyed.groupBy("conversation").agg(F.sum(size).alias("chars"))
     long = materialize(sizes.where(F.col("chars") > max_chars).select("conversation"))
-    if long.isEmpty():
-        return said.repartition("conv_id").withColumn("part", F.lit(0))
 
     # The sum runs over all long conversations, range by range, and each takes off its own start.
     summed = materialize(

@@ -1,4 +1,4 @@
--- Every conversation as each participant sees it, for conversations that fit in one part.
+-- Every conversation as each participant sees it.
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, role, coalesce(text, '') AS text FROM conversations
 ), rendered AS (
