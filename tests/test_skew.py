@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tillhouse.operators import joins
+from tillhouse.operators import joins, skew
 from tillhouse.operators.running import with_running_totals
 from tillhouse.operators.skew import find_hot_keys, per_key
 
@@ -78,3 +78,24 @@ def test_running_totals_carry_on_from_task_to_task(session):
     totals = with_running_totals(session.range(1000), [F.desc("id")], {"so_far": F.col("id")})
     descending = range(999, -1, -1)
     assert dict(totals.collect()) == dict(zip(descending, accumulate(descending)))
+
+
+@pytest.mark.parametrize("rows, weight", [(200_000, 1), (800_000, 1), (200_000, 4)])
+def test_more_or_heavier_rows_make_more_tasks(spark, monkeypatch, rows, weight):
+    monkeypatch.setattr(skew, "USUAL_ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(skew, "MOST_ROWS_PER_TASK", 20_000)
+    shared = per_key(spark.range(rows), ["id"], lambda part: part, weight)
+    assert largest_task_share(shared) * ROWS * weight < 25_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_join_that_multiplies_rows_gives_each_task_few(session, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "SMALL_FILES_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "USUAL_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(skew, "MOST_ROWS_PER_TASK", 1000)
+    facts = skewed_facts(session, "8")
+    dimension = session.range(2000).selectExpr("id % 1000 AS key", "id AS other")
+    joined = joins.expanding_lookup(facts, dimension, "key")
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
+    assert largest_task_share(joined) < 0.15

@@ -14,10 +14,10 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import day
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import expanding_lookup, lookup
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
-from tillhouse.operators.skew import per_key
+from tillhouse.operators.skew import in_bounded_tasks, per_key
 from tillhouse.reports.baskets import basket_lines, counted_pairs
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
@@ -33,6 +33,8 @@ _POPULARITY_WEIGHT = 0.5
 # Scores are whole numbers, so their sum does not depend on the order in which they are added.
 _SCORE_SCALE = 1_000_000_000
 _RANKS_PER_BLOCK = 1000
+# The memory that adding up a vote takes, as a share of that for an order line.
+_VOTE_WEIGHT = 0.25
 
 
 def learn_rules(lines: DataFrame) -> DataFrame:
@@ -47,30 +49,21 @@ def learn_rules(lines: DataFrame) -> DataFrame:
 
 def recommend(lines: DataFrame, places: int = PLACES) -> DataFrame:
     """For each client of `lines`, the best `places` of their products that the client lacks."""
-    # With a client's purchases stored together, their votes are added up before they are shuffled.
     purchases = materialize(per_key(lines, ["client_id"], _count_purchases))
     rules, popular = side_by_side(
         lines.sparkSession,
         lambda: materialize(learn_rules(lines)),
         lambda: _popular_candidates(purchases, places),
     )
-    voted = lookup(purchases, rules, "product_id", "inner").select(
+    voted = expanding_lookup(purchases, rules, "product_id").select(
         "client_id",
         F.col("other_id").alias("product_id"),
         (F.col("times") * F.col("strength")).alias("score"),
     )
     bought = purchases.select("client_id", "product_id", F.lit(True).alias("is_bought"))
-    candidates = (
-        union_all([voted, popular, bought])
-        .groupBy("client_id", "product_id")
-        .agg(
-            F.sum((F.col("score") * _SCORE_SCALE).cast("bigint")).alias("score"),
-            F.max("is_bought").alias("is_bought"),
-        )
-        .where(F.isnull("is_bought"))
-    )
-    best = first_rows(candidates, ["client_id"], [F.desc("score"), "product_id"], places)
-    return best.select("client_id", "place", "product_id")
+    whole_score = (F.col("score") * _SCORE_SCALE).cast("bigint")
+    votes = union_all([voted, popular, bought]).withColumn("score", whole_score)
+    return per_key(votes, ["client_id"], lambda rows: _elect(rows, places), _VOTE_WEIGHT)
 
 
 def backtest_recommendations(lines: DataFrame, cut: date | None) -> DataFrame:
@@ -107,6 +100,17 @@ def _count_purchases(lines: DataFrame) -> DataFrame:
     return lines.groupBy("client_id", "product_id").agg(times)
 
 
+def _elect(votes: DataFrame, places: int) -> DataFrame:
+    """Each client's products with the highest sums of scores, leaving out those already bought."""
+    candidates = (
+        votes.groupBy("client_id", "product_id")
+        .agg(F.sum("score").alias("score"), F.max("is_bought").alias("is_bought"))
+        .where(F.isnull("is_bought"))
+    )
+    best = first_rows(candidates, ["client_id"], [F.desc("score"), "product_id"], places)
+    return best.select("client_id", "place", "product_id")
+
+
 def _popular_candidates(purchases: DataFrame, places: int) -> DataFrame:
     """For each client, enough of the most widely bought products to fill all places.
 
@@ -118,11 +122,13 @@ def _popular_candidates(purchases: DataFrame, places: int) -> DataFrame:
     depths = purchases.groupBy("client_id").agg((F.count("*") + places).alias("depth"))
     block_starts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))
     block_end = F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), "depth")
-    wanted = (
-        depths.withColumn("start", F.explode(block_starts))
-        .repartition("client_id", "start")
-        .select("client_id", F.explode(F.sequence("start", block_end)).alias("rank"))
+    clients = depths.count()
+    blocks = in_bounded_tasks(
+        depths.withColumn("start", F.explode(block_starts)),
+        ["client_id", "start"],
+        purchases.count() + places * clients,
     )
-    score = _POPULARITY_WEIGHT / max(depths.count(), 1) * F.col("count")
+    wanted = blocks.select("client_id", F.explode(F.sequence("start", block_end)).alias("rank"))
+    score = _POPULARITY_WEIGHT / max(clients, 1) * F.col("count")
     popular = lookup(wanted, ranked, "rank", "inner")
     return popular.select("client_id", "product_id", score.alias("score"))

@@ -29,6 +29,8 @@ LARGEST_PACKED_BASKET = 500
 
 # A basket that a probe of this share meets less often has at most some ten thousand lines.
 _PROBE_SHARE, _HUGE_SIGHTINGS = 0.002, 10
+# The memory that counting a pair takes, as a share of that for an order line.
+_PAIR_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -188,7 +190,7 @@ class Baskets:
             counted = _meetings(rows).groupBy(*item, "other").agg(F.count("*").alias("together"))
             return counted.where(F.col("together") >= min_baskets)
 
-        return per_key(stripes.drop("basket"), item, count)
+        return per_key(stripes.drop("basket"), item, count, F.size("partners") * _PAIR_WEIGHT)
 
     def _meet_in_withheld(
         self, candidates: DataFrame, withheld: DataFrame, min_baskets: int

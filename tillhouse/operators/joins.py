@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from tillhouse.operators.frames import planned_bytes, small_frame
+from tillhouse.operators.skew import in_bounded_tasks
 from tillhouse.session import shuffle_partitions
 
 # The largest dimension that is broadcast, as uncompressed rows.
@@ -63,17 +64,28 @@ def salted_lookup(
     return _salted_join(facts, dimension, keys, how, _frequent_keys(facts, [keys])[keys])
 
 
+def expanding_lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner `lookup` that multiplies narrow, stored facts, and so gives each task only few."""
+    keys, fact_rows = _as_keys(on), facts.count()
+    if (small := _as_small_side(dimension)) is not None:
+        return in_bounded_tasks(facts, [content_hash(facts)], fact_rows).join(small, list(keys))
+    frequent = _frequent_keys(facts, [keys])[keys]
+    return _salted_join(facts, dimension, keys, "inner", frequent, fact_rows)
+
+
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], key_source: DataFrame | None = None
+    facts: DataFrame,
+    dimensions: Mapping[str | _Keys, DataFrame],
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Left `lookup` of several dimensions, each given under the name of its join column.
+    """Left `lookup` of several dimensions, each given under its join column or columns.
 
     The frequent keys of all large dimensions are found in one pass over the join columns alone.
 
     Args:
         key_source: rows with about the keys of `facts`, in the same types, but cheaper to read.
     """
-    keyed = {(key,): dimension for key, dimension in dimensions.items()}
+    keyed = {_as_keys(on): dimension for on, dimension in dimensions.items()}
     return _join_all(facts, keyed, "left", facts if key_source is None else key_source)
 
 
@@ -191,14 +203,19 @@ def _frequent_keys(rows: DataFrame, joins: Sequence[_Keys]) -> dict[_Keys, dict[
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: _Keys, how: str, frequent: Mapping[int, int]
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: _Keys,
+    how: str,
+    frequent: Mapping[int, int],
+    fact_rows: int | None = None,
 ) -> DataFrame:
     """A shuffle join in which only the dimension rows of frequent keys are copied.
 
     A row's salt follows from its content, so a task that is run again sends it to the same place.
     """
     # A key with one salt is like any other. Listing one gives inputs of all sizes the same plan.
-    entries = list(frequent.items()) or [(0, 1)]
+    entries = sorted(frequent.items()) or [(0, 1)]
     listed = small_frame(facts.sparkSession, entries, "_key bigint, _salts bigint")
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
@@ -209,6 +226,8 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     content = content_hash(facts)
     salted_facts = with_salt(facts, F.when(salts > 1, F.pmod(content, salts)).otherwise(0))
+    if fact_rows is not None:
+        salted_facts = in_bounded_tasks(salted_facts, [*keys, "_salt"], fact_rows)
     copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
 
