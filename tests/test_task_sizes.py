@@ -11,6 +11,7 @@ LINES, LINES_PER_TASK = 20_000, 400
 
 JOBS_OVER_ALL_LINES = [
     "product_recommendations",
+    "order_conflicts",
 ]
 
 
