@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import computed_once
+from tillhouse.operators.joins import star_join
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star, open_star
@@ -35,17 +37,17 @@ def predict_reorders(
     product is bought again by anyone.
     """
     pair = ["client_id", "product_id"]
-    days = materialize(_purchase_days(lines, pair, start))
+    days = _purchase_days(lines, pair, start)
     pairs = materialize(_histories(days, pair, training_horizons))
-    visits = days.drop("product_id").distinct()
-    clients = materialize(_histories(visits, ["client_id"], training_horizons))
-    loyalty = F.log((F.sum("purchases") - F.count("*") + 1) / (F.count("*") + 10))
+    clients = materialize(_histories(days, ["client_id"], training_horizons))
+    loyalty = F.log((F.sum("history.purchases") - F.count("*") + 1) / (F.count("*") + 10))
     products = materialize(pairs.groupBy("product_id", "back").agg(loyalty.alias("loyalty")))
-    activity = clients.select("client_id", "back", F.col("features").alias("activity"))
-    known = lookup(lookup(pairs, activity, ["client_id", "back"]), products, ["product_id", "back"])
-    features = F.concat("features", "activity", F.array("loyalty"))
-    return _learn_and_predict(known.withColumn("features", features)).select(
-        *pair, "purchases", F.col("buys_again").alias("is_reordered"), "probability"
+    activity = clients.select("client_id", "back", F.col("history").alias("activity"))
+    # The wider side comes last, so that its columns are never shuffled with the pairs.
+    known = star_join(pairs, {("product_id", "back"): products, ("client_id", "back"): activity})
+    features = [*_features("history"), *_features("activity"), F.col("loyalty")]
+    return _learn_and_predict(known, features).select(
+        *pair, "history.purchases", F.col("buys_again").alias("is_reordered"), "probability"
     )
 
 
@@ -54,9 +56,10 @@ def predict_churn(
 ) -> DataFrame:
     """The `risk` that a client buys nothing in the horizon from `start`."""
     days = _purchase_days(lines, ["client_id"], start)
-    return _learn_and_predict(_histories(days, ["client_id"], training_horizons)).select(
+    clients = _histories(days, ["client_id"], training_horizons)
+    return _learn_and_predict(clients, _features("history")).select(
         "client_id",
-        F.date_sub(day(start), "recency").alias("last_order_date"),
+        F.date_sub(day(start), "history.recency").alias("last_order_date"),
         (~F.col("buys_again")).alias("is_lapsed"),
         (1 - F.col("probability")).alias("risk"),
     )
@@ -96,50 +99,66 @@ def _horizon_start(star: Star) -> date | None:
 
 
 def _purchase_days(lines: DataFrame, keys: Sequence[str], start: date | None) -> DataFrame:
-    """The distinct days on which each key bought, counted back from the start of the horizon."""
+    """Store the day of each key's every purchase, counted back from the start of the horizon."""
     days_before = F.datediff(day(start), "order_date").alias("days_before")
-    return lines.where(F.col("quantity") > 0).select(*keys, days_before).dropna().distinct()
+    bought = lines.where(F.col("quantity") > 0).select(*keys, days_before)
+    return materialize(computed_once(bought, "days_before").dropna())
 
 
 def _histories(days: DataFrame, keys: Sequence[str], training_horizons: int) -> DataFrame:
-    """For each key and horizon, counted `back` from the last, what came before and within it."""
+    """For each key and horizon, counted `back` from the last, what came before and within it.
+
+    A `history` holds the few numbers that its `_features` follow from. They take a fraction of the
+    room of those, so it is they that are stored and joined.
+    """
     age = F.col("days_before") - HORIZON_DAYS * F.col("back")
     past_age = F.when(age > 0, age)
-    purchases, recency, span = F.count(past_age), F.min(past_age), F.max(past_age)
-    weighted = [F.sum(F.pow(0.5, past_age / half_life)) for half_life in _HALF_LIVES]
+    history = F.struct(
+        F.count(past_age).alias("purchases"),
+        F.min(past_age).alias("recency"),
+        F.max(past_age).alias("span"),
+        *[F.sum(F.pow(0.5, past_age / life)).alias(f"weighted_{life}") for life in _HALF_LIVES],
+    )
+    buys_again = F.bool_or(age.between(1 - HORIZON_DAYS, 0))
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(training_horizons))))
+            .groupBy(*keys, "back")
+            .agg(history.alias("history"), buys_again.alias("buys_again"))
+            .where(F.col("history.purchases") > 0)
+        )
+
+    return per_key(days.select(*keys, "days_before"), keys, summarize)
+
+
+def _features(history: str) -> list[Column]:
+    """What the regression sees of a column of histories."""
+    purchases, recency, span = (F.col(history)[name] for name in ("purchases", "recency", "span"))
+    weighted = [F.col(history)[f"weighted_{life}"] for life in _HALF_LIVES]
     # Ages level off, so that a mistyped year counts as merely long ago.
     ages = [F.log(days / (days + 365)) for days in (recency, span)]
     overdue = recency * purchases / (span - recency + HORIZON_DAYS)
     frequency = [F.log(purchases), F.pow(purchases, -1)]
-    features = [*frequency, *ages, *map(F.log1p, [overdue, *weighted])]
-    return (
-        days.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(training_horizons))))
-        .groupBy(*keys, "back")
-        .agg(
-            purchases.alias("purchases"),
-            recency.alias("recency"),
-            F.bool_or(age.between(1 - HORIZON_DAYS, 0)).alias("buys_again"),
-            F.array(features).alias("features"),
-        )
-        .where(F.col("purchases") > 0)
-    )
+    return [*frequency, *ages, *map(F.log1p, [overdue, *weighted])]
 
 
-def _learn_and_predict(histories: DataFrame) -> DataFrame:
+def _learn_and_predict(histories: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The last horizon's rows with the `probability` of buying again, as the earlier ones teach."""
     histories = materialize(histories)
-    probability = _fit(histories.where(F.col("back") > 0))
+    probability = _fit(histories.where(F.col("back") > 0), features)
     return histories.where(F.col("back") == 0).withColumn("probability", probability)
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, features: Sequence[Column]) -> Column:
     count, positives = examples.agg(F.count("*"), F.count_if("buys_again")).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     labelled = examples.select(
-        array_to_vector(F.col("features")).alias("features"),
+        array_to_vector(F.array(*features)).alias("features"),
         F.col("buys_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3 + 1 / count, tol=1e-4).fit(labelled)
-    terms = [float(weight) * F.col("features")[at] for at, weight in enumerate(model.coefficients)]
+    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
