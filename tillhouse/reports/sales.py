@@ -12,6 +12,7 @@ from tillhouse.functions.measures import line_count, net_units, total
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import CLIENTS, DIMENSIONS, ORDERS, PRODUCTS, STORES, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import StoredTable
@@ -54,26 +55,39 @@ def widen_lines(
     return wide.select(*lines.columns, *[name for rows in folded for name in rows.columns[1:]])
 
 
-def roll_up_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, distinct orders and net units per month, department and aisle, with subtotals."""
-    level = (
-        F.when(F.grouping("aisle_id") == 0, "aisle")
-        .when(F.grouping("department_id") == 0, "department")
-        .when(F.grouping("order_month") == 0, "month")
-        .otherwise("total")
-    )
+def roll_up_sales(
+    lines: DataFrame, products: DataFrame, raw_lines: DataFrame | None = None
+) -> DataFrame:
+    """Lines, distinct orders and net units per month, department and aisle, with subtotals.
+
+    Each order is rolled up where its lines lie, so only sums are shuffled and no order ids.
+
+    Args:
+        raw_lines: the lines with their copies, whose ids are cheaper to search for frequent ones.
+    """
     groups = ["order_month", "department_id", "aisle_id"]
+    levels = F.lit(["total", "month", "department", "aisle"])
+    kept = {name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(groups)}
+
+    def roll_up_orders(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("*", F.posexplode(levels).alias("depth", "grouping_level"))
+            .withColumns(kept)
+            .groupBy("order_id", "grouping_level", *groups)
+            .agg(line_count(), net_units())
+        )
+
+    shelves = {"product_id": products.select("product_id", "department_id", "aisle_id")}
+    month = month_start("order_date").alias("order_month")
+    filed = star_join(lines.select("order_id", "product_id", month, "quantity"), shelves, raw_lines)
     return (
-        lookup(lines, products.select("product_id", "department_id", "aisle_id"), "product_id")
-        .withColumn("order_month", month_start("order_date"))
-        .rollup(*groups)
+        per_key(filed, ["order_id"], roll_up_orders, key_source=raw_lines)
+        .groupBy("grouping_level", *groups)
         .agg(
-            level.alias("grouping_level"),
-            line_count(),
-            F.count_distinct("order_id").alias("order_count"),
-            net_units(),
+            total("line_count").alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            total("units").alias("units"),
         )
-        .select("grouping_level", *groups, "line_count", "order_count", "units")
     )
 
 
@@ -189,7 +203,7 @@ def department_aisle_rollup(
     month, department or aisle is unknown.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    return roll_up_sales(star.lines(), star.dimension(PRODUCTS))
+    return roll_up_sales(star.lines(), star.dimension(PRODUCTS), star.lines(keep_copies=True))
 
 
 def store_type_area_cube(
