@@ -8,9 +8,10 @@ from tests.tables import march, tidy_tables, write_sources
 from tillhouse import quality, reports
 from tillhouse.jobs import JOBS
 from tillhouse.operators import baskets
+from tillhouse.operators.cleaning import as_text, clean_and_cluster
 from tillhouse.reports.baskets import basket_lines
 from tillhouse.reports.sales import widen_lines
-from tillhouse.schema import DIMENSIONS
+from tillhouse.schema import DIMENSIONS, ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star
 
@@ -90,3 +91,8 @@ def test_bundles_grow_from_arrays_without_listing_pairs(
     smaller = gathered.followers(pairs, "leader").packed
     assert "array_intersect" in steps[-1] and "explode(partners" not in "".join(steps)
     assert smaller.selectExpr("min(size(items))").first()[0] == 2
+
+
+def test_lines_whose_ids_are_text_are_cleaned_in_one_shuffle(spark, small_shop, plan_of):
+    landed = materialize(as_text(Star(spark, small_shop).dumps.dump(ORDERS).rows, ORDERS))
+    assert operators(plan_of(clean_and_cluster(landed, ORDERS)), "Exchange") == 1

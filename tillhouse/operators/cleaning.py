@@ -34,16 +34,7 @@ def clean(rows: DataFrame, table: Table, keep_copies: bool = False) -> DataFrame
         keep_copies: skip the removal of repeats, and its shuffle, for a consumer whose result
             does not depend on them.
     """
-    check_columns(rows, table)
-    if table.empty_is_null:
-        rows = empty_as_null(rows)
-    if not keep_copies:
-        rows = rows.distinct()
-    if table.required:
-        rows = rows.where(F.col(table.required).isNotNull())
-    if table.trimmed:
-        rows = rows.withColumn(table.trimmed, F.trim(table.trimmed))
-    return rows
+    return _sift(_checked(rows, table), table, keep_copies)
 
 
 def clean_and_cluster(rows: DataFrame, table: Table) -> DataFrame:
@@ -54,8 +45,8 @@ def clean_and_cluster(rows: DataFrame, table: Table) -> DataFrame:
     """
     if table.clustered_by is None:
         return clean(rows, table)
-    check_columns(rows, table)
-    return per_key(rows, [table.clustered_by], lambda part: clean(part, table))
+    # An id that is text must have its final value before the shuffle, or a second one follows.
+    return per_key(_checked(rows, table), [table.clustered_by], lambda part: _sift(part, table))
 
 
 def as_text(rows: DataFrame, table: Table) -> DataFrame:
@@ -79,3 +70,19 @@ def typed(rows: DataFrame, table: Table) -> DataFrame:
 def conform(rows: DataFrame, table: Table, keep_copies: bool = False) -> DataFrame:
     """Take raw rows all the way to warehouse rows: clean first, type second."""
     return typed(clean(rows, table, keep_copies), table)
+
+
+def _checked(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows as they are compared: with all listed columns, and empty text as null if need be."""
+    check_columns(rows, table)
+    return empty_as_null(rows) if table.empty_is_null else rows
+
+
+def _sift(rows: DataFrame, table: Table, keep_copies: bool = False) -> DataFrame:
+    if not keep_copies:
+        rows = rows.distinct()
+    if table.required:
+        rows = rows.where(F.col(table.required).isNotNull())
+    if table.trimmed:
+        rows = rows.withColumn(table.trimmed, F.trim(table.trimmed))
+    return rows

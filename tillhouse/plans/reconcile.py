@@ -7,6 +7,7 @@ from tillhouse.concurrency import for_each_table
 from tillhouse.functions.dates import day
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import in_bounded_tasks
 from tillhouse.plans.daily import DailyLoad
 from tillhouse.schema import ALL_TABLES, Table
 from tillhouse.sources.dumps import DumpFolder, Source
@@ -18,12 +19,13 @@ def compare_rows(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """One row that counts both sides, the `missing_rows` and the `surplus_rows`.
 
     Rows are compared whole and as often as they occur; nulls are equal. One aggregation serves
-    both directions, where `exceptAll` would take one for each.
+    both directions, where `exceptAll` would take one for each. The number of its tasks follows
+    that of the stored rows, which are counted first.
     """
     wanted, found = F.col("_expected"), F.col("_stored")
     sides = [expected.withColumn("_expected", F.lit(1)), stored.withColumn("_stored", F.lit(1))]
     return (
-        union_all(sides)
+        in_bounded_tasks(union_all(sides), expected.columns, 2 * stored.count())
         .groupBy(*expected.columns)
         .agg(F.count(wanted).alias("_expected"), F.count(found).alias("_stored"))
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import Outcome, for_each_table
 from tillhouse.functions.dates import day_array
 from tillhouse.functions.measures import total
-from tillhouse.operators.cleaning import as_text, clean, clean_and_cluster, empty_as_null
+from tillhouse.operators.cleaning import as_text, clean_and_cluster, empty_as_null
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.bronze import land, land_responses, listing
 from tillhouse.schema import OOS, SHOP_TABLES, Table
@@ -38,7 +38,8 @@ def clean_landing(lake: Lake, table: Table, load_date: date | None) -> None:
     """Replace the snapshot of one run date from the files that were landed for it."""
     bronze = lake.bronze(table)
     landing = bronze.write_id(load_date)
-    lake.silver(table).replace_date(load_date, clean(bronze.read_date(load_date), table), landing)
+    cleaned = clean_and_cluster(bronze.read_date(load_date), table)
+    lake.silver(table).replace_date(load_date, cleaned, landing)
 
 
 def is_cleaned(lake: Lake, table: Table, load_date: date | None) -> bool:
