@@ -38,6 +38,20 @@ def test_compaction_keeps_every_row_and_is_done_once(spark, tmp_path, pieces):
     assert data_files(tmp_path) == files and snapshots.label(march(1)) == "its-landing"
 
 
+def test_small_files_are_merged_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    snapshots = tables.DatedTable.named(spark, str(tmp_path), "things")
+    snapshots.replace_date(march(1), spark.range(1000, numPartitions=10))
+    replace_date = snapshots.replace_date
+
+    def explaining_replace(value, rows, label):
+        rows.explain()
+        replace_date(value, rows, label)
+
+    monkeypatch.setattr(snapshots, "replace_date", explaining_replace)
+    assert compact(snapshots).first()[1:3] == (10, 1)
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_cleaning_up_keeps_as_many_versions_as_asked(spark, tmp_path):
     warehouse = FileWarehouse(spark, str(tmp_path))
     for day in (1, 2, 3):

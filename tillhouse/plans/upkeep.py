@@ -16,8 +16,8 @@ from tillhouse.sources.tables import DatedTable
 _log = logging.getLogger(__name__)
 
 _COMPACTION_COLUMNS = "load_date date, files_before bigint, files_after bigint, bytes_after bigint"
-# Small files overstate their rows' size, so the first rewrite may have to be corrected.
-_MOST_REWRITES = 3
+# Small files overstate their rows' size and may merge unevenly, so a rewrite may need correcting.
+_MOST_REWRITES = 4
 
 
 def clean_up(warehouse: FileWarehouse, keep: int = 1) -> list[str]:
@@ -54,13 +54,17 @@ def compact(snapshots: DatedTable, target_bytes: int = 128 << 20) -> DataFrame:
 
 def _compact_date(snapshots: DatedTable, load_date: date, target_bytes: int) -> tuple[int, ...]:
     before = sizes = snapshots.file_sizes(load_date)
-    for _ in range(_MOST_REWRITES):
+    for rewrite in range(_MOST_REWRITES):
         if _is_in_shape(sizes, target_bytes):
             break
         files = max(round(sum(sizes) / target_bytes), 1)
+        rows = snapshots.read_date(load_date)
+        # Small files are strung together. Only splitting or evening them out takes a shuffle.
+        is_merge = rewrite == 0 and max(sizes) <= target_bytes
+        rows = rows.coalesce(files) if is_merge else rows.repartition(files)
         # The label stays, so the snapshot still counts as cleaned from the same landing.
         label = snapshots.label(load_date) or None
-        snapshots.replace_date(load_date, snapshots.read_date(load_date).repartition(files), label)
+        snapshots.replace_date(load_date, rows, label)
         sizes = snapshots.file_sizes(load_date)
     return len(before), len(sizes), sum(sizes)
 
