@@ -17,6 +17,7 @@ JOBS_OVER_ALL_LINES = [
     "orders_quarantine",
     "returns_to_purchases",
     "load_reconciliation",
+    "oos_lost_units",
 ]
 
 
