@@ -19,6 +19,7 @@ JOBS_OVER_ALL_LINES = [
     "load_reconciliation",
     "oos_lost_units",
     "store_type_area_cube",
+    "order_headers",
 ]
 
 
