@@ -20,6 +20,7 @@ JOBS_OVER_ALL_LINES = [
     "oos_lost_units",
     "store_type_area_cube",
     "order_headers",
+    "demand_forecast",
 ]
 
 
