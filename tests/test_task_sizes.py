@@ -22,6 +22,7 @@ JOBS_OVER_ALL_LINES = [
     "order_headers",
     "demand_forecast",
     "star_surrogate_keys",
+    "client_segments",
 ]
 
 
