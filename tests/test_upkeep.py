@@ -1,5 +1,6 @@
 """Compaction, erasure and surrogate keys change what they should in storage, and nothing else."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -94,6 +95,21 @@ def test_an_erased_client_is_in_no_file_but_their_sales_stay(spark, tmp_path, lo
     assert data_files(tmp_path / "own") == files
 
 
+def test_a_compressed_lake_is_erased_like_a_plain_one(spark, tmp_path, loaded):
+    plain_lake, plain_warehouse, source = loaded
+    lake = Lake(spark, f"{tmp_path}/packed", compress_csv=True)
+    warehouse = FileWarehouse(spark)
+    for day in (1, 2):
+        for table in (CLIENTS, ORDERS):
+            DailyLoad(source, lake, warehouse, march(day)).load_table(table)
+    expected = erase_clients(plain_lake, plain_warehouse, closed_accounts(source)).report
+    found = erase_clients(lake, warehouse, closed_accounts(source)).report
+    assert rows_of(found) == rows_of(expected)
+    files = data_files(tmp_path / "packed" / "bronze")
+    content = "".join(gzip.decompress(file.read_bytes()).decode() for file in files)
+    assert "Ann" in content and str(CLOSED) not in content and "Zoe" not in content
+
+
 def test_an_erasure_names_the_old_folders_of_other_runs(loaded, monkeypatch):
     lake, warehouse, source = loaded
     monkeypatch.setattr(tables, "_own_versions", set())

@@ -44,6 +44,14 @@ class CsvLanding(DatedTable):
         )
 
 
+class CompressedCsvLanding(CsvLanding):
+    """The same CSV in gzip files. Either kind of landing reads the files of the other."""
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        quick = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+        super()._save(quick, path)
+
+
 class JsonLanding(DatedTable):
     """Response bodies, written one to a line and read back as their records."""
 
@@ -59,18 +67,23 @@ class JsonLanding(DatedTable):
 
 
 class Lake:
-    """The dated Bronze and Silver snapshots under one folder, by default a new scratch folder."""
+    """The dated Bronze and Silver snapshots under one folder, by default a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Args:
+        compress_csv: write Bronze with gzip, which pays in a lake that holds many full dumps.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, compress_csv: bool = False):
         self.spark = spark
         self.root = root or scratch_folder(spark, "lake")
+        self._csv_landing = CompressedCsvLanding if compress_csv else CsvLanding
 
     def bronze(self, table: Table) -> DatedTable:
         """A source's rows as delivered."""
         name = f"bronze/{table.name}"
         if table is OOS:
             return JsonLanding.named(self.spark, self.root, name, _DATED_RECORDS)
-        return CsvLanding.named(self.spark, self.root, name)
+        return self._csv_landing.named(self.spark, self.root, name)
 
     def silver(self, table: Table) -> DatedTable:
         """A source's cleaned rows, still as text."""
