@@ -9,7 +9,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, plain_rows, rows_of
 from tests.tables import stored_frame
-from tillhouse.operators.graphs import connected_components
+from tillhouse.operators import joins
+from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.reports import anchor_products, client_duplicate_groups
 from tillhouse.reports.clients import group_duplicates
 
@@ -86,3 +87,14 @@ def test_anchor_scores_are_twenty_steps_of_weighted_page_rank(spark, request, sh
         scores = {product: 0.15 / len(edges) + 0.85 * inflow[product] for product in edges}
     expected = [(product, len(edges[product]), score) for product, score in scores.items()]
     assert_same_rows(anchor_products(spark, source_dir).collect(), expected)
+
+
+def test_scores_are_not_broadcast_unless_those_of_all_steps_fit(spark, monkeypatch, capsys):
+    links = [(node, (node * step + 1) % 50, step) for node in range(50) for step in (1, 2)]
+    edges = stored_frame(spark, links, "source bigint, target bigint, weight bigint")
+    expected = page_rank(edges, 3, 0.85).collect()
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 3000)
+    scores = page_rank(edges, 3, 0.85)
+    scores.explain()
+    assert capsys.readouterr().out.count("ShuffledHashJoin") == 3
+    assert_same_rows(scores.collect(), expected)

@@ -7,7 +7,7 @@ the iterations go, so neither a hub nor a lost executor sets them back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, repeated_lookup
 from tillhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -65,9 +65,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     next_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("source", F.lit(1 / node_count).alias("score"))
+    flows_of = repeated_lookup(shares, scores, "source", node_count * iterations)
     for iteration in range(1, iterations + 1):
-        flows = lookup(shares, scores, "source", "inner", most_rows=node_count)
-        scores = flows.groupBy("target").agg(next_score).toDF("source", "score")
+        scores = flows_of(scores).groupBy("target").agg(next_score).toDF("source", "score")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores)
     return nodes.join(scores, "source").select(F.col("source").alias("node"), "neighbours", "score")

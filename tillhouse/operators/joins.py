@@ -1,6 +1,6 @@
 """Many-to-one joins that hold up when the dimension is large and one key fills the fact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,21 @@ def expanding_lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[
     return _salted_join(facts, dimension, keys, "inner", frequent, fact_rows)
 
 
+def repeated_lookup(
+    facts: DataFrame, like: DataFrame, on: str | Sequence[str], all_rows: int
+) -> Callable[[DataFrame], DataFrame]:
+    """An inner `lookup` of the same facts in one narrow dimension after another.
+
+    A broadcast first collects its rows in one process, so the dimensions are broadcast only if
+    all of them together are few enough: `all_rows` rows with the columns of `like`.
+    """
+    keys = _as_keys(on)
+    if fits_broadcast(like, all_rows):
+        return lambda dimension: facts.join(F.broadcast(dimension), list(keys))
+    frequent = _frequent_keys(facts, [keys])[keys]
+    return lambda rows: _salted_join(facts, rows, keys, "inner", frequent, hint="shuffle_hash")
+
+
 def star_join(
     facts: DataFrame,
     dimensions: Mapping[str | _Keys, DataFrame],
@@ -209,6 +224,7 @@ def _salted_join(
     how: str,
     frequent: Mapping[int, int],
     fact_rows: int | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """A shuffle join in which only the dimension rows of frequent keys are copied.
 
@@ -229,6 +245,8 @@ def _salted_join(
     if fact_rows is not None:
         salted_facts = in_bounded_tasks(salted_facts, [*keys, "_salt"], fact_rows)
     copied_dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hint:
+        copied_dimension = copied_dimension.hint(hint)
     return salted_facts.join(copied_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
