@@ -8,6 +8,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.operators import skew
 
 LINES, LINES_PER_TASK = 20_000, 400
+ENOUGH_TASKS = 0.6 * LINES / LINES_PER_TASK
 
 JOBS_OVER_ALL_LINES = [
     "product_recommendations",
@@ -56,3 +57,23 @@ def test_lines_are_shared_among_tasks_of_bounded_size(spark, busy_shop, monkeypa
         monkeypatch.setattr(skew, limit, LINES_PER_TASK, raising=False)
     # The number of lines is estimated from a sample.
     assert most_tasks_of_a_stage(spark, job, busy_shop) >= 0.6 * LINES / LINES_PER_TASK
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    for limit in ("USUAL_ROWS_PER_TASK", "MOST_ROWS_PER_TASK"):
+        monkeypatch.setattr(skew, limit, LINES_PER_TASK)
+
+
+@pytest.fixture(scope="module")
+def one_product_shop(tmp_path_factory) -> str:
+    tables = tidy_tables(1)
+    tables["shop_orders"] = [(n, 1, n % 4999, 1, "1", "2024-01-02", march(1)) for n in range(LINES)]
+    return write_sources(tmp_path_factory.mktemp("one_product"), tables)
+
+
+def test_the_returns_of_a_best_seller_are_matched_in_bounded_tasks(
+    spark, one_product_shop, small_tasks
+):
+    matched = JOBS["returns_to_purchases"](spark, one_product_shop)
+    assert matched.rdd.getNumPartitions() >= ENOUGH_TASKS

@@ -55,4 +55,5 @@ def returns_to_purchases(
     latest `purchase_date` up to that day and the `days_since_purchase`, both null if there is
     none; and `uncovered_units`, those beyond what the client had bought and not yet returned.
     """
-    return open_star(spark, source_dir, warehouse_dir).lines_per(["product_id"], match_returns)
+    star = open_star(spark, source_dir, warehouse_dir)
+    return star.lines_per(["client_id", "product_id"], match_returns)
