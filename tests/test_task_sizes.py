@@ -77,3 +77,7 @@ def test_the_returns_of_a_best_seller_are_matched_in_bounded_tasks(
 ):
     matched = JOBS["returns_to_purchases"](spark, one_product_shop)
     assert matched.rdd.getNumPartitions() >= ENOUGH_TASKS
+
+
+def test_lost_units_are_summed_and_estimated_in_bounded_tasks(spark, busy_shop, small_tasks):
+    assert JOBS["oos_lost_units"](spark, busy_shop).rdd.getNumPartitions() >= ENOUGH_TASKS

@@ -87,12 +87,13 @@ def oos_true_demand(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     lines, reports = side_by_side(spark, star.lines, lambda: materialize(star.stock_out_reports()))
+    raw_lines = star.lines(keep_copies=True)
     is_on_time = F.col("date") == F.col("load_date")
     has_orders = F.col("date") < day(star.load_date(ORDERS))
     days, related, dates = side_by_side(
         spark,
-        lambda: materialize(product_days(lines, reports)),
-        lambda: related_products(star.lines(keep_copies=True), star.dimension(PRODUCTS)),
+        lambda: materialize(product_days(lines, reports, raw_lines=raw_lines)),
+        lambda: related_products(raw_lines, star.dimension(PRODUCTS)),
         lambda: distinct_dates(reports.where(is_on_time & has_orders), "date"),
     )
     return estimate_demand(days, related, dates)

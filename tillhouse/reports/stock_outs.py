@@ -5,6 +5,7 @@ grain before the two meet, so a product's window holds at most one row per calen
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,25 +17,40 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.running import number_values, numbers_through
+from tillhouse.operators.skew import per_key
 from tillhouse.reports.baskets import MIN_PAIR_BASKETS, basket_lines, both_directions
 from tillhouse.schema import OOS, PRODUCTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import open_star
+from tillhouse.star import Work, open_star
 
 BASE_PERIOD_DAYS = 28
 
 
-def product_days(lines: DataFrame, stock_outs: DataFrame) -> DataFrame:
-    """Each product's `units` sold and whether it `is_out`, on every date with either."""
+def product_days(
+    lines: DataFrame,
+    stock_outs: DataFrame,
+    work: Work = lambda days: days,
+    raw_lines: DataFrame | None = None,
+) -> DataFrame:
+    """Each product's `units` sold and whether it `is_out`, on every date with either.
+
+    Args:
+        stock_outs: read more than once, so costly ones should be stored first.
+        work: done to the days in the tasks that sum them. It must keep products apart.
+        raw_lines: the lines with their copies, whose ids are cheaper to search for frequent ones.
+    """
+
+    def sum_and_work(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("product_id", "date")
+        return work(days.agg(net_units(), F.bool_or("is_out").alias("is_out")))
+
     sales = lines.where((F.col("quantity") > 0) & F.isnotnull("order_date")).select(
         "product_id", F.col("order_date").alias("date"), "quantity", F.lit(False).alias("is_out")
     )
     outages = stock_outs.select("product_id", "date", F.lit(True).alias("is_out"))
-    return (
-        union_all([sales, outages])
-        .groupBy("product_id", "date")
-        .agg(net_units(), F.bool_or("is_out").alias("is_out"))
-    )
+    sold = sales if raw_lines is None else raw_lines
+    ids = union_all(rows.select("product_id") for rows in (sold, outages))
+    return per_key(union_all([sales, outages]), ["product_id"], sum_and_work, key_source=ids)
 
 
 def find_spells(stock_outs: DataFrame) -> DataFrame:
@@ -202,8 +218,9 @@ def oos_lost_units(
     short of their average. That is null without a base day.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    days = product_days(star.lines(), star.stock_out_reports())
-    return estimate_lost_units(days, star.dumps.earliest_date(OOS))
+    estimate = partial(estimate_lost_units, watched_from=star.dumps.earliest_date(OOS))
+    lines, reports = side_by_side(spark, star.lines, lambda: materialize(star.stock_out_reports()))
+    return product_days(lines, reports, estimate, star.lines(keep_copies=True))
 
 
 def oos_substitutes(
