@@ -1,5 +1,7 @@
 """More lines make more tasks and not larger ones, however few partitions the session has."""
 
+import re
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,22 @@ def test_the_returns_of_a_best_seller_are_matched_in_bounded_tasks(
 
 def test_lost_units_are_summed_and_estimated_in_bounded_tasks(spark, busy_shop, small_tasks):
     assert JOBS["oos_lost_units"](spark, busy_shop).rdd.getNumPartitions() >= ENOUGH_TASKS
+
+
+@pytest.fixture
+def tasks_by(capsys):
+    """The most tasks that a plan fixes for a shuffle by a column; 0 if Spark may merge them."""
+
+    def count(rows, column: str) -> int:
+        rows.explain()
+        shuffle = rf"hashpartitioning\({column}#.*, (\d+)\), REPARTITION_BY_NUM"
+        return max(map(int, re.findall(shuffle, capsys.readouterr().out)), default=0)
+
+    return count
+
+
+def test_the_cube_counts_orders_and_clients_in_bounded_tasks(
+    spark, one_product_shop, small_tasks, tasks_by
+):
+    cube = JOBS["store_type_area_cube"](spark, one_product_shop)
+    assert min(tasks_by(cube, "order_id"), tasks_by(cube, "client_id")) >= 8 * ENOUGH_TASKS

@@ -9,6 +9,7 @@ from tillhouse import schema
 from tillhouse.concurrency import for_each_table, side_by_side
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import line_count, net_units, total
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.keys import first_rows
 from tillhouse.operators.running import with_running_totals
@@ -91,27 +92,44 @@ def roll_up_sales(
     )
 
 
-def cube_sales(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def store_visits(lines: DataFrame) -> DataFrame:
+    """The lines condensed to about one row per order, with its client, store and weekday."""
+    weekday = (F.weekday("order_date") + 1).alias("weekday")
+    visits = lines.groupBy("order_id", "client_id", "store_id", weekday)
+    return visits.agg(line_count(), net_units())
+
+
+def cube_sales(visits: DataFrame, stores: DataFrame) -> DataFrame:
     """Lines, distinct orders and clients, and net units for every subset of three store columns.
 
-    A cube with two distinct counts copies each of its input rows 24 times, so the lines are
-    first condensed to about one row per order.
+    The `store_visits` of each order, and those of each client, are brought together and cubed
+    where they lie. So no id is shuffled once for every subset, and what follows are plain sums.
     """
-    visits = lines.groupBy(
-        "order_id", "client_id", "store_id", (F.weekday("order_date") + 1).alias("weekday")
-    ).agg(line_count(), net_units())
-    groups = ["store_type_id", "location_area_id", "weekday"]
+    bits = {"store_type_id": 4, "location_area_id": 2, "weekday": 1}
+    masks = list(range(2 ** len(bits)))
+    cell = ["grouping_mask", *bits]
+    kept = {
+        name: F.when(F.col("grouping_mask").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    sums = [total(name).alias(name) for name in ("line_count", "units")]
+    placed = lookup(materialize(visits), stores.select(*STORES.columns), "store_id")
+
+    def cube_per(key: str) -> DataFrame:
+        def cube(rows: DataFrame) -> DataFrame:
+            copies = rows.withColumn("grouping_mask", F.explode(F.lit(masks))).withColumns(kept)
+            return copies.groupBy(key, *cell).agg(*sums)
+
+        return per_key(placed, [key], cube, weight=len(masks))
+
+    orders = cube_per("order_id")
+    clients = cube_per("client_id").select("client_id", *cell)
+    counts = [F.count("order_id").alias("order_count"), F.count("client_id").alias("client_count")]
     return (
-        lookup(visits, stores.select(*STORES.columns), "store_id")
-        .cube(*groups)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_mask"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("client_id").alias("client_count"),
-            F.sum("units").alias("units"),
-        )
-        .select("grouping_mask", *groups, "line_count", "order_count", "client_count", "units")
+        union_all([orders, clients])
+        .groupBy(*cell)
+        .agg(*sums, *counts)
+        .select(*cell, "line_count", "order_count", "client_count", "units")
     )
 
 
@@ -216,7 +234,7 @@ def store_type_area_cube(
     the area and 1 for the weekday.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    return cube_sales(star.lines(), star.dimension(STORES))
+    return cube_sales(star.lines_per(["order_id"], store_visits), star.dimension(STORES))
 
 
 def store_daily_trend(
