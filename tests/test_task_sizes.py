@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.tables import march, tidy_tables, write_sources
 from tillhouse.jobs import JOBS
+from tillhouse.models.forecast import backtest_forecast
 from tillhouse.operators import skew
 
 LINES, LINES_PER_TASK = 20_000, 400
@@ -102,3 +103,16 @@ def test_the_cube_counts_orders_and_clients_in_bounded_tasks(
 ):
     cube = JOBS["store_type_area_cube"](spark, one_product_shop)
     assert min(tasks_by(cube, "order_id"), tasks_by(cube, "client_id")) >= 8 * ENOUGH_TASKS
+
+
+def test_forecasts_meet_their_sales_in_bounded_tasks(spark_without_broadcasts, small_tasks):
+    sales = spark_without_broadcasts.range(LINES).selectExpr(
+        "id div 2 AS product_id",
+        "if(id % 2 = 0, date'2024-01-02', date'2024-02-28') AS order_date",
+        "1L AS line_count",
+        "3L AS units",
+    )
+    compared = backtest_forecast(sales, march(1))
+    assert compared.rdd.getNumPartitions() >= ENOUGH_TASKS
+    totals = compared.selectExpr("count(*)", "sum(actual_units)").first()
+    assert tuple(totals) == (14 * LINES // 2, 3 * LINES // 2)

@@ -6,6 +6,7 @@ share of that volume.
 """
 
 from datetime import date, timedelta
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import day, day_array
 from tillhouse.functions.measures import line_count, net_units
+from tillhouse.operators.skew import in_bounded_tasks
 from tillhouse.schema import ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
@@ -32,33 +34,25 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 def forecast_units(history: DataFrame, forecast_dates: list[date]) -> DataFrame:
     """`forecast_units` for each product of a `daily_sales` history and each given date."""
-    daily, latest = history.groupBy("order_date").agg(F.sum("units").alias("units")), Observation()
-    daily = materialize(daily.observe(latest, F.max("order_date").alias("date")))
-    age = F.datediff(day(latest.get.get("date")), "order_date")
-    shares, by_weekday = side_by_side(
-        history.sparkSession,
-        lambda: _product_shares(history.withColumn("age", age)),
-        lambda: _weekday_volumes(daily.withColumn("age", age)),
-    )
-    volumes = F.lit([by_weekday[found.weekday()] for found in forecast_dates])
-    volume = F.get(volumes.cast("array<double>"), "day_no")
-    return shares.select(
-        "*", F.posexplode(day_array(forecast_dates)).alias("day_no", "forecast_date")
-    ).select("product_id", "forecast_date", (F.col("share") * volume).alias("forecast_units"))
+    return _spread_over_dates(*_fit(history), forecast_dates)
 
 
 def backtest_forecast(sales: DataFrame, end: date | None) -> DataFrame:
-    """Forecast the two weeks before `end` from earlier `daily_sales`, beside the `actual_units`."""
+    """Forecast the two weeks before `end` from earlier `daily_sales`, beside the `actual_units`.
+
+    A product meets its sales while it is still one row, so the daily forecasts are never shuffled.
+    """
     horizon = [end - timedelta(days) for days in range(HORIZON_DAYS, 0, -1)] if end else []
     sales = materialize(sales)
     is_history = F.col("order_date") < day(min(horizon, default=None))
-    actual = sales.where(~is_history).select(
-        "product_id", F.col("order_date").alias("forecast_date"), "units"
-    )
+    by_product = partial(in_bounded_tasks, keys=["product_id"], row_count=sales.count())
+    by_date = F.map_from_entries(F.collect_list(F.struct("order_date", "units")))
+    actual = by_product(sales.where(~is_history)).groupBy("product_id").agg(by_date.alias("sold"))
+    shares, by_weekday = _fit(sales.where(is_history))
+    products = by_product(shares).join(actual, "product_id", "left")
     return (
-        forecast_units(sales.where(is_history), horizon)
-        .join(actual, ["product_id", "forecast_date"], "left")
-        .withColumn("actual_units", F.zeroifnull("units"))
+        _spread_over_dates(products, by_weekday, horizon)
+        .withColumn("actual_units", F.zeroifnull(F.try_element_at("sold", "forecast_date")))
         .select("product_id", "forecast_date", "actual_units", "forecast_units")
     )
 
@@ -77,6 +71,30 @@ def demand_forecast(
     return backtest_forecast(star.lines_per(["product_id"], daily_sales), star.load_date(ORDERS))
 
 
+def _fit(history: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The `_product_shares` and `_weekday_volumes` of a `daily_sales` history."""
+    daily, latest = history.groupBy("order_date").agg(F.sum("units").alias("units")), Observation()
+    daily = materialize(daily.observe(latest, F.max("order_date").alias("date")))
+    age = F.datediff(day(latest.get.get("date")), "order_date")
+    shares, by_weekday = side_by_side(
+        history.sparkSession,
+        lambda: _product_shares(history.withColumn("age", age)),
+        lambda: _weekday_volumes(daily.withColumn("age", age)),
+    )
+    return shares, by_weekday
+
+
+def _spread_over_dates(shares: DataFrame, by_weekday: list[float], dates: list[date]) -> DataFrame:
+    """Turn each product's `share` into its `forecast_units` on every `forecast_date`."""
+    volumes = F.lit([by_weekday[found.weekday()] for found in dates])
+    volume = F.get(volumes.cast("array<double>"), "day_no")
+    return (
+        shares.select("*", F.posexplode(day_array(dates)).alias("day_no", "forecast_date"))
+        .withColumn("forecast_units", F.col("share") * volume)
+        .drop("share", "day_no")
+    )
+
+
 def _product_shares(history: DataFrame) -> DataFrame:
     """Each product's `share` of all units, sales counting half for each half-life of `age`."""
     weight = F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
