@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.tables import march, tidy_tables, write_sources
+from tillhouse.history.surrogate_keys import with_keys
 from tillhouse.jobs import JOBS
 from tillhouse.models.forecast import backtest_forecast
 from tillhouse.operators import skew
+from tillhouse.schema import CLIENTS, PRODUCTS, STORES
+from tillhouse.star import Star
 
 LINES, LINES_PER_TASK = 20_000, 400
 ENOUGH_TASKS = 0.6 * LINES / LINES_PER_TASK
@@ -116,3 +119,13 @@ def test_forecasts_meet_their_sales_in_bounded_tasks(spark_without_broadcasts, s
     assert compared.rdd.getNumPartitions() >= ENOUGH_TASKS
     totals = compared.selectExpr("count(*)", "sum(actual_units)").first()
     assert tuple(totals) == (14 * LINES // 2, 3 * LINES // 2)
+
+
+def test_lines_meet_large_key_maps_in_bounded_tasks(
+    spark_without_broadcasts, busy_shop, small_tasks
+):
+    lines = Star(spark_without_broadcasts, busy_shop).lines()
+    keys = spark_without_broadcasts.range(1000).selectExpr("id", "int(id + 1) AS key")
+    keyed = with_keys(lines, dict.fromkeys((CLIENTS, PRODUCTS, STORES), keys))
+    assert keyed.rdd.getNumPartitions() >= ENOUGH_TASKS
+    assert keyed.where("product_key = product_id + 1").count() == LINES

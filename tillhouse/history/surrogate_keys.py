@@ -76,7 +76,7 @@ def with_keys(
         F.when(F.isnotnull(column), F.coalesce(name, F.lit(UNKNOWN_KEY))).alias(name)
         for column, name in names.items()
     ]
-    return star_join(lines, sides, raw_lines).select(*lines.columns, *keys)
+    return star_join(lines, sides, raw_lines, narrow=True).select(*lines.columns, *keys)
 
 
 def star_surrogate_keys(

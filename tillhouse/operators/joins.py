@@ -92,6 +92,7 @@ def star_join(
     facts: DataFrame,
     dimensions: Mapping[str | _Keys, DataFrame],
     key_source: DataFrame | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Left `lookup` of several dimensions, each given under its join column or columns.
 
@@ -99,9 +100,12 @@ def star_join(
 
     Args:
         key_source: rows with about the keys of `facts`, in the same types, but cheaper to read.
+        narrow: the facts are about as wide as order lines. Such rows compress so well that the
+            tasks of a shuffle must be sized by their number, and not by their bytes.
     """
     keyed = {_as_keys(on): dimension for on, dimension in dimensions.items()}
-    return _join_all(facts, keyed, "left", facts if key_source is None else key_source)
+    key_source = facts if key_source is None else key_source
+    return _join_all(facts, keyed, "left", key_source, narrow=narrow)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -138,12 +142,14 @@ def _join_all(
     how: str,
     key_source: DataFrame,
     most_rows: int | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     small = {keys: _as_small_side(dimension, most_rows) for keys, dimension in dimensions.items()}
     frequent = _frequent_keys(key_source, [keys for keys in small if small[keys] is None])
+    fact_rows = key_source.count() if narrow and frequent else None
     for keys, dimension in dimensions.items():
         if keys in frequent:
-            facts = _salted_join(facts, dimension, keys, how, frequent[keys])
+            facts = _salted_join(facts, dimension, keys, how, frequent[keys], fact_rows)
         else:
             facts = facts.join(small[keys], list(keys), how)
     return facts

@@ -106,7 +106,7 @@ def find_orphans(
             ids = materialize(rows.select(column).distinct().join(ids, column, "left_anti"))
             is_orphan[column] = F.isnotnull(mark)
         id_lists[column] = ids.withColumn(mark, F.lit(True))
-    return star_join(rows, id_lists), is_orphan
+    return star_join(rows, id_lists, narrow=table not in DIMENSIONS), is_orphan
 
 
 def key_audit(

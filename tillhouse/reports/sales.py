@@ -52,7 +52,7 @@ def widen_lines(
         return materialize(named.toDF("store_id", "store_type", "store_area"))
 
     folded = side_by_side(lines.sparkSession, products, clients, stores)
-    wide = star_join(lines, {rows.columns[0]: rows for rows in folded}, raw_lines)
+    wide = star_join(lines, {rows.columns[0]: rows for rows in folded}, raw_lines, narrow=True)
     return wide.select(*lines.columns, *[name for rows in folded for name in rows.columns[1:]])
 
 
@@ -80,7 +80,8 @@ def roll_up_sales(
 
     shelves = {"product_id": products.select("product_id", "department_id", "aisle_id")}
     month = month_start("order_date").alias("order_month")
-    filed = star_join(lines.select("order_id", "product_id", month, "quantity"), shelves, raw_lines)
+    sold = lines.select("order_id", "product_id", month, "quantity")
+    filed = star_join(sold, shelves, raw_lines, narrow=True)
     return (
         per_key(filed, ["order_id"], roll_up_orders, key_source=raw_lines)
         .groupBy("grouping_level", *groups)
