@@ -9,6 +9,7 @@ from tests.tables import march, tidy_tables, write_sources
 from tillhouse.history.surrogate_keys import with_keys
 from tillhouse.jobs import JOBS
 from tillhouse.models.forecast import backtest_forecast
+from tillhouse.models.segments import client_profiles
 from tillhouse.operators import skew
 from tillhouse.schema import CLIENTS, PRODUCTS, STORES
 from tillhouse.star import Star
@@ -129,3 +130,14 @@ def test_lines_meet_large_key_maps_in_bounded_tasks(
     keyed = with_keys(lines, dict.fromkeys((CLIENTS, PRODUCTS, STORES), keys))
     assert keyed.rdd.getNumPartitions() >= ENOUGH_TASKS
     assert keyed.where("product_key = product_id + 1").count() == LINES
+
+
+def test_profiles_are_joined_and_counted_in_bounded_tasks(
+    spark_without_broadcasts, busy_shop, small_tasks, tasks_by
+):
+    star = Star(spark_without_broadcasts, busy_shop)
+    products = spark_without_broadcasts.range(997).selectExpr(
+        "id AS product_id", "id % 5 AS department_id"
+    )
+    profiles = client_profiles(star.lines(), products)
+    assert min(tasks_by(profiles, "product_id"), tasks_by(profiles, "client_id")) >= ENOUGH_TASKS

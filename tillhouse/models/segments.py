@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.running import number_values
+from tillhouse.operators.skew import per_key
 from tillhouse.schema import PRODUCTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import open_star
@@ -20,21 +21,34 @@ SEGMENTS = 8
 STARTS = 3
 
 
-def client_profiles(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each client's `line_count`, and as sparse `features` its share of lines per department."""
+def client_profiles(
+    lines: DataFrame, products: DataFrame, raw_lines: DataFrame | None = None
+) -> DataFrame:
+    """Each client's `line_count`, and as sparse `features` its share of lines per department.
+
+    Args:
+        raw_lines: the lines with their copies, whose ids are cheaper to search for frequent ones.
+    """
+
+    def count_lines(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("client_id", (F.col("axis") - 1).alias("axis"))
+            .count()
+            .groupBy("client_id")
+            .agg(
+                F.sum("count").alias("line_count"),
+                F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
+            )
+        )
+
     filed = products.select("product_id", "department_id").dropna()
     axes = number_values(filed, "department_id", "axis")
-    placed = lookup(filed, axes, "department_id").select("product_id", "axis")
-    counted = (
-        lookup(lines.where(F.isnotnull("client_id")), placed, "product_id", "inner")
-        .groupBy("client_id", (F.col("axis") - 1).alias("axis"))
-        .count()
-        .groupBy("client_id")
-        .agg(
-            F.sum("count").alias("line_count"),
-            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
-        )
-    )
+    placed = materialize(lookup(filed, axes, "department_id").select("product_id", "axis"))
+    # The order's id tells a client's lines of one product apart, so that they can be salted.
+    bought = lines.drop("store_id", "quantity", "order_date")
+    known = star_join(bought, {"product_id": placed}, raw_lines, narrow=True)
+    known = known.select("client_id", "axis").dropna()
+    counted = per_key(known, ["client_id"], count_lines, key_source=raw_lines)
     shares = F.transform("counts", lambda entry: entry["count"] / F.col("line_count"))
     features = _sparse_vector(axes.count(), F.col("counts.axis"), shares)
     return counted.select("client_id", "line_count", features.alias("features"))
@@ -63,7 +77,8 @@ def client_segments(
     Returns one row per `client_id` with its `line_count` in known departments and its `segment`.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    return segment_clients(client_profiles(star.lines(), star.dimension(PRODUCTS)))
+    products, raw_lines = star.dimension(PRODUCTS), star.lines(keep_copies=True)
+    return segment_clients(client_profiles(star.lines(), products, raw_lines))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
