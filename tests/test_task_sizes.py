@@ -141,3 +141,20 @@ def test_profiles_are_joined_and_counted_in_bounded_tasks(
     )
     profiles = client_profiles(star.lines(), products)
     assert min(tasks_by(profiles, "product_id"), tasks_by(profiles, "client_id")) >= ENOUGH_TASKS
+
+
+@pytest.mark.parametrize("job", ["top_products_per_area", "demand_forecast"])
+def test_the_lines_of_a_best_seller_are_cleaned_in_bounded_tasks(
+    spark, one_product_shop, small_tasks, tasks_by, monkeypatch, job
+):
+    lines_per, tasks = Star.lines_per, []
+
+    def noting_lines_per(*arguments):
+        rows = lines_per(*arguments)
+        tasks.append(tasks_by(rows, "order_id"))
+        assert rows.groupBy().sum("units").first()[0] == LINES
+        return rows
+
+    monkeypatch.setattr(Star, "lines_per", noting_lines_per)
+    JOBS[job](spark, one_product_shop)
+    assert min(tasks) >= ENOUGH_TASKS

@@ -74,12 +74,17 @@ class Star:
         """`work(lines)` for work that never combines lines with different values of `ids`.
 
         Copies of a line share its ids, so their removal and the work need one shuffle in all.
+        The lines of hot ids, such as those of best sellers, are cleaned order by order instead.
         """
 
         def clean_and_work(rows: DataFrame) -> DataFrame:
             return work(computed_once(conform(rows, ORDERS, keep_copies), "quantity", "order_date"))
 
-        return per_key(self.dumps.dump(ORDERS).rows, ids, clean_and_work)
+        def clean_by_order_and_work(rows: DataFrame) -> DataFrame:
+            return work(computed_once(warehouse_rows(rows, ORDERS), "quantity", "order_date"))
+
+        hot_work = None if keep_copies or ORDERS.clustered_by in ids else clean_by_order_and_work
+        return per_key(self.dumps.dump(ORDERS).rows, ids, clean_and_work, hot_work=hot_work)
 
     def stock_out_reports(self) -> DataFrame:
         """The readable out-of-stock records of all days, each at least with its first load."""
