@@ -11,6 +11,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.models.forecast import backtest_forecast
 from tillhouse.models.segments import client_profiles
 from tillhouse.operators import skew
+from tillhouse.reports.estimates import sketch_weekly_reach
 from tillhouse.schema import CLIENTS, PRODUCTS, STORES
 from tillhouse.star import Star
 
@@ -158,3 +159,11 @@ def test_the_lines_of_a_best_seller_are_cleaned_in_bounded_tasks(
     monkeypatch.setattr(Star, "lines_per", noting_lines_per)
     JOBS[job](spark, one_product_shop)
     assert min(tasks) >= ENOUGH_TASKS
+
+
+def test_a_large_catalogue_is_joined_and_sketched_in_bounded_tasks(
+    spark_without_broadcasts, busy_shop, small_tasks, tasks_by
+):
+    star = Star(spark_without_broadcasts, busy_shop)
+    weekly = sketch_weekly_reach(star.lines(), star.dimension(PRODUCTS))
+    assert tasks_by(weekly, "product_id") >= ENOUGH_TASKS

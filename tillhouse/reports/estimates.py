@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.measures import line_count, net_units
 from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import star_join
 from tillhouse.schema import ORDERS, PRODUCTS
 from tillhouse.sources.dumps import DumpFolder
 from tillhouse.sources.tables import StoredTable
@@ -27,11 +27,18 @@ _MERGE_GROUPS = 256
 _HEAVY_COLUMNS = "column_name string, key_value bigint, row_estimate bigint"
 
 
-def sketch_weekly_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per department and week the lines and a mergeable sketch of their `clients`."""
+def sketch_weekly_reach(
+    lines: DataFrame, products: DataFrame, raw_lines: DataFrame | None = None
+) -> DataFrame:
+    """Per department and week the lines and a mergeable sketch of their `clients`.
+
+    Args:
+        raw_lines: the lines with their copies, whose ids are cheaper to search for frequent ones.
+    """
     known = lines.dropna(subset=["client_id", "order_date"])
+    departments = {"product_id": products.select("product_id", "department_id")}
     return (
-        lookup(known, products.select("product_id", "department_id"), "product_id")
+        star_join(known, departments, raw_lines, narrow=True)
         .groupBy("department_id", week_start("order_date").alias("week_start"))
         .agg(line_count(), F.hll_sketch_agg("client_id", HLL_REGISTER_BITS).alias("clients"))
     )
@@ -110,7 +117,8 @@ def approx_client_reach(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     stored = StoredTable.named(spark, target_dir, "weekly_reach")
-    weekly = sketch_weekly_reach(star.lines(), star.dimension(PRODUCTS))
+    products, raw_lines = star.dimension(PRODUCTS), star.lines(keep_copies=True)
+    weekly = sketch_weekly_reach(star.lines(), products, raw_lines)
     stored.replace(weekly, star.load_date(ORDERS))
     return estimate_reach(stored.read())
 
