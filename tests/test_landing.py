@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tests.measuring import bytes_read_by
 from tests.tables import march, write_sources
 from tillhouse.plans.bronze import land
 from tillhouse.plans.silver import clean_landing
@@ -20,3 +21,11 @@ def test_the_lines_of_an_order_end_in_one_file(spark, tmp_path):
     clean_landing(lake, ORDERS, march(1))
     stored = lake.silver(ORDERS).read_date(march(1)).select("order_id", F.input_file_name())
     assert (stored.count(), stored.distinct().count()) == (200, 20)
+
+
+def test_landed_lines_are_read_once_for_hot_ids_and_once_to_clean_them(spark, tmp_path):
+    lines = [(n // 10, n, 1, 1, "1", "2024-02-01", march(1)) for n in range(300_000)]
+    source, lake = DumpFolder(spark, write_sources(tmp_path, {"shop_orders": lines})), Lake(spark)
+    land(lake, ORDERS, source.dump(ORDERS))
+    read = bytes_read_by(spark, lambda: clean_landing(lake, ORDERS, march(1)))
+    assert read // sum(lake.bronze(ORDERS).file_sizes(march(1))) == 2

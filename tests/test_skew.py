@@ -74,6 +74,14 @@ def test_keys_that_are_large_but_even_are_not_hot(session):
     assert find_hot_keys(session.range(0), ["id"]) is None
 
 
+@pytest.mark.parametrize("hot_key", ["8", "NULL"])
+def test_only_the_hot_key_takes_the_second_route(session, hot_key):
+    facts = skewed_facts(session, hot_key)
+    hot = facts.where(find_hot_keys(facts, ["key"]))
+    assert rows_of(hot) == rows_of(facts.where(f"key <=> {hot_key}"))
+    assert hot.where(~find_hot_keys(hot, ["key"])).isEmpty()
+
+
 def test_running_totals_carry_on_from_task_to_task(session):
     totals = with_running_totals(session.range(1000), [F.desc("id")], {"so_far": F.col("id")})
     descending = range(999, -1, -1)
