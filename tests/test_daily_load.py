@@ -42,6 +42,38 @@ def test_a_sound_run_is_accepted_and_can_be_repeated(load):
     assert rows_of(load.run()) == report
 
 
+def test_no_table_is_scanned_only_to_be_counted(spark, load, tmp_path, monkeypatch):
+    load.load_table(ORDERS)
+    write_dump(tmp_path, "shop_aisles", march(3), {"aisle_id": [1, 1], "aisle": ["tea", "tea"]})
+    frame, counted = type(spark.range(0)), []
+    count = frame.count
+
+    def noting_count(rows):
+        counted.append(rows.columns)
+        return count(rows)
+
+    monkeypatch.setattr(frame, "count", noting_count)
+    report = rows_of(load_run_dates(load.source, load.lake, load.warehouse, [march(3)]))
+    assert (march(3), "aisles", "loaded", march(3), 1, 0, False) in report
+    assert (march(3), "orders", "missing", march(2), 2, 6, False) in report
+    assert (march(3), "clients", "missing", None, 0, 0, False) in report
+    assert counted == []
+
+
+def test_null_ids_repeated_ids_and_emptied_tables_are_counted_as_stored(load, tmp_path):
+    day, delivered = march(3), tidy_tables(3)
+    delivered["shop_clients"] += [(1, " Ann", 1, day), (None, "Bo", 1, day), (2, "", 1, day)]
+    delivered["shop_orders"] = [(None, 1, None, None, None, None, day)] * 2
+    delivered["shop_aisles"] = [(1, None, day)]
+    delivered["oos_responses"] = [(3, day, "[]")]
+    write_partitioned_sources(tmp_path, delivered)
+    report = rows_of(load.run())
+    assert ("clients", day, 4, 3, 3, 2, False) in report
+    assert ("orders", day, 2, 1, 1, 0, False) in report
+    assert ("aisles", day, 1, 0, 0, 0, False) in report
+    assert ("oos", day, 0, 0, 0, 0, False) in report
+
+
 def test_landed_files_are_plain_csv_and_json(load, tmp_path):
     write_dump(tmp_path, "shop_aisles", march(3), {"aisle_id": [1], "aisle": [' say "hi", \\ ']})
 

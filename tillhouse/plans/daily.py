@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +72,14 @@ class DailyLoad:
         """
         spark = self.lake.spark
         outcome = for_each_table(spark, ALL_TABLES, self.load_table)
-        violations = Counter()
-        for key in audit_warehouse(spark, self.warehouse).collect():
+        violations, stored_rows = Counter(), {}
+        for key in audit_warehouse(spark, self.warehouse, count_rows=True).collect():
             violations[key.table_name] += key.violations
+            stored_rows[key.table_name] = key.table_rows
         accepted = violations.total() == 0 and not outcome.errors
-        loads = outcome.results | {table: self._unchanged(table) for table in outcome.errors}
+        loads = {table: self._unchanged(table, stored_rows) for table in outcome.errors}
+        for table, load in outcome.results.items():
+            loads[table] = replace(load, gold_rows=stored_rows[table.name])
         rows = [
             (table.name, *astuple(loads[table]), violations[table.name], accepted)
             for table in ALL_TABLES
@@ -99,23 +102,20 @@ class DailyLoad:
 
         was_landed = self.resume and load_date in bronze.dates()
         landed = bronze.read_date(load_date).count() if was_landed else land(self.lake, table, dump)
-        if not (was_landed and is_cleaned(self.lake, table, load_date)):
-            clean_landing(self.lake, table, load_date)
+        if was_landed and is_cleaned(self.lake, table, load_date):
+            cleaned = silver.read_date(load_date).count()
+        else:
+            cleaned = clean_landing(self.lake, table, load_date)
         serve_snapshot(self.lake, self.warehouse, table, load_date)
 
-        load = TableLoad(
-            load_date,
-            bronze_rows=landed,
-            silver_rows=silver.read_date(load_date).count(),
-            gold_rows=self.warehouse.read(table).count(),
-        )
+        # Typing neither adds nor drops a row. `run` reports what the audit then finds stored.
+        load = TableLoad(load_date, bronze_rows=landed, silver_rows=cleaned, gold_rows=cleaned)
         level = logging.INFO if landed else logging.WARNING
         _log.log(level, "%s of %s: %d landed, %d cleaned, %d loaded", table.name, *astuple(load))
         return load
 
-    def _unchanged(self, table: Table) -> TableLoad:
-        kept = self.warehouse.read(table).count() if self.warehouse.holds(table) else 0
-        return TableLoad(None, None, None, gold_rows=kept)
+    def _unchanged(self, table: Table, stored_rows: Mapping[str, int]) -> TableLoad:
+        return TableLoad(None, None, None, gold_rows=stored_rows[table.name])
 
 
 def load_run_dates(

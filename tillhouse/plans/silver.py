@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import Outcome, for_each_table
@@ -34,12 +34,14 @@ def write_snapshot(lake: Lake, table: Table, dump: Dump) -> None:
     lake.silver(table).replace_date(dump.load_date, as_text(cleaned, table))
 
 
-def clean_landing(lake: Lake, table: Table, load_date: date | None) -> None:
-    """Replace the snapshot of one run date from the files that were landed for it."""
-    bronze = lake.bronze(table)
+def clean_landing(lake: Lake, table: Table, load_date: date | None) -> int:
+    """Replace the snapshot of one run date from its landed files, and return its number of rows."""
+    bronze, written = lake.bronze(table), Observation()
     landing = bronze.write_id(load_date)
     cleaned = clean_and_cluster(bronze.read_date(load_date), table)
-    lake.silver(table).replace_date(load_date, cleaned, landing)
+    rows = cleaned.observe(written, F.count(F.lit(1)).alias("rows"))
+    lake.silver(table).replace_date(load_date, rows, landing)
+    return written.get["rows"]
 
 
 def is_cleaned(lake: Lake, table: Table, load_date: date | None) -> bool:

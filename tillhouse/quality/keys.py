@@ -19,11 +19,14 @@ from tillhouse.star import Star, open_star
 _HOLDERS = [[key for key in ALL_KEYS if key.dimension is dimension] for dimension in DIMENSIONS]
 
 
-def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def audit_keys(tables: Mapping[Table, DataFrame], count_rows: bool = False) -> DataFrame:
     """One row per key with its violations, and one verdict, `accepted`, for them all.
 
     A primary key is violated once by each row without a key and once by each value that is
     held by several rows. A foreign key is violated by each row whose value has no parent.
+
+    Args:
+        count_rows: add `table_rows`, the rows of the key's table, which takes no further scan.
     """
     value, parent_rows = F.col("value"), F.col("rows")[0]
     primary_faults = F.when(value.isNull(), parent_rows).when(parent_rows > 1, 1)
@@ -31,12 +34,15 @@ def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     def audit(key: Key) -> Column:
         dimension, holder = _address(key)
-        faults = primary_faults if key.is_primary else F.when(has_no_parent, F.col("rows")[holder])
+        is_own, rows = F.col("dimension") == dimension, F.col("rows")[holder]
+        amounts = {"violations": primary_faults if key.is_primary else F.when(has_no_parent, rows)}
+        if count_rows:
+            amounts["table_rows"] = rows
         return F.struct(
             F.lit(key.table.name).alias("table_name"),
             F.lit(key.column).alias("column_name"),
             F.lit("pk" if key.is_primary else "fk").alias("kind"),
-            total(F.when(F.col("dimension") == dimension, faults)).alias("violations"),
+            *[total(F.when(is_own, amount)).alias(name) for name, amount in amounts.items()],
         )
 
     audited = _id_usage(tables).agg(F.array([audit(key) for key in ALL_KEYS]).alias("keys"))
@@ -44,7 +50,9 @@ def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return audited.select(F.inline("keys"), accepted.alias("accepted"))
 
 
-def audit_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+def audit_warehouse(
+    spark: SparkSession, warehouse: Warehouse, count_rows: bool = False
+) -> DataFrame:
     """`audit_keys` for a warehouse as it is now. A table that was never loaded counts as empty."""
 
     def read(table: Table) -> DataFrame:
@@ -52,7 +60,7 @@ def audit_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
             return warehouse.read(table)
         return small_frame(spark, [], table.ddl)
 
-    return audit_keys(for_each_table(spark, ALL_TABLES, read).results_or_raise())
+    return audit_keys(for_each_table(spark, ALL_TABLES, read).results_or_raise(), count_rows)
 
 
 def list_key_violations(rows: DataFrame, table: Table) -> DataFrame:
