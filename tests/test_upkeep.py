@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
-from tests.tables import deliver, march, tidy_tables, write_sources
+from tests.measuring import bytes_read_by
+from tests.tables import deliver, march, stored_frame, tidy_tables, write_sources
 from tillhouse.history.surrogate_keys import KeyMap
 from tillhouse.plans.daily import DailyLoad
 from tillhouse.plans.erasure import closed_accounts, erase_clients
@@ -95,6 +96,35 @@ def test_an_erased_client_is_in_no_file_but_their_sales_stay(spark, tmp_path, lo
     assert data_files(tmp_path / "own") == files
 
 
+def test_a_copy_is_read_whole_only_to_rewrite_it_and_to_report_on_it(spark):
+    lake, ids = Lake(spark), spark.range(7, 8)
+    lines = spark.range(300_000, numPartitions=2).selectExpr(
+        "id AS order_id", "id % 1000 AS client_id", "'2024-02-01' AS order_date"
+    )
+    lake.bronze(ORDERS).replace_date(march(1), lines)
+    read = bytes_read_by(spark, lambda: erase_clients(lake, FileWarehouse(spark), ids))
+    assert read // sum(lake.bronze(ORDERS).file_sizes(march(1))) == 2
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_erased_rows_are_counted_among_null_repeated_and_unreadable_ids(request, session):
+    spark = request.getfixturevalue(session)
+    lake = Lake(spark)
+    # Made-up ids: repeated, padded, null and unreadable; then only erased ones; then none.
+    for day, held in {1: ["7", "7", " 7", None, "x", "8"], 2: ["7"], 3: []}.items():
+        clients = stored_frame(spark, [(value,) for value in held], "id string")
+        lake.silver(CLIENTS).replace_date(march(day), clients)
+    hit_last = spark.range(8, numPartitions=8).selectExpr("string(id) AS client_id")
+    lake.silver(ORDERS).replace_date(march(1), hit_last)
+    ids = stored_frame(spark, [(7,), (7,), (None,)], "id bigint")
+    assert rows_of(erase_clients(lake, FileWarehouse(spark), ids).report) == [
+        ("silver", "clients", march(1), 3, 3, 1, 2),
+        ("silver", "clients", march(2), 1, 0, 0, 0),
+        ("silver", "clients", march(3), 0, 0, 0, 0),
+        ("silver", "orders", march(1), 1, 8, 1, 7),
+    ]
+
+
 def test_a_compressed_lake_is_erased_like_a_plain_one(spark, tmp_path, loaded):
     plain_lake, plain_warehouse, source = loaded
     lake = Lake(spark, f"{tmp_path}/packed", compress_csv=True)

client_erasure: count erased rows during the rewrite

Symptom: Each copy that held an erased client was read whole three times: to count hits, to rewrite it and to report on it.
Evidence: At 10 x sf0.1 the hit counts alone read 30,452,030 of 162,800,791 rows.
Fix: The search stops at the first hit and the rewrite counts the hits. Copies without one stay untouched, and the report is still read from storage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2805 -> 2407 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 7.30 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 15459 -> 11789 s, shuffle 15.04 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 59.33 -> 49.19 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3022 -> 2313 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 10.91 -> 9.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import for_each_table
@@ -98,12 +98,16 @@ def _erase(copy: _Copy, table: Table, erased: DataFrame) -> tuple[int, ...]:
     column, rows = _CLIENT_COLUMNS[table], copy.read()
     typed = rows.withColumn("_client", parse(F.col(column).cast("string"), "bigint"))
     marked = lookup(typed, erased.withColumn("_is_erased", F.lit(True)), "_client")
-    stays = F.isnull("_is_erased")
-    if hits := marked.where(~stays).count():
+    stays, hits = F.isnull("_is_erased"), 0
+    # One hit is reason enough to rewrite, and the rewrite counts them all on its way.
+    if not marked.where(~stays).isEmpty():
+        rewritten = Observation()
+        marked = marked.observe(rewritten, F.count("_is_erased").alias("hits"))
         if table is CLIENTS:
             copy.replace(marked.where(stays).drop("_client", "_is_erased"))
         else:
             anonymous = marked.withColumn(column, F.when(stays, F.col(column)))
             copy.replace(anonymous.drop("_client", "_is_erased"))
+        hits = rewritten.get["hits"]
     counts = F.count("*"), F.count_if(F.isnull(column)), F.count_distinct(column)
     return hits, *copy.read().agg(*counts).first()
